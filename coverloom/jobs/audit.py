@@ -34,7 +34,7 @@ class Run:
         blank = no_rows(tables.spark, _AUDIT_ROW)
         stamped = entries.withColumns(
             {
-                "audit_id": unused_key(tables.read(AUDIT_LOG, blank), "audit_id"),
+                "audit_id": unused_key("audit_id", tables.read(AUDIT_LOG, blank)),
                 "job_name": F.lit(self.job_name),
                 "job_type": F.lit(self.job_type),
                 "start_time": time_literal(self.start_time),
@@ -62,7 +62,7 @@ def log_checks(tables: Draft) -> None:
     report = quality_report(tables.read("dim_plan"), tables.read("fact_plan_costs"))
     log = tables.read(CHECK_LOG, no_rows(tables.spark, TABLES["check_runs"]))
     entries = report.select(
-        unused_key(log, "check_id").alias("check_id"),
+        unused_key("check_id", log).alias("check_id"),
         "table_name",
         F.col("check_name").alias("check_type"),
         "check_description",

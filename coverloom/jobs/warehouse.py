@@ -107,13 +107,14 @@ def update_dimensions(
 
     Without ``rename``, stored organizations and services keep their names.
     """
+    plans = [tables.read("dim_plan")]
     merges = {
-        "dim_organization": lambda stored: dimensions.upsert_organizations(stored, loaded, rename),
-        "dim_plan_type": lambda stored: dimensions.upsert_plan_types(stored, loaded),
-        "dim_service": lambda stored: dimensions.upsert_services(
-            stored, admission.service_links(loaded, ["load_order"]), rename
+        "dim_organization": lambda old: dimensions.upsert_organizations(old, loaded, plans, rename),
+        "dim_plan_type": lambda old: dimensions.upsert_plan_types(old, loaded, plans),
+        "dim_service": lambda old: dimensions.upsert_services(
+            old, admission.service_links(loaded, ["load_order"]), rename
         ),
-        "dim_date": lambda stored: dimensions.extend_calendar(stored, loaded),
+        "dim_date": lambda old: dimensions.extend_calendar(old, loaded),
     }
 
     def update(name: str) -> None:

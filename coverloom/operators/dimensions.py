@@ -1,5 +1,6 @@
 """The organization, plan type, service and date dimensions, and their keys."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,13 +22,14 @@ DEFAULT_SERVICE_TYPE = "service"
 DEFAULT_SERVICE_CATEGORY = "Healthcare Service"
 
 
-def unused_key(stored: DataFrame, key: str) -> Column:
-    """A different key for every row, above all stored ones and without a global sort.
+def unused_key(key: str, *tables: DataFrame) -> Column:
+    """A different value for every row, above each ``key`` in ``tables``, without a global sort.
 
-    It is drawn anew each time the plan runs, so write the rows before anything refers to it.
+    Name the tables that refer to the key as well, or a value that leads nowhere there could come
+    to mean a new row. Values are drawn anew in every action, so write the rows before using them.
     """
-    highest = stored.agg(F.zeroifnull(F.max(key))).scalar()
-    return highest + 1 + F.monotonically_increasing_id()
+    taken = union_all(table.select(key) for table in tables)
+    return taken.agg(F.zeroifnull(F.max(key))).scalar() + 1 + F.monotonically_increasing_id()
 
 
 def hashed_key(natural_key: Column | str) -> Column:
@@ -51,7 +53,9 @@ def hashed_keys(documents: DataFrame) -> DataFrame:
     return distinct.withColumn("surrogate_key", hashed_key("natural_key"))
 
 
-def upsert_organizations(stored: DataFrame, incoming: DataFrame, rename: bool = True) -> DataFrame:
+def upsert_organizations(
+    stored: DataFrame, incoming: DataFrame, referrers: Sequence[DataFrame] = (), rename: bool = True
+) -> DataFrame:
     """Merge the ``org_id`` values of ``incoming``, named by their id; if stored, only on ``rename``.
 
     ``action`` tells whether a row was inserted, updated or kept.
@@ -59,17 +63,19 @@ def upsert_organizations(stored: DataFrame, incoming: DataFrame, rename: bool =
     seen = incoming.select("org_id", F.lit(True).alias("is_incoming")).distinct()
     return stored.join(seen, "org_id", "full").select(
         "org_id",
-        F.coalesce("org_key", unused_key(stored, "org_key")).alias("org_key"),
+        F.coalesce("org_key", unused_key("org_key", stored, *referrers)).alias("org_key"),
         F.expr(f"if(org_key IS NULL OR is_incoming AND {rename}, org_id, org_name)").alias("org_name"),
         _action("org_key"),
     )
 
 
-def upsert_plan_types(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+def upsert_plan_types(
+    stored: DataFrame, incoming: DataFrame, referrers: Sequence[DataFrame] = ()
+) -> DataFrame:
     """Add the unseen ``plan_type_code`` values of ``incoming``, marked by ``is_new``."""
     codes = incoming.select("plan_type_code").distinct()
     added = codes.join(stored, "plan_type_code", "left_anti").select(
-        unused_key(stored, "plan_type_key").alias("plan_type_key"),
+        unused_key("plan_type_key", stored, *referrers).alias("plan_type_key"),
         "plan_type_code",
         title_case("plan_type_code").alias("plan_type_name"),
         F.lit(True).alias("is_new"),
@@ -102,7 +108,7 @@ def upsert_services(stored: DataFrame, mentions: DataFrame, rename: bool = True)
     is_new = F.isnull("service_key")
     return stored.join(seen, "service_id", "full").select(
         "service_id",
-        F.coalesce("service_key", unused_key(stored, "service_key")).alias("service_key"),
+        F.coalesce("service_key", unused_key("service_key", stored)).alias("service_key"),
         F.coalesce(F.when(is_new | rename, F.col("new_name")), "service_name").alias("service_name"),
         F.when(is_new, DEFAULT_SERVICE_CATEGORY)
         .otherwise(F.col("service_category"))

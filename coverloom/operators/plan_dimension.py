@@ -91,7 +91,7 @@ def merge_history(stored: DataFrame, incoming: DataFrame, run_date: date) -> Dat
 
 def _opened(stored: DataFrame, plans: DataFrame, version: Column, effective: Column) -> DataFrame:
     return plans.select(
-        unused_key(stored, "plan_key").alias("plan_key"),
+        unused_key("plan_key", stored).alias("plan_key"),
         "plan_id",
         "plan_type_key",
         "org_key",

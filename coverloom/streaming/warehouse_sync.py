@@ -43,7 +43,7 @@ def initial_load(documents: DataFrame, warehouse: Store) -> None:
 
         def load_admitted() -> None:
             keyed = update_dimensions(tables, materialize(history.initial_states(documents)))
-            plan_key = unused_key(tables.read("dim_plan"), "plan_key")
+            plan_key = unused_key("plan_key", tables.read("dim_plan"))
             tables.replace(STATES, keyed.drop("load_order").withColumn("plan_key", plan_key))
             states = tables.read(STATES)
             versions = history.first_versions(states).select(_VERSION)
@@ -85,7 +85,7 @@ def _load(tables: Draft, changes: DataFrame) -> DataFrame:
     log = tables.read(STATES)
     fresh = unseen(history.changed_states(changes), log, "change_id")
     keyed = update_dimensions(tables, fresh.withColumn("load_order", F.col("change_id")))
-    arrived = materialize(keyed.drop("load_order").withColumn("plan_key", unused_key(log, "plan_key")))
+    arrived = materialize(keyed.drop("load_order").withColumn("plan_key", unused_key("plan_key", log)))
 
     last_kept, _ = around(tables.read("dim_plan"), arrived, "plan_id", "change_id")
     _, later = around(log, arrived, "plan_id", "change_id")
