@@ -34,10 +34,10 @@ QUERIES = {
 
 
 def query(spark: SparkSession, name: str, data_dir: str, target: Endpoint | None = None) -> None:
-    """Run a ready-made query over a folder of tables; show its result, or write it to a target."""
+    """Run a ready-made query over a folder of tables; show its result, or write a new table."""
     result = QUERIES[name](spark, data_dir)
     if target:
-        target.overwrite(result)
+        target.create(result)
     else:
         result.show(truncate=40)
 
@@ -52,6 +52,15 @@ def grade_plans(spark: SparkSession, source: Endpoint, store: str, run_date: dat
     plan_quality.grade_collection(scan_plans(spark, source), Store(spark, store), run_date)
 
 
+def adopt_warehouse(spark: SparkSession, source: Endpoint, warehouse: str) -> None:
+    """Start a warehouse from the four keyed dimensions in an existing database or folder."""
+    existing = {
+        name: source.table(name).read(spark, TABLES[like])
+        for name, like in loads.KEYED_DIMENSIONS.items()
+    }
+    loads.adopt(existing, loads.open_warehouse(spark, warehouse))
+
+
 def nightly_load(spark: SparkSession, source: Endpoint, warehouse: str, run_date: date) -> None:
     """Load the collection into the warehouse, keeping plan history."""
     loads.nightly_load(scan_plans(spark, source), loads.open_warehouse(spark, warehouse), run_date)
@@ -142,6 +151,7 @@ COMMANDS: Sequence[Callable[..., None]] = (
     query,
     analyze_costs,
     grade_plans,
+    adopt_warehouse,
     nightly_load,
     overwrite_load,
     insert_load,

@@ -9,6 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
+from coverloom.functions.text import digest
 from coverloom.schemas import LINK, NUMBER, PLAN, PLAN_FIELDS
 
 TAG_LENGTH = 16
@@ -80,12 +81,16 @@ def tag(plan: str | None = None) -> Column:
     It is the start of the MD5 of all leaf values, depth first, with amounts in whole cents and
     nulls as empty text.
     """
-    text = F.concat_ws(TAG_SEPARATOR, head_text(plan), link_texts(plan))
-    return F.substring(F.md5(text), 1, TAG_LENGTH)
+    return tag_of(head_text(plan), link_texts(plan))
+
+
+def tag_of(head: Column, links: Column) -> Column:
+    """The :func:`tag` for a :func:`head_text` and :func:`link_texts`."""
+    return F.substring(F.md5(F.concat_ws(TAG_SEPARATOR, head, links)), 1, TAG_LENGTH)
 
 
 def content_hash() -> Column:
     """A digest that, unlike the tag, tells null from empty and sees fractions of a cent."""
     text = F.to_json(as_struct(), {"ignoreNullFields": "true"})
     unsigned_zeros = F.regexp_replace(text, r'":-0\.0(?<=(deductible|copay)":-0\.0)\b', '":0.0')
-    return F.unhex(F.sha2(unsigned_zeros, 256))
+    return digest(unsigned_zeros)

@@ -6,9 +6,11 @@ fields carry column names) says what to take from it or what it should look like
 expressions follow the shape, so they are put together as SQL text.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType, VariantType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StructType, VariantType
 
 from coverloom.schemas import DATE, INT, JSON_NAMES, NUMBER, TEXT, record
 from coverloom.session import configure
@@ -23,16 +25,18 @@ def json_name(column: str) -> str:
     return JSON_NAMES.get(column, column)
 
 
-def with_json_names(shape: DataType, leaves: DataType | None = None) -> DataType:
-    """The shape with JSON property names, and optionally one type for all its leaves.
+def with_json_names(
+    shape: DataType, leaf: Callable[[DataType], DataType] | None = None
+) -> DataType:
+    """The shape with JSON property names, and optionally with other types for its leaves.
 
     Structs cast by position, so a cast to this type renames a value at every level.
     """
     if isinstance(shape, StructType):
-        return record(**{json_name(f.name): with_json_names(f.dataType, leaves) for f in shape})
+        return record(**{json_name(f.name): with_json_names(f.dataType, leaf) for f in shape})
     if isinstance(shape, ArrayType):
-        return ArrayType(with_json_names(shape.elementType, leaves))
-    return leaves or shape
+        return ArrayType(with_json_names(shape.elementType, leaf))
+    return leaf(shape) if leaf else shape
 
 
 def evaluated_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -57,7 +61,7 @@ def with_typed(rows: DataFrame, variant: str, shape: StructType, name: str) -> D
 
     A value of the wrong JSON type becomes null, and properties outside the shape are left out.
     """
-    skeleton = with_json_names(shape, VariantType()).simpleString()
+    skeleton = with_json_names(shape, _undecided).simpleString()
     members = rows.selectExpr("*", f"try_variant_get({variant}, '$', '{skeleton}') AS _members")
     return evaluated_once(members, name, F.expr(_typed("_members", shape))).drop("_members")
 
@@ -67,10 +71,15 @@ def with_decoded(rows: DataFrame, text: str, shape: StructType, name: str) -> Da
     return with_typed(with_variant(rows, text, "_json"), "_json", shape, name).drop("_json")
 
 
-def text_or_member(value: str, member: str) -> str:
-    """SQL for a variant's text, also when a dump has wrapped it like ``{"$oid": text}``."""
-    wrapped = f"""try_variant_get({value}, '$["{member}"]')"""
-    return f"coalesce({_typed(value, TEXT)}, {_typed(wrapped, TEXT)})"
+def text_at(variant: str, *paths: str) -> str:
+    """SQL for the JSON string at the first of some paths that holds one."""
+    found = ", ".join(f"try_variant_get({variant}, '{path}', 'binary')" for path in paths)
+    return f"string(coalesce({found}))"
+
+
+def as_shape(variant: str, shape: StructType) -> Column:
+    """A variant column as a struct, without checking types: for JSON that has no violations."""
+    return F.try_variant_get(variant, "$", with_json_names(shape).simpleString()).cast(shape)
 
 
 def violations(variant: str, shape: StructType, closed: bool = False) -> Column:
@@ -91,8 +100,9 @@ def violations(variant: str, shape: StructType, closed: bool = False) -> Column:
     return F.expr(f"if({variant} IS NULL, array({unreadable}), {found})")
 
 
-def _is_text(value: str) -> str:
-    return f"schema_of_variant({value}) = 'STRING'"
+def _undecided(leaf: DataType) -> DataType:
+    """What a leaf is first read as. Any JSON value casts to text, but only a string to bytes."""
+    return BinaryType() if leaf == TEXT else VariantType()
 
 
 def _is_number(value: str) -> str:
@@ -101,19 +111,20 @@ def _is_number(value: str) -> str:
 
 def _typed(value: str, shape: DataType) -> str:
     if isinstance(shape, StructType):
-        fields = [f"'{f.name}', {_typed(f'{value}.{json_name(f.name)}', f.dataType)}" for f in shape]
-        return f"if({value} IS NULL, NULL, named_struct({', '.join(fields)}))"
+        members = {f.name: _typed(f"{value}.{json_name(f.name)}", f.dataType) for f in shape}
+        fields = ", ".join(f"'{name}', {member}" for name, member in members.items())
+        return f"if({value} IS NULL, NULL, named_struct({fields}))"
     if isinstance(shape, ArrayType):
         return f"transform({value}, item -> {_typed('item', shape.elementType)})"
     if shape == TEXT:
-        return f"if({_is_text(value)}, string({value}), NULL)"
+        return f"string({value})"
     if shape == NUMBER:
         return f"if({_is_number(value)}, try_variant_get({value}, '$', 'double'), NULL)"
     if shape == INT:
         number = _typed(value, NUMBER)
         return f"if({number} = rint({number}), try_cast({number} AS int), NULL)"
     if shape == DATE:
-        return _any_date(text_or_member(value, "$date"))
+        return _any_date(text_at(value, "$", '$["$date"]'))
     raise TypeError(f"JSON has no counterpart of {shape.simpleString()}.")
 
 
@@ -135,7 +146,7 @@ def _violations(base: str, path: str, pointer: str, shape: DataType) -> str:
     def value_as(kind: str = "variant") -> str:
         return f"try_variant_get({base}, '{path}', '{kind}')"
 
-    well_typed, inside = _is_text(value_as()), NO_VIOLATIONS
+    well_typed, inside = f"{value_as('binary')} IS NOT NULL", NO_VIOLATIONS
     if isinstance(shape, StructType):
         members = [
             _violations(base, f"{path}.{name}", f"concat({pointer}, '/{name}')", field.dataType)

@@ -14,6 +14,11 @@ def or_default(text: Column | str, default: Column | str) -> Column:
     return F.coalesce(F.nullif(text, F.lit("")), F.lit(default))
 
 
+def digest(text: Column) -> Column:
+    """Sixteen bytes that stand for a text where texts are only compared with each other."""
+    return F.unhex(F.substring(F.sha2(text, 256), 1, 32))
+
+
 def title_case(code: Column | str) -> Column:
     """A code as a name: underscores become spaces and each run of letters is capitalised."""
     runs = F.regexp_extract_all(F.translate(code, "_", " "), F.lit(r"\p{L}+|\P{L}+"), 0)

@@ -19,6 +19,7 @@ AUDIT_LOG = "etl_audit_log"
 CHECK_LOG = "data_quality_checks"
 
 _AUDIT_ROW = record(**fields_of(TABLES["load_runs"]), load_date=DATE)
+_FAILURE = record(status=TEXT, error_message=TEXT)
 
 
 @dataclass(frozen=True)
@@ -53,7 +54,7 @@ def audited(warehouse: Store, job_name: str, job_type: str) -> Iterator[Run]:
     except Exception as error:
         failure = [("FAILED", f"{type(error).__name__}: {error}")]
         with warehouse.commit() as tables:
-            run.log(tables, literal_rows(tables.spark, record(status=TEXT, error_message=TEXT), failure))
+            run.log(tables, literal_rows(tables.spark, _FAILURE, failure))
         raise
 
 

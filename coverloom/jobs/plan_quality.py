@@ -51,4 +51,5 @@ def grade_changes(changes: DataFrame, target: Store, rules: Sequence[Rule] = RUL
 
 
 def _record(tables: Draft, graded: DataFrame, kind: str) -> None:
-    tables.upsert(HISTORY, graded.select(F.lit(kind).alias("batch_kind"), *_GRADE), _BATCH)
+    grades = graded.select(F.lit(kind).alias("batch_kind"), *_GRADE)
+    tables.upsert(HISTORY, grades, _BATCH, replacing=grades.select(_BATCH).distinct())

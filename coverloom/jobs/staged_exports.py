@@ -9,7 +9,12 @@ from pyspark.sql import functions as F
 
 from coverloom.functions.dates import time_literal, utc_now
 from coverloom.jobs.audit import audited
-from coverloom.jobs.warehouse import insert_missing, update_dimensions
+from coverloom.jobs.warehouse import (
+    insert_missing,
+    refuse_if_following_feed,
+    update_dimensions,
+    with_keys,
+)
 from coverloom.operators import exports
 from coverloom.operators.admission import loaded_plans
 from coverloom.operators.logs import audit_entries
@@ -53,15 +58,16 @@ def staging_table(warehouse: Tables) -> DataFrame:
 
 def load(warehouse: Store) -> None:
     """Load the payloads that no load has seen. Nothing stored changes, and a bad one is skipped."""
+    refuse_if_following_feed(warehouse)
     with audited(warehouse, "staged_load", "INCREMENTAL") as run, warehouse.commit() as tables:
         pending = staging_table(tables).where("outcome IS NULL")
-        decoded = exports.decode_exports(pending.select("staging_id", "load_timestamp", "plan_data"))
-        documents = materialize(exports.staged_documents(decoded))
+        documents = materialize(exports.staged_documents(pending))
         outcomes = exports.load_outcomes(documents, warehouse.read("dim_plan"))
 
         def load_plans() -> None:
             loaded = materialize(loaded_plans(documents.withColumn("doc_id", F.col("staging_id"))))
-            insert_missing(tables, update_dimensions(tables, loaded, rename=False))
+            update_dimensions(tables, loaded, rename=False)
+            insert_missing(tables, with_keys(tables, loaded))
 
         concurrently(tables.spark, load_plans, lambda: tables.append(_RESULTS, _results(outcomes)))
         run.log(tables, audit_entries(outcomes))
@@ -70,9 +76,9 @@ def load(warehouse: Store) -> None:
 def audit_nights(payloads: DataFrame, warehouse: Store) -> None:
     """Log an audit row for each day on which payloads landed, without loading them."""
     with audited(warehouse, "staged_load", "INCREMENTAL") as run, warehouse.commit() as tables:
-        documents = exports.staged_documents(exports.decode_exports(payloads, exports.ADMISSION_SHAPE))
-        needed = documents.select("staging_id", "load_timestamp", "object_id", "creation_date", "fault")
-        outcomes = exports.load_outcomes(materialize(needed), tables.read("dim_plan"))
+        documents = exports.staged_documents(payloads, exports.ADMISSION_SHAPE)
+        judged = materialize(documents.drop("plan_cost_shares", "linked_plan_services"))
+        outcomes = exports.load_outcomes(judged, tables.read("dim_plan"))
         run.log(tables, audit_entries(outcomes, ["load_date"]))
 
 

@@ -22,7 +22,15 @@ from coverloom.sources.scratch import materialize
 from coverloom.sources.store import Draft, Store, Tables
 
 QUARANTINE = "quarantined_documents"
+FEED_STATES = "plan_states"
 SHARED_DIMENSIONS = ("dim_organization", "dim_plan_type", "dim_service", "dim_date")
+# The dimensions with surrogate keys, and the input table that has the columns of each.
+KEYED_DIMENSIONS = {
+    "dim_plan": "known_plans",
+    "dim_organization": "known_orgs",
+    "dim_plan_type": "known_plan_types",
+    "dim_service": "known_services",
+}
 
 
 def open_warehouse(
@@ -30,20 +38,27 @@ def open_warehouse(
 ) -> Store:
     """The warehouse under ``root``.
 
-    A new one starts with the calendar and the standard plan types. To take over a warehouse with
-    its keys, pass its dimensions by table name as ``existing``.
+    A new one starts with the calendar and the standard plan types. To have its first load start
+    from other dimensions and keep their keys, pass them by table name as ``existing``.
     """
     seeds = [(key, code, *texts) for key, (code, texts) in enumerate(PLAN_TYPES.items(), 1)]
     initial = {
+        **{name: no_rows(spark, TABLES[like]) for name, like in KEYED_DIMENSIONS.items()},
         "dim_date": dimensions.calendar(spark),
         "dim_plan_type": literal_rows(spark, TABLES["known_plan_types"], seeds),
-        "dim_organization": no_rows(spark, TABLES["known_orgs"]),
-        "dim_service": no_rows(spark, TABLES["known_services"]),
-        "dim_plan": no_rows(spark, TABLES["known_plans"]),
     }
     return Store(spark, root, {**initial, **(existing or {})})
 
 
+def adopt(existing: Mapping[str, DataFrame], warehouse: Store) -> None:
+    """Copy dimensions into a new warehouse ahead of its first load."""
+    if warehouse.written:
+        raise ValueError(f"The warehouse in {warehouse.root} is not new.")
+    with warehouse.commit() as tables:
+        for name, rows in existing.items():
+            tables.replace(name, rows.to(TABLES[KEYED_DIMENSIONS[name]]))
+
+
 def nightly_load(documents: DataFrame, warehouse: Store, run_date: date) -> None:
     """Load with history: a plan whose type or organization changed gets a new version.
 
@@ -100,10 +115,16 @@ def snapshot_plan_metrics(states: DataFrame, warehouse: Store, days: Sequence[da
         tables.upsert("fact_plan_metrics", snapshots, replacing.columns, replacing)
 
 
+def refuse_if_following_feed(warehouse: Store) -> None:
+    """The change feed numbers versions by its own log, which a batch load would bypass."""
+    if FEED_STATES in warehouse.written:
+        raise ValueError("A warehouse that follows the change feed takes no other loads.")
+
+
 def update_dimensions(
     tables: Draft, loaded: DataFrame, only: Sequence[str] = SHARED_DIMENSIONS, rename: bool = True
-) -> DataFrame:
-    """Bring the shared dimensions up to date, and return the plans with their keys in them.
+) -> None:
+    """Bring the dimensions that plans share up to date with some loaded plans.
 
     Without ``rename``, stored organizations and services keep their names.
     """
@@ -122,6 +143,10 @@ def update_dimensions(
         tables.replace(name, merges[name](stored).select(stored.columns))
 
     concurrently(tables.spark, *[partial(update, name) for name in only])
+
+
+def with_keys(tables: Tables, loaded: DataFrame) -> DataFrame:
+    """Loaded plans with the keys of their organization and type."""
     return plan_dimension.with_dimension_keys(
         loaded, tables.read("dim_organization"), tables.read("dim_plan_type"), "load_order"
     )
@@ -150,7 +175,7 @@ def insert_missing(tables: Draft, plans: DataFrame) -> None:
     log_checks(tables)
 
 
-def load_effects(loaded: DataFrame, rejected: DataFrame, stored_plans: DataFrame) -> DataFrame:
+def _effects(loaded: DataFrame, rejected: DataFrame, stored_plans: DataFrame) -> DataFrame:
     """The ``effect`` of a load on each record, given the plan dimension before it."""
     known = stored_plans.select("plan_id", F.lit("updated").alias("effect")).distinct()
     effects = loaded.join(known, "plan_id", "left").selectExpr("coalesce(effect, 'inserted')")
@@ -160,11 +185,13 @@ def load_effects(loaded: DataFrame, rejected: DataFrame, stored_plans: DataFrame
 def _full_load(
     job_name: str, documents: DataFrame, warehouse: Store, load: Callable[[Draft, DataFrame], None]
 ) -> None:
+    refuse_if_following_feed(warehouse)
     with audited(warehouse, job_name, "FULL_LOAD") as run, warehouse.commit() as tables:
 
         def load_admitted() -> DataFrame:
             loaded = materialize(admission.loaded_plans(documents))
-            load(tables, update_dimensions(tables, loaded))
+            update_dimensions(tables, loaded)
+            load(tables, with_keys(tables, loaded))
             return loaded
 
         loaded, _ = concurrently(
@@ -172,7 +199,7 @@ def _full_load(
             load_admitted,
             lambda: tables.replace(QUARANTINE, admission.rejected(documents)),
         )
-        effects = load_effects(loaded, tables.read(QUARANTINE), warehouse.read("dim_plan"))
+        effects = _effects(loaded, tables.read(QUARANTINE), warehouse.read("dim_plan"))
         run.log(tables, audit_entries(effects))
 
 

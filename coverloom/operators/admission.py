@@ -31,7 +31,8 @@ def fault() -> Column:
     No id or date is ever invented. Negative amounts and odd types are for the checks to report.
     """
     in_plan = overflows(F.col("plan_cost_shares.deductible"), F.col("plan_cost_shares.copay"))
-    in_links = F.zip_with(LINK_FIELDS["service_deductible"], LINK_FIELDS["service_copay"], overflows)
+    deductibles, copays = LINK_FIELDS["service_deductible"], LINK_FIELDS["service_copay"]
+    in_links = F.zip_with(deductibles, copays, overflows)
     return (
         F.when(~is_filled("object_id"), "missing_id")
         .when(F.isnull("creation_date"), "bad_date")

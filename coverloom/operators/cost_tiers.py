@@ -14,6 +14,8 @@ Point = tuple[float, float]
 
 _AMOUNTS = ("deductible", "copay")
 _MAX_STARTS = 10
+# How far a centre may be from the mean of its plans, in standard deviations.
+_SETTLED = 0.02
 
 
 def cost_tiers(documents: DataFrame, tiers: int = 4, seed: int = 1) -> DataFrame:
@@ -41,25 +43,35 @@ def _scale(amount: str) -> Column:
 
 
 def _learn(points: DataFrame, scales: Point, tiers: int, seed: int) -> list[Point]:
-    """Centres in original units. A start that ends with an empty tier is replaced by another."""
+    """Centres in original units. A start that does not settle well is replaced by another."""
     scaled = F.array(*[F.col(name) / scale for name, scale in zip(_AMOUNTS, scales, strict=True)])
     training = points.withColumn("features", array_to_vector(scaled))
     for start in range(_MAX_STARTS):
-        means = KMeans(k=tiers, weightCol="count", seed=seed + start, tol=0.005, maxIter=200)
-        centres = [tuple(map(float, each * scales)) for each in means.fit(training).clusterCenters()]
-        if points.select(_nearest(centres, scales)["tier"]).distinct().count() == tiers:
+        means = KMeans(k=tiers, weightCol="count", seed=seed + start, tol=_SETTLED / 4, maxIter=200)
+        found = means.fit(training).clusterCenters()
+        centres = [tuple(map(float, centre * scales)) for centre in found]
+        if _settled_tiers(points, centres, scales) == tiers:
             return centres
-    raise RuntimeError(f"None of {_MAX_STARTS} starts gave {tiers} tiers that all have plans.")
+    raise RuntimeError(f"None of {_MAX_STARTS} starts settled into {tiers} tiers.")
+
+
+def _settled_tiers(points: DataFrame, centres: Sequence[Point], scales: Point) -> int:
+    """The number of tiers that have plans, and whose centre lies close to those plans' mean."""
+    members = points.withColumn("nearest", _nearest(centres, scales))
+    offsets = [
+        F.expr(f"sum(({name} - nearest.centre_{name}) * count) / sum(count)") / scale
+        for name, scale in zip(_AMOUNTS, scales, strict=True)
+    ]
+    drifts = members.groupBy("nearest.tier").agg(F.hypot(*offsets).alias("drift"))
+    return drifts.where(F.col("drift") <= _SETTLED).count()
 
 
 def _nearest(centres: Sequence[Point], scales: Point) -> Column:
     candidates = [
-        F.expr(
-            f"""struct(
-                hypot((deductible - {deductible}d) / {scales[0]}d, (copay - {copay}d) / {scales[1]}d)
-                    AS distance,
-                {tier} AS tier, {deductible}d AS centre_deductible, {copay}d AS centre_copay)"""
-        )
+        f"""struct(
+            pow((deductible - {deductible}d) / {scales[0]}d, 2)
+                + pow((copay - {copay}d) / {scales[1]}d, 2) AS squared_distance,
+            {tier} AS tier, {deductible}d AS centre_deductible, {copay}d AS centre_copay)"""
         for tier, (deductible, copay) in enumerate(sorted(centres), 1)
     ]
-    return F.array_min(F.array(*candidates))
+    return F.expr(f"array_min(array({', '.join(candidates)}))")

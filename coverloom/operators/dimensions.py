@@ -56,7 +56,7 @@ def hashed_keys(documents: DataFrame) -> DataFrame:
 def upsert_organizations(
     stored: DataFrame, incoming: DataFrame, referrers: Sequence[DataFrame] = (), rename: bool = True
 ) -> DataFrame:
-    """Merge the ``org_id`` values of ``incoming``, named by their id; if stored, only on ``rename``.
+    """Merge ``org_id`` values. Each is named by its id; a stored one only with ``rename``.
 
     ``action`` tells whether a row was inserted, updated or kept.
     """
@@ -64,7 +64,7 @@ def upsert_organizations(
     return stored.join(seen, "org_id", "full").select(
         "org_id",
         F.coalesce("org_key", unused_key("org_key", stored, *referrers)).alias("org_key"),
-        F.expr(f"if(org_key IS NULL OR is_incoming AND {rename}, org_id, org_name)").alias("org_name"),
+        F.expr(f"if(org_key IS NULL OR is_incoming AND {rename}, org_id, org_name) AS org_name"),
         _action("org_key"),
     )
 
@@ -100,16 +100,17 @@ def first_mentions(mentions: DataFrame) -> DataFrame:
 
 
 def upsert_services(stored: DataFrame, mentions: DataFrame, rename: bool = True) -> DataFrame:
-    """Merge services by their first mention. A stored one takes only the name, and on ``rename``.
+    """Merge services by their first mention. With ``rename``, a stored one takes its name.
 
     ``action`` tells whether a row was inserted, updated or kept.
     """
     seen = first_mentions(mentions).withColumn("is_incoming", F.lit(True))
     is_new = F.isnull("service_key")
+    new_name = F.when(is_new | rename, F.col("new_name"))
     return stored.join(seen, "service_id", "full").select(
         "service_id",
         F.coalesce("service_key", unused_key("service_key", stored)).alias("service_key"),
-        F.coalesce(F.when(is_new | rename, F.col("new_name")), "service_name").alias("service_name"),
+        F.coalesce(new_name, "service_name").alias("service_name"),
         F.when(is_new, DEFAULT_SERVICE_CATEGORY)
         .otherwise(F.col("service_category"))
         .alias("service_category"),
@@ -123,7 +124,7 @@ def calendar(
 ) -> DataFrame:
     """The date dimension from ``start`` to ``end``, both inclusive."""
     days = spark.range(0, (end - start).days + 1, numPartitions=1)
-    return _described(days.select(F.date_add(F.lit(start), days.id.cast("int")).alias("date_value")))
+    return _described(days.selectExpr(f"date '{start}' + int(id) AS date_value"))
 
 
 def extend_calendar(stored: DataFrame, plans: DataFrame) -> DataFrame:

@@ -5,12 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from coverloom.functions.dates import date_key
-from coverloom.functions.strict_json import (
-    evaluated_once,
-    text_or_member,
-    with_typed,
-    with_variant,
-)
+from coverloom.functions.strict_json import evaluated_once, text_at, with_typed, with_variant
 from coverloom.operators.admission import fault
 from coverloom.schemas import AMOUNTS, DATE, PLAN, TEXT, record
 
@@ -30,7 +25,7 @@ def decode_exports(staged: DataFrame, shape: StructType = PLAN) -> DataFrame:
     fields are dropped at every level, and each source's way of writing the date is understood.
     """
     parsed = with_variant(staged, "plan_data", "payload").drop("plan_data")
-    store_id = F.expr(text_or_member("try_variant_get(payload, '$._id')", "$oid"))
+    store_id = F.expr(text_at("payload", "$._id", '$._id["$oid"]'))
     identified = evaluated_once(parsed, "store_id", store_id)
     return with_typed(identified, "payload", shape, "plan").drop("payload")
 
@@ -55,8 +50,9 @@ def export_overview(decoded: DataFrame) -> DataFrame:
     )
 
 
-def staged_documents(decoded: DataFrame) -> DataFrame:
-    """Decoded payloads as documents, each with the ``fault`` that keeps it from loading, if any."""
+def staged_documents(staged: DataFrame, shape: StructType = PLAN) -> DataFrame:
+    """Payloads as documents, each with the ``fault`` that keeps it from loading, if any."""
+    decoded = decode_exports(staged.select("staging_id", "load_timestamp", "plan_data"), shape)
     documents = decoded.selectExpr("* EXCEPT (plan)", "plan IS NULL AS is_unreadable", "plan.*")
     reason = F.when(F.col("is_unreadable"), "unreadable").otherwise(fault())
     return documents.withColumn("fault", reason).drop("is_unreadable")

@@ -40,7 +40,8 @@ def service_cost_facts(loaded: DataFrame, keep: Sequence[str]) -> DataFrame:
 
 def service_fact_count() -> Column:
     """The number of rows that :func:`service_cost_facts` gives for a loaded plan."""
-    return F.expr("coalesce(array_size(filter(services, s -> s.is_priced AND s.service_id <> '')), 0)")
+    priced = "filter(services, link -> link.is_priced AND link.service_id <> '')"
+    return F.expr(f"coalesce(array_size({priced}), 0)")
 
 
 def plan_totals(loaded: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -70,8 +71,9 @@ def daily_plan_costs(plan_facts: DataFrame, plan_type: str) -> DataFrame:
 
 def monthly_service_costs(service_facts: DataFrame, service: str, plan_type: str) -> DataFrame:
     """Service costs per month, ``service`` and ``plan_type``, the columns with keys or codes."""
-    month = [F.expr("int(date_key div 10000) AS year"), F.expr("int(date_key div 100 % 100) AS month")]
-    return service_facts.groupBy(*month, service, plan_type).agg(
+    year = F.expr("int(date_key div 10000) AS year")
+    month = F.expr("int(date_key div 100 % 100) AS month")
+    return service_facts.groupBy(year, month, service, plan_type).agg(
         F.count("*").alias("total_services"),
         rounded_mean("total_service_cost").alias("avg_service_cost"),
         money_total("copay").alias("total_copay"),

@@ -16,8 +16,9 @@ from coverloom.functions.plan import content_hash
 from coverloom.operators.admission import loadable, loaded_plans
 from coverloom.operators.change_feed import written_documents
 from coverloom.operators.facts import plan_cost_facts, service_fact_count
-from coverloom.operators.ordering import Running, first_per_key, in_order
+from coverloom.operators.ordering import Running, first_per_key, has_hot_key, in_order
 from coverloom.schemas import SNAPSHOT_POSITION
+from coverloom.sources.scratch import materialize
 
 
 def initial_states(documents: DataFrame) -> DataFrame:
@@ -31,9 +32,13 @@ def initial_states(documents: DataFrame) -> DataFrame:
 
 
 def changed_states(changes: DataFrame) -> DataFrame:
-    """The states that the feed gives; a change that was delivered twice is there twice."""
+    """The states that the feed gives; a change that was delivered twice is there twice.
+
+    Their ``load_order`` is the ``change_id`` as text that sorts like the number.
+    """
     keep = [
         "change_id",
+        F.expr(f"lpad(hex(change_id ^ {SNAPSHOT_POSITION}L), 16, '0')").alias("load_order"),
         F.col("changed_at").cast("date").alias("changed_on"),
         content_hash().alias("content_hash"),
     ]
@@ -42,7 +47,7 @@ def changed_states(changes: DataFrame) -> DataFrame:
 
 def plan_states(documents: DataFrame, changes: DataFrame) -> DataFrame:
     """All states of all plans."""
-    return initial_states(documents).drop("load_order").unionByName(changed_states(changes))
+    return initial_states(documents).unionByName(changed_states(changes))
 
 
 def first_versions(states: DataFrame) -> DataFrame:
@@ -63,12 +68,13 @@ def versions(states: DataFrame) -> DataFrame:
     stored history, pass its last kept version as the plan's first state, with its number in
     ``stored_version``.
     """
-    order = ["change_id"]
-    compared = in_order(states, ["plan_id"], order, Running(previous={"before": "content_hash"}))
-    step = F.coalesce("stored_version", F.lit(1)) if "stored_version" in states.columns else F.lit(1)
+    key, order = ["plan_id"], ["change_id"]
+    split = has_hot_key(states, key)
+    compared = in_order(states, key, order, Running(previous={"before": "content_hash"}), split)
+    step = F.expr("coalesce(stored_version, 1)" if "stored_version" in states.columns else "1")
     openers = compared.where("NOT content_hash <=> before").withColumn("step", step)
     wanted = Running(total={"number": "step"}, following={"expiration_date": "changed_on"})
-    return in_order(openers.drop("before"), ["plan_id"], order, wanted).selectExpr(
+    return in_order(openers.drop("before"), key, order, wanted, split).selectExpr(
         *states.columns,
         "int(number) AS plan_version",
         "if(number = 1, creation_date, changed_on) AS effective_date",
@@ -81,7 +87,7 @@ def version_history(states: DataFrame) -> DataFrame:
     """Every version of every plan, with its type, organization, cost and period of validity."""
     described = ["org_id", "plan_type_code", "total_cost_shares"]
     needed = ["plan_id", "change_id", "changed_on", "content_hash", "creation_date", *described]
-    return versions(states.select(needed)).select(
+    return versions(materialize(states.select(needed))).select(
         "plan_id", "plan_version", *described, "effective_date", "expiration_date", "is_current"
     )
 

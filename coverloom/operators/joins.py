@@ -16,6 +16,12 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_GROUP_ROWS, "50000"))
 
 
+def hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The keys with more rows than one task should get, and the number of ``_tasks`` they need."""
+    tasks = F.ceil(F.count("*") / max_group_rows(rows.sparkSession))
+    return rows.groupBy(*key).agg(tasks.alias("_tasks")).where("_tasks > 1")
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the planner's size for the table, which for files is their length, is small."""
     limit = int(table.sparkSession.conf.get(MAX_BROADCAST_BYTES, str(10 * 2**20)))
@@ -41,15 +47,14 @@ def lookup(
 def _salted_join(
     rows: DataFrame, table: DataFrame, key: str, spread_by: Sequence[str], how: str
 ) -> DataFrame:
-    needed = F.ceil(F.count("*") / max_group_rows(rows.sparkSession)).alias("_salts")
-    hot = materialize(rows.groupBy(key).agg(needed).where("_salts > 1"))
+    hot = materialize(hot_keys(rows, [key]))
     if fits_broadcast(hot):
         hot = F.broadcast(hot)
-    salts = F.coalesce("_salts", F.lit(1))
+    salts = F.coalesce("_tasks", F.lit(1))
     spread = F.xxhash64(*spread_by)
     # Null keys match nothing, so they may go anywhere.
     salt = F.when(F.isnull(key), spread).otherwise(F.pmod(spread, salts))
-    salted = rows.join(hot, key, "left").withColumn("_salt", salt).drop("_salts")
+    salted = rows.join(hot, key, "left").withColumn("_salt", salt).drop("_tasks")
     every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
-    copies = table.join(hot, key, "left").withColumn("_salt", every_salt).drop("_salts")
+    copies = table.join(hot, key, "left").withColumn("_salt", every_salt).drop("_tasks")
     return salted.join(copies, [key, "_salt"], how).drop("_salt")

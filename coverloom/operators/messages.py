@@ -89,8 +89,8 @@ def write_service_events(link_changes: DataFrame) -> DataFrame:
     events = link_changes.selectExpr(
         "*", "change_id AS request_id", "changed_at AS received_at", "service_id AS target_id"
     )
-    content = {"documentId": F.col("doc_id")}
-    return _compact_records(events, SERVICES_TOPIC, F.col("event_type"), F.lit("changedAt"), content)
+    event_type, content = F.col("event_type"), {"documentId": F.col("doc_id")}
+    return _compact_records(events, SERVICES_TOPIC, event_type, F.lit("changedAt"), content)
 
 
 def write_analytics_events(figures: DataFrame, key: Column, time: Column) -> DataFrame:
@@ -140,8 +140,10 @@ def read_compact_events(records: DataFrame) -> DataFrame:
         "plan_type": ("event.plan_type", "event.updates.plan_type"),
         "organization": ("event.organization", "event.updates.org"),
         "creation_date": ("event.creation_date", "event.updates.creation_date"),
-        "deductible": ("event.plan_cost_shares.deductible", "event.updates.plan_cost_shares.deductible"),
-        "copay": ("event.plan_cost_shares.copay", "event.updates.plan_cost_shares.copay"),
+        **{
+            name: (f"event.plan_cost_shares.{name}", f"event.updates.plan_cost_shares.{name}")
+            for name in AMOUNTS.names
+        },
         "services_count": ("event.servicesCount", "array_size(event.updates.linked_plan_services)"),
     }
     fields = [
@@ -178,8 +180,8 @@ def route(records: DataFrame, queue: DataFrame) -> DataFrame:
     judged = both.selectExpr(
         "*",
         """CASE WHEN NOT is_readable THEN 'The message is not a JSON object'
-            WHEN operation IS NOT NULL AND coalesce(plan_id, '') = '' THEN 'The message names no plan'
-        END AS error""",
+            WHEN operation IS NOT NULL AND coalesce(plan_id, '') = ''
+            THEN 'The message names no plan' END AS error""",
     )
     is_change = "error IS NULL AND operation IS NOT NULL"
     return judged.selectExpr(
@@ -196,7 +198,8 @@ def route(records: DataFrame, queue: DataFrame) -> DataFrame:
 
 def _routed_records(records: DataFrame) -> DataFrame:
     typed = {"creation_date": DATE, "plan_cost_shares": COST_SHARE, "updates": PLAN, "plan": PLAN}
-    events = with_decoded(records, "msg_value", record(**fields_of(_COMPACT_EVENT) | typed), "event")
+    either_envelope = record(**fields_of(_COMPACT_EVENT) | typed)
+    events = with_decoded(records, "msg_value", either_envelope, "event")
     is_compact = f"topic IN {COMPACT_TOPICS}"
     operation = f"""if({is_compact},
         {_compact_operation()}, {_mapped("topic", FULL_TOPICS)})"""
@@ -252,7 +255,11 @@ def _json_object(**properties: Column) -> Column:
 
 
 def _compact_records(
-    events: DataFrame, topic: str, event_type: Column, time_label: Column, content: dict[str, Column]
+    events: DataFrame,
+    topic: str,
+    event_type: Column,
+    time_label: Column,
+    content: dict[str, Column],
 ) -> DataFrame:
     time = iso_millis("received_at")
     envelope = {
@@ -267,7 +274,9 @@ def _compact_records(
     return _records(events, F.lit(topic), _json_object(**content | envelope), headers)
 
 
-def _records(events: DataFrame, topic: Column, value: Column, headers: dict[str, Column]) -> DataFrame:
+def _records(
+    events: DataFrame, topic: Column, value: Column, headers: dict[str, Column]
+) -> DataFrame:
     """Rows like ``topic_messages``, so that a folder of them can stand in for a broker."""
     pairs = [
         F.struct(F.lit(name).alias("header_key"), text.alias("header_value"))

@@ -38,7 +38,10 @@ def quality_alerts(events: DataFrame) -> DataFrame:
     }
     found = F.concat_ws("; ", *[F.when(applies, text) for text, applies in issues.items()])
     checked = events.where("operation = 'create' AND plan IS NOT NULL").select(
-        "msg_partition", "msg_offset", F.col("plan.object_id").alias("plan_id"), found.alias("issues")
+        "msg_partition",
+        "msg_offset",
+        F.col("plan.object_id").alias("plan_id"),
+        found.alias("issues"),
     )
     return checked.where("issues <> ''")
 

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from coverloom.functions.text import has_token
 from coverloom.operators.joins import lookup
 from coverloom.schemas import COST_SHARE, LINK, PLAN, SERVICE
+from coverloom.sources.scratch import materialize
 
 # Each relation in document order: the kind of object, where it is found, and its parent's id.
 RELATIONS = {
@@ -68,11 +69,6 @@ def search(nodes: DataFrame, field: str | None = None, value: object = None) ->
     return nodes.where(F.col(field) == value)
 
 
-def search_ids(nodes: DataFrame, ids: DataFrame) -> DataFrame:
-    """The nodes whose ``object_id`` is in a one-column table of ids."""
-    return lookup(nodes, ids.toDF("object_id").distinct(), "object_id", ["doc_id"], "left_semi")
-
-
 def plans_with_service(documents: DataFrame, term: str, max_copay: float) -> DataFrame:
     """Plans that have a link whose service is named ``term`` and whose copay is low enough.
 
@@ -93,29 +89,27 @@ def plans_with_service(documents: DataFrame, term: str, max_copay: float) -> Dat
     )
 
 
-def cascade_delete(nodes: DataFrame, plan_ids: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The nodes that survive the deletion of some plans, and those that are removed.
+def cascade_delete(nodes: DataFrame, plan_ids: DataFrame) -> DataFrame:
+    """The nodes that survive the deletion of the plans in a one-column table of ids.
 
     Nodes go by the plan they belong to, not by their own id, so a shared service stays.
     """
     roots = plan_ids.toDF("root_id").distinct()
-    return (
-        lookup(nodes, roots, "root_id", ["doc_id"], "left_anti").select(nodes.columns),
-        lookup(nodes, roots, "root_id", ["doc_id"], "left_semi").select(nodes.columns),
-    )
+    return lookup(nodes, roots, "root_id", ["doc_id"], "left_anti").select(nodes.columns)
 
 
 def deletion_report(surviving: DataFrame, removed: DataFrame) -> DataFrame:
     """Node counts per relation, and how many survivors share their id with a removed node."""
-    removed_ids = removed.select("object_id", F.lit(True).alias("shared")).distinct()
-    kept = lookup(surviving, removed_ids, "object_id", ["doc_id"])
-    both = kept.selectExpr("relation", "false AS removed", "shared").union(
-        removed.selectExpr("relation", "true", "false")
+    gone = materialize(removed.groupBy("relation", "object_id").count())
+    gone_ids = gone.select("object_id", F.lit(True).alias("shared")).distinct()
+    kept = lookup(surviving, gone_ids, "object_id", ["doc_id"])
+    both = kept.selectExpr("relation", "1 AS kept", "0 AS gone", "shared").union(
+        gone.selectExpr("relation", "0", "count", "false")
     )
     return both.groupBy("relation").agg(
-        F.count("*").alias("nodes_before"),
-        F.count_if("removed").alias("nodes_removed"),
-        F.expr("count_if(NOT removed)").alias("nodes_after"),
+        F.expr("sum(kept + gone)").alias("nodes_before"),
+        F.sum("gone").alias("nodes_removed"),
+        F.sum("kept").alias("nodes_after"),
         F.count_if("shared").alias("shared_kept"),
     )
 
@@ -153,6 +147,7 @@ def summary_rows(plans: DataFrame) -> DataFrame:
 
 
 def _node(relation: str, kind: StructType, prefix: str, parent_id: str) -> str:
-    values = [f"{prefix + name if name in kind.names else 'NULL'} AS {name}" for name in NODE_FIELDS]
+    own = {name: prefix + name for name in kind.names}
+    values = [f"{own.get(name, 'NULL')} AS {name}" for name in NODE_FIELDS]
     head = f"'{relation}' AS relation, coalesce({parent_id}, '') AS parent_id"
     return f"struct({head}, {', '.join(values)})"

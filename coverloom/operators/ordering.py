@@ -6,7 +6,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from coverloom.operators.joins import max_group_rows
+from coverloom.operators.joins import hot_keys, max_group_rows
 from coverloom.sources.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -56,26 +56,31 @@ class Running:
     total: Mapping[str, str] = field(default_factory=dict)
 
 
-def in_order(rows: DataFrame, key: Sequence[str], order: Order, wanted: Running) -> DataFrame:
+def has_hot_key(rows: DataFrame, key: Sequence[str]) -> bool:
+    """Whether some key has more rows than one task should get."""
+    return not hot_keys(rows, key).isEmpty()
+
+
+def in_order(
+    rows: DataFrame, key: Sequence[str], order: Order, wanted: Running, split: bool
+) -> DataFrame:
     """Add running columns per key, or over the whole table if ``key`` is empty.
 
-    If every key is checked to be small, this is a plain window. Otherwise the sorted rows are cut
-    into blocks of equal size, the window runs inside each block, and each block is told what
-    the key's other blocks hand over to it.
+    Without ``split`` this is a plain window, which is best unless :func:`has_hot_key`. With it,
+    the sorted rows are cut into blocks of equal size, the window runs inside each block, and
+    each block is told what the key's other blocks hand over to it.
     """
-    spark = rows.sparkSession
-    rows = materialize(rows)
-    total, largest = rows.groupBy(*key).count().agg(F.sum("count"), F.max("count")).first()
-    limit = max_group_rows(spark)
-    if key and (largest or 0) <= limit:
+    if not split:
         return _within(rows, key, order, wanted)
 
-    count = min(total // limit + 2, 4 * int(spark.conf.get("spark.sql.shuffle.partitions")))
+    spark, rows = rows.sparkSession, materialize(rows)
+    most_blocks = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    count = min(rows.count() // max_group_rows(spark) + 2, most_blocks)
     blocks = _sorted_blocks(rows.repartitionByRange(count, *key, *order), [*key, *order])
     part = [*key, "_block"]
     same_part = [F.expr(f"{name} <=> _of_{name}") for name in part]
-    handed_over = _handed_over(blocks, key, wanted)
-    joined = _within(blocks, part, ["_row"], wanted).join(F.broadcast(handed_over), same_part, "left")
+    handed_over = F.broadcast(_handed_over(blocks, key, wanted))
+    joined = _within(blocks, part, ["_row"], wanted).join(handed_over, same_part, "left")
     completed = {
         **{name: F.coalesce(name, f"_in_{name}") for name in [*wanted.previous, *wanted.following]},
         **{name: F.expr(f"{name} + coalesce(_in_{name}, 0)") for name in wanted.total},

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from coverloom.functions.amounts import or_zero
 from coverloom.functions.plan import filled_total, services_count, strict_total
+from coverloom.operators.joins import lookup
 
 LINK_FIELDS = {
     "service_id": "linked_plan_services.linked_service.object_id",
@@ -30,6 +31,12 @@ def filter_plans(
     return documents
 
 
+def with_ids(objects: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents or nodes whose ``object_id`` is in a one-column table of ids."""
+    wanted = ids.toDF("object_id").distinct()
+    return lookup(objects, wanted, "object_id", ["doc_id"], "left_semi").select(objects.columns)
+
+
 def plan_costs(documents: DataFrame) -> DataFrame:
     """A flat row per document. Only ``strict_total_cost`` keeps a missing amount as null."""
     return documents.select(
@@ -47,7 +54,7 @@ def plan_costs(documents: DataFrame) -> DataFrame:
 
 
 def links(documents: DataFrame, keep: Sequence[Column | str], fields: Sequence[str]) -> DataFrame:
-    """A row per link, null ones too: the ``keep`` columns, ``link_pos`` and some ``LINK_FIELDS``."""
+    """A row per link, null ones too, with ``keep``, ``link_pos`` and some ``LINK_FIELDS``."""
     # Exploding the list itself would read all twelve leaves of a link.
     leaves = F.arrays_zip(*[F.col(LINK_FIELDS[name]).alias(name) for name in fields])
     exploded = documents.select("*", F.posexplode(leaves).alias("link_pos", "link"))

@@ -20,7 +20,9 @@ def store_counts(
         "index": _indexed(documents, queue).select("plan_id"),
         "warehouse": plan_dimension.where("is_current").select("plan_id"),
     }
-    held = union_all(ids.toDF("id").withColumn("store", F.lit(name)) for name, ids in stores.items())
+    held = union_all(
+        ids.toDF("id").withColumn("store", F.lit(name)) for name, ids in stores.items()
+    )
     plans = (
         held.where("id <> ''")
         .groupBy("id")

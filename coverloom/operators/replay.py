@@ -1,42 +1,30 @@
 """Applying a log of requests in order, each seeing the effects of the earlier ones.
 
-Whether a write applies depends on the tag that the write before it left behind, so the writes of
-one plan have to be decided in sequence. Everything else is parallel: bodies are validated and
-reduced to their tag texts beforehand, reads are answered afterwards from the states on either
-side of them, and the documents are put together by a join.
+Only the question of which writes apply needs a scan in order, which is the business of
+:mod:`coverloom.operators.write_sequences`. Bodies are validated before it, reads and hopeless
+writes are answered after it from the state that precedes them, and a join builds the documents.
 """
 
-import hashlib
-from collections.abc import Iterator
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType
 
-from coverloom.functions.plan import TAG_LENGTH, TAG_SEPARATOR, as_struct, head_text, link_texts
-from coverloom.operators.ordering import Running, first_per_key, in_order
+from coverloom.functions.plan import as_struct
+from coverloom.operators.ordering import Running, first_per_key, has_hot_key, in_order
 from coverloom.operators.requests import WRITE_METHODS, addressable, find_plans, new_doc_id, parse
-from coverloom.schemas import FLAG, INT, LONG, SNAPSHOT_POSITION, TEXT, record
+from coverloom.operators.write_sequences import decide
+from coverloom.schemas import SNAPSHOT_POSITION
+from coverloom.session import concurrently
 from coverloom.sources.frames import union_all
 from coverloom.sources.scratch import materialize
 
+_REQUEST = ["target_id", "request_id", "http_method", "etag"]
+_IS_REQUEST = f"request_id > {SNAPSHOT_POSITION}"
 _MAY_WRITE = f"""is_valid AND target_id IS NOT NULL AND http_method IN {WRITE_METHODS}
     AND (etag IS NOT NULL OR http_method IN ('POST', 'DELETE'))"""
-_IS_REQUEST = f"request_id > {SNAPSHOT_POSITION}"
-_REQUEST = {"target_id": TEXT, "request_id": LONG, "http_method": TEXT, "etag": TEXT}
-# ``base_id`` is the write that last gave the plan whole; ``added`` the links that a PATCH appends.
-_DECISION = record(
-    **_REQUEST,
-    is_applied=FLAG,
-    doc_id=TEXT,
-    base_id=LONG,
-    added=ArrayType(INT),
-    tag=TEXT,
-    services_count=INT,
-)
+_APPLIED_OUTCOME = """CASE http_method
+    WHEN 'POST' THEN 'created' WHEN 'DELETE' THEN 'deleted' ELSE 'updated' END"""
 
 
 @dataclass(frozen=True)
@@ -47,6 +35,7 @@ class Replay:
     requests: DataFrame
     writes: DataFrame
     decisions: DataFrame
+    has_hot_plan: bool
 
     def rejected(self) -> DataFrame:
         """The requests with an invalid body, with that body and its violations."""
@@ -63,6 +52,7 @@ class Replay:
             ["target_id"],
             ["request_id"],
             Running(previous={"before": "state"}),
+            split=self.has_hot_plan,
         )
         seen = timeline.where(_IS_REQUEST).withColumn("state", F.coalesce("state", "before"))
         return seen.selectExpr(
@@ -71,7 +61,7 @@ class Replay:
             f"""CASE
                 WHEN http_method NOT IN {("GET", *WRITE_METHODS)} THEN 'unsupported'
                 WHEN NOT is_valid THEN 'invalid'
-                WHEN is_applied THEN {_applied_outcome()}
+                WHEN is_applied THEN {_APPLIED_OUTCOME}
                 WHEN http_method = 'POST' THEN 'already_exists'
                 WHEN state.tag IS NULL THEN 'not_found'
                 WHEN http_method = 'GET' THEN if(etag = state.tag, 'not_modified', 'modified')
@@ -81,17 +71,13 @@ class Replay:
 
     def changes(self) -> DataFrame:
         """Each applied write with the resulting ``plan``, which for a delete is the removed one."""
-        applied = self.decisions.where("is_applied").join(
-            self.writes.select("target_id", "request_id", "received_at", "plan"),
-            ["target_id", "request_id"],
-        )
         since_base = (
             Window.partitionBy("target_id", "base_id")
             .orderBy("request_id")
             .rowsBetween(Window.unboundedPreceding, 0)
         )
         own_links = F.expr("transform(added, place -> plan.linked_plan_services[place])")
-        parts = applied.withColumns(
+        parts = self._applied().withColumns(
             {
                 "base": F.first("plan").over(since_base),
                 "appended": F.flatten(F.collect_list(own_links).over(since_base)),
@@ -103,89 +89,51 @@ class Replay:
             "request_id",
             "received_at",
             "target_id",
-            "doc_id",
-            F.expr(_applied_outcome()).alias("outcome"),
+            F.expr(_APPLIED_OUTCOME).alias("outcome"),
             F.col("base").withField("linked_plan_services", links).alias("plan"),
         )
 
+    def changed_ids(self) -> DataFrame:
+        """The ``object_id`` of every plan that some request changed."""
+        applied = self.decisions.where(f"is_applied AND {_IS_REQUEST}")
+        return applied.selectExpr("target_id AS object_id").distinct()
+
+    def changed_documents(self, changes: DataFrame) -> DataFrame:
+        """What the last of each plan's :meth:`changes` leaves stored."""
+        last = first_per_key(changes, ["target_id"], [F.desc("request_id")])
+        creations = self._applied().where("http_method = 'POST'")
+        doc_ids = creations.groupBy("target_id").agg(F.expr("max_by(doc_id, request_id) AS doc_id"))
+        kept = last.where("outcome <> 'deleted'")
+        return kept.join(doc_ids, "target_id").select("doc_id", "plan.*")
+
     def snapshot(self) -> DataFrame:
         """The collection after the last request, with one document per plan id."""
-        touched = self.decisions.where(f"is_applied AND {_IS_REQUEST}")
-        ids = touched.selectExpr("target_id AS object_id").distinct()
-        untouched = addressable(self.documents).join(ids, "object_id", "left_anti")
-        return final_documents(self.changes()).unionByName(untouched)
+        untouched = addressable(self.documents).join(self.changed_ids(), "object_id", "left_anti")
+        return self.changed_documents(self.changes()).unionByName(untouched)
+
+    def _applied(self) -> DataFrame:
+        recipes = self.decisions.where("is_applied").drop("http_method", "etag")
+        return self.writes.join(recipes, ["target_id", "request_id"])
 
 
 def replay(documents: DataFrame, requests: DataFrame) -> Replay:
     """Decide ``requests`` by rising ``request_id``, starting from the plans in ``documents``."""
     parsed = materialize(parse(requests))
-    # A stored plan enters the sequence as a POST that precedes all requests.
-    stored = find_plans(documents, parsed.select("target_id")).select(
+    stored, is_hot = concurrently(
+        documents.sparkSession,
+        lambda: materialize(_as_first_writes(find_plans(documents, parsed.select("target_id")))),
+        lambda: has_hot_key(parsed, ["target_id"]),
+    )
+    writes = union_all([stored, parsed.where(_MAY_WRITE).withColumn("doc_id", new_doc_id())])
+    return Replay(documents, parsed, writes, decide(writes, is_hot), is_hot)
+
+
+def _as_first_writes(documents: DataFrame) -> DataFrame:
+    """Stored plans as POSTs that precede all requests."""
+    return documents.select(
         F.col("object_id").alias("target_id"),
         F.lit(SNAPSHOT_POSITION).alias("request_id"),
         F.lit("POST").alias("http_method"),
         "doc_id",
         as_struct().alias("plan"),
     )
-    candidates = parsed.where(_MAY_WRITE).withColumn("doc_id", new_doc_id())
-    writes = union_all([materialize(stored), candidates])
-    return Replay(documents, parsed, writes, materialize(_decide(writes)))
-
-
-def final_documents(changes: DataFrame) -> DataFrame:
-    """The documents that the last of each plan's :meth:`Replay.changes` leaves stored."""
-    last = first_per_key(changes, ["target_id"], [F.desc("request_id")])
-    return last.where("outcome <> 'deleted'").select("doc_id", "plan.*")
-
-
-def _applied_outcome() -> str:
-    return "CASE http_method WHEN 'POST' THEN 'created' WHEN 'DELETE' THEN 'deleted' ELSE 'updated' END"
-
-
-def _decide(writes: DataFrame) -> DataFrame:
-    """Stream through each plan's sorted writes, holding only a digest and the link ids."""
-    schema, separator, length = to_arrow_schema(_DECISION), TAG_SEPARATOR, TAG_LENGTH
-
-    def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        plan_id = tag = doc_id = base_id = digest = link_ids = None
-        for batch in batches:
-            decisions = []
-            requests = zip(*[column.to_pylist() for column in batch.columns[:4]], strict=True)
-            doc_ids, heads, ids, texts = batch.columns[4:]
-            for row, (target_id, request_id, method, etag) in enumerate(requests):
-                if target_id != plan_id:
-                    plan_id, tag = target_id, None
-                if method in ("PUT", "PATCH"):
-                    applies = etag == tag
-                else:
-                    applies = (tag is None) == (method == "POST")
-                added = None
-                if applies and method == "DELETE":
-                    tag = None
-                elif applies:
-                    new_ids, new_texts = ids[row].as_py() or [], texts[row].as_py()
-                    if method == "POST":
-                        doc_id = doc_ids[row].as_py()
-                    if method != "PATCH":
-                        base_id, link_ids = request_id, []
-                        digest = hashlib.md5(heads[row].as_py().encode(), usedforsecurity=False)
-                    known = set(link_ids)
-                    kept = [place for place, each in enumerate(new_ids) if each not in known]
-                    link_ids.extend(new_ids[place] for place in kept)
-                    digest.update("".join(separator + new_texts[place] for place in kept).encode())
-                    tag = digest.hexdigest()[:length]
-                    added = kept if kept and method == "PATCH" else None
-                state = (doc_id, base_id, added, tag, len(link_ids) if tag else None)
-                decisions.append((target_id, request_id, method, etag, applies, *state))
-            if decisions:
-                yield pa.record_batch(list(zip(*decisions, strict=True)), schema=schema)
-
-    texts = writes.select(
-        *_REQUEST,
-        "doc_id",
-        head_text("plan").alias("head"),
-        F.col("plan.linked_plan_services.object_id").alias("link_ids"),
-        link_texts("plan").alias("link_texts"),
-    )
-    ordered = texts.repartition("target_id").sortWithinPartitions("target_id", "request_id")
-    return ordered.mapInArrow(decide, _DECISION)

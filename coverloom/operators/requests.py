@@ -6,13 +6,15 @@ from pyspark.sql import functions as F
 from coverloom.functions.plan import tag
 from coverloom.functions.strict_json import (
     NO_VIOLATIONS,
+    as_shape,
     evaluated_once,
+    text_at,
     violations,
-    with_typed,
     with_variant,
 )
 from coverloom.operators.joins import lookup
 from coverloom.operators.ordering import first_per_key
+from coverloom.operators.projections import with_ids
 from coverloom.schemas import PATCH, PLAN
 
 WRITE_METHODS = ("POST", "PUT", "PATCH", "DELETE")
@@ -29,15 +31,18 @@ def parse(requests: DataFrame) -> DataFrame:
     Only a POST takes the plan's id from its body. The ``body`` is kept where it is invalid.
     """
     checked = evaluated_once(with_variant(requests, "body", "payload"), "violations", _violations())
-    typed = with_typed(checked, "payload", PLAN, "plan").selectExpr(
-        "*",
-        "if(http_method = 'POST', plan.object_id, plan_id) AS target_id",
-        "size(violations) = 0 AS is_valid",
-    )
-    plan = F.col("plan").withField("object_id", F.col("target_id"))
-    return typed.drop("payload", "plan_id").withColumns(
-        {"plan": F.when(F.col("is_valid"), plan), "body": F.expr("if(is_valid, NULL, body)")}
+    target = F.expr(f"if(http_method = 'POST', {text_at('payload', '$.objectId')}, plan_id)")
+    is_valid = F.size("violations") == 0
+    typed = checked.withColumns(
+        {
+            "target_id": target,
+            "is_valid": is_valid,
+            "plan": F.when(is_valid, as_shape("payload", PLAN)),
+            "body": F.when(~is_valid, F.col("body")),
+        }
     )
+    addressed = F.col("plan").withField("object_id", F.col("target_id"))
+    return typed.withColumn("plan", addressed).drop("payload", "plan_id")
 
 
 def new_doc_id() -> Column:
@@ -52,9 +57,7 @@ def addressable(documents: DataFrame) -> DataFrame:
 
 def find_plans(documents: DataFrame, ids: DataFrame) -> DataFrame:
     """The plans with the ids in a one-column table; an unknown id gives no row."""
-    wanted = ids.toDF("object_id").distinct()
-    found = lookup(documents, wanted, "object_id", ["doc_id"], "left_semi")
-    return addressable(found).select(documents.columns)
+    return addressable(with_ids(documents, ids))
 
 
 def conditional_reads(documents: DataFrame, requests: DataFrame) -> DataFrame:
@@ -64,7 +67,7 @@ def conditional_reads(documents: DataFrame, requests: DataFrame) -> DataFrame:
         F.col("object_id").alias("plan_id"),
         "doc_id",
         tag().alias("current_tag"),
-        F.struct("plan_type", "plan_cost_shares.deductible", "plan_cost_shares.copay").alias("plan"),
+        F.expr("struct(plan_type, plan_cost_shares.deductible, plan_cost_shares.copay) AS plan"),
     )
     answered = lookup(reads, plans, "plan_id", ["request_id"]).selectExpr(
         "*",

@@ -14,8 +14,8 @@ from coverloom.sources.store import Tables
 def labelled_plan_costs(warehouse: Tables) -> DataFrame:
     """The plan facts with the names and calendar attributes of their dimensions."""
     plans = warehouse.read("dim_plan").select("plan_key", "plan_id", "is_current")
-    days = warehouse.read("dim_date").selectExpr(
-        "date_key AS creation_date_key", "date_value AS creation_date", "year", "month", "month_name"
+    days = warehouse.read("dim_date").withColumnsRenamed(
+        {"date_key": "creation_date_key", "date_value": "creation_date"}
     )
     facts = warehouse.read("fact_plan_costs").join(plans, "plan_key")
     facts = lookup(facts, warehouse.read("dim_plan_type"), "plan_type_key", ["plan_key"], "inner")
@@ -38,9 +38,8 @@ def labelled_service_costs(warehouse: Tables) -> DataFrame:
 
 def coded_plans(warehouse: Tables) -> DataFrame:
     """The plan dimension with ``org_id`` and ``plan_type_code``."""
-    return with_codes(
-        warehouse.read("dim_plan"), warehouse.read("dim_organization"), warehouse.read("dim_plan_type")
-    )
+    organizations, plan_types = warehouse.read("dim_organization"), warehouse.read("dim_plan_type")
+    return with_codes(warehouse.read("dim_plan"), organizations, plan_types)
 
 
 def plan_overview(warehouse: Tables) -> DataFrame:

@@ -22,7 +22,7 @@ CURRENT_PLANS = "v_current_plans_analysis"
 MONTHLY_COSTS = "v_monthly_cost_trends"
 SERVICE_COSTS = "v_service_cost_analysis"
 
-_PLAN_COLUMNS = ["plan_id", "plan_type_name", "org_name", "deductible", "copay", "total_cost_shares"]
+_COSTS = ["plan_id", "plan_type_name", "org_name", "deductible", "copay", "total_cost_shares"]
 
 
 def preview_plan_costs(loaded: DataFrame, plan_types: DataFrame) -> DataFrame:
@@ -51,12 +51,12 @@ def preview_service_costs(
 
 def current_plans(plan_costs: DataFrame) -> DataFrame:
     """Current plans with their type, organization, costs and calendar attributes."""
-    return plan_costs.where("is_current").select(*_PLAN_COLUMNS, "creation_date", "year", "month_name")
+    return plan_costs.where("is_current").select(*_COSTS, "creation_date", "year", "month_name")
 
 
 def current_plans_by_cost(plan_costs: DataFrame) -> DataFrame:
     """All current plans, numbered from the dearest to the cheapest."""
-    plans = current_plans(plan_costs).select(_PLAN_COLUMNS)
+    plans = current_plans(plan_costs).select(_COSTS)
     return numbered(plans, [F.desc("total_cost_shares"), "plan_id"])
 
 
@@ -124,7 +124,7 @@ def dashboard(views: dict[str, DataFrame]) -> DataFrame:
         .agg(count),
     }
     return union_all(
-        data.unpivot("label", None, "metric", "metric_value").select(F.lit(name).alias("chart"), "*")
+        data.unpivot("label", None, "metric", "metric_value").selectExpr(f"'{name}' AS chart", "*")
         for name, data in charts.items()
     )
 

@@ -13,7 +13,7 @@ MAX_FACT_DEDUCTIBLE = 100_000
 def quality_report(plans: DataFrame, plan_facts: DataFrame) -> DataFrame:
     """The number of rows with null keys, with costs out of range and without a plan."""
     null_keys = plans.where("plan_id IS NULL OR plan_type_key IS NULL")
-    odd_costs = plan_facts.where(f"deductible < 0 OR copay < 0 OR deductible > {MAX_FACT_DEDUCTIBLE}")
+    odd_costs = plan_facts.where(f"deductible NOT BETWEEN 0 AND {MAX_FACT_DEDUCTIBLE} OR copay < 0")
     orphans = plan_facts.join(plans, "plan_key", "left_anti")
     checks = [
         ("null_keys", "dim_plan", "Rows without a plan id or type", null_keys),

@@ -6,7 +6,7 @@ from coverloom.functions.plan import tag
 from coverloom.jobs import cost_analytics
 from coverloom.operators import outliers, projections, rollups
 from coverloom.sources.collection import export_json, scan_plans
-from coverloom.sources.endpoints import Endpoint, database_table
+from coverloom.sources.endpoints import Endpoint, database
 from coverloom.sources.scratch import new_folder
 from coverloom.sources.tables import read_documents, table_endpoint
 
@@ -132,8 +132,8 @@ def results_to_database(
     database, which only its own process sees and so serves a local session only.
     """
     url = url or spark.conf.get(DATABASE_URL, None) or _in_memory_database(spark)
-    target = database_table(url, table, properties)
-    return cost_analytics.overwrite_table(monthly_metrics(spark, data_dir), target)
+    results = {table: monthly_metrics(spark, data_dir)}
+    return cost_analytics.overwrite_tables(spark, results, database(url, properties))[table]
 
 
 def _in_memory_database(spark: SparkSession) -> str:

@@ -28,8 +28,11 @@ def _two_decimals(value: str) -> str:
 
 
 def _sigma_pass(number: int) -> str:
-    left = f"SELECT * EXCLUDE (mean_cost, z_score) FROM pass_{number - 1} WHERE abs(z_score) <= 2.000000001"
-    return f"pass_{number} AS ({_scored(left if number > 1 else _TOTALS, 'plan_type', 'total_cost')})"
+    left = f"""
+    SELECT * EXCLUDE (mean_cost, z_score) FROM pass_{number - 1}
+    WHERE abs(z_score) <= 2.000000001"""
+    scored = _scored(left if number > 1 else _TOTALS, "plan_type", "total_cost")
+    return f"pass_{number} AS ({scored})"
 
 
 COST_TRENDS = f"""

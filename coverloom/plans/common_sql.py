@@ -60,7 +60,8 @@ def json_items(document: str, path: str) -> str:
 
 def json_object(text: str) -> str:
     """The text as JSON if it is a JSON object."""
-    return f"CASE WHEN json_valid({text}) THEN if(json_type({text}) = 'OBJECT', {text}::JSON, NULL) END"
+    return f"""CASE WHEN json_valid({text})
+        THEN if(json_type({text}) = 'OBJECT', {text}::JSON, NULL) END"""
 
 
 def _leaves(owner: str, *more: str) -> str:
@@ -70,7 +71,9 @@ def _leaves(owner: str, *more: str) -> str:
 
 def _share_leaves(shares: str) -> str:
     amounts = [f"{shares}.deductible", f"{shares}.copay"]
-    whole = [f"if({each} IS NULL, NULL, ({cents(each)} * 100)::HUGEINT::VARCHAR)" for each in amounts]
+    whole = [
+        f"if({each} IS NULL, NULL, ({cents(each)} * 100)::HUGEINT::VARCHAR)" for each in amounts
+    ]
     return _leaves(f"{shares}.", *whole)
 
 
@@ -140,7 +143,8 @@ contents AS (
 versions AS (
     SELECT *, (row_number() OVER (PARTITION BY plan_id ORDER BY step))::INT AS plan_version
     FROM (FROM contents
-          QUALIFY content IS DISTINCT FROM lag(content) OVER (PARTITION BY plan_id ORDER BY step)))"""
+          QUALIFY content
+              IS DISTINCT FROM lag(content) OVER (PARTITION BY plan_id ORDER BY step)))"""
 
 DOCUMENT_STATES = f"""{WRITES},
 document_states AS (

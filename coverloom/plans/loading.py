@@ -11,13 +11,7 @@ from coverloom.jobs import staged_exports, warehouse
 from coverloom.jobs.audit import AUDIT_LOG
 from coverloom.operators import admission, dimensions, exports, facts, history, plan_dimension, star
 from coverloom.operators.joins import lookup
-from coverloom.plans.workspace import (
-    RUN_DATE,
-    STORED_DIMENSIONS,
-    new_store,
-    stored_warehouse,
-    written_table,
-)
+from coverloom.plans.workspace import RUN_DATE, new_store, stored_warehouse, written_table
 from coverloom.sources.scratch import materialize, new_folder
 from coverloom.sources.tables import read_documents, read_table
 
@@ -28,9 +22,9 @@ def warehouse_nightly_load(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
 ) -> DataFrame:
     """Run the nightly load, and read each loaded plan back from the star schema."""
-    store = stored_warehouse(spark, data_dir)
-    warehouse.nightly_load(read_documents(spark, data_dir), store, run_date)
-    loaded_ids = _loaded(spark, data_dir).select("plan_id")
+    documents, store = read_documents(spark, data_dir), stored_warehouse(spark, data_dir)
+    warehouse.nightly_load(documents, store, run_date)
+    loaded_ids = admission.loadable(documents, []).select("plan_id").distinct()
     return star.plan_overview(store).join(loaded_ids, "plan_id", "left_semi").select(
         "plan_id",
         "org_id",
@@ -51,7 +45,12 @@ def warehouse_overwrite_load(spark: SparkSession, data_dir: str) -> DataFrame:
     amounts = ["total_services", "total_deductible", "total_copay", "total_cost"]
     totals = store.read("plan_totals").select("plan_id", *amounts)
     return lookup(star.coded_plans(store), totals, "plan_id", ["plan_key"]).select(
-        "plan_id", _stored_key(spark, data_dir), "org_id", "plan_type_code", "effective_date", *amounts
+        "plan_id",
+        _stored_key(spark, data_dir),
+        "org_id",
+        "plan_type_code",
+        "effective_date",
+        *amounts,
     )
 
 
@@ -138,8 +137,9 @@ def dim_plan_history_merge(
     store = stored_warehouse(spark, data_dir)
     with store.commit() as tables:
         loaded = materialize(_loaded(spark, data_dir).drop("services"))
-        plans = warehouse.update_dimensions(tables, loaded, only=("dim_organization", "dim_plan_type"))
-        tables.replace("dim_plan", plan_dimension.merge_history(store.read("dim_plan"), plans, run_date))
+        warehouse.update_dimensions(tables, loaded, only=("dim_organization", "dim_plan_type"))
+        stored, incoming = tables.read("dim_plan"), warehouse.with_keys(tables, loaded)
+        tables.replace("dim_plan", plan_dimension.merge_history(stored, incoming, run_date))
     return star.coded_plans(store).select(
         "plan_id",
         _stored_key(spark, data_dir),
@@ -178,7 +178,7 @@ def plan_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolve_service_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored warehouse's surrogate keys for every link that resolves."""
-    stored = [read_table(spark, data_dir, table) for table in STORED_DIMENSIONS.values()]
+    stored = [read_table(spark, data_dir, table) for table in warehouse.KEYED_DIMENSIONS.values()]
     return facts.resolve_service_keys(read_documents(spark, data_dir), *stored)
 
 

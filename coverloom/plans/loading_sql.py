@@ -32,7 +32,8 @@ _PAYLOADS = rf"""payloads AS (
            coalesce({json_text("j", "$.creationDate")}, {json_text("j", '$.creationDate."$date"')})
                AS written,
            CASE WHEN regexp_matches(written, '^0000|^\d+-\d+-0000$') THEN NULL
-               WHEN regexp_matches(written, '^\d{{4}}-\d\d-\d\d') THEN TRY_CAST(written[:10] AS DATE)
+               WHEN regexp_matches(written, '^\d{{4}}-\d\d-\d\d')
+                   THEN TRY_CAST(written[:10] AS DATE)
                WHEN regexp_full_match(written, '\d\d?-\d\d?-\d{{4}}')
                    THEN try_strptime(written, '%m-%d-%Y')::DATE END AS creation_date,
            {json_number("j", "$.planCostShares.deductible")} AS deductible,
@@ -121,7 +122,8 @@ SELECT {day_key("d")} AS date_key, d AS date_value, year(d)::INT AS year,
        quarter(d)::INT AS quarter, month(d)::INT AS month, monthname(d) AS month_name,
        day(d)::INT AS day, dayofweek(d)::INT AS day_of_week, dayname(d) AS day_name,
        weekofyear(d)::INT AS week_of_year, isodow(d) > 5 AS is_weekend, false AS is_holiday
-FROM (SELECT unnest(generate_series(DATE '2017-01-01', DATE '2030-12-31', INTERVAL 1 DAY))::DATE AS d
+FROM (SELECT unnest(generate_series(
+          DATE '2017-01-01', DATE '2030-12-31', INTERVAL 1 DAY))::DATE AS d
       UNION SELECT creation_date FROM plan_docs WHERE creation_date IS NOT NULL)"""
 
 HASHED_SURROGATE_KEYS = f"""

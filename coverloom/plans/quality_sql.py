@@ -74,7 +74,8 @@ FROM graded, LATERAL (VALUES
     ('object_id_format', 'validity', 'medium', object_id_format, false),
     ('positive_costs', 'consistency', 'high', positive_costs, false),
     ('reasonable_cost_ranges', 'consistency', 'medium', reasonable_cost_ranges, false),
-    ('service_costs_consistency', 'consistency', 'medium', service_costs_consistency, has_null_link),
+    ('service_costs_consistency', 'consistency', 'medium', service_costs_consistency,
+     has_null_link),
     ('unique_object_ids', 'uniqueness', 'high', unique_object_ids, has_null_link),
     ('recent_creation_date', 'timeliness', 'high', recent_creation_date, false)
 ) AS rules (rule_name, category, severity, is_met, errs)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from coverloom.operators import nodes, reconcile
 from coverloom.operators.payload_tree import flatten_payloads
+from coverloom.operators.projections import with_ids
 from coverloom.operators.requests import addressable
 from coverloom.plans.workspace import written_table
 from coverloom.sources.frames import union_all
@@ -33,7 +34,7 @@ def search_nodes(
     index = flatten_nodes(spark, data_dir)
     searches = [
         (field or "all", nodes.search(index, field, value)),
-        ("object_id", nodes.search_ids(index, _addressed_ids(spark, data_dir, "GET"))),
+        ("object_id", with_ids(index, _addressed_ids(spark, data_dir, "GET"))),
     ]
     return union_all(
         found.select(F.lit(name).alias("search"), "doc_id", "relation", "link_pos", "object_id")
@@ -51,7 +52,8 @@ def search_plans_by_child(
 def cascade_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the node index without the deleted plans, and count what went and what stayed."""
     deleted = _addressed_ids(spark, data_dir, "DELETE")
-    surviving, removed = nodes.cascade_delete(flatten_nodes(spark, data_dir), deleted)
+    surviving = nodes.cascade_delete(flatten_nodes(spark, data_dir), deleted)
+    removed = nodes.flatten(with_ids(read_documents(spark, data_dir), deleted))
     return nodes.deletion_report(written_table("nodes", surviving), removed)
 
 

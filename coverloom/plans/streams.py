@@ -106,9 +106,9 @@ def live_daily_plan_costs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_cost_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The changes whose cost is unusual by the collection's statistics for their plan type."""
-    baseline = new_store(spark, "baseline")
-    flagged = live_costs.cost_anomalies(*_snapshot_and_feed(spark, data_dir), baseline)
-    return drained(flagged, "anomalies")
+    store = new_store(spark, "anomalies")
+    live_costs.start_anomalies(*_snapshot_and_feed(spark, data_dir), store).awaitTermination()
+    return store.read(live_costs.ANOMALIES)
 
 
 def service_link_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,6 +151,6 @@ def _link_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def _published(records: DataFrame) -> DataFrame:
     sink = Endpoint(new_folder(records.sparkSession, "published"))
     sink.publish(records, batch_id=0)
-    return sink.published().read(records.sparkSession, records.schema).selectExpr(
-        "topic", "msg_key", f"{messages.header('event-type')} AS event_type", "event_time", "msg_value"
-    )
+    written = sink.published().read(records.sparkSession, records.schema)
+    event_type = F.expr(messages.header("event-type")).alias("event_type")
+    return written.select("topic", "msg_key", event_type, "event_time", "msg_value")

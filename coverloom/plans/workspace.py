@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coverloom.jobs.warehouse import open_warehouse
+from coverloom.jobs.warehouse import KEYED_DIMENSIONS, open_warehouse
 from coverloom.sources.endpoints import Endpoint
 from coverloom.sources.scratch import new_folder
 from coverloom.sources.store import Store
@@ -13,14 +13,6 @@ from coverloom.streaming.runner import append_to
 
 RUN_DATE = date(2026, 1, 1)
 
-# The input table that holds each dimension as earlier loads left it.
-STORED_DIMENSIONS = {
-    "dim_plan": "known_plans",
-    "dim_organization": "known_orgs",
-    "dim_plan_type": "known_plan_types",
-    "dim_service": "known_services",
-}
-
 
 def new_store(spark: SparkSession, label: str) -> Store:
     """An empty store in the shared folder."""
@@ -29,7 +21,7 @@ def new_store(spark: SparkSession, label: str) -> Store:
 
 def stored_warehouse(spark: SparkSession, data_dir: str) -> Store:
     """A new warehouse that starts from the stored dimensions, without facts."""
-    stored = {name: read_table(spark, data_dir, table) for name, table in STORED_DIMENSIONS.items()}
+    stored = {name: read_table(spark, data_dir, table) for name, table in KEYED_DIMENSIONS.items()}
     return open_warehouse(spark, new_folder(spark, "warehouse"), stored)
 
 

@@ -47,9 +47,15 @@ class Endpoint:
             path = posixpath.join(folder, f"{{{name}}}")
         return reader.schema(schema).load(path)
 
+    def create(self, rows: DataFrame) -> None:
+        """Write a folder or table that must not exist yet."""
+        rows.write.save(self.path, self.format, "errorifexists", **self.options)
+
     def overwrite(self, rows: DataFrame) -> None:
-        """Replace the table with ``rows``."""
-        rows.write.save(self.path, self.format, "overwrite", **self.options)
+        """Replace a database table or collection. Files are replaced through a store instead."""
+        if self.path or "path" in self.options:
+            raise ValueError("Existing files are never overwritten.")
+        rows.write.save(None, self.format, "overwrite", **self.options)
 
     def publish(self, messages: DataFrame, batch_id: int) -> None:
         """Send the messages of one micro-batch.
@@ -58,22 +64,23 @@ class Endpoint:
         Other sinks get a retried batch again, which the consumers here tolerate.
         """
         if self.path:
-            batch = self.table(f"batch-{batch_id}")
-            if not files.exists(messages.sparkSession, f"{batch.path}/_SUCCESS"):
-                batch.overwrite(messages)
+            spark, batch = messages.sparkSession, self.table(f"batch-{batch_id}")
+            if not files.exists(spark, batch.path):
+                with files.appearing_whole(spark, batch.path) as unfinished:
+                    replace(self, path=unfinished).create(messages)
         else:
             records = to_kafka(messages) if self.format == "kafka" else messages
             records.write.save(None, self.format, "append", **self.options)
 
     def published(self) -> "Endpoint":
         """A source for everything that :meth:`publish` has written to this folder."""
-        return replace(self, options={**self.options, "recursiveFileLookup": "true"})
+        return self.table("batch-*")
 
 
-def database_table(url: str, table: str, properties: Mapping[str, str] | None = None) -> Endpoint:
-    """A relational table. ``numPartitions`` in ``properties`` bounds the open connections."""
+def database(url: str, properties: Mapping[str, str] | None = None) -> Endpoint:
+    """A relational database. ``numPartitions`` in ``properties`` bounds the open connections."""
     options = {"numPartitions": "8", "batchsize": "10000", **(properties or {}), "url": url}
-    return Endpoint(format="jdbc", options=options).table(table)
+    return Endpoint(format="jdbc", options=options)
 
 
 def from_kafka(records: DataFrame) -> DataFrame:

@@ -1,6 +1,9 @@
 """Small files on whatever file system Spark is set up for."""
 
+import posixpath
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -35,13 +38,21 @@ def read_text(spark: SparkSession, location: str) -> str:
 
 
 def create_text(spark: SparkSession, location: str, text: str) -> None:
-    """Create a file that appears whole or not at all. It must not exist yet."""
+    """Create a UTF-8 file that appears whole or not at all."""
+    with appearing_whole(spark, location) as unfinished:
+        file_system, path = hadoop_path(spark, unfinished)
+        stream = file_system.create(path, False)
+        try:
+            stream.write(bytearray(text.encode()))
+        finally:
+            stream.close()
+
+
+@contextmanager
+def appearing_whole(spark: SparkSession, location: str) -> Iterator[str]:
+    """Give a hidden path to write to, which afterwards becomes the new ``location``."""
+    unfinished = posixpath.join(posixpath.dirname(location), f"_unfinished-{uuid.uuid4().hex}")
+    yield unfinished
     file_system, path = hadoop_path(spark, location)
-    unfinished = path.suffix(f".{uuid.uuid4().hex}.tmp")
-    stream = file_system.create(unfinished, False)
-    try:
-        stream.write(bytearray(text.encode()))
-    finally:
-        stream.close()
-    if file_system.exists(path) or not file_system.rename(unfinished, path):
+    if file_system.exists(path) or not file_system.rename(hadoop_path(spark, unfinished)[1], path):
         raise FileExistsError(location)

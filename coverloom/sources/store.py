@@ -1,6 +1,6 @@
-"""A folder of Parquet tables that a job changes together.
+"""A folder of tables that a job changes together.
 
-Parquet cannot be updated in place, and a job must not overwrite what it is reading. So every
+Files cannot be updated in place, and a job must not overwrite what it is reading. So every
 write goes to a new folder, and a run ends by creating one small file that lists the folders of
 each table. A run that stops early has changed nothing, and a micro-batch that is delivered again
 is recognised by the batch id kept in that file. A store has one writer at a time.
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from coverloom.sources import files
-from coverloom.sources.frames import union_all
+from coverloom.sources.frames import no_rows, union_all
 from coverloom.sources.scratch import temporary_work_tables
 
 MAX_PARTS = 16
@@ -31,8 +31,9 @@ class Part(NamedTuple):
 
 
 class Table(NamedTuple):
-    """A table's schema as JSON, the key it was last upserted by, and its parts, oldest first."""
+    """A table's file format, schema as JSON, upsert key if any, and parts, oldest first."""
 
+    format: str
     schema: dict
     key: Sequence[str]
     parts: Sequence[Part]
@@ -64,11 +65,11 @@ class Tables:
             return self.initial[name]
         if like is None:
             raise KeyError(f"There is no table {name!r} in {self.root}.")
-        return self.spark.createDataFrame([], like.schema).limit(0)
+        return no_rows(self.spark, like.schema)
 
     def _scan(self, table: Table, *folders: str) -> DataFrame:
-        reader = self.spark.read.schema(StructType.fromJson(table.schema))
-        return reader.parquet(*[f"{self.root}/{folder}" for folder in folders])
+        paths = [f"{self.root}/{folder}" for folder in folders]
+        return self.spark.read.load(paths, table.format, StructType.fromJson(table.schema))
 
     def _surviving_rows(self, table: Table) -> DataFrame:
         replaced = [
@@ -89,13 +90,15 @@ class Tables:
 class Draft(Tables):
     """The tables as a run has left them so far. Different tables may be written concurrently."""
 
-    def __init__(self, committed: Tables, batch_id: int):
+    def __init__(self, committed: Tables, format: str, batch_id: int):
         super().__init__(committed.spark, committed.root, committed.initial, committed.written)
+        self.format = format
         self.batch_id = batch_id
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        self.written[name] = Table(rows.schema.jsonValue(), (), [Part(self._write(name, rows))])
+        part = Part(self._write(name, rows))
+        self.written[name] = Table(self._format_of(name), rows.schema.jsonValue(), (), [part])
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows, creating the table if it is absent."""
@@ -134,9 +137,12 @@ class Draft(Tables):
             raise ValueError(f"{name} holds {schema.simpleString()}, not {rows.dtypes}.")
         return rows
 
+    def _format_of(self, name: str) -> str:
+        return self.written[name].format if name in self.written else self.format
+
     def _write(self, name: str, rows: DataFrame) -> str:
         folder = f"{name}/{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.root}/{folder}")
+        rows.write.save(f"{self.root}/{folder}", self._format_of(name))
         return folder
 
     def _add(self, name: str, table: Table, part: Part) -> None:
@@ -152,19 +158,24 @@ class Draft(Tables):
 
 
 class Store(Tables):
-    """The tables under ``root`` as the last finished run left them."""
+    """The tables under ``root`` as the last finished run left them; new ones get ``format``."""
 
     def __init__(
-        self, spark: SparkSession, root: str, initial: Mapping[str, DataFrame] | None = None
+        self,
+        spark: SparkSession,
+        root: str,
+        initial: Mapping[str, DataFrame] | None = None,
+        format: str = "parquet",
     ):
         super().__init__(spark, root, initial or {}, {})
+        self.format = format
         self._last_batches: dict[str, int] = {}
         self._commits = self._count_commits()
         if self._commits:
             saved = json.loads(files.read_text(spark, self._commit_file(self._commits)))
             self._last_batches = saved["batches"]
-            for name, (schema, key, parts) in saved["tables"].items():
-                self.written[name] = Table(schema, key, [Part(*part) for part in parts])
+            for name, (*described, parts) in saved["tables"].items():
+                self.written[name] = Table(*described, [Part(*part) for part in parts])
 
     def has_batch(self, writer: str, batch_id: int = 0) -> bool:
         """Whether ``writer`` has committed this batch already."""
@@ -173,7 +184,7 @@ class Store(Tables):
     @contextmanager
     def commit(self, writer: str | None = None, batch_id: int = 0) -> Iterator[Draft]:
         """Publish all the writes of a block together, or none of them if it raises."""
-        draft = Draft(self, batch_id)
+        draft = Draft(self, self.format, batch_id)
         with temporary_work_tables(self.spark):
             yield draft
         batches = self._last_batches | ({writer: batch_id} if writer else {})

@@ -18,24 +18,31 @@ def newest(batch: DataFrame, stored: DataFrame, key: str, position: str) -> Data
     return materialize(last.join(outdated.select(key), key, "left_anti"))
 
 
+def since(stored: DataFrame, batch: DataFrame, position: str) -> DataFrame:
+    """The stored rows from the batch's first position on. The scan skips files that end before."""
+    return stored.where(F.col(position) >= batch.agg(F.min(position)).scalar())
+
+
 def unseen(batch: DataFrame, stored: DataFrame, position: str) -> DataFrame:
     """One copy of each row whose ``position`` is not stored."""
     distinct = materialize(first_per_key(batch, [position], [position]))
-    # Most stored files end before the batch begins, and this lets the scan skip them.
-    recent = stored.where(F.col(position) >= distinct.agg(F.min(position)).scalar())
+    recent = since(stored, distinct, position)
     if recent.isEmpty():
         return distinct
     return materialize(distinct.join(recent.select(position), position, "left_anti"))
 
 
-def around(
-    stored: DataFrame, arrived: DataFrame, key: str, position: str
-) -> tuple[DataFrame, DataFrame]:
-    """For each key with new rows: the last stored row before them, and all stored rows after that.
+def to_revisit(stored: DataFrame, arrived: DataFrame, key: str, position: str) -> DataFrame:
+    """The stored rows that have to be looked at again because of the new ones.
 
-    These are all that has to be looked at again, however long a key's history is.
+    However long a key's history is, those are the rows after its first new one, and for
+    comparison the last row before it, which alone has ``is_settled`` true.
     """
     first_new = arrived.groupBy(key).agg(F.min(position).alias("_first_new"))
-    touched = lookup(stored, first_new, key, [position], "inner")
-    before = first_per_key(touched.where(f"{position} < _first_new"), [key], [F.desc(position)])
-    return before.drop("_first_new"), touched.where(f"{position} > _first_new").drop("_first_new")
+    touched = lookup(stored, first_new, key, [position], "inner").select(
+        *stored.columns, F.expr(f"{position} < _first_new").alias("is_settled")
+    )
+    # Each later row is a group of its own, so that one scan finds both kinds.
+    grouped = touched.withColumn("_own", F.expr(f"if(is_settled, NULL, {position})"))
+    needed = first_per_key(grouped, [key, "_own"], [F.desc(position)]).drop("_own")
+    return materialize(needed)

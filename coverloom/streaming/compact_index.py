@@ -52,4 +52,5 @@ def _merge(tables: Draft, evidence: DataFrame) -> None:
 
 
 def _latest(evidence: DataFrame) -> DataFrame:
-    return evidence.groupBy("plan_id").agg(*[F.max(name).alias(name) for name in ("reset", *_FIELDS)])
+    latest = [F.max(name).alias(name) for name in ("reset", *_FIELDS)]
+    return evidence.groupBy("plan_id").agg(*latest)

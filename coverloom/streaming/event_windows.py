@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from coverloom.functions.dates import seconds_between
+from coverloom.functions.text import digest
 from coverloom.operators.joins import lookup
 from coverloom.session import concurrently
 from coverloom.sources.scratch import materialize
 from coverloom.sources.store import Draft, Store
+from coverloom.streaming.arrivals import since
 from coverloom.streaming.runner import merge_into
 
 WINDOWS = "hourly_windows"
@@ -25,13 +27,13 @@ _EVENT = [*_WINDOW, "event_time", "content"]
 
 def start(records: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
     """Follow all topics. Records equal in time, key and value are one event sent again."""
-    deliveries = records.selectExpr(
+    hour = "CAST(date(event_time) AS timestamp_ntz) + hour(event_time) * interval 1 hour"
+    deliveries = records.select(
         "topic",
         "event_time",
-        """CAST(date(event_time) AS timestamp_ntz) + hour(event_time) * interval 1 hour
-            AS window_start""",
-        "unhex(sha2(to_json(struct(msg_key, msg_value)), 256)) AS content",
-        "1L AS deliveries",
+        F.expr(hour).alias("window_start"),
+        digest(F.to_json(F.struct("msg_key", "msg_value"))).alias("content"),
+        F.lit(1).alias("deliveries"),
         "logged_at",
     )
     return merge_into(deliveries, store, "event_windows", _merge, interval)
@@ -40,9 +42,7 @@ def start(records: DataFrame, store: Store, interval: str | None = None) -> Stre
 def _merge(tables: Draft, deliveries: DataFrame) -> None:
     arrived = materialize(_events(deliveries))
     hours = arrived.select("window_start").distinct()
-    recent = tables.read(_SIGHTINGS, arrived).where(
-        F.col("window_start") >= hours.agg(F.min("window_start")).scalar()
-    )
+    recent = since(tables.read(_SIGHTINGS, arrived), arrived, "window_start")
     stored = lookup(recent, hours, "window_start", ["event_time", "content"], "left_semi")
     lag = seconds_between("event_time", "logged_at")
     windows = (

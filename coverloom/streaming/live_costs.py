@@ -7,14 +7,15 @@ from pyspark.sql.streaming import StreamingQuery
 from coverloom.functions.amounts import or_zero
 from coverloom.operators import outliers
 from coverloom.operators.change_feed import document_states, snapshot_states, written_documents
-from coverloom.operators.joins import fits_broadcast, lookup
+from coverloom.operators.joins import lookup
 from coverloom.session import concurrently
 from coverloom.sources.scratch import materialize
 from coverloom.sources.store import Draft, Store
-from coverloom.streaming.arrivals import newest
+from coverloom.streaming.arrivals import newest, unseen
 from coverloom.streaming.runner import merge_into
 
 DAILY_COSTS = "live_daily_plan_costs"
+ANOMALIES = "cost_anomalies"
 _DOCUMENTS = "document_costs"
 _BASELINE = "cost_baseline"
 _GROUP = ["creation_date", "plan_type"]
@@ -35,21 +36,27 @@ def start_daily_costs(
     return merge_into(_costs(document_states(changes)), store, "daily_costs", _merge, interval)
 
 
-def cost_anomalies(documents: DataFrame, changes: DataFrame, store: Store) -> DataFrame:
-    """A stream of the changed plans whose cost is unusual for their type, once per change.
+def start_anomalies(
+    documents: DataFrame, changes: DataFrame, store: Store, interval: str | None = None
+) -> StreamingQuery:
+    """Log the changed plans whose cost is unusual for their type, once per change.
 
     The statistics are taken from ``documents`` on the first start and then kept in ``store``, so
-    a restart scores alike. Only flagged changes are remembered to recognise their copies.
+    that a restart scores alike.
     """
     if _BASELINE not in store.written:
         totals = outliers.typed_totals(documents)
         with store.commit() as tables:
             tables.replace(_BASELINE, outliers.cost_statistics(totals, "plan_type", "total_cost"))
-    baseline = store.read(_BASELINE)
-    totals = outliers.typed_totals(written_documents(changes), "change_id")
-    scored = totals.join(F.broadcast(baseline) if fits_broadcast(baseline) else baseline, "plan_type")
+    changed = outliers.typed_totals(written_documents(changes), "change_id")
+    return merge_into(changed, store, "cost_anomalies", _score, interval)
+
+
+def _score(tables: Draft, totals: DataFrame) -> None:
+    scored = lookup(totals, tables.read(_BASELINE), "plan_type", ["change_id"], "inner")
     flagged = outliers.beyond(scored, "total_cost", outliers.TWO_SIGMA)
-    return flagged.select(*totals.columns, "mean_cost", "z_score").dropDuplicates(["change_id"])
+    anomalies = flagged.select(*totals.columns, "mean_cost", "z_score")
+    tables.append(ANOMALIES, unseen(anomalies, tables.read(ANOMALIES, anomalies), "change_id"))
 
 
 def _costs(states: DataFrame) -> DataFrame:
@@ -85,8 +92,9 @@ def _merge(tables: Draft, states: DataFrame) -> None:
     groups = materialize(moved.where("is_live").select("cost_group").distinct())
     members = lookup(stored, groups, "cost_group", ["doc_id"], "left_semi")
     current = members.join(ids, "doc_id", "left_anti").unionByName(changed)
+    touched = groups.select("cost_group.*")
     concurrently(
         tables.spark,
         lambda: tables.upsert(_DOCUMENTS, changed, ["doc_id"]),
-        lambda: tables.upsert(DAILY_COSTS, _daily_costs(current), _GROUP, groups.select("cost_group.*")),
+        lambda: tables.upsert(DAILY_COSTS, _daily_costs(current), _GROUP, touched),
     )

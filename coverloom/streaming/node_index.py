@@ -56,4 +56,5 @@ def _subtrees(plans: DataFrame) -> DataFrame:
     last_first = Window.partitionBy("root_id", "parent_id", "object_id").orderBy(
         F.desc("link_pos"), relation_order.desc()
     )
-    return nodes.flatten(plans, keep=()).withColumn("is_shadowed", F.row_number().over(last_first) > 1)
+    is_shadowed = F.row_number().over(last_first) > 1
+    return nodes.flatten(plans, keep=()).withColumn("is_shadowed", is_shadowed)

@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from coverloom.operators.change_feed import document_states, snapshot_states
-from coverloom.operators.ordering import Running, in_order
+from coverloom.operators.ordering import Running, has_hot_key, in_order
 from coverloom.operators.projections import service_ids
 from coverloom.session import concurrently
-from coverloom.sources.frames import union_all
 from coverloom.sources.store import Draft, Store
-from coverloom.streaming.arrivals import around, unseen
+from coverloom.streaming.arrivals import to_revisit, unseen
 from coverloom.streaming.runner import merge_into
 
 LINK_EVENTS = "service_link_events"
@@ -38,19 +37,20 @@ def _services(states: DataFrame) -> DataFrame:
 def _merge(tables: Draft, batch: DataFrame) -> None:
     stored = tables.read(_VERSIONS)
     arrived = unseen(batch, stored, "change_id")
-    before, after = around(stored, arrived, "doc_id", "change_id")
-    revised = arrived.unionByName(after)
+    affected = to_revisit(stored, arrived, "doc_id", "change_id")
+    sequence = affected.unionByName(arrived.withColumn("is_settled", F.lit(False)))
+    revised = sequence.where("NOT is_settled")
     concurrently(
         tables.spark,
         lambda: tables.append(_VERSIONS, arrived),
-        lambda: tables.upsert(LINK_EVENTS, _events(before, revised), ["change_id"], revised),
+        lambda: tables.upsert(LINK_EVENTS, _events(sequence), ["change_id"], revised),
     )
 
 
-def _events(before: DataFrame, revised: DataFrame) -> DataFrame:
-    sequence = union_all([before, revised.withColumn("is_revised", F.lit(True))])
-    compared = in_order(sequence, ["doc_id"], ["change_id"], Running(previous={"had": "services"}))
-    differences = compared.where("is_revised").selectExpr(
+def _events(sequence: DataFrame) -> DataFrame:
+    wanted, split = Running(previous={"had": "services"}), has_hot_key(sequence, ["doc_id"])
+    compared = in_order(sequence, ["doc_id"], ["change_id"], wanted, split)
+    differences = compared.where("NOT is_settled").selectExpr(
         "*",
         """stack(2,
             'service.linked', array_except(services, coalesce(had, array())),

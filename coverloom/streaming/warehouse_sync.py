@@ -8,11 +8,16 @@ rebuilds a plan's versions and facts from its earliest new change on. Deletes ar
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from coverloom.jobs.audit import audited
-from coverloom.jobs.warehouse import QUARANTINE, fact_tables, load_effects, update_dimensions
+from coverloom.jobs.warehouse import (
+    FEED_STATES,
+    QUARANTINE,
+    fact_tables,
+    update_dimensions,
+    with_keys,
+)
 from coverloom.operators import admission, history
 from coverloom.operators.change_feed import written_documents
 from coverloom.operators.dimensions import unused_key
@@ -21,11 +26,10 @@ from coverloom.schemas import TABLES
 from coverloom.session import concurrently
 from coverloom.sources.frames import union_all
 from coverloom.sources.scratch import materialize
-from coverloom.sources.store import Draft, Store
-from coverloom.streaming.arrivals import around, unseen
+from coverloom.sources.store import Draft, Store, Tables
+from coverloom.streaming.arrivals import since, to_revisit, unseen
 from coverloom.streaming.runner import merge_into
 
-STATES = "plan_states"
 QUARANTINED_CHANGES = "quarantined_changes"
 
 # Besides the usual columns, a version keeps what is needed to continue the history after it.
@@ -35,28 +39,18 @@ _VERSION = [*TABLES["known_plans"].names, *_OPENED_BY]
 
 def initial_load(documents: DataFrame, warehouse: Store) -> None:
     """Load the snapshot as every plan's first version, unless that has been done."""
-    if STATES in warehouse.written:
+    if FEED_STATES in warehouse.written:
         return
     if not warehouse.read("dim_plan").isEmpty():
         raise ValueError("The change feed cannot take over a warehouse that other loads filled.")
     with audited(warehouse, "change_refresh", "FULL_LOAD") as run, warehouse.commit() as tables:
-
-        def load_admitted() -> None:
-            keyed = update_dimensions(tables, materialize(history.initial_states(documents)))
-            plan_key = unused_key("plan_key", tables.read("dim_plan"))
-            tables.replace(STATES, keyed.drop("load_order").withColumn("plan_key", plan_key))
-            states = tables.read(STATES)
-            versions = history.first_versions(states).select(_VERSION)
-            rows = {"dim_plan": versions, **fact_tables(tables, states)}
-            concurrently(tables.spark, *[partial(tables.replace, *each) for each in rows.items()])
-
         concurrently(
             tables.spark,
-            load_admitted,
+            lambda: _load_snapshot(tables, documents),
             lambda: tables.replace(QUARANTINE, admission.rejected(documents)),
         )
-        effects = load_effects(tables.read(STATES), tables.read(QUARANTINE), warehouse.read("dim_plan"))
-        run.log(tables, audit_entries(effects))
+        loaded = tables.read(FEED_STATES).selectExpr("'inserted' AS effect")
+        run.log(tables, audit_entries(loaded.union(tables.read(QUARANTINE).selectExpr("'failed'"))))
 
 
 def start(changes: DataFrame, warehouse: Store, interval: str | None = None) -> StreamingQuery:
@@ -64,46 +58,62 @@ def start(changes: DataFrame, warehouse: Store, interval: str | None = None) ->
     return merge_into(changes, warehouse, "change_refresh", partial(_refresh, warehouse), interval)
 
 
+def _load_snapshot(tables: Draft, documents: DataFrame) -> None:
+    plan_key = unused_key("plan_key", tables.read("dim_plan"))
+    tables.replace(FEED_STATES, history.initial_states(documents).withColumn("plan_key", plan_key))
+    update_dimensions(tables, tables.read(FEED_STATES))
+    states = with_keys(tables, tables.read(FEED_STATES))
+    rows = fact_tables(tables, states)
+    rows["dim_plan"] = history.first_versions(states).select(_VERSION)
+    concurrently(tables.spark, *[partial(tables.replace, *each) for each in rows.items()])
+
+
 def _refresh(warehouse: Store, tables: Draft, changes: DataFrame) -> None:
     with audited(warehouse, "change_refresh", "INCREMENTAL") as run:
-        loaded, failed = concurrently(
-            tables.spark, partial(_load, tables, changes), partial(_quarantine, tables, changes)
-        )
-        run.log(tables, audit_entries(loaded.union(failed)))
+        steps = [partial(step, tables, changes) for step in (_load_changes, _quarantine_changes)]
+        run.log(tables, audit_entries(union_all(concurrently(tables.spark, *steps))))
 
 
-def _quarantine(tables: Draft, changes: DataFrame) -> DataFrame:
+def _quarantine_changes(tables: Draft, changes: DataFrame) -> DataFrame:
     """Set aside the documents that cannot load, and return their effects."""
-    faulty = written_documents(changes).withColumn("reason", admission.fault()).dropna(subset="reason")
+    judged = written_documents(changes).withColumn("reason", admission.fault())
+    faulty = judged.where("reason IS NOT NULL")
     arrived = unseen(faulty, tables.read(QUARANTINED_CHANGES, faulty), "change_id")
     tables.append(QUARANTINED_CHANGES, arrived)
     return arrived.selectExpr("'failed' AS effect")
 
 
-def _load(tables: Draft, changes: DataFrame) -> DataFrame:
+def _load_changes(tables: Draft, changes: DataFrame) -> DataFrame:
     """Merge the loadable documents, and return their effects."""
-    log = tables.read(STATES)
+    log = tables.read(FEED_STATES)
     fresh = unseen(history.changed_states(changes), log, "change_id")
-    keyed = update_dimensions(tables, fresh.withColumn("load_order", F.col("change_id")))
-    arrived = materialize(keyed.drop("load_order").withColumn("plan_key", unused_key("plan_key", log)))
-
-    last_kept, _ = around(tables.read("dim_plan"), arrived, "plan_id", "change_id")
-    _, later = around(log, arrived, "plan_id", "change_id")
-    revised = arrived.unionByName(later)
-    identity = ["plan_key", "plan_id", "plan_type_key", "org_key", *_OPENED_BY]
-    sequence = union_all(
-        [last_kept.selectExpr(*identity, "plan_version AS stored_version"), revised.select(identity)]
+    arrived, stored_states, stored_versions, _ = concurrently(
+        tables.spark,
+        lambda: materialize(fresh.withColumn("plan_key", unused_key("plan_key", log))),
+        lambda: to_revisit(since(log, fresh, "change_id"), fresh, "plan_id", "change_id"),
+        lambda: to_revisit(tables.read("dim_plan"), fresh, "plan_id", "change_id"),
+        lambda: update_dimensions(tables, fresh),
     )
-    versions = materialize(history.versions(sequence))
+    revised = stored_states.where("NOT is_settled").drop("is_settled").unionByName(arrived)
+    versions = _continued(tables, stored_versions.where("is_settled"), revised)
     opened = revised.join(versions.select("plan_key"), "plan_key", "left_semi")
-    writes = [
-        partial(tables.append, STATES, arrived),
-        partial(tables.upsert, "dim_plan", versions.select(_VERSION), ["plan_key"], sequence),
+    undone = stored_versions.where("NOT is_settled")
+    concurrently(
+        tables.spark,
+        partial(tables.append, FEED_STATES, arrived),
+        partial(tables.upsert, "dim_plan", versions, ["plan_key"], stored_versions),
         *[
-            partial(tables.upsert, name, rows, ["plan_key"], later)
-            for name, rows in fact_tables(tables, opened).items()
+            partial(tables.upsert, name, rows, ["plan_key"], undone)
+            for name, rows in fact_tables(tables, with_keys(tables, opened)).items()
         ],
-    ]
-    concurrently(tables.spark, *writes)
+    )
     numbered = arrived.join(versions.select("plan_key", "plan_version"), "plan_key", "left")
     return numbered.selectExpr("if(plan_version = 1, 'inserted', 'updated') AS effect")
+
+
+def _continued(tables: Tables, last_kept: DataFrame, states: DataFrame) -> DataFrame:
+    """Each plan's last unaffected version, closed if need be, and the versions that follow it."""
+    identity = ["plan_key", "plan_id", "plan_type_key", "org_key", *_OPENED_BY]
+    kept = last_kept.selectExpr(*identity, "plan_version AS stored_version")
+    sequence = union_all([kept, with_keys(tables, states).select(identity)])
+    return materialize(history.versions(sequence).select(_VERSION))

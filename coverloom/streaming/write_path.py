@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from coverloom.operators.replay import final_documents, replay
+from coverloom.operators.replay import replay
 from coverloom.operators.requests import addressable
 from coverloom.session import concurrently, configure
 from coverloom.sources.endpoints import Endpoint
@@ -53,10 +53,10 @@ def _apply(publishers: Sequence[Publisher], tables: Draft, requests: DataFrame)
 
     def store_and_publish() -> None:
         changes = materialize(decided.changes())
-        touched = changes.selectExpr("target_id AS object_id").distinct()
+        documents = decided.changed_documents(changes)
         concurrently(
             tables.spark,
-            partial(tables.upsert, COLLECTION, final_documents(changes), ["object_id"], touched),
+            partial(tables.upsert, COLLECTION, documents, ["object_id"], decided.changed_ids()),
             *[partial(sink.publish, wrap(changes), tables.batch_id) for wrap, sink in publishers],
         )
 

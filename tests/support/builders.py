@@ -24,7 +24,9 @@ def shares(object_id: str | None, deductible: float | None, copay: float | None)
 
 def link(name: str, deductible: float | None = 10.0, copay: float | None = 5.0, **changed) -> dict:
     """A link to the service ``sv-<name>``."""
-    service = {"org": ORG, "object_id": f"sv-{name}", "object_type": "service", "service_name": name}
+    service = {
+        "org": ORG, "object_id": f"sv-{name}", "object_type": "service", "service_name": name
+    }
     return {
         "org": ORG,
         "object_id": f"ln-{name}",

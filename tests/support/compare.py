@@ -53,7 +53,8 @@ def assert_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Seque
 
 def _order(row: Sequence) -> tuple:
     exact = [repr(None if isinstance(value, float) else value) for value in row]
-    return exact, [float(f"{value:.6g}") if isinstance(value, float) else -math.inf for value in row]
+    rough = [float(f"{value:.6g}") if isinstance(value, float) else -math.inf for value in row]
+    return exact, rough
 
 
 def _equal(value: object, other: object) -> bool:

@@ -11,16 +11,34 @@ from tests.support import model
 
 _PLAN_IDS = ["plan-hot"] * 12 + [f"plan-{n:02}" for n in range(24)] + ["p|1", "é😀", " plan-01", ""]
 _TYPES = ["inNetwork"] * 6 + ["hmo"] * 4 + ["ppo", "epo", "outOfNetwork"]
-_ODD_TYPES = ["HMO", "ppo ", "", "unknown", "high_deductible", "dental/INNETWORK", "éco\t 2b", "Unknown"]
+_ODD_TYPES = [
+    "HMO", "ppo ", "", "unknown", "high_deductible", "dental/INNETWORK", "éco\t 2b", "Unknown"
+]
 _ORGS = ["a.example"] * 4 + ["b.example", "B.example", "c.example", "", " ", "unknown"]
 _NAMES = ["Imaging", "x-ray/IMAGING, 2", "neuroimaging", "", "Unknown", 'say "ah"\n', "ünï "]
 _AMOUNTS = [0.0, 5.0, 10.0, 25.0, 25.0, 100.0, 100.0, 250.0, 1200.0, 3000.0, 12.5, 19.99]
-_ODD_AMOUNTS = [-5.0, -0.0, 0.125, -0.125, 1.005, 0.004, 1 / 3, 50000.0, 100000.01, 99999999.994, 1e8]
-_DATES = [date(2024, 1, 1), date(2024, 12, 31), date(2024, 2, 29), date(2019, 7, 4), date(2025, 3, 9)]
-_ODD_DATES = [date(1899, 12, 31), date(2026, 1, 1), date(2026, 1, 2), date(2026, 2, 28), date(2999, 1, 1)]
+_ODD_AMOUNTS = [
+    -5.0, -0.0, 0.125, -0.125, 1.005, 0.004, 1 / 3, 50000.0, 100000.01, 99999999.994, 1e8
+]
+_DATES = [
+    date(2024, 1, 1), date(2024, 12, 31), date(2024, 2, 29), date(2019, 7, 4), date(2025, 3, 9)
+]
+_ODD_DATES = [
+    date(1899, 12, 31), date(2026, 1, 1), date(2026, 1, 2), date(2026, 2, 28), date(2999, 1, 1)
+]
 _DATE_TEXTS = [
-    *["2023-02-29", "2024-1-5", "1-5-2024", "12-31-2024", "13-1-2024", "0000-01-01", "", "soon"],
-    *["2024-02-29T23:00:00-05:00", "2024-01-05\n", " 2024-01-05", {"$date": "2021-06-01T00:00:00Z"}],
+    "2023-02-29",
+    "2024-1-5",
+    "1-5-2024",
+    "12-31-2024",
+    "13-1-2024",
+    "0000-01-01",
+    "",
+    "soon",
+    "2024-02-29T23:00:00-05:00",
+    "2024-01-05\n",
+    " 2024-01-05",
+    {"$date": "2021-06-01T00:00:00Z"},
 ]
 _WRONG_VALUES = [None, 7, 2.5, "7", True, [], [{"amount": 1}], {}, {"objectId": "inner"}]
 _NOT_OBJECTS = ["", "null", "12", '"text"', "[]", "<p>busy</p>", "{'objectId': 'plan-01'}"]
@@ -65,7 +83,9 @@ class Hostile:
         """A plan in which each value is null with the chance ``dirt / 2``, or else perhaps odd."""
 
         def value(usual: list, odd: list = ()) -> object:
-            return self.sometimes(dirt / 2, None, self.pick(self.sometimes(0.15, odd or usual, usual)))
+            return self.sometimes(
+                dirt / 2, None, self.pick(self.sometimes(0.15, odd or usual, usual))
+            )
 
         def part(kind: str, ids: list[str], **rest: object) -> dict | None:
             identity = {"object_id": value(ids, ["", "plan-hot", "ln-1"]), "org": value(_ORGS)}
@@ -78,7 +98,9 @@ class Hostile:
         def link() -> dict | None:
             service = part("service", [f"sv-{n}" for n in range(9)], service_name=value(_NAMES))
             ids = [f"ln-{self.random.randrange(self.pick([6, 9000, 9000]))}"]
-            return part("planservice", ids, linked_service=service, planservice_cost_shares=shares())
+            return part(
+                "planservice", ids, linked_service=service, planservice_cost_shares=shares()
+            )
 
         return {
             "org": value(_ORGS),
@@ -99,7 +121,9 @@ class Hostile:
         if not isinstance(value, dict):
             return value
         kept = [name for name in value if self.random.random() >= dirt]
-        result = {name: self.damaged(value[name], dirt) for name in self.random.sample(kept, len(kept))}
+        result = {
+            name: self.damaged(value[name], dirt) for name in self.random.sample(kept, len(kept))
+        }
         if "creationDate" in result and self.random.random() < 8 * dirt:
             result["creationDate"] = self.pick(_DATE_TEXTS)
         if self.random.random() < 3 * dirt:
@@ -162,7 +186,8 @@ class Hostile:
         ]
 
     def record(self, number: int) -> dict:
-        plan, verb = model.to_json(self.plan(0.08)), self.pick(["created", "updated"] * 2 + ["deleted"])
+        plan = model.to_json(self.plan(0.08))
+        verb = self.pick(["created", "updated"] * 2 + ["deleted"])
         topic = self.pick([f"plan-{verb}", "benefits.plans"] * 4 + ["benefits.services", "audit"])
         value = {"eventType": f"plan.{verb}", "plan": plan}
         if topic.startswith("benefits"):
@@ -175,7 +200,9 @@ class Hostile:
                 "servicesCount": self.pick([0, 3, 3, 4.0, 2**40]),
                 "updates": self.damaged(model.to_json(self.plan(0.5)), 0.05),
             }
-        stated = [{"header_key": "event-type", "header_value": v} for v in ("", None, "plan.deleted")]
+        stated = [
+            {"header_key": "event-type", "header_value": v} for v in ("", None, "plan.deleted")
+        ]
         headers = self.random.sample([*stated, None, {"header_key": "x", "header_value": "y"}], 2)
         sent = self.moment()
         return {

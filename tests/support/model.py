@@ -10,7 +10,9 @@ from collections.abc import Iterable, Iterator
 from datetime import date
 from decimal import ROUND_HALF_UP, Decimal
 
-_IDENTITY = {"_org": ("org", str), "objectId": ("object_id", str), "objectType": ("object_type", str)}
+_IDENTITY = {
+    "_org": ("org", str), "objectId": ("object_id", str), "objectType": ("object_type", str)
+}
 _SHARES = {**_IDENTITY, "deductible": ("deductible", float), "copay": ("copay", float)}
 _LINK = {
     **_IDENTITY,
@@ -71,7 +73,9 @@ def link_count(plan: dict) -> int:
 def is_loadable(plan: dict) -> bool:
     """Whether the plan has a date and no amount that is too large for the warehouse."""
     links = filter(None, plan["linked_plan_services"] or [])
-    shares = filter(None, [plan["plan_cost_shares"], *[x["planservice_cost_shares"] for x in links]])
+    shares = filter(
+        None, [plan["plan_cost_shares"], *[x["planservice_cost_shares"] for x in links]]
+    )
     pairs = [(_cents(each["deductible"] or 0), _cents(each["copay"] or 0)) for each in shares]
     fits = all(abs(amount) < 10**10 for pair in pairs for amount in (*pair, sum(pair)))
     return fits and plan["creation_date"] is not None
@@ -134,7 +138,9 @@ class Collection:
         if method == "PATCH":
             links = stored["linked_plan_services"] or []
             taken = [link["object_id"] for link in links if link]
-            added = [link for link in sent["linked_plan_services"] if link["object_id"] not in taken]
+            added = [
+                link for link in sent["linked_plan_services"] if link["object_id"] not in taken
+            ]
             sent = {**stored, "linked_plan_services": links + added} if added else stored
         self.plans[target] = {**sent, "object_id": target}
         return "updated", self.plans[target]

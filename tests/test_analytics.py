@@ -29,7 +29,9 @@ def test_reports_skip_a_missing_amount_and_dashboards_count_it_as_zero(spark):
 
 def test_one_outlier_by_sample_and_by_population_deviation(spark):
     plans = with_totals(spark, *[100.0] * 9, 1100.0)
-    assert_rows(outliers.cost_anomalies(plans).select("doc_id", "z_score"), [("d009", 0.9 * 10**0.5)])
+    assert_rows(
+        outliers.cost_anomalies(plans).select("doc_id", "z_score"), [("d009", 0.9 * 10**0.5)]
+    )
     assert rollups.cost_distribution(plans).first().std_deviation == 300
     assert_rows(outliers.global_anomalies(plans).select("doc_id"), [("d009",)])
 
@@ -89,7 +91,9 @@ def test_each_rule_is_breached_on_its_own(spark):
 
 def test_rules_can_be_added(spark):
     cheap = Rule("low_copay", "pricing", "low", "plan_cost_shares.copay < 9", "'Too dear'")
-    graded = quality.grade(documents(spark, plan("plan-01", 1.0, 9.0)), F.lit(RUN_DATE), [*RULES, cheap])
+    graded = quality.grade(
+        documents(spark, plan("plan-01", 1.0, 9.0)), F.lit(RUN_DATE), [*RULES, cheap]
+    )
     expected = [("d000", "low_copay", "pricing", "low", "warning", None, "Too dear")]
     assert_rows(quality.breaches(graded), expected)
 
@@ -115,9 +119,13 @@ def test_the_quality_job_keeps_details_and_one_batch_per_date(spark, tmp_path):
 
 
 def test_searches_match_whole_tokens_and_exact_ids(spark):
-    index = nodes.flatten(documents(spark, plan("plan-01", links=[link("Well-baby"), link("babysit")])))
+    index = nodes.flatten(
+        documents(spark, plan("plan-01", links=[link("Well-baby"), link("babysit")]))
+    )
     assert nodes.search(index).count() == 8
-    assert_rows(nodes.search(index, "service_name", "BABY").select("object_id"), [("sv-Well-baby",)])
+    assert_rows(
+        nodes.search(index, "service_name", "BABY").select("object_id"), [("sv-Well-baby",)]
+    )
     assert nodes.search(index, "object_id", "plan-01").count() == 1
     assert nodes.search(index, "object_id", "plan").isEmpty()
 

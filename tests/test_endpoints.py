@@ -54,15 +54,23 @@ def test_records_keep_their_content_in_the_columns_of_kafka(spark, hostile):
 def test_service_events_tell_every_link_change(spark, data_dir):
     records = streams.publish_service_events(spark, data_dir).collect()
     assert all(each.topic == "benefits.services" for each in records)
-    told = [(each.msg_key, json.loads(each.msg_value)["documentId"], each.event_type) for each in records]
+    told = [
+        (each.msg_key, json.loads(each.msg_value)["documentId"], each.event_type)
+        for each in records
+    ]
     assert_rows(told, [row[1:] for row in run_sql(streams_sql.SERVICE_LINK_CHANGES, data_dir)[1]])
 
 
 def test_analytics_events_carry_the_figures(spark, data_dir):
     records = streams.publish_analytics_events(spark, data_dir).collect()
-    assert all((each.topic, each.event_type) == ("benefits.analytics", "analytics.event") for each in records)
+    assert all(
+        (each.topic, each.event_type) == ("benefits.analytics", "analytics.event")
+        for each in records
+    )
     columns, expected = run_sql(analytics_sql.COST_TRENDS, data_dir)
-    assert_rows([tuple(map(json.loads(each.msg_value).get, dict(columns))) for each in records], expected)
+    assert_rows(
+        [tuple(map(json.loads(each.msg_value).get, dict(columns))) for each in records], expected
+    )
 
 
 def test_endpoints_as_text():
@@ -77,8 +85,10 @@ def test_the_analytics_command_replaces_its_tables(spark, run, sample, hostile,
     export_json(read_documents(spark, hostile), f"{tmp_path}/export")
     for source in (f"{sample}/plan_docs.parquet", f"json={tmp_path}/export"):
         run(f"analyze-costs --source {source} --target orc={tmp_path}/out")
-    assert {each.name for each in (tmp_path / "out").iterdir()} == set(RESULTS)
-    written = spark.read.orc(f"{tmp_path}/out/analytics_cost_trends")
+    results = Store(spark, f"{tmp_path}/out")
+    assert set(results.written) == set(RESULTS)
+    written = results.read("analytics_cost_trends")
+    assert written.inputFiles()[0].endswith(".orc")
     assert_matches_sql(written, analytics_sql.COST_TRENDS, hostile)
     with pytest.raises(AnalysisException):
         run(f"analyze-costs --source {tmp_path}/absent --target {tmp_path}/out")
@@ -107,7 +117,7 @@ def test_published_messages_feed_all_three_consumers(spark, run, tmp_path):
         *[f"--{kind}-sink {tmp_path}/{kind}" for kind in consumers],
     )
     for kind, command in consumers.items():
-        run(f"{command} --feed {tmp_path}/{kind}/* --store {tmp_path}/index")
+        run(f"{command} --feed {tmp_path}/{kind}/batch-* --store {tmp_path}/index")
 
     index = Store(spark, f"{tmp_path}/index")
     assert_rows(node_index.read(index).select("root_id"), [("plan-01",)] * 5)

@@ -24,7 +24,9 @@ def links(document):
 
 
 def service_ids(document):
-    return [each["linked_service"]["object_id"] for each in links(document) if each["linked_service"]]
+    return [
+        each["linked_service"]["object_id"] for each in links(document) if each["linked_service"]
+    ]
 
 
 def amounts(document):
@@ -60,7 +62,9 @@ def test_percentiles_are_totals_of_nearly_the_right_rank(spark, data_dir):
 
 
 def test_frequent_services_are_found(spark, data_dir):
-    uses = Counter(each for d in table_rows(data_dir, "plan_docs") for each in service_ids(d) if each)
+    uses = Counter(
+        each for d in table_rows(data_dir, "plan_docs") for each in service_ids(d) if each
+    )
     found = rows_of(insights.approx_frequent_services(spark, data_dir))
     total = uses.total()
     assert {name for name, count in uses.items() if count >= 0.005 * total} <= {r[0] for r in found}
@@ -73,7 +77,9 @@ def test_a_frequent_service_survives_a_tail_longer_than_the_sketch(spark):
     name = "CASE WHEN id % 200 = 0 THEN 'often' WHEN id % 260 = 1 THEN 'seldom' ELSE string(id) END"
     one_link = f"array(struct(struct({name} AS object_id) AS linked_service))"
     many = spark.range(400_000).selectExpr(f"{one_link} AS linked_plan_services")
-    assert rows_of(estimates.frequent_services(many)) == [("often", pytest.approx(2000, abs=400), 400_000)]
+    assert rows_of(estimates.frequent_services(many)) == [
+        ("often", pytest.approx(2000, abs=400), 400_000)
+    ]
 
 
 def test_groups_equal_union_find(spark, data_dir):
@@ -107,7 +113,9 @@ def test_cost_model_recovers_a_known_trend_and_refuses_collinear_inputs(spark):
     def priced(plan_type, years, services):
         created = date(2017 + years, 6, 1)
         total = 1000.0 + 40 * years - 3 * services
-        return plan("p", total, 0.0, [link("a")] * services, plan_type=plan_type, creation_date=created)
+        return plan(
+            "p", total, 0.0, [link("a")] * services, plan_type=plan_type, creation_date=created
+        )
 
     plans = [priced("exact", n % 7, n % 4) for n in range(30)]
     plans += [priced("collinear", n % 7, 3 * (n % 7) + 1) for n in range(31)]

@@ -66,4 +66,6 @@ def test_upsert_keeps_stored_keys_and_gives_unused_ones(
 def test_every_breach_is_listed_with_a_message(spark, data_dir):
     breaches = quality.quality_rule_results(spark, data_dir)
     assert breaches.where("coalesce(message, '') = ''").isEmpty()
-    assert_matches_sql(breaches.drop("message"), quality_sql.RULE_BREACHES_WITHOUT_MESSAGES, data_dir)
+    assert_matches_sql(
+        breaches.drop("message"), quality_sql.RULE_BREACHES_WITHOUT_MESSAGES, data_dir
+    )

@@ -32,7 +32,8 @@ def one_call(data_dir, method):
     for each in request_log(data_dir, method):
         target, is_valid = model.target_of(each), not model.violations(each)
         before = collection.plans.get(target)
-        outcome, after = ("conflict", None) if is_valid and target in tried else collection.apply(each)
+        is_repeat = is_valid and target in tried
+        outcome, after = ("conflict", None) if is_repeat else collection.apply(each)
         if is_valid and target is not None:
             tried.add(target)
         yield (each["request_id"], target, outcome), before, after
@@ -55,10 +56,11 @@ def test_all_violations_are_listed(spark, data_dir, query, methods):
 
 
 def test_bulk_insert(spark, data_dir):
-    expected = [
-        (*head, *((new["plan_type"], sum(amounts(new)), model.link_count(new)) if new else [None] * 3))
-        for head, _, new in one_call(data_dir, "POST")
-    ]
+    def described(new):
+        return new["plan_type"], sum(amounts(new)), model.link_count(new)
+
+    calls = one_call(data_dir, "POST")
+    expected = [(*head, *(described(new) if new else [None] * 3)) for head, _, new in calls]
     assert_rows(requests.insert_plans(spark, data_dir), expected)
 
 
@@ -103,7 +105,9 @@ def test_collection_after_replay(spark, data_dir):
 
 
 def test_compact_events(spark, data_dir):
-    published = {row.request_id: row for row in requests.publish_compact_events(spark, data_dir).collect()}
+    published = {
+        row.request_id: row for row in requests.publish_compact_events(spark, data_dir).collect()
+    }
     changes = applied_changes(data_dir)
     assert len(published) == len(changes)
     for each, outcome, written in changes:
@@ -115,11 +119,14 @@ def test_compact_events(spark, data_dir):
         value = json.loads(row.msg_value)
         assert value["entityId"] == value["planId"] == plan_id
         assert {"eventType", "timestamp", "source", "metadata"} <= set(value)
-        assert ("updates" in value, "organization" in value) == (outcome == "updated", outcome == "created")
+        assert ("updates" in value) == (outcome == "updated")
+        assert ("organization" in value) == (outcome == "created")
 
 
 def test_full_events(spark, data_dir):
-    published = {row.request_id: row for row in requests.publish_full_events(spark, data_dir).collect()}
+    published = {
+        row.request_id: row for row in requests.publish_full_events(spark, data_dir).collect()
+    }
     changes = applied_changes(data_dir)
     assert len(published) == len(changes)
     for each, outcome, written in changes:
@@ -134,7 +141,9 @@ def test_full_events(spark, data_dir):
 
 
 def test_index_messages(spark, data_dir):
-    published = {row.request_id: row for row in requests.publish_index_messages(spark, data_dir).collect()}
+    published = {
+        row.request_id: row for row in requests.publish_index_messages(spark, data_dir).collect()
+    }
     changes = applied_changes(data_dir)
     assert len(published) == len(changes)
     for each, outcome, written in changes:
@@ -166,7 +175,11 @@ def test_life_of_one_plan(spark):
     steps = [
         (request(1, "POST", body=first), "created", 2),
         (request(2, "GET", "plan-01", model.tag(first)), "not_modified", 2),
-        (request(3, "PUT", "plan-01", model.tag(first), {**second, "object_id": "x"}), "updated", 2),
+        (
+            request(3, "PUT", "plan-01", model.tag(first), {**second, "object_id": "x"}),
+            "updated",
+            2,
+        ),
         (request(4, "PUT", "plan-01", None, first), "precondition_failed", 2),
         (request(5, "PATCH", "plan-01", model.tag(second), addition), "updated", 4),
         (request(6, "GET", "plan-01", model.tag(second)), "modified", 4),
@@ -174,7 +187,9 @@ def test_life_of_one_plan(spark):
         (request(8, "GET", "plan-01"), "not_found", None),
     ]
     result = replay(documents(spark), table(spark, "plan_requests", [step[0] for step in steps]))
-    assert_rows(result.outcomes(), [(each["request_id"], "plan-01", *rest) for each, *rest in steps])
+    assert_rows(
+        result.outcomes(), [(each["request_id"], "plan-01", *rest) for each, *rest in steps]
+    )
     removed = rows_of(result.changes().where("outcome = 'deleted'").select("plan"))
     links = [link("checkup"), link("baby"), link("urgent"), link("urgent")]
     assert removed == [({**second, "linked_plan_services": links},)]
@@ -207,3 +222,26 @@ def test_inserts_add_one_document_each(spark):
     snapshot = edit.snapshot().collect()
     assert sorted(row.object_id for row in snapshot) == ["a", "b", "c"]
     assert len({row.doc_id for row in snapshot}) == 3
+
+
+@pytest.mark.parametrize("chain_is_rooted", [True, False], ids=["applies", "never_applies"])
+def test_a_long_chain_of_writes_to_one_plan(spark, as_if_huge, chain_is_rooted):
+    first = plan("plan-hot")
+    client, log = model.Collection([{"doc_id": "d", **first}]), []
+    for number in range(120):
+        body = plan("plan-hot", float(number), links=[link(str(number))])
+        held = "made-up" if number % 11 == 3 else model.tag(client.plans["plan-hot"])
+        for attempt, etag in enumerate([held, model.tag(client.plans["plan-hot"])]):
+            method = "PATCH" if number % 3 else "PUT"
+            log.append(request(2 * number + attempt, method, "plan-hot", etag, body))
+            client.apply(log[-1])
+
+    stored = first if chain_is_rooted else plan("plan-hot", 0.5)
+    server = model.Collection([{"doc_id": "d", **stored}])
+    result = replay(documents(spark, stored), table(spark, "plan_requests", log))
+    expected = [(each["request_id"], server.apply(each)[0]) for each in log]
+    assert_rows(result.outcomes().select("request_id", "outcome"), expected)
+    assert_rows(result.snapshot(), rows_of(documents(spark, server.plans["plan-hot"])))
+    if chain_is_rooted:
+        longest = result.decisions.groupBy("stretch").count().agg({"count": "max"}).first()[0]
+        assert longest < len(log) / 4

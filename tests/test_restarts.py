@@ -55,9 +55,7 @@ def crash_at_commit(run, *, after_writing: bool):
             run()
 
 
-@pytest.mark.parametrize(
-    "name", ["route_events", "event_metrics", "event_quality_alerts", "stream_cost_anomalies"]
-)
+@pytest.mark.parametrize("name", ["route_events", "event_metrics", "event_quality_alerts"])
 def test_appending_streams_resume(spark, hostile, deliver, tmp_path, monkeypatch, name):
     resume_in(tmp_path, monkeypatch)
     for number in range(DELIVERIES):
@@ -88,6 +86,7 @@ def run_with_crashes(query, spark, deliver):
         "summary_index_sync",
         "compact_index_sync",
         "live_daily_plan_costs",
+        "stream_cost_anomalies",
         "service_link_changes",
     ],
 )
@@ -109,12 +108,16 @@ def test_late_changes_rewrite_the_version_history(spark, hostile, deliver, tmp_p
 
     warehouse = open_warehouse(spark, str(tmp_path / "warehouse"))
     columns, history = run_sql(loading_sql.PLAN_VERSION_HISTORY, hostile)
-    versions = star.coded_plans(warehouse).join(warehouse.read("fact_plan_costs"), "plan_key", "full")
+    versions = star.coded_plans(warehouse).join(
+        warehouse.read("fact_plan_costs"), "plan_key", "full"
+    )
     assert_rows(versions.select(*dict(columns)), history)
     assert warehouse.read("fact_service_costs").join(versions, "plan_key", "left_anti").isEmpty()
     runs = warehouse.read("etl_audit_log").collect()
     assert len(runs) == 1 + DELIVERIES
-    set_aside = sum(warehouse.read(f"quarantined_{kind}").count() for kind in ("documents", "changes"))
+    set_aside = sum(
+        warehouse.read(f"quarantined_{kind}").count() for kind in ("documents", "changes")
+    )
     assert sum(run.records_failed for run in runs) == set_aside > 0
 
 

@@ -5,7 +5,14 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from coverloom.operators.joins import lookup
-from coverloom.operators.ordering import Running, first_per_key, in_order, numbered, top
+from coverloom.operators.ordering import (
+    Running,
+    first_per_key,
+    has_hot_key,
+    in_order,
+    numbered,
+    top,
+)
 from coverloom.plans import analytics
 from tests.support.compare import assert_rows, rows_of
 
@@ -38,7 +45,7 @@ def test_running_columns_equal_a_window(skewed, as_if_huge, key):
         F.sum("step").over(window),
     )
     wanted = Running(previous={"last": "rare"}, following={"next": "id"}, total={"sum": "step"})
-    result = in_order(skewed, key, ["id"], wanted)
+    result = in_order(skewed, key, ["id"], wanted, has_hot_key(skewed, key))
     assert_rows(result, rows_of(expected))
     hot_tasks = result.select("*", F.spark_partition_id().alias("task")).collect()
     assert len({row.task for row in hot_tasks if row.key == "hot"}) > 2
@@ -64,7 +71,9 @@ def test_numbering_splits_ties_over_tasks(skewed, as_if_huge):
 
 
 def test_first_per_key_reduces_before_the_shuffle(skewed, capsys):
-    assert "row_number(), 1, Partial" in physical_plan(first_per_key(skewed, ["key"], ["id"]), capsys)
+    assert "row_number(), 1, Partial" in physical_plan(
+        first_per_key(skewed, ["key"], ["id"]), capsys
+    )
 
 
 def test_top_rows_need_no_full_sort(skewed, capsys):

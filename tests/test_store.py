@@ -33,7 +33,9 @@ def test_a_run_that_raises_changes_nothing(spark, tmp_path, rows):
             each.read("new")
 
 
-def test_upserts_behave_like_a_list_through_folding_and_compaction(spark, tmp_path, rows, monkeypatch):
+def test_upserts_behave_like_a_list_through_folding_and_compaction(
+    spark, tmp_path, rows, monkeypatch
+):
     monkeypatch.setattr(store_module, "MAX_PARTS", 3)
     keys, chance = ["a", "b", "c", "", None], random.Random(5)
     expected = [(key, -1) for key in keys]

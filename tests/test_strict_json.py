@@ -61,7 +61,8 @@ def test_values_are_never_converted(spark):
 
 def test_an_odd_link_spoils_only_itself(spark):
     payload = '{"linkedPlanServices": ["x", {"objectId": "l"}, [1], null], "objectId": "p"}'
-    assert decoded(spark, "plan.linked_plan_services.object_id", payload) == [[None, "l", None, None]]
+    (link_ids,) = decoded(spark, "plan.linked_plan_services.object_id", payload)
+    assert link_ids == [None, "l", None, None]
 
 
 def test_every_way_of_writing_a_date(spark):
@@ -97,15 +98,23 @@ def test_a_partial_body_has_all_its_violations_listed(spark):
 
 
 def test_payload_nodes_equal_a_recursive_walk(spark, data_dir):
-    roots = {row["staging_id"]: model.parse(row["plan_data"]) for row in table_rows(data_dir, "staged_plans")}
+    roots = {
+        row["staging_id"]: model.parse(row["plan_data"])
+        for row in table_rows(data_dir, "staged_plans")
+    }
     objects = {number: root for number, root in roots.items() if isinstance(root, dict)}
-    expected = [(number, *node) for number, root in objects.items() for node in model.payload_nodes(root)]
+    expected = [
+        (number, *node) for number, root in objects.items() for node in model.payload_nodes(root)
+    ]
     assert_rows(search.flatten_payload_tree(spark, data_dir), expected)
 
 
 @pytest.mark.parametrize("depth", [3, 900])
 def test_deeply_nested_extras(spark, depth):
-    payload = '{"objectId": "top", "x": ' + '{"x": ' * (depth - 1) + '{"objectId": "deep"}' + "}" * depth
+    opening = '{"objectId": "top", "x": ' + '{"x": ' * (depth - 1)
+    payload = opening + '{"objectId": "deep"}' + "}" * depth
     assert decoded(spark, "plan.object_id", payload) == ["top"]
-    expected = [(0, "", "top", "", "plan", 0, None), (0, "/x" * depth, "deep", "", "x", depth, None)]
+    expected = [
+        (0, "", "top", "", "plan", 0, None), (0, "/x" * depth, "deep", "", "x", depth, None)
+    ]
     assert_rows(flatten_payloads(staged(spark, payload)), expected)

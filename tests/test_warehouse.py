@@ -32,15 +32,19 @@ def staged_load(spark, data_dir, store):
     staged_exports.load(store)
 
 
-LOADS = {
-    "nightly": lambda spark, data, to: warehouse.nightly_load(read_documents(spark, data), to, NEW_YEAR),
-    "overwrite": lambda spark, data, to: warehouse.overwrite_load(read_documents(spark, data), to),
-    "insert": lambda spark, data, to: warehouse.insert_load(read_documents(spark, data), to),
-    "staged": staged_load,
-}
+def nightly_load(spark, data_dir, store):
+    warehouse.nightly_load(read_documents(spark, data_dir), store, NEW_YEAR)
 
 
-@pytest.mark.parametrize("load", LOADS.values(), ids=LOADS)
+def overwrite_load(spark, data_dir, store):
+    warehouse.overwrite_load(read_documents(spark, data_dir), store)
+
+
+def insert_load(spark, data_dir, store):
+    warehouse.insert_load(read_documents(spark, data_dir), store)
+
+
+@pytest.mark.parametrize("load", [nightly_load, overwrite_load, insert_load, staged_load])
 def test_a_second_run_changes_only_the_logs(spark, hostile, load):
     first = stored_warehouse(spark, hostile)
     load(spark, hostile, first)
@@ -71,7 +75,9 @@ def test_two_nights_of_history(spark, store):
         ],
     )
     services = star.labelled_service_costs(store)
-    assert_rows(views.service_costs(services).select("plan_type_name", "service_count"), [("HMO", 1)])
+    assert_rows(
+        views.service_costs(services).select("plan_type_name", "service_count"), [("HMO", 1)]
+    )
     assert views.service_costs(services, current_only=True).isEmpty()
     counts = [f"records_{kind}" for kind in ("processed", "inserted", "updated", "failed")]
     assert_rows(
@@ -83,7 +89,9 @@ def test_two_nights_of_history(spark, store):
 
 
 def test_an_aborted_load_leaves_only_its_audit_row(spark, store):
-    broken = documents(spark, plan("plan-01")).withColumn("org", F.raise_error("made-up fault").cast("string"))
+    broken = documents(spark, plan("plan-01")).withColumn(
+        "org", F.raise_error("made-up fault").cast("string")
+    )
     with pytest.raises(PySparkException, match="made-up fault"):
         warehouse.nightly_load(broken, store, NEW_YEAR)
     assert list(store.written) == [AUDIT_LOG]
@@ -103,12 +111,16 @@ def test_payloads_land_unprocessed_and_only_the_first_of_a_plan_loads(spark, sto
         return json.dumps(model.to_json(plan("plan-01", deductible, links=[service])))
 
     land(1, payload(1.0, "First name"), "made-up junk")
-    assert_rows(staged_exports.staging_table(store).select("processed", "outcome"), [(False, None)] * 2)
+    assert_rows(
+        staged_exports.staging_table(store).select("processed", "outcome"), [(False, None)] * 2
+    )
     staged_exports.load(store)
     land(3, payload(2.0, "Second name"))
     staged_exports.load(store)
     assert_rows(
-        staged_exports.staging_table(store).selectExpr("outcome", "processed", "isnull(error_message)"),
+        staged_exports.staging_table(store).selectExpr(
+            "outcome", "processed", "isnull(error_message)"
+        ),
         [("inserted", True, True), ("unreadable", False, False), ("known", True, True)],
     )
     assert_rows(store.read("fact_plan_costs").select("deductible"), [(Decimal("1.00"),)])
@@ -132,8 +144,12 @@ def test_aggregates_of_the_star_equal_those_of_the_documents(spark, hostile):
 def test_rerunning_a_snapshot_date_replaces_its_rows(spark, store):
     def snapshot(days, *plans):
         feed = table(spark, "plan_changes", [change(2, "d000", plan("plan-01", 5.0))])
-        warehouse.snapshot_plan_metrics(history.plan_states(documents(spark, *plans), feed), store, days)
-        return store.read("fact_plan_metrics").selectExpr("snapshot_date_key", "int(total_plan_value)")
+        warehouse.snapshot_plan_metrics(
+            history.plan_states(documents(spark, *plans), feed), store, days
+        )
+        return store.read("fact_plan_metrics").selectExpr(
+            "snapshot_date_key", "int(total_plan_value)"
+        )
 
     assert_rows(snapshot([NEW_YEAR, NEXT_DAY], plan("plan-01")), [(20260101, 100), (20260102, 5)])
     assert_rows(snapshot([NEW_YEAR], plan("plan-01", creation_date=NEXT_DAY)), [(20260102, 5)])
@@ -158,10 +174,18 @@ def test_the_limit_applies_after_rounding_and_to_sums(spark):
 def test_means_are_rounded_once_and_away_from_zero(spark):
     one_cent_each = "CAST(if(id < 10000, sign * 0.01, 0) AS decimal(10,2))"
     cases = spark.sql("VALUES ('half', 20000, 1), ('minus half', 20000, -1), ('under', 20001, 1)")
-    rows = cases.toDF("kind", "plans", "sign").selectExpr("*", "explode(sequence(0, plans - 1)) AS id")
-    amounts = [f"{one_cent_each} AS {name}" for name in ("deductible", "copay", "total_cost_shares")]
-    daily = facts.daily_plan_costs(rows.selectExpr("kind", "1 AS creation_date_key", *amounts), "kind")
-    expected = [("half", Decimal("0.01")), ("minus half", Decimal("-0.01")), ("under", Decimal("0.00"))]
+    rows = cases.toDF("kind", "plans", "sign").selectExpr(
+        "*", "explode(sequence(0, plans - 1)) AS id"
+    )
+    amounts = [
+        f"{one_cent_each} AS {name}" for name in ("deductible", "copay", "total_cost_shares")
+    ]
+    daily = facts.daily_plan_costs(
+        rows.selectExpr("kind", "1 AS creation_date_key", *amounts), "kind"
+    )
+    expected = [
+        ("half", Decimal("0.01")), ("minus half", Decimal("-0.01")), ("under", Decimal("0.00"))
+    ]
     assert_rows(daily.select("kind", "avg_copay"), expected)
 
 
