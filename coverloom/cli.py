@@ -23,7 +23,17 @@ from coverloom.session import build_session
 from coverloom.sources.collection import scan_plans
 from coverloom.sources.endpoints import Endpoint
 from coverloom.sources.store import Store
-from coverloom.streaming import compact_index, node_index, summary_index, warehouse_sync, write_path
+from coverloom.streaming import (
+    compact_index,
+    event_windows,
+    live_costs,
+    live_plans,
+    node_index,
+    service_links,
+    summary_index,
+    warehouse_sync,
+    write_path,
+)
 
 QUERIES = {
     name: function
@@ -31,6 +41,20 @@ QUERIES = {
     for name, function in inspect.getmembers(area, inspect.isfunction)
     if function.__module__ == area.__name__ and not name.startswith("_")
 }
+CONSUMERS = {
+    "node-index": (node_index.start, "queue_messages"),
+    "summary-index": (summary_index.start, "topic_messages"),
+    "compact-index": (compact_index.start, "topic_messages"),
+    "counters": (summary_index.start_counters, "topic_messages"),
+    "hourly-windows": (event_windows.start, "topic_messages"),
+    "live-plans": (live_plans.start, "topic_messages"),
+}
+FOLLOWERS = {
+    "daily-costs": live_costs.start_daily_costs,
+    "anomalies": live_costs.start_anomalies,
+    "service-links": service_links.start,
+}
+_CHOICES = {"name": sorted(QUERIES), "consumer": CONSUMERS, "follower": FOLLOWERS}
 
 
 def query(spark: SparkSession, name: str, data_dir: str, target: Endpoint | None = None) -> None:
@@ -120,24 +144,25 @@ def apply_requests(
     write_path.start(requests, opened, publishers, every).awaitTermination()
 
 
-def sync_nodes(spark: SparkSession, feed: Endpoint, store: str, every: str | None = None) -> None:
-    """Keep the parent/child index current from the queue."""
-    queue = _stream(spark, feed, "queue_messages")
-    node_index.start(queue, Store(spark, store), every).awaitTermination()
-
-
-def sync_summaries(
-    spark: SparkSession, feed: Endpoint, store: str, every: str | None = None
+def consume(
+    spark: SparkSession, consumer: str, feed: Endpoint, store: str, every: str | None = None
 ) -> None:
-    """Keep the summary index, metrics, alerts and counters current from full events."""
-    records = _stream(spark, feed, "topic_messages")
-    summary_index.start(records, Store(spark, store), every).awaitTermination()
+    """Keep an index or live metrics current from the queue or the topics."""
+    start, like_table = CONSUMERS[consumer]
+    start(_stream(spark, feed, like_table), Store(spark, store), every).awaitTermination()
 
 
-def sync_records(spark: SparkSession, feed: Endpoint, store: str, every: str | None = None) -> None:
-    """Keep one flat record per plan current from compact events."""
-    records = _stream(spark, feed, "topic_messages")
-    compact_index.start(records, Store(spark, store), every).awaitTermination()
+def follow(
+    spark: SparkSession,
+    follower: str,
+    source: Endpoint,
+    feed: Endpoint,
+    store: str,
+    every: str | None = None,
+) -> None:
+    """Keep figures about the collection current from its snapshot and its change feed."""
+    documents, changes = scan_plans(spark, source), _stream(spark, feed, "plan_changes")
+    FOLLOWERS[follower](documents, changes, Store(spark, store), every).awaitTermination()
 
 
 def compact_store(spark: SparkSession, store: str) -> None:
@@ -159,9 +184,8 @@ COMMANDS: Sequence[Callable[..., None]] = (
     monthly_service_costs,
     sync_warehouse,
     apply_requests,
-    sync_nodes,
-    sync_summaries,
-    sync_records,
+    consume,
+    follow,
     compact_store,
 )
 
@@ -193,7 +217,7 @@ def _parser() -> argparse.ArgumentParser:
                 f"--{parameter.name.replace('_', '-')}",
                 type=readers.get(parameter.annotation, str),
                 required=parameter.default is parameter.empty,
-                choices=sorted(QUERIES) if parameter.name == "name" else None,
+                choices=_CHOICES.get(parameter.name),
             )
     return parser
 

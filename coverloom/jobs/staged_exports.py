@@ -17,8 +17,9 @@ from coverloom.jobs.warehouse import (
 )
 from coverloom.operators import exports
 from coverloom.operators.admission import loaded_plans
+from coverloom.operators.dimensions import unused_key
 from coverloom.operators.logs import audit_entries
-from coverloom.schemas import FLAG, INT, LONG, TEXT, TIME, record
+from coverloom.schemas import FLAG, INT, LONG, TABLES, TEXT, TIME, record
 from coverloom.session import concurrently
 from coverloom.sources.frames import no_rows
 from coverloom.sources.scratch import materialize
@@ -50,6 +51,15 @@ def land(payloads: DataFrame, warehouse: Store) -> None:
         tables.append(_PAYLOADS, payloads.join(landed, "staging_id", "left_anti"))
 
 
+def land_texts(texts: DataFrame, source_system: str, warehouse: Store) -> None:
+    """Stage a one-column table of bare payloads, such as the lines of an export, under new ids."""
+    with warehouse.commit() as tables:
+        landed = tables.read(_PAYLOADS, no_rows(tables.spark, TABLES["staged_plans"]))
+        origin = [F.lit(source_system), time_literal(utc_now())]
+        payloads = texts.select(unused_key("staging_id", landed), "*", *origin)
+        tables.append(_PAYLOADS, payloads.toDF(*landed.columns))
+
+
 def staging_table(warehouse: Tables) -> DataFrame:
     """Every landed payload and what became of it; ``outcome`` is null until a load has seen it."""
     results = warehouse.read(_RESULTS, no_rows(warehouse.spark, _RESULT))

@@ -15,16 +15,10 @@ def written_documents(changes: DataFrame) -> DataFrame:
 
 
 def document_states(changes: DataFrame) -> DataFrame:
-    """The state that each change leaves its ``doc_id`` in; after a delete the plan is all null."""
+    """The state that each change leaves its ``doc_id`` in; the plan counts only if ``is_live``."""
     effective = changes.where(f"doc_id IS NOT NULL AND (operation_type = 'delete' OR {_WRITES})")
-    states = effective.selectExpr(
-        "doc_id",
-        "change_id",
-        "changed_at",
-        "operation_type <> 'delete' AS is_live",
-        "if(operation_type <> 'delete', full_document, NULL) AS plan",
-    )
-    return states.select("doc_id", "change_id", "changed_at", "is_live", "plan.*")
+    is_live = F.expr("operation_type <> 'delete'").alias("is_live")
+    return effective.select("doc_id", "change_id", "changed_at", is_live, "full_document.*")
 
 
 def snapshot_states(documents: DataFrame) -> DataFrame:

@@ -64,11 +64,12 @@ def _moments(training: DataFrame) -> DataFrame:
 
 
 def _solve(moments: DataFrame) -> DataFrame:
-    """Cramer's rule on the normal equations."""
+    """Cramer's rule on the normal equations. A determinant within rounding error of 0 is 0."""
+    determinant = "if(yy * ss - ys * ys > 1e-15 * yy * ss, yy * ss - ys * ys, NULL)"
     slopes = moments.selectExpr(
         "*",
-        "try_divide(ss * yt - ys * st, yy * ss - ys * ys) AS per_year",
-        "try_divide(yy * st - ys * yt, yy * ss - ys * ys) AS per_service",
+        f"(ss * yt - ys * st) / {determinant} AS per_year",
+        f"(yy * st - ys * yt) / {determinant} AS per_service",
     )
     intercept = F.expr("mean_total - per_year * mean_years - per_service * mean_services")
     return slopes.withColumn("intercept", intercept).select(*_FIT)

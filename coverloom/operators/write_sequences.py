@@ -9,7 +9,7 @@ scanned independently:
 
 An ordinary plan is scanned as one stretch. A hot plan is cut at every DELETE and at PUTs that
 probably apply. Each such guess is then checked by the stretch that ends with it, so the result is
-exact: wrong guesses only cost another pass.
+exact: wrong guesses only cost another pass. Its retries are not scanned at all.
 """
 
 import hashlib
@@ -22,21 +22,23 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType
 
 from coverloom.functions.plan import TAG_LENGTH, TAG_SEPARATOR, head_text, link_texts, tag_of
+from coverloom.functions.text import digest
 from coverloom.operators.joins import hot_keys, lookup, max_group_rows
-from coverloom.operators.ordering import Running, in_order
+from coverloom.operators.ordering import Running, has_hot_key, in_order
 from coverloom.schemas import FLAG, INT, LONG, TEXT, record
 from coverloom.session import concurrently
 from coverloom.sources.frames import union_all
 from coverloom.sources.scratch import materialize
 
-_WRITE = {"target_id": TEXT, "stretch": LONG, "request_id": LONG, "http_method": TEXT, "etag": TEXT}
+_REQUEST = {"request_id": LONG, "http_method": TEXT, "etag": TEXT}
+_WRITE = {"target_id": TEXT, "stretch": LONG, **_REQUEST}
 _CONTENT = ["head", "link_ids", "link_texts"]
 _DECISION = record(
     **_WRITE, is_applied=FLAG, base_id=LONG, added=ArrayType(INT), tag=TEXT, services_count=INT
 )
 
 
-def decide(writes: DataFrame, has_hot_plan: bool) -> DataFrame:
+def decide(writes: DataFrame, may_be_hot: bool = True) -> DataFrame:
     """For each valid write: ``is_applied``, and the plan's ``tag`` and ``services_count`` after it.
 
     ``base_id`` is the request that last gave the plan whole, and ``added`` holds the positions of
@@ -50,8 +52,9 @@ def decide(writes: DataFrame, has_hot_plan: bool) -> DataFrame:
         head_text("plan").alias("head"),
         F.col("plan.linked_plan_services.object_id").alias("link_ids"),
         link_texts("plan").alias("link_texts"),
+        digest(F.to_json(F.struct("http_method", "etag", "plan"))).alias("signature"),
     )
-    if not has_hot_plan:
+    if not (may_be_hot and has_hot_key(writes, ["target_id"])):
         return _decide_whole(texts)
     hot = materialize(hot_keys(writes, ["target_id"]).select("target_id"))
     hot_texts = lookup(texts, hot, "target_id", ["request_id"], "left_semi")
@@ -59,7 +62,7 @@ def decide(writes: DataFrame, has_hot_plan: bool) -> DataFrame:
     halves = concurrently(
         writes.sparkSession,
         lambda: _decide_whole(other_texts),
-        lambda: _decide_in_stretches(materialize(hot_texts)),
+        lambda: _decide_hot(hot_texts),
     )
     return union_all(halves)
 
@@ -68,6 +71,18 @@ def _decide_whole(texts: DataFrame) -> DataFrame:
     return materialize(_scan(texts.withColumn("stretch", F.lit(None).cast(LONG))))
 
 
+def _decide_hot(texts: DataFrame) -> DataFrame:
+    """A write that repeats the one before it changes nothing, so it takes over that one's state."""
+    compared = materialize(_with_previous(texts, before="signature"))
+    scanned = _decide_in_stretches(compared.where("NOT signature <=> before"))
+    retries = compared.where("signature = before").select("target_id", *_REQUEST)
+    states = scanned.withColumn("state", F.struct("base_id", "tag", "services_count"))
+    answered = _with_previous(union_all([states, retries]), found="state").where("state IS NULL")
+    applies = "http_method IN ('PUT', 'PATCH') AND etag <=> found.tag AS is_applied"
+    settled = answered.selectExpr("target_id", *_REQUEST, applies, "found.*")
+    return union_all([scanned, materialize(settled)])
+
+
 def _decide_in_stretches(texts: DataFrame) -> DataFrame:
     """Guesses get fewer with each pass, so the passes end even if every guess is wrong."""
     guesses = _probably_applied(texts)
@@ -99,11 +114,14 @@ def _cut(texts: DataFrame, guesses: DataFrame) -> DataFrame:
     """
     marked = texts.join(guesses.withColumn("is_guess", F.lit(True)), "request_id", "left")
     cuts = marked.selectExpr("*", "if(is_guess OR http_method = 'DELETE', request_id, NULL) AS cut")
-    wanted = Running(previous={"stretch": "cut"})
     openers = marked.where("is_guess").withColumns(
         {"http_method": F.lit("POST"), "stretch": F.col("request_id")}
     )
-    return union_all([in_order(cuts, ["target_id"], ["request_id"], wanted, split=True), openers])
+    return union_all([_with_previous(cuts, stretch="cut"), openers])
+
+
+def _with_previous(writes: DataFrame, **previous: str) -> DataFrame:
+    return in_order(writes, ["target_id"], ["request_id"], Running(previous), split=True)
 
 
 def _scan(texts: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from coverloom.functions.plan import tag
 from coverloom.jobs import cost_analytics
 from coverloom.operators import outliers, projections, rollups
 from coverloom.sources.collection import export_json, scan_plans
-from coverloom.sources.endpoints import Endpoint, database
+from coverloom.sources.endpoints import Endpoint, database, in_memory_database_url
 from coverloom.sources.scratch import new_folder
 from coverloom.sources.tables import read_documents, table_endpoint
 
@@ -131,13 +131,6 @@ def results_to_database(
     The address defaults to the setting ``spark.coverloom.jdbcUrl`` and then to an in-memory Derby
     database, which only its own process sees and so serves a local session only.
     """
-    url = url or spark.conf.get(DATABASE_URL, None) or _in_memory_database(spark)
+    url = url or spark.conf.get(DATABASE_URL, None) or in_memory_database_url(spark)
     results = {table: monthly_metrics(spark, data_dir)}
     return cost_analytics.overwrite_tables(spark, results, database(url, properties))[table]
-
-
-def _in_memory_database(spark: SparkSession) -> str:
-    # Derby would otherwise leave a log file in the working directory.
-    quiet = "java.io.OutputStream.nullOutputStream"
-    spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.method", quiet)
-    return "jdbc:derby:memory:coverloom;create=true"

@@ -55,12 +55,13 @@ def warehouse_dashboard(spark: SparkSession, data_dir: str, run_date: date = RUN
 
 def warehouse_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts of the warehouse after an insert-only load."""
-    return star.table_counts(_after_insert_load(spark, data_dir))
+    counted = ["dim_plan", "dim_organization", "dim_service"]
+    return star.table_counts(_after_insert_load(spark, data_dir, counted))
 
 
 def warehouse_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The checks that an insert-only load logged."""
-    return _after_insert_load(spark, data_dir).read(CHECK_LOG).selectExpr(
+    return _after_insert_load(spark, data_dir, ["dim_plan"]).read(CHECK_LOG).selectExpr(
         "check_type AS check_name",
         "table_name",
         "bigint(expected_value) AS expected_value",
@@ -109,7 +110,7 @@ def _both_facts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFram
     )
 
 
-def _after_insert_load(spark: SparkSession, data_dir: str) -> Store:
-    store = stored_warehouse(spark, data_dir)
+def _after_insert_load(spark: SparkSession, data_dir: str, stored: list[str]) -> Store:
+    store = stored_warehouse(spark, data_dir, stored)
     warehouse.insert_load(read_documents(spark, data_dir), store)
     return store

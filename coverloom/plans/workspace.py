@@ -1,5 +1,6 @@
 """Fresh places for the ready-made queries to write to."""
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,9 +20,11 @@ def new_store(spark: SparkSession, label: str) -> Store:
     return Store(spark, new_folder(spark, label))
 
 
-def stored_warehouse(spark: SparkSession, data_dir: str) -> Store:
-    """A new warehouse that starts from the stored dimensions, without facts."""
-    stored = {name: read_table(spark, data_dir, table) for name, table in KEYED_DIMENSIONS.items()}
+def stored_warehouse(
+    spark: SparkSession, data_dir: str, dimensions: Iterable[str] = tuple(KEYED_DIMENSIONS)
+) -> Store:
+    """A new warehouse that starts from the stored state of some dimensions, without facts."""
+    stored = {name: read_table(spark, data_dir, KEYED_DIMENSIONS[name]) for name in dimensions}
     return open_warehouse(spark, new_folder(spark, "warehouse"), stored)
 
 

@@ -74,7 +74,7 @@ class Endpoint:
 
     def published(self) -> "Endpoint":
         """A source for everything that :meth:`publish` has written to this folder."""
-        return self.table("batch-*")
+        return replace(self, options={**self.options, "recursiveFileLookup": "true"})
 
 
 def database(url: str, properties: Mapping[str, str] | None = None) -> Endpoint:
@@ -83,6 +83,14 @@ def database(url: str, properties: Mapping[str, str] | None = None) -> Endpoint:
     return Endpoint(format="jdbc", options=options)
 
 
+def in_memory_database_url(spark: SparkSession) -> str:
+    """The address of a Derby database inside this process, which only a local session can use."""
+    # Derby would otherwise leave a log file in the working directory.
+    quiet = "java.io.OutputStream.nullOutputStream"
+    spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.method", quiet)
+    return "jdbc:derby:memory:coverloom;create=true"
+
+
 def from_kafka(records: DataFrame) -> DataFrame:
     """Kafka's columns as those of ``topic_messages``. Its one timestamp serves as both times."""
     utc = "timestamp_ntz '1970-01-01' + unix_micros(timestamp) * interval '0.000001' second"

@@ -31,7 +31,8 @@ def start(
 
 
 def _services(states: DataFrame) -> DataFrame:
-    return states.select("change_id", "changed_at", "doc_id", service_ids().alias("services"))
+    services = F.when(F.col("is_live"), service_ids()).otherwise(F.array())
+    return states.select("change_id", "changed_at", "doc_id", services.alias("services"))
 
 
 def _merge(tables: Draft, batch: DataFrame) -> None:

@@ -8,10 +8,17 @@ from pyspark.errors import AnalysisException
 
 from coverloom import cli
 from coverloom.jobs.cost_analytics import RESULTS
+from coverloom.jobs.warehouse import KEYED_DIMENSIONS
 from coverloom.plans import analytics, analytics_sql, streams, streams_sql
 from coverloom.schemas import TABLES
 from coverloom.sources.collection import export_json, scan_plans
-from coverloom.sources.endpoints import Endpoint, from_kafka, to_kafka
+from coverloom.sources.endpoints import (
+    Endpoint,
+    database,
+    from_kafka,
+    in_memory_database_url,
+    to_kafka,
+)
 from coverloom.sources.store import Store
 from coverloom.sources.tables import read_documents, read_table
 from coverloom.streaming import compact_index, node_index, summary_index
@@ -110,14 +117,14 @@ def test_published_messages_feed_all_three_consumers(spark, run, tmp_path):
     ]
     write_file(tmp_path / "requests" / "part.parquet", "plan_requests", log)
     write_file(tmp_path / "plans.parquet", "plan_docs", [])
-    consumers = {"queue": "sync-nodes", "compact": "sync-records", "full": "sync-summaries"}
+    consumers = {"queue": "node-index", "compact": "compact-index", "full": "summary-index"}
     run(
         f"apply-requests --source {tmp_path}/plans.parquet --feed {tmp_path}/requests",
         f"--store {tmp_path}/store",
         *[f"--{kind}-sink {tmp_path}/{kind}" for kind in consumers],
     )
-    for kind, command in consumers.items():
-        run(f"{command} --feed {tmp_path}/{kind}/batch-* --store {tmp_path}/index")
+    for kind, name in consumers.items():
+        run(f"consume --consumer {name} --feed {tmp_path}/{kind}/batch-* --store {tmp_path}/index")
 
     index = Store(spark, f"{tmp_path}/index")
     assert_rows(node_index.read(index).select("root_id"), [("plan-01",)] * 5)
@@ -126,3 +133,15 @@ def test_published_messages_feed_all_three_consumers(spark, run, tmp_path):
     assert_rows(summaries.select("link_pos", "deductible"), [(-1, 2.0), (0, 10.0)])
     rejected = Store(spark, f"{tmp_path}/store").read("rejected_requests")
     assert_rows(rejected.select("body", "violations.problem"), [("made-up junk", ["unreadable"])])
+
+
+def test_a_warehouse_is_adopted_from_a_database_with_its_keys(spark, run, hostile, tmp_path):
+    url = in_memory_database_url(spark)
+    for name, like in KEYED_DIMENSIONS.items():
+        database(url).table(name).overwrite(read_table(spark, hostile, like))
+    run(f"adopt-warehouse --source jdbc=,url={url} --warehouse {tmp_path}")
+    run(f"insert-load --source {hostile}/plan_docs.parquet --warehouse {tmp_path}")
+    stored = read_table(spark, hostile, "known_plans")
+    assert stored.exceptAll(Store(spark, str(tmp_path)).read("dim_plan")).isEmpty()
+    with pytest.raises(ValueError, match="not new"):
+        run(f"adopt-warehouse --source jdbc=,url={url} --warehouse {tmp_path}")

@@ -1,5 +1,7 @@
 """Every ready-made query that SQL can state gives the same columns, types and rows as DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 from importlib import import_module
 from inspect import getmembers, isfunction
 
@@ -22,9 +24,29 @@ def stated_queries():
                 yield pytest.param(query, statements[name.upper()], id=name)
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """Runs all selected comparisons on a folder side by side, as small jobs leave cores idle."""
+    selected = {
+        item.callspec.params["query"]: item.callspec.params["statement"]
+        for item in request.session.items
+        if item.function is test_query_matches_its_statement
+    }
+
+    def compare(query, data_dir):
+        assert_matches_sql(query(spark, data_dir), selected[query], data_dir)
+
+    @cache
+    def on_folder(data_dir):
+        with ThreadPoolExecutor(4) as pool:
+            return {query: pool.submit(compare, query, data_dir) for query in selected}
+
+    return on_folder
+
+
 @pytest.mark.parametrize(("query", "statement"), list(stated_queries()))
-def test_query_matches_its_statement(spark, data_dir, query, statement):
-    assert_matches_sql(query(spark, data_dir), statement, data_dir)
+def test_query_matches_its_statement(comparisons, data_dir, query, statement):
+    comparisons(data_dir)[query].result()
 
 
 @pytest.mark.parametrize(

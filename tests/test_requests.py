@@ -2,6 +2,7 @@
 
 import json
 from datetime import datetime, timedelta
+from itertools import pairwise
 
 import pytest
 
@@ -243,5 +244,24 @@ def test_a_long_chain_of_writes_to_one_plan(spark, as_if_huge, chain_is_rooted):
     assert_rows(result.outcomes().select("request_id", "outcome"), expected)
     assert_rows(result.snapshot(), rows_of(documents(spark, server.plans["plan-hot"])))
     if chain_is_rooted:
-        longest = result.decisions.groupBy("stretch").count().agg({"count": "max"}).first()[0]
-        assert longest < len(log) / 4
+        starts = sorted({0, len(log), *[row.stretch or 0 for row in result.decisions.collect()]})
+        assert max(end - start for start, end in pairwise(starts)) < len(log) / 4
+
+
+def test_storms_of_retries(spark, as_if_huge):
+    first, second = plan("plan-hot", 1.0), plan("plan-hot", 2.0)
+    storms = [
+        ("POST", None, first),
+        ("PUT", model.tag(first), second),
+        ("PATCH", model.tag(second), second),
+        ("PUT", model.tag(second), plan("plan-hot", 2.001)),
+        ("PATCH", model.tag(second), plan("plan-hot", links=[link("a")])),
+    ]
+    sent = [storm for storm in storms for _ in range(30)]
+    log = [request(n, method, "plan-hot", *rest) for n, (method, *rest) in enumerate(sent)]
+    server = model.Collection([])
+    effects = [(each["request_id"], *server.apply(each)) for each in log]
+    result = replay(documents(spark), table(spark, "plan_requests", log))
+    assert_rows(result.outcomes().select("request_id", "outcome"), [each[:2] for each in effects])
+    changes = result.changes().select("request_id", "outcome", "plan")
+    assert_rows(changes, [each for each in effects if each[2]])

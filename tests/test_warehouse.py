@@ -101,21 +101,21 @@ def test_an_aborted_load_leaves_only_its_audit_row(spark, store):
 
 
 def test_payloads_land_unprocessed_and_only_the_first_of_a_plan_loads(spark, store):
-    def land(first_id, *payloads):
-        rows = [{"staging_id": n, "plan_data": text} for n, text in enumerate(payloads, first_id)]
-        staged_exports.land(table(spark, "staged_plans", rows), store)
+    def land(*payloads):
+        texts = spark.range(1).select(F.explode(F.lit(list(payloads))))
+        staged_exports.land_texts(texts, "portal_upload", store)
 
     def payload(deductible, service_name):
         service = link("a")
         service["linked_service"]["service_name"] = service_name
         return json.dumps(model.to_json(plan("plan-01", deductible, links=[service])))
 
-    land(1, payload(1.0, "First name"), "made-up junk")
+    land(payload(1.0, "First name"), "made-up junk")
     assert_rows(
         staged_exports.staging_table(store).select("processed", "outcome"), [(False, None)] * 2
     )
     staged_exports.load(store)
-    land(3, payload(2.0, "Second name"))
+    land(payload(2.0, "Second name"))
     staged_exports.load(store)
     assert_rows(
         staged_exports.staging_table(store).selectExpr(
