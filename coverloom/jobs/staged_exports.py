@@ -8,13 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coverloom.functions.dates import time_literal, utc_now
-from coverloom.jobs.audit import audited
-from coverloom.jobs.warehouse import (
-    insert_missing,
-    refuse_if_following_feed,
-    update_dimensions,
-    with_keys,
-)
+from coverloom.jobs import load_steps as steps
+from coverloom.jobs.audit import audited, log_checks
+from coverloom.jobs.warehouse import refuse_if_following_feed
 from coverloom.operators import exports
 from coverloom.operators.admission import loaded_plans
 from coverloom.operators.dimensions import unused_key
@@ -23,7 +19,7 @@ from coverloom.schemas import FLAG, INT, LONG, TABLES, TEXT, TIME, record
 from coverloom.session import concurrently
 from coverloom.sources.frames import no_rows
 from coverloom.sources.scratch import materialize
-from coverloom.sources.store import Store, Tables
+from coverloom.sources.store import Draft, Store, Tables
 
 _PAYLOADS = "staging_payloads"
 _RESULTS = "staging_results"
@@ -72,15 +68,14 @@ def load(warehouse: Store) -> None:
     with audited(warehouse, "staged_load", "INCREMENTAL") as run, warehouse.commit() as tables:
         pending = staging_table(tables).where("outcome IS NULL")
         documents = materialize(exports.staged_documents(pending))
-        outcomes = exports.load_outcomes(documents, warehouse.read("dim_plan"))
-
-        def load_plans() -> None:
-            loaded = materialize(loaded_plans(documents.withColumn("doc_id", F.col("staging_id"))))
-            update_dimensions(tables, loaded, rename=False)
-            insert_missing(tables, with_keys(tables, loaded))
-
-        concurrently(tables.spark, load_plans, lambda: tables.append(_RESULTS, _results(outcomes)))
-        run.log(tables, audit_entries(outcomes))
+        outcomes = exports.load_outcomes(documents, tables.read("dim_plan"))
+        counts, *_ = concurrently(
+            tables.spark,
+            lambda: materialize(audit_entries(outcomes)),
+            lambda: tables.append(_RESULTS, _results(outcomes)),
+            lambda: _insert_plans(tables, documents),
+        )
+        run.log(tables, counts)
 
 
 def audit_nights(payloads: DataFrame, warehouse: Store) -> None:
@@ -92,6 +87,13 @@ def audit_nights(payloads: DataFrame, warehouse: Store) -> None:
         run.log(tables, audit_entries(outcomes, ["load_date"]))
 
 
+def _insert_plans(tables: Draft, documents: DataFrame) -> None:
+    loaded = materialize(loaded_plans(documents.withColumn("doc_id", F.col("staging_id"))))
+    steps.update_dimensions(tables, loaded, rename=False)
+    steps.insert_missing(tables, steps.with_keys(tables, loaded))
+    log_checks(tables)
+
+
 def _results(outcomes: DataFrame) -> DataFrame:
     errors = F.map_from_arrays(F.lit(list(_ERRORS)), F.lit(list(_ERRORS.values())))
     return outcomes.withColumns(

@@ -11,19 +11,18 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coverloom.jobs import load_steps as steps
 from coverloom.jobs.audit import audited, log_checks
 from coverloom.operators import admission, dimensions, facts, history, plan_dimension, star
-from coverloom.operators.joins import lookup
 from coverloom.operators.logs import audit_entries
 from coverloom.schemas import INT, PLAN_TYPES, TABLES, record
 from coverloom.session import concurrently
 from coverloom.sources.frames import literal_rows, no_rows
 from coverloom.sources.scratch import materialize
-from coverloom.sources.store import Draft, Store, Tables
+from coverloom.sources.store import Draft, Store
 
 QUARANTINE = "quarantined_documents"
 FEED_STATES = "plan_states"
-SHARED_DIMENSIONS = ("dim_organization", "dim_plan_type", "dim_service", "dim_date")
 # The dimensions with surrogate keys, and the input table that has the columns of each.
 KEYED_DIMENSIONS = {
     "dim_plan": "known_plans",
@@ -68,7 +67,9 @@ def nightly_load(documents: DataFrame, warehouse: Store, run_date: date) -> None
     def load(tables: Draft, plans: DataFrame) -> None:
         merged = plan_dimension.merge_history(tables.read("dim_plan"), plans, run_date)
         tables.replace("dim_plan", merged)
-        _rewrite_facts(tables, plans, fact_tables)
+        keyed = steps.with_plan_keys(tables, plans)
+        rows = steps.fact_tables(tables, keyed)
+        steps.write_each(tables.merge, rows, key=["plan_key"], replacing=keyed)
         daily = facts.daily_plan_costs(tables.read("fact_plan_costs"), "plan_type_key")
         concurrently(
             tables.spark,
@@ -82,20 +83,24 @@ def nightly_load(documents: DataFrame, warehouse: Store, run_date: date) -> None
 def overwrite_load(documents: DataFrame, warehouse: Store) -> None:
     """Load without history: stored plans take the new type and organization in place."""
 
-    def with_totals(tables: Tables, keyed: DataFrame) -> dict[str, DataFrame]:
-        totals = facts.plan_totals(keyed, ["plan_key", "plan_id", "org_key"])
-        return {**fact_tables(tables, keyed), "plan_totals": totals}
-
     def load(tables: Draft, plans: DataFrame) -> None:
         tables.replace("dim_plan", plan_dimension.overwrite_plans(tables.read("dim_plan"), plans))
-        _rewrite_facts(tables, plans, with_totals)
+        keyed = steps.with_plan_keys(tables, plans)
+        rows = steps.fact_tables(tables, keyed)
+        rows["plan_totals"] = facts.plan_totals(keyed, ["plan_key", "plan_id", "org_key"])
+        steps.write_each(tables.merge, rows, key=["plan_key"], replacing=keyed)
 
     _full_load("overwrite_load", documents, warehouse, load)
 
 
 def insert_load(documents: DataFrame, warehouse: Store) -> None:
-    """Load only what is missing; see :func:`insert_missing`."""
-    _full_load("insert_load", documents, warehouse, insert_missing)
+    """Load only what is missing: unseen plans, and the facts of plans that have none."""
+
+    def load(tables: Draft, plans: DataFrame) -> None:
+        steps.insert_missing(tables, plans)
+        log_checks(tables)
+
+    _full_load("insert_load", documents, warehouse, load)
 
 
 def refresh_monthly_service_costs(warehouse: Store) -> None:
@@ -121,95 +126,29 @@ def refuse_if_following_feed(warehouse: Store) -> None:
         raise ValueError("A warehouse that follows the change feed takes no other loads.")
 
 
-def update_dimensions(
-    tables: Draft, loaded: DataFrame, only: Sequence[str] = SHARED_DIMENSIONS, rename: bool = True
-) -> None:
-    """Bring the dimensions that plans share up to date with some loaded plans.
-
-    Without ``rename``, stored organizations and services keep their names.
-    """
-    plans = [tables.read("dim_plan")]
-    merges = {
-        "dim_organization": lambda old: dimensions.upsert_organizations(old, loaded, plans, rename),
-        "dim_plan_type": lambda old: dimensions.upsert_plan_types(old, loaded, plans),
-        "dim_service": lambda old: dimensions.upsert_services(
-            old, admission.service_links(loaded, ["load_order"]), rename
-        ),
-        "dim_date": lambda old: dimensions.extend_calendar(old, loaded),
-    }
-
-    def update(name: str) -> None:
-        stored = tables.read(name)
-        tables.replace(name, merges[name](stored).select(stored.columns))
-
-    concurrently(tables.spark, *[partial(update, name) for name in only])
-
-
-def with_keys(tables: Tables, loaded: DataFrame) -> DataFrame:
-    """Loaded plans with the keys of their organization and type."""
-    return plan_dimension.with_dimension_keys(
-        loaded, tables.read("dim_organization"), tables.read("dim_plan_type"), "load_order"
-    )
-
-
-def fact_tables(tables: Tables, keyed: DataFrame) -> dict[str, DataFrame]:
-    """The rows of both cost facts for plans that have their ``plan_key`` and dimension keys."""
-    by_service = facts.service_cost_facts(keyed, ["plan_key", "org_key"])
-    service_keys = tables.read("dim_service").select("service_id", "service_key")
-    return {
-        "fact_plan_costs": facts.plan_cost_facts(keyed, ["plan_key", "org_key", "plan_type_key"]),
-        "fact_service_costs": lookup(by_service, service_keys, "service_id", ["plan_key"]).drop(
-            "service_id"
-        ),
-    }
-
-
-def insert_missing(tables: Draft, plans: DataFrame) -> None:
-    """Add unseen plans, give facts to the plans that have none yet, and run the checks."""
-    tables.append("dim_plan", plan_dimension.unseen_plans(tables.read("dim_plan"), plans))
-    keys = plan_dimension.fact_keys(tables.read("dim_plan"))
-    for name in ("fact_plan_costs", "fact_service_costs"):
-        keys = keys.join(tables.read(name, keys).select("plan_key"), "plan_key", "left_anti")
-    new_facts = fact_tables(tables, plans.join(keys, "plan_id"))
-    concurrently(tables.spark, *[partial(tables.append, *each) for each in new_facts.items()])
-    log_checks(tables)
-
-
-def _effects(loaded: DataFrame, rejected: DataFrame, stored_plans: DataFrame) -> DataFrame:
-    """The ``effect`` of a load on each record, given the plan dimension before it."""
-    known = stored_plans.select("plan_id", F.lit("updated").alias("effect")).distinct()
-    effects = loaded.join(known, "plan_id", "left").selectExpr("coalesce(effect, 'inserted')")
-    return effects.union(rejected.select(F.lit("failed"))).toDF("effect")
-
-
 def _full_load(
     job_name: str, documents: DataFrame, warehouse: Store, load: Callable[[Draft, DataFrame], None]
 ) -> None:
+    """Quarantine, update the shared dimensions, let ``load`` write the plans, and log the run."""
     refuse_if_following_feed(warehouse)
     with audited(warehouse, job_name, "FULL_LOAD") as run, warehouse.commit() as tables:
-
-        def load_admitted() -> DataFrame:
-            loaded = materialize(admission.loaded_plans(documents))
-            update_dimensions(tables, loaded)
-            load(tables, with_keys(tables, loaded))
-            return loaded
-
         loaded, _ = concurrently(
             tables.spark,
-            load_admitted,
+            lambda: materialize(admission.loaded_plans(documents)),
             lambda: tables.replace(QUARANTINE, admission.rejected(documents)),
         )
-        effects = _effects(loaded, tables.read(QUARANTINE), warehouse.read("dim_plan"))
-        run.log(tables, audit_entries(effects))
+        effects = _effects(loaded, tables.read(QUARANTINE), tables.read("dim_plan"))
+        counts, _ = concurrently(
+            tables.spark,
+            lambda: materialize(audit_entries(effects)),
+            lambda: steps.update_dimensions(tables, loaded),
+        )
+        load(tables, steps.with_keys(tables, loaded))
+        run.log(tables, counts)
 
 
-def _rewrite_facts(
-    tables: Draft, plans: DataFrame, build: Callable[[Tables, DataFrame], dict[str, DataFrame]]
-) -> None:
-    """Replace the facts of each plan's present version, also where it has none any more."""
-    keyed = plans.join(plan_dimension.fact_keys(tables.read("dim_plan")), "plan_id")
-    merges = [
-        partial(tables.merge, name, rows, ["plan_key"], keyed)
-        for name, rows in build(tables, keyed).items()
-    ]
-    concurrently(tables.spark, *merges)
+def _effects(loaded: DataFrame, rejected: DataFrame, stored_plans: DataFrame) -> DataFrame:
+    """The ``effect`` of a load on each record, given the plan dimension before it."""
+    known = stored_plans.select("plan_id", F.lit("updated").alias("effect")).distinct()
+    effects = loaded.join(known, "plan_id", "left").selectExpr("coalesce(effect, 'inserted')")
+    return effects.union(rejected.select(F.lit("failed"))).toDF("effect")

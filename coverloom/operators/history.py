@@ -4,8 +4,9 @@ A plan's *states* are its loaded snapshot document and then every loadable docum
 reports for it, by ``change_id``. The warehouse never forgets a plan, so deletes play no part.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,8 @@ from coverloom.functions.plan import content_hash
 from coverloom.operators.admission import loadable, loaded_plans
 from coverloom.operators.change_feed import written_documents
 from coverloom.operators.facts import plan_cost_facts, service_fact_count
-from coverloom.operators.ordering import Running, first_per_key, has_hot_key, in_order
+from coverloom.operators.ordering import Running, first_per_key, in_blocks, in_window
+from coverloom.operators.skew import hot_keys_apart
 from coverloom.schemas import SNAPSHOT_POSITION
 from coverloom.sources.scratch import materialize
 
@@ -68,19 +70,8 @@ def versions(states: DataFrame) -> DataFrame:
     stored history, pass its last kept version as the plan's first state, with its number in
     ``stored_version``.
     """
-    key, order = ["plan_id"], ["change_id"]
-    split = has_hot_key(states, key)
-    compared = in_order(states, key, order, Running(previous={"before": "content_hash"}), split)
-    step = F.expr("coalesce(stored_version, 1)" if "stored_version" in states.columns else "1")
-    openers = compared.where("NOT content_hash <=> before").withColumn("step", step)
-    wanted = Running(total={"number": "step"}, following={"expiration_date": "changed_on"})
-    return in_order(openers.drop("before"), key, order, wanted, split).selectExpr(
-        *states.columns,
-        "int(number) AS plan_version",
-        "if(number = 1, creation_date, changed_on) AS effective_date",
-        "expiration_date",
-        "expiration_date IS NULL AS is_current",
-    )
+    usual, hot = partial(_versions, in_window), partial(_versions, in_blocks)
+    return hot_keys_apart(states, "plan_id", usual, hot)
 
 
 def version_history(states: DataFrame) -> DataFrame:
@@ -116,6 +107,21 @@ def metrics_snapshots(states: DataFrame, snapshot_dates: Sequence[date]) -> Data
     )
 
 
+def _versions(running: Callable[..., DataFrame], states: DataFrame) -> DataFrame:
+    key, order = ["plan_id"], ["change_id"]
+    compared = running(states, key, order, Running(previous={"before": "content_hash"}))
+    step = F.expr("coalesce(stored_version, 1)" if "stored_version" in states.columns else "1")
+    openers = compared.where("NOT content_hash <=> before").drop("before").withColumn("step", step)
+    wanted = Running(total={"number": "step"}, following={"expiration_date": "changed_on"})
+    return running(openers, key, order, wanted).selectExpr(
+        *states.columns,
+        "int(number) AS plan_version",
+        "if(number = 1, creation_date, changed_on) AS effective_date",
+        "expiration_date",
+        "expiration_date IS NULL AS is_current",
+    )
+
+
 def _in_effect(states: DataFrame, days: Sequence[date]) -> DataFrame:
     """Each plan's state on each day, from one aggregation that shuffles a row per plan and task.
 

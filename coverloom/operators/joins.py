@@ -2,59 +2,47 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coverloom.operators.skew import hot_keys
 from coverloom.sources.scratch import materialize
 
-MAX_GROUP_ROWS = "spark.coverloom.maxGroupRows"
 MAX_BROADCAST_BYTES = "spark.coverloom.maxBroadcastBytes"
 
 
-def max_group_rows(spark: SparkSession) -> int:
-    """The number of rows above which one key is split over several tasks."""
-    return int(spark.conf.get(MAX_GROUP_ROWS, "50000"))
-
-
-def hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The keys with more rows than one task should get, and the number of ``_tasks`` they need."""
-    tasks = F.ceil(F.count("*") / max_group_rows(rows.sparkSession))
-    return rows.groupBy(*key).agg(tasks.alias("_tasks")).where("_tasks > 1")
-
-
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the planner's size for the table, which for files is their length, is small."""
-    limit = int(table.sparkSession.conf.get(MAX_BROADCAST_BYTES, str(10 * 2**20)))
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
-
-
 def lookup(
     rows: DataFrame, table: DataFrame, key: str, spread_by: Sequence[str], how: str = "left"
 ) -> DataFrame:
     """Join ``rows`` to a table with one row per ``key``; ``how`` is inner or a kind of left join.
 
-    A table whose size has been checked is broadcast. Otherwise the rows of each hot key are
-    spread by the hash of ``spread_by``, columns that tell them apart, and only the table's rows
-    for those keys are copied.
+    The table is broadcast if it is small by the planner's estimate or, failing that, by its size
+    once written. Otherwise the rows of each hot key are spread by the hash of ``spread_by``,
+    columns that tell them apart, and only the table's rows for those keys are copied.
     """
-    if not fits_broadcast(table):
+    if not _fits_broadcast(table):
         table = materialize(table)
-    if fits_broadcast(table):
+    if _fits_broadcast(table):
         return rows.join(F.broadcast(table), key, how)
     return _salted_join(rows, table, key, spread_by, how)
 
 
+def _fits_broadcast(table: DataFrame) -> bool:
+    limit = int(table.sparkSession.conf.get(MAX_BROADCAST_BYTES, str(10 * 2**20)))
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+
+
 def _salted_join(
     rows: DataFrame, table: DataFrame, key: str, spread_by: Sequence[str], how: str
 ) -> DataFrame:
-    hot = materialize(hot_keys(rows, [key]))
-    if fits_broadcast(hot):
+    hot = materialize(hot_keys(rows, key))
+    if _fits_broadcast(hot):
         hot = F.broadcast(hot)
-    salts = F.coalesce("_tasks", F.lit(1))
+    salts = F.coalesce("_blocks", F.lit(1))
     spread = F.xxhash64(*spread_by)
     # Null keys match nothing, so they may go anywhere.
     salt = F.when(F.isnull(key), spread).otherwise(F.pmod(spread, salts))
-    salted = rows.join(hot, key, "left").withColumn("_salt", salt).drop("_tasks")
+    salted = rows.join(hot, key, "left").withColumn("_salt", salt).drop("_blocks")
     every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
-    copies = table.join(hot, key, "left").withColumn("_salt", every_salt).drop("_tasks")
+    copies = table.join(hot, key, "left").withColumn("_salt", every_salt).drop("_blocks")
     return salted.join(copies, [key, "_salt"], how).drop("_salt")

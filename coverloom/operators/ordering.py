@@ -2,11 +2,12 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from coverloom.operators.joins import hot_keys, max_group_rows
+from coverloom.operators.skew import hot_keys_apart, max_blocks, min_block_rows
 from coverloom.sources.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -56,31 +57,39 @@ class Running:
     total: Mapping[str, str] = field(default_factory=dict)
 
 
-def has_hot_key(rows: DataFrame, key: Sequence[str]) -> bool:
-    """Whether some key has more rows than one task should get."""
-    return not hot_keys(rows, key).isEmpty()
+def in_order(rows: DataFrame, key: str, order: Order, wanted: Running) -> DataFrame:
+    """Add running columns per key: :func:`in_blocks` for hot keys, :func:`in_window` otherwise."""
+    how = {"key": [key], "order": order, "wanted": wanted}
+    return hot_keys_apart(rows, key, partial(in_window, **how), partial(in_blocks, **how))
 
 
-def in_order(
-    rows: DataFrame, key: Sequence[str], order: Order, wanted: Running, split: bool
-) -> DataFrame:
-    """Add running columns per key, or over the whole table if ``key`` is empty.
+def in_window(rows: DataFrame, key: Sequence[str], order: Order, wanted: Running) -> DataFrame:
+    """Add running columns with a plain window, which gives each whole key to one task."""
+    ordered = Window.partitionBy(*key).orderBy(*order)
+    before = ordered.rowsBetween(Window.unboundedPreceding, -1)
+    so_far = ordered.rowsBetween(Window.unboundedPreceding, 0)
+    return rows.withColumns(
+        {
+            **{new: F.last(old, True).over(before) for new, old in wanted.previous.items()},
+            **{new: F.lead(old).over(ordered) for new, old in wanted.following.items()},
+            **{new: F.sum(F.zeroifnull(old)).over(so_far) for new, old in wanted.total.items()},
+        }
+    )
 
-    Without ``split`` this is a plain window, which is best unless :func:`has_hot_key`. With it,
-    the sorted rows are cut into blocks of equal size, the window runs inside each block, and
-    each block is told what the key's other blocks hand over to it.
-    """
-    if not split:
-        return _within(rows, key, order, wanted)
 
+def in_blocks(rows: DataFrame, key: Sequence[str], order: Order, wanted: Running) -> DataFrame:
+    """Add running columns to keys of any size, or to the whole table if ``key`` is empty.
+
+    The sorted rows are cut into blocks of equal size, the window runs inside each block, and each
+    block is told what the key's other blocks hand over to it.
+    """
     spark, rows = rows.sparkSession, materialize(rows)
-    most_blocks = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    count = min(rows.count() // max_group_rows(spark) + 2, most_blocks)
+    count = min(rows.count() // min_block_rows(spark) + 2, max_blocks(spark))
     blocks = _sorted_blocks(rows.repartitionByRange(count, *key, *order), [*key, *order])
     part = [*key, "_block"]
     same_part = [F.expr(f"{name} <=> _of_{name}") for name in part]
     handed_over = F.broadcast(_handed_over(blocks, key, wanted))
-    joined = _within(blocks, part, ["_row"], wanted).join(handed_over, same_part, "left")
+    joined = in_window(blocks, part, ["_row"], wanted).join(handed_over, same_part, "left")
     completed = {
         **{name: F.coalesce(name, f"_in_{name}") for name in [*wanted.previous, *wanted.following]},
         **{name: F.expr(f"{name} + coalesce(_in_{name}, 0)") for name in wanted.total},
@@ -94,19 +103,6 @@ def _sorted_blocks(ranges: DataFrame, order: Order) -> DataFrame:
     return materialize(ranges.sortWithinPartitions(*order).withColumns(labels))
 
 
-def _within(rows: DataFrame, key: Sequence[str], order: Order, wanted: Running) -> DataFrame:
-    ordered = Window.partitionBy(*key).orderBy(*order)
-    before = ordered.rowsBetween(Window.unboundedPreceding, -1)
-    so_far = ordered.rowsBetween(Window.unboundedPreceding, 0)
-    return rows.withColumns(
-        {
-            **{new: F.last(old, True).over(before) for new, old in wanted.previous.items()},
-            **{new: F.lead(old).over(ordered) for new, old in wanted.following.items()},
-            **{new: F.sum(F.zeroifnull(old)).over(so_far) for new, old in wanted.total.items()},
-        }
-    )
-
-
 def _handed_over(blocks: DataFrame, key: Sequence[str], wanted: Running) -> DataFrame:
     """What each part of a key that spans several blocks needs from the others.
 

@@ -11,11 +11,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coverloom.functions.plan import as_struct
-from coverloom.operators.ordering import Running, first_per_key, has_hot_key, in_order
+from coverloom.operators.ordering import Running, first_per_key, in_order
 from coverloom.operators.requests import WRITE_METHODS, addressable, find_plans, new_doc_id, parse
 from coverloom.operators.write_sequences import decide
 from coverloom.schemas import SNAPSHOT_POSITION
-from coverloom.session import concurrently
 from coverloom.sources.frames import union_all
 from coverloom.sources.scratch import materialize
 
@@ -35,7 +34,6 @@ class Replay:
     requests: DataFrame
     writes: DataFrame
     decisions: DataFrame
-    has_hot_plan: bool
 
     def rejected(self) -> DataFrame:
         """The requests with an invalid body, with that body and its violations."""
@@ -47,13 +45,8 @@ class Replay:
             *_REQUEST, "true AS is_valid", "is_applied", "struct(tag, services_count) AS state"
         )
         others = self.requests.where(f"NOT ({_MAY_WRITE})").select(*_REQUEST, "is_valid")
-        timeline = in_order(
-            union_all([decided, others]),
-            ["target_id"],
-            ["request_id"],
-            Running(previous={"before": "state"}),
-            split=self.has_hot_plan,
-        )
+        wanted = Running(previous={"before": "state"})
+        timeline = in_order(union_all([decided, others]), "target_id", ["request_id"], wanted)
         seen = timeline.where(_IS_REQUEST).withColumn("state", F.coalesce("state", "before"))
         return seen.selectExpr(
             "request_id",
@@ -119,13 +112,9 @@ class Replay:
 def replay(documents: DataFrame, requests: DataFrame) -> Replay:
     """Decide ``requests`` by rising ``request_id``, starting from the plans in ``documents``."""
     parsed = materialize(parse(requests))
-    stored, is_hot = concurrently(
-        documents.sparkSession,
-        lambda: materialize(_as_first_writes(find_plans(documents, parsed.select("target_id")))),
-        lambda: has_hot_key(parsed, ["target_id"]),
-    )
+    stored = materialize(_as_first_writes(find_plans(documents, parsed.select("target_id"))))
     writes = union_all([stored, parsed.where(_MAY_WRITE).withColumn("doc_id", new_doc_id())])
-    return Replay(documents, parsed, writes, decide(writes, is_hot), is_hot)
+    return Replay(documents, parsed, writes, decide(writes))
 
 
 def _as_first_writes(documents: DataFrame) -> DataFrame:

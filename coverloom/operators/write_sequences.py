@@ -23,10 +23,9 @@ from pyspark.sql.types import ArrayType
 
 from coverloom.functions.plan import TAG_LENGTH, TAG_SEPARATOR, head_text, link_texts, tag_of
 from coverloom.functions.text import digest
-from coverloom.operators.joins import hot_keys, lookup, max_group_rows
-from coverloom.operators.ordering import Running, has_hot_key, in_order
+from coverloom.operators.ordering import Running, in_blocks
+from coverloom.operators.skew import hot_keys_apart, min_block_rows
 from coverloom.schemas import FLAG, INT, LONG, TEXT, record
-from coverloom.session import concurrently
 from coverloom.sources.frames import union_all
 from coverloom.sources.scratch import materialize
 
@@ -38,7 +37,7 @@ _DECISION = record(
 )
 
 
-def decide(writes: DataFrame, may_be_hot: bool = True) -> DataFrame:
+def decide(writes: DataFrame) -> DataFrame:
     """For each valid write: ``is_applied``, and the plan's ``tag`` and ``services_count`` after it.
 
     ``base_id`` is the request that last gave the plan whole, and ``added`` holds the positions of
@@ -54,17 +53,7 @@ def decide(writes: DataFrame, may_be_hot: bool = True) -> DataFrame:
         link_texts("plan").alias("link_texts"),
         digest(F.to_json(F.struct("http_method", "etag", "plan"))).alias("signature"),
     )
-    if not (may_be_hot and has_hot_key(writes, ["target_id"])):
-        return _decide_whole(texts)
-    hot = materialize(hot_keys(writes, ["target_id"]).select("target_id"))
-    hot_texts = lookup(texts, hot, "target_id", ["request_id"], "left_semi")
-    other_texts = lookup(texts, hot, "target_id", ["request_id"], "left_anti")
-    halves = concurrently(
-        writes.sparkSession,
-        lambda: _decide_whole(other_texts),
-        lambda: _decide_hot(hot_texts),
-    )
-    return union_all(halves)
+    return hot_keys_apart(texts, "target_id", _decide_whole, _decide_hot)
 
 
 def _decide_whole(texts: DataFrame) -> DataFrame:
@@ -86,7 +75,8 @@ def _decide_hot(texts: DataFrame) -> DataFrame:
 def _decide_in_stretches(texts: DataFrame) -> DataFrame:
     """Guesses get fewer with each pass, so the passes end even if every guess is wrong."""
     guesses = _probably_applied(texts)
-    spacing = max_group_rows(texts.sparkSession) // 1000 + 1
+    # A fraction of them makes the stretches short enough, and is less likely to hold a wrong one.
+    spacing = min_block_rows(texts.sparkSession) // 200 + 1
     while True:
         guesses = materialize(guesses.where(F.pmod(F.xxhash64("request_id"), spacing) == 0))
         decisions = materialize(_scan(_cut(texts, guesses)).where("NOT request_id <=> stretch"))
@@ -121,7 +111,7 @@ def _cut(texts: DataFrame, guesses: DataFrame) -> DataFrame:
 
 
 def _with_previous(writes: DataFrame, **previous: str) -> DataFrame:
-    return in_order(writes, ["target_id"], ["request_id"], Running(previous), split=True)
+    return in_blocks(writes, ["target_id"], ["request_id"], Running(previous))
 
 
 def _scan(texts: DataFrame) -> DataFrame:

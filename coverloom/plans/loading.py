@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coverloom.functions.text import slug
-from coverloom.jobs import staged_exports, warehouse
+from coverloom.jobs import load_steps, staged_exports, warehouse
 from coverloom.jobs.audit import AUDIT_LOG
 from coverloom.operators import admission, dimensions, exports, facts, history, plan_dimension, star
 from coverloom.operators.joins import lookup
@@ -137,8 +137,8 @@ def dim_plan_history_merge(
     store = stored_warehouse(spark, data_dir)
     with store.commit() as tables:
         loaded = materialize(_loaded(spark, data_dir).drop("services"))
-        warehouse.update_dimensions(tables, loaded, only=("dim_organization", "dim_plan_type"))
-        stored, incoming = tables.read("dim_plan"), warehouse.with_keys(tables, loaded)
+        load_steps.update_dimensions(tables, loaded, only=("dim_organization", "dim_plan_type"))
+        stored, incoming = tables.read("dim_plan"), load_steps.with_keys(tables, loaded)
         tables.replace("dim_plan", plan_dimension.merge_history(stored, incoming, run_date))
     return star.coded_plans(store).select(
         "plan_id",

@@ -10,12 +10,14 @@ import json
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from coverloom.session import concurrently
 from coverloom.sources import files
 from coverloom.sources.frames import no_rows, union_all
 from coverloom.sources.scratch import temporary_work_tables
@@ -127,9 +129,11 @@ class Draft(Tables):
         table = self.written[name]
         if table.key and list(table.key) != list(key):
             raise ValueError(f"{name} is keyed by {list(table.key)}, not by {list(key)}.")
-        added = self._write(name, self._conformed(name, rows))
-        keys = added if replacing is None else self._write(name, replacing.select(*key))
-        self._add(name, table._replace(key=key), Part(added, keys))
+        writes = [partial(self._write, name, self._conformed(name, rows))]
+        if replacing is not None:
+            writes.append(partial(self._write, name, replacing.select(*key)))
+        folders = concurrently(self.spark, *writes)
+        self._add(name, table._replace(key=key), Part(rows=folders[0], replaces=folders[-1]))
 
     def _conformed(self, name: str, rows: DataFrame) -> DataFrame:
         schema = StructType.fromJson(self.written[name].schema)

@@ -44,8 +44,10 @@ class Flow:
         """Pass the waiting requests through to all stores; ``documents`` fills them at first."""
         spark = self.collection.spark
         write_path.fill(documents, self.collection)
-        # Reading the snapshot, not the store, keeps this right after a stop between the fills.
-        snapshot = addressable(documents)
+        snapshot = self.collection.read(write_path.COLLECTION)
+        if write_path.OUTCOMES in self.collection.written:
+            # The collection has moved on, yet a stop may have left the other stores unfilled.
+            snapshot = addressable(documents)
         publishers = [write_path.Publisher(write_queue_messages, self.queue)]
         concurrently(
             spark,

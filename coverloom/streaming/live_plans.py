@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from coverloom.functions.amounts import or_zero
 from coverloom.operators.joins import lookup
 from coverloom.operators.messages import read_compact_events
-from coverloom.operators.ordering import Running, first_per_key, has_hot_key, in_order
+from coverloom.operators.ordering import Running, first_per_key, in_blocks, in_order
 from coverloom.sources.scratch import materialize
 from coverloom.sources.store import Draft, Store, Tables
 from coverloom.streaming.runner import merge_into
@@ -54,10 +54,10 @@ def _merge(tables: Draft, batch: DataFrame) -> None:
     earlier = lookup(settled, plans, "plan_id", _RECORD, "left_semi")
     last_first = [F.desc(name) for name in _ORDER]
     context = first_per_key(earlier, ["plan_id"], last_first).drop("live_plans")
-    wanted, split = Running(previous={"was_live": "live"}), has_hot_key(recounted, ["plan_id"])
-    compared = in_order(recounted.unionByName(context), ["plan_id"], _ORDER, wanted, split)
+    wanted = Running(previous={"was_live": "live"})
+    compared = in_order(recounted.unionByName(context), "plan_id", _ORDER, wanted)
     steps = compared.where(~is_settled).selectExpr("*", "live - coalesce(was_live, 0) AS step")
-    counted = in_order(steps, [], _ORDER, Running(total={"gained": "step"}), split=True)
+    counted = in_blocks(steps, [], _ORDER, Running(total={"gained": "step"}))
     before = settled.orderBy(*last_first).limit(1).select("live_plans").scalar()
     live_plans = (F.zeroifnull(before) + F.col("gained")).alias("live_plans")
     tables.upsert(_LOG, counted.select(*arrived.columns, live_plans), _RECORD)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from coverloom.operators.change_feed import document_states, snapshot_states
-from coverloom.operators.ordering import Running, has_hot_key, in_order
+from coverloom.operators.ordering import Running, in_order
 from coverloom.operators.projections import service_ids
 from coverloom.session import concurrently
 from coverloom.sources.store import Draft, Store
@@ -49,8 +49,7 @@ def _merge(tables: Draft, batch: DataFrame) -> None:
 
 
 def _events(sequence: DataFrame) -> DataFrame:
-    wanted, split = Running(previous={"had": "services"}), has_hot_key(sequence, ["doc_id"])
-    compared = in_order(sequence, ["doc_id"], ["change_id"], wanted, split)
+    compared = in_order(sequence, "doc_id", ["change_id"], Running(previous={"had": "services"}))
     differences = compared.where("NOT is_settled").selectExpr(
         "*",
         """stack(2,

@@ -11,13 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from coverloom.jobs.audit import audited
-from coverloom.jobs.warehouse import (
-    FEED_STATES,
-    QUARANTINE,
-    fact_tables,
-    update_dimensions,
-    with_keys,
-)
+from coverloom.jobs.load_steps import fact_tables, update_dimensions, with_keys, write_each
+from coverloom.jobs.warehouse import FEED_STATES, QUARANTINE
 from coverloom.operators import admission, history
 from coverloom.operators.change_feed import written_documents
 from coverloom.operators.dimensions import unused_key
@@ -65,7 +60,7 @@ def _load_snapshot(tables: Draft, documents: DataFrame) -> None:
     states = with_keys(tables, tables.read(FEED_STATES))
     rows = fact_tables(tables, states)
     rows["dim_plan"] = history.first_versions(states).select(_VERSION)
-    concurrently(tables.spark, *[partial(tables.replace, *each) for each in rows.items()])
+    write_each(tables.replace, rows)
 
 
 def _refresh(warehouse: Store, tables: Draft, changes: DataFrame) -> None:
@@ -97,15 +92,13 @@ def _load_changes(tables: Draft, changes: DataFrame) -> DataFrame:
     revised = stored_states.where("NOT is_settled").drop("is_settled").unionByName(arrived)
     versions = _continued(tables, stored_versions.where("is_settled"), revised)
     opened = revised.join(versions.select("plan_key"), "plan_key", "left_semi")
+    facts = fact_tables(tables, with_keys(tables, opened))
     undone = stored_versions.where("NOT is_settled")
     concurrently(
         tables.spark,
         partial(tables.append, FEED_STATES, arrived),
         partial(tables.upsert, "dim_plan", versions, ["plan_key"], stored_versions),
-        *[
-            partial(tables.upsert, name, rows, ["plan_key"], undone)
-            for name, rows in fact_tables(tables, with_keys(tables, opened)).items()
-        ],
+        partial(write_each, tables.upsert, facts, key=["plan_key"], replacing=undone),
     )
     numbered = arrived.join(versions.select("plan_key", "plan_version"), "plan_key", "left")
     return numbered.selectExpr("if(plan_version = 1, 'inserted', 'updated') AS effect")

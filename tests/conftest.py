@@ -7,7 +7,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from coverloom.operators.joins import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS
+from coverloom.operators.joins import MAX_BROADCAST_BYTES
+from coverloom.operators.skew import MIN_BLOCK_ROWS
 from coverloom.schemas import TABLES
 from coverloom.session import build_session
 from tests.support.builders import write_file
@@ -33,7 +34,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 def as_if_huge(spark: SparkSession) -> Iterator[None]:
     """Make small tables take the paths of huge ones: no broadcasts, and hot keys are split."""
     settings = {
-        MAX_GROUP_ROWS: "5",
+        MIN_BLOCK_ROWS: "5",
         MAX_BROADCAST_BYTES: "0",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",

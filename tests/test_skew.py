@@ -5,14 +5,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from coverloom.operators.joins import lookup
-from coverloom.operators.ordering import (
-    Running,
-    first_per_key,
-    has_hot_key,
-    in_order,
-    numbered,
-    top,
-)
+from coverloom.operators.ordering import Running, first_per_key, in_blocks, in_order, numbered, top
+from coverloom.operators.skew import hot_keys
 from coverloom.plans import analytics
 from tests.support.compare import assert_rows, rows_of
 
@@ -35,9 +29,22 @@ def physical_plan(frame, capsys):
     return capsys.readouterr().out
 
 
-@pytest.mark.parametrize("key", [["key"], []], ids=["per_key", "whole_table"])
-def test_running_columns_equal_a_window(skewed, as_if_huge, key):
-    window = Window.partitionBy(*key).orderBy("id")
+def test_a_key_is_hot_by_its_share_of_the_table(skewed, as_if_huge):
+    assert_rows(hot_keys(skewed, "key").select("key"), [("hot",), (None,)])
+    assert hot_keys(skewed.selectExpr("id % 50 AS key"), "key").isEmpty()
+
+
+def test_no_key_of_a_small_table_is_hot(skewed):
+    assert hot_keys(skewed, "key").isEmpty()
+
+
+@pytest.mark.parametrize(
+    ("running", "key"),
+    [(in_order, "key"), (in_blocks, ["key"]), (in_blocks, [])],
+    ids=["hot_keys_in_blocks", "all_keys_in_blocks", "whole_table"],
+)
+def test_running_columns_equal_a_window(skewed, as_if_huge, running, key):
+    window = Window.partitionBy(key).orderBy("id")
     expected = skewed.select(
         "*",
         F.last("rare", True).over(window.rowsBetween(Window.unboundedPreceding, -1)),
@@ -45,7 +52,7 @@ def test_running_columns_equal_a_window(skewed, as_if_huge, key):
         F.sum("step").over(window),
     )
     wanted = Running(previous={"last": "rare"}, following={"next": "id"}, total={"sum": "step"})
-    result = in_order(skewed, key, ["id"], wanted, has_hot_key(skewed, key))
+    result = running(skewed, key, ["id"], wanted)
     assert_rows(result, rows_of(expected))
     hot_tasks = result.select("*", F.spark_partition_id().alias("task")).collect()
     assert len({row.task for row in hot_tasks if row.key == "hot"}) > 2
