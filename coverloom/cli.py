@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coverloom.jobs import cost_analytics, plan_quality, staged_exports
 from coverloom.jobs import warehouse as loads
-from coverloom.operators import messages
+from coverloom.operators import encoding
 from coverloom.plans import analytics, insights, loading, quality, reports, search, streams
 from coverloom.plans import requests as request_queries
 from coverloom.schemas import TABLES
@@ -133,9 +133,9 @@ def apply_requests(
 ) -> None:
     """Apply a feed of requests to the collection and publish the changes."""
     envelopes = {
-        messages.write_queue_messages: queue_sink,
-        messages.write_compact_events: compact_sink,
-        messages.write_full_events: full_sink,
+        encoding.queue_messages: queue_sink,
+        encoding.compact_events: compact_sink,
+        encoding.full_events: full_sink,
     }
     publishers = [write_path.Publisher(wrap, sink) for wrap, sink in envelopes.items() if sink]
     opened = Store(spark, store)

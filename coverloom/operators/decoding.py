@@ -1,30 +1,17 @@
-"""The three envelopes in which plan changes travel, written and read.
+"""Taking changes out of the :mod:`coverloom.envelopes`, from tables and from streams alike.
 
-*Full* events carry the whole plan, on one topic per operation. *Compact* events share a topic and
-carry a few fields. *Queue* messages tell the search index to put or delete a document. All
-functions here work on tables and on streams alike. The readers take the shape of the plan that
-the caller needs, since decoding costs by the field.
+Decoding costs by the field, so callers may name the shape of the ``plan`` that they need.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from coverloom.functions.dates import epoch_millis, iso_millis
-from coverloom.functions.plan import services_count
-from coverloom.functions.strict_json import with_decoded, with_json_names
+from coverloom.envelopes import COMPACT_TOPICS, COMPACT_TYPES, FULL_TOPICS, QUEUE_TYPES
+from coverloom.functions.strict_json import with_decoded
 from coverloom.schemas import AMOUNTS, COST_SHARE, DATE, INT, LINK, PLAN, TEXT, fields_of, record
 from coverloom.sources.frames import union_all
 
-SENDER = "plan-api"
-FULL_TOPICS = {"plan-created": "create", "plan-updated": "update", "plan-deleted": "delete"}
-PLANS_TOPIC = "benefits.plans"
-SERVICES_TOPIC = "benefits.services"
-ANALYTICS_TOPIC = "benefits.analytics"
-COMPACT_TOPICS = (PLANS_TOPIC, SERVICES_TOPIC, ANALYTICS_TOPIC)
-COMPACT_TYPES = {"plan.created": "create", "plan.updated": "update", "plan.deleted": "delete"}
-QUEUE_TYPES = {"PUT": "update", "DELETE": "delete"}
-
 # A plan's own values, its date as sent, and just enough of its links to count them.
 PLAN_OUTLINE = record(
     org=TEXT,
@@ -53,67 +40,7 @@ def header(name: str) -> str:
     return f"get(filter(headers, each -> each.header_key = '{name}'), 0).header_value"
 
 
-def write_full_events(changes: DataFrame) -> DataFrame:
-    """A full event for each applied change of a request replay."""
-    time = iso_millis("received_at")
-    value = _json_object(
-        eventType=F.expr("concat('PLAN_', upper(outcome))"),
-        timestamp=time,
-        planId=F.expr("if(outcome = 'deleted', target_id, NULL)"),
-        plan=_plan_json(),
-    )
-    headers = {"event-source": F.lit(SENDER), "event-time": time}
-    return _records(changes, F.expr("concat('plan-', outcome)"), value, headers)
-
-
-def write_compact_events(changes: DataFrame) -> DataFrame:
-    """A compact event for each applied change of a request replay."""
-    created = {
-        "planType": F.col("plan.plan_type"),
-        "organization": F.col("plan.org"),
-        "creationDate": F.col("plan.creation_date"),
-        "planCostShares": F.col("plan.plan_cost_shares").cast(with_json_names(COST_SHARE)),
-        "servicesCount": services_count("plan"),
-    }
-    content = {
-        "planId": F.col("target_id"),
-        **{name: F.when(F.expr("outcome = 'created'"), value) for name, value in created.items()},
-        "updates": F.when(F.expr("outcome = 'updated'"), _plan_json()),
-    }
-    event_type, time_label = F.expr("concat('plan.', outcome)"), F.expr("concat(outcome, 'At')")
-    return _compact_records(changes, PLANS_TOPIC, event_type, time_label, content)
-
-
-def write_service_events(link_changes: DataFrame) -> DataFrame:
-    """A compact event for each service that a change linked or unlinked, keyed by the service."""
-    events = link_changes.selectExpr(
-        "*", "change_id AS request_id", "changed_at AS received_at", "service_id AS target_id"
-    )
-    event_type, content = F.col("event_type"), {"documentId": F.col("doc_id")}
-    return _compact_records(events, SERVICES_TOPIC, event_type, F.lit("changedAt"), content)
-
-
-def write_analytics_events(figures: DataFrame, key: Column, time: Column) -> DataFrame:
-    """A compact event for each row of any result, whose columns become its properties."""
-    events = figures.withColumns(
-        {"request_id": F.monotonically_increasing_id(), "received_at": time, "target_id": key}
-    )
-    content = {name: F.col(name) for name in figures.columns}
-    event_type = F.lit("analytics.event")
-    return _compact_records(events, ANALYTICS_TOPIC, event_type, F.lit("timestamp"), content)
-
-
-def write_queue_messages(changes: DataFrame) -> DataFrame:
-    """An index message for each applied change, with the columns of ``queue_messages``."""
-    body = _json_object(
-        seq=F.col("request_id"),
-        type=F.expr("if(outcome = 'deleted', 'DELETE', 'PUT')"),
-        document=_plan_json(),
-    )
-    return changes.select("request_id", "received_at", body).toDF("msg_seq", "enqueued_at", "body")
-
-
-def read_full_events(records: DataFrame, plan: StructType = PLAN) -> DataFrame:
+def full_events(records: DataFrame, plan: StructType = PLAN) -> DataFrame:
     """The records of the full topics, with ``operation``, ``is_readable`` and their ``plan``."""
     full = records.where(F.col("topic").isin(*FULL_TOPICS))
     return with_decoded(full, "msg_value", record(plan=plan), "event").selectExpr(
@@ -124,7 +51,7 @@ def read_full_events(records: DataFrame, plan: StructType = PLAN) -> DataFrame:
     )
 
 
-def read_compact_events(records: DataFrame) -> DataFrame:
+def compact_events(records: DataFrame) -> DataFrame:
     """The plan events on the compact topics, with ``operation``, ``plan_id`` and ``fields``.
 
     A create and an update name the same things differently; ``fields`` has them under one set of
@@ -154,7 +81,7 @@ def read_compact_events(records: DataFrame) -> DataFrame:
     return about_plans.selectExpr("* EXCEPT (event)", f"struct({', '.join(fields)}) AS fields")
 
 
-def read_queue_messages(messages: DataFrame, plan: StructType = PLAN) -> DataFrame:
+def queue_messages(messages: DataFrame, plan: StructType = PLAN) -> DataFrame:
     """The queue's messages, with ``message_type``, ``is_readable`` and their ``plan``."""
     return with_decoded(messages, "body", record(type=TEXT, document=plan), "message").selectExpr(
         "* EXCEPT (message)",
@@ -165,8 +92,8 @@ def read_queue_messages(messages: DataFrame, plan: StructType = PLAN) -> DataFra
 
 
 def index_commands(messages: DataFrame, plan: StructType = PLAN) -> DataFrame:
-    """Of :func:`read_queue_messages`, the PUT and DELETE messages that name a plan."""
-    decoded = read_queue_messages(messages, plan)
+    """Of :func:`queue_messages`, the PUT and DELETE messages that name a plan."""
+    decoded = queue_messages(messages, plan)
     return decoded.where(f"message_type IN {tuple(QUEUE_TYPES)} AND plan.object_id <> ''")
 
 
@@ -222,7 +149,7 @@ def _routed_records(records: DataFrame) -> DataFrame:
 
 
 def _routed_queue(queue: DataFrame) -> DataFrame:
-    return read_queue_messages(queue).selectExpr(
+    return queue_messages(queue).selectExpr(
         "'queue' AS channel",
         "msg_seq AS msg_position",
         "enqueued_at AS event_time",
@@ -241,54 +168,3 @@ def _compact_operation() -> str:
 def _mapped(value: str, mapping: dict[str, str]) -> str:
     pairs = ", ".join(f"'{key}', '{result}'" for key, result in mapping.items())
     return f"try_element_at(map({pairs}), {value})"
-
-
-def _plan_json() -> Column:
-    """The plan with JSON names. Its list is always there, as a missing one would mean unchanged."""
-    links = F.expr("coalesce(plan.linked_plan_services, array())")
-    return F.col("plan").withField("linked_plan_services", links).cast(with_json_names(PLAN))
-
-
-def _json_object(**properties: Column) -> Column:
-    members = [value.alias(name) for name, value in properties.items()]
-    return F.to_json(F.struct(*members), {"ignoreNullFields": "true"})
-
-
-def _compact_records(
-    events: DataFrame,
-    topic: str,
-    event_type: Column,
-    time_label: Column,
-    content: dict[str, Column],
-) -> DataFrame:
-    time = iso_millis("received_at")
-    envelope = {
-        "eventType": event_type,
-        "entityId": F.col("target_id"),
-        "timestamp": time,
-        "source": F.lit(SENDER),
-        "metadata": F.create_map(time_label, time),
-    }
-    correlation_id = F.concat(F.lit("evt-"), epoch_millis("received_at"))
-    headers = {"event-type": event_type, "correlation-id": correlation_id}
-    return _records(events, F.lit(topic), _json_object(**content | envelope), headers)
-
-
-def _records(
-    events: DataFrame, topic: Column, value: Column, headers: dict[str, Column]
-) -> DataFrame:
-    """Rows like ``topic_messages``, so that a folder of them can stand in for a broker."""
-    pairs = [
-        F.struct(F.lit(name).alias("header_key"), text.alias("header_value"))
-        for name, text in headers.items()
-    ]
-    return events.select(
-        topic.alias("topic"),
-        F.lit(0).alias("msg_partition"),
-        F.col("request_id").alias("msg_offset"),
-        F.col("received_at").alias("event_time"),
-        F.col("received_at").alias("logged_at"),
-        F.col("target_id").alias("msg_key"),
-        value.alias("msg_value"),
-        F.array(*pairs).alias("headers"),
-    )

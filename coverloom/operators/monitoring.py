@@ -1,4 +1,4 @@
-"""Metrics, alerts and counters over full events, as given by ``messages.read_full_events``."""
+"""Metrics, alerts and counters over full events, as given by ``decoding.full_events``."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

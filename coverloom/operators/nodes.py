@@ -1,17 +1,16 @@
 """The parent/child search index: one node per object of a plan."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from coverloom.functions.text import has_token
 from coverloom.operators.joins import lookup
 from coverloom.schemas import COST_SHARE, LINK, PLAN, SERVICE
 from coverloom.sources.scratch import materialize
 
-# Each relation in document order: the kind of object, where it is found, and its parent's id.
+# Each relation in document order: the shape of its object, where that lies, and its parent's id.
 RELATIONS = {
     "plan": (PLAN, "", "NULL"),
     "planCostShares": (COST_SHARE, "plan_cost_shares.", "object_id"),
@@ -19,6 +18,8 @@ RELATIONS = {
     "linkedService": (SERVICE, "link.linked_service.", "link.object_id"),
     "planserviceCostShares": (COST_SHARE, "link.planservice_cost_shares.", "link.object_id"),
 }
+# The number of relations, from the first, that belong to no link.
+_PLAN_LEVEL = 2
 NODE_FIELDS = (
     "object_id",
     "org",
@@ -39,34 +40,39 @@ def flatten(documents: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFram
     ``relation`` is the property that holds the object and ``link_pos`` its link's position, -1 for
     the plan and its cost share. An object without an id gives no node, but its children do.
     """
-    candidates = [_node(relation, *source) for relation, source in RELATIONS.items()]
-    plan_level, link_level = candidates[:2], candidates[2:]
-    # A plan without links still gives one row here, which carries its own two nodes.
+    # A plan without links still gives one row here. Its first row carries its own two nodes.
     by_link = documents.selectExpr("*", "posexplode_outer(linked_plan_services) AS (place, link)")
-    own = [f"if(coalesce(place, 0) = 0, {node}, NULL)" for node in plan_level]
-    nodes = by_link.selectExpr(
-        *keep,
-        "place",
-        "object_id AS root_id",
-        f"posexplode(array({', '.join(own + link_level)})) AS (kind, node)",
+    ids = ", ".join(f"{prefix}object_id" for _, prefix, _ in RELATIONS.values())
+    nodes = by_link.selectExpr("*", f"posexplode(array({ids})) AS (kind, node_id)").where(
+        f"node_id <> '' AND (kind >= {_PLAN_LEVEL} OR coalesce(place, 0) = 0)"
     )
-    return nodes.where("node.object_id <> ''").selectExpr(
+    return nodes.selectExpr(
         *keep,
-        "node.relation",
-        f"if(kind < {len(own)}, -1, place) AS link_pos",
-        "root_id",
-        "node.parent_id",
-        *[f"node.{name}" for name in NODE_FIELDS],
+        f"{_by_kind(map(repr, RELATIONS))} AS relation",
+        f"if(kind < {_PLAN_LEVEL}, -1, place) AS link_pos",
+        "object_id AS root_id",
+        f"coalesce({_by_kind(parent for *_, parent in RELATIONS.values())}, '') AS parent_id",
+        *[f"{_own_value(name)} AS {name}" for name in NODE_FIELDS],
     )
 
 
-def search(nodes: DataFrame, field: str | None = None, value: object = None) -> DataFrame:
-    """The nodes whose ``field`` matches ``value``, unranked; without a field, all nodes."""
+def matches(field: str | None = None, value: object = None) -> Column:
+    """Whether a node's ``field`` matches ``value``. Without a field, every node does."""
     if field is None:
-        return nodes
-    if field in TEXT_FIELDS:
-        return nodes.where(has_token(field, value))
-    return nodes.where(F.col(field) == value)
+        return F.lit(True)
+    return has_token(field, value) if field in TEXT_FIELDS else F.col(field) == value
+
+
+def search(nodes: DataFrame, field: str | None, value: object, ids: DataFrame) -> DataFrame:
+    """Search by a field and by a one-column table of ids in one pass, without ranking.
+
+    A node comes once for each of the two that finds it, with that field's name in ``search``.
+    """
+    wanted = ids.toDF("object_id").distinct().withColumn("by_id", F.lit("object_id"))
+    found_by = F.array(F.when(matches(field, value), field or "all"), "by_id")
+    marked = lookup(nodes, wanted, "object_id", ["doc_id"])
+    hits = marked.select(F.explode(found_by).alias("search"), *nodes.columns)
+    return hits.where("search IS NOT NULL")
 
 
 def plans_with_service(documents: DataFrame, term: str, max_copay: float) -> DataFrame:
@@ -146,8 +152,12 @@ def summary_rows(plans: DataFrame) -> DataFrame:
     return parents.unionByName(children, allowMissingColumns=True)
 
 
-def _node(relation: str, kind: StructType, prefix: str, parent_id: str) -> str:
-    own = {name: prefix + name for name in kind.names}
-    values = [f"{own.get(name, 'NULL')} AS {name}" for name in NODE_FIELDS]
-    head = f"'{relation}' AS relation, coalesce({parent_id}, '') AS parent_id"
-    return f"struct({head}, {', '.join(values)})"
+def _by_kind(values: Iterable[str]) -> str:
+    cases = " ".join(f"WHEN {kind} THEN {value}" for kind, value in enumerate(values))
+    return f"CASE kind {cases} END"
+
+
+def _own_value(name: str) -> str:
+    return _by_kind(
+        prefix + name if name in shape.names else "NULL" for shape, prefix, _ in RELATIONS.values()
+    )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from coverloom.functions.plan import services_count
 from coverloom.operators.change_feed import live_documents
-from coverloom.operators.messages import PLAN_OUTLINE, index_commands
+from coverloom.operators.decoding import PLAN_OUTLINE, index_commands
 from coverloom.operators.ordering import first_per_key
 from coverloom.schemas import SNAPSHOT_POSITION
 from coverloom.sources.frames import union_all

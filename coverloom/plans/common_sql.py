@@ -52,6 +52,16 @@ def json_number(document: str, path: str) -> str:
         THEN ({document} ->> '{path}')::DOUBLE END"""
 
 
+def json_date(document: str) -> str:
+    """A payload's creation date, however its source writes it."""
+    plain, wrapped = "$.creationDate", '$.creationDate."$date"'
+    text = f"coalesce({json_text(document, plain)}, {json_text(document, wrapped)})"
+    return rf"""CASE WHEN regexp_matches({text}, '^0000|^\d+-\d+-0000$') THEN NULL
+        WHEN regexp_matches({text}, '^\d{{4}}-\d\d-\d\d') THEN TRY_CAST(left({text}, 10) AS DATE)
+        WHEN regexp_full_match({text}, '\d\d?-\d\d?-\d{{4}}')
+            THEN try_strptime({text}, '%m-%d-%Y')::DATE END"""
+
+
 def json_items(document: str, path: str) -> str:
     """The elements of the array at a JSON path, null for any other type."""
     return f"""CASE json_type({document}, '{path}')

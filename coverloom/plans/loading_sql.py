@@ -11,6 +11,7 @@ from coverloom.plans.common_sql import (
     VERSIONS,
     day_key,
     fits,
+    json_date,
     json_items,
     json_number,
     json_object,
@@ -24,18 +25,12 @@ _KNOWN = """known AS (
     SELECT known_plans.*, org_id, plan_type_code FROM known_plans
     LEFT JOIN known_orgs USING (org_key) LEFT JOIN known_plan_types USING (plan_type_key))"""
 
-_PAYLOADS = rf"""payloads AS (
+_PAYLOADS = f"""payloads AS (
     SELECT staging_id, load_timestamp, j IS NOT NULL AS is_readable,
            coalesce({json_text("j", "$._id")}, {json_text("j", '$._id."$oid"')}) AS store_id,
            {json_text("j", "$.objectId")} AS plan_id, {json_text("j", "$._org")} AS org,
            {json_text("j", "$.planType")} AS plan_type,
-           coalesce({json_text("j", "$.creationDate")}, {json_text("j", '$.creationDate."$date"')})
-               AS written,
-           CASE WHEN regexp_matches(written, '^0000|^\d+-\d+-0000$') THEN NULL
-               WHEN regexp_matches(written, '^\d{{4}}-\d\d-\d\d')
-                   THEN TRY_CAST(written[:10] AS DATE)
-               WHEN regexp_full_match(written, '\d\d?-\d\d?-\d{{4}}')
-                   THEN try_strptime(written, '%m-%d-%Y')::DATE END AS creation_date,
+           {json_date("j")} AS creation_date,
            {json_number("j", "$.planCostShares.deductible")} AS deductible,
            {json_number("j", "$.planCostShares.copay")} AS copay,
            [[coalesce({json_number("l", "$.planserviceCostShares.deductible")}, 0),

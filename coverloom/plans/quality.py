@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from coverloom.jobs import plan_quality
 from coverloom.operators import quality
+from coverloom.operators.exports import decode_exports
 from coverloom.operators.requests import body_violations
 from coverloom.plans.workspace import RUN_DATE, new_store
 from coverloom.sources.tables import read_documents, read_table
@@ -50,6 +51,17 @@ def plan_quality_job(spark: SparkSession, data_dir: str, run_date: date = RUN_DA
     )
 
 
+def staged_quality_job(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """Run the quality job on the landed JSON, where a value that cannot be read is missing."""
+    decoded = decode_exports(read_table(spark, data_dir, "staged_plans"))
+    documents = decoded.selectExpr("staging_id AS doc_id", "plan.*")
+    store = new_store(spark, "quality")
+    plan_quality.grade_collection(documents, store, run_date)
+    return store.read(plan_quality.RESULTS).selectExpr(
+        "doc_id AS staging_id", "plan_id", "status", "failed_rules", "warning_rules"
+    )
+
+
 def validation_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grade the changed documents day by day, and count all validations up to each day."""
     store = new_store(spark, "quality")

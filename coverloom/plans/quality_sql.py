@@ -1,6 +1,14 @@
 """The quality grades in DuckDB's SQL."""
 
-from coverloom.plans.common_sql import COPAY, DEDUCTIBLE
+from coverloom.plans.common_sql import (
+    COPAY,
+    DEDUCTIBLE,
+    json_date,
+    json_items,
+    json_number,
+    json_object,
+    json_text,
+)
 
 _SERIOUS = (
     "required_fields_present",
@@ -19,6 +27,12 @@ def _broken(rules: tuple[str, ...]) -> str:
     return f"concat_ws(',', {', '.join(f'if({rule}, NULL, {rule!r})' for rule in rules)})"
 
 
+def _shares(owner: str, path: str) -> str:
+    return f"""struct_pack(object_id := {json_text(owner, f"{path}.objectId")},
+        deductible := {json_number(owner, f"{path}.deductible")},
+        copay := {json_number(owner, f"{path}.copay")})"""
+
+
 def _graded(documents: str) -> str:
     """Each rule is a column that is true where the rule is met or cannot be judged."""
     return f"""judged AS (
@@ -54,12 +68,30 @@ _COLLECTION = _graded("SELECT *, DATE '2026-01-01' AS batch_date FROM plan_docs"
 _CHANGES = _graded("""
     SELECT doc_id, changed_at::DATE AS batch_date, unnest(full_document) FROM plan_changes
     WHERE full_document IS NOT NULL""")
+_PAYLOADS = _graded(f"""
+    SELECT staging_id AS doc_id, DATE '2026-01-01' AS batch_date, {json_text("j", "$._org")} AS org,
+           {json_text("j", "$.objectId")} AS object_id, {json_date("j")} AS creation_date,
+           {json_text("j", "$.objectType")} AS object_type,
+           {json_text("j", "$.planType")} AS plan_type,
+           {_shares("j", "$.planCostShares")} AS plan_cost_shares,
+           [CASE json_type(l) WHEN 'OBJECT' THEN struct_pack(
+                object_id := {json_text("l", "$.objectId")},
+                linked_service :=
+                    struct_pack(object_id := {json_text("l", "$.linkedService.objectId")}),
+                planservice_cost_shares := {_shares("l", "$.planserviceCostShares")}) END
+            for l in {json_items("j", "$.linkedPlanServices")}] AS linked_plan_services
+    FROM (SELECT staging_id, {json_object("plan_data")} AS j FROM staged_plans)""")
 _BY_STATUS = ", ".join(f"count(*) FILTER (status = '{s}') AS {n}" for n, s in _COUNTS.items())
 
 PLAN_QUALITY_JOB = f"""
 WITH {_COLLECTION}
 SELECT doc_id, object_id AS plan_id, status, failed_rules, warning_rules FROM graded"""
 
+STAGED_QUALITY_JOB = f"""
+WITH {_PAYLOADS}
+SELECT doc_id AS staging_id, object_id AS plan_id, status, failed_rules, warning_rules
+FROM graded"""
+
 RULE_BREACHES_WITHOUT_MESSAGES = f"""
 WITH {_COLLECTION}
 SELECT doc_id, rule_name, category, severity,

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from coverloom.functions.plan import services_count, strict_total, tag
 from coverloom.jobs.snapshots import write_edit, write_snapshot
-from coverloom.operators import bulk_edits, messages, requests
+from coverloom.operators import bulk_edits, decoding, encoding, requests
 from coverloom.operators.replay import replay
 from coverloom.plans.workspace import new_store
 from coverloom.schemas import TABLES
@@ -67,8 +67,8 @@ def plan_request_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     store = _run_write_path(
         spark,
         data_dir,
-        Publisher(messages.write_queue_messages, outbox.table("index_queue")),
-        Publisher(messages.write_compact_events, outbox.table("compact_events")),
+        Publisher(encoding.queue_messages, outbox.table("index_queue")),
+        Publisher(encoding.compact_events, outbox.table("compact_events")),
     )
     return store.read(write_path.OUTCOMES)
 
@@ -77,13 +77,13 @@ def publish_compact_events(
     spark: SparkSession, data_dir: str, sink: Endpoint | None = None
 ) -> DataFrame:
     """Publish a compact event for every applied change to a folder, and decode them again."""
-    records = _published(spark, data_dir, messages.write_compact_events, "topic_messages", sink)
-    return messages.read_compact_events(records).select(
+    records = _published(spark, data_dir, encoding.compact_events, "topic_messages", sink)
+    return decoding.compact_events(records).select(
         F.col("msg_offset").alias("request_id"),
         "topic",
         "msg_key",
-        F.expr(messages.header("event-type")).alias("event_type"),
-        F.expr(messages.header("correlation-id")).alias("correlation_id"),
+        F.expr(decoding.header("event-type")).alias("event_type"),
+        F.expr(decoding.header("correlation-id")).alias("correlation_id"),
         "msg_value",
         "fields.plan_type",
         "fields.deductible",
@@ -95,12 +95,12 @@ def publish_full_events(
     spark: SparkSession, data_dir: str, sink: Endpoint | None = None
 ) -> DataFrame:
     """Publish the whole plan for every applied change to a folder, and decode them again."""
-    records = _published(spark, data_dir, messages.write_full_events, "topic_messages", sink)
-    return messages.read_full_events(records).select(
+    records = _published(spark, data_dir, encoding.full_events, "topic_messages", sink)
+    return decoding.full_events(records).select(
         F.col("msg_offset").alias("request_id"),
         "topic",
         "msg_key",
-        F.expr(messages.header("event-time")).alias("event_time"),
+        F.expr(decoding.header("event-time")).alias("event_time"),
         "msg_value",
         F.get_json_object("msg_value", "$.eventType").alias("event_type"),
         tag("plan").alias("plan_tag"),
@@ -111,8 +111,8 @@ def publish_index_messages(
     spark: SparkSession, data_dir: str, sink: Endpoint | None = None
 ) -> DataFrame:
     """Queue an index message for every applied change in a folder, and decode them again."""
-    queue = _published(spark, data_dir, messages.write_queue_messages, "queue_messages", sink)
-    return messages.read_queue_messages(queue).select(
+    queue = _published(spark, data_dir, encoding.queue_messages, "queue_messages", sink)
+    return decoding.queue_messages(queue).select(
         F.col("msg_seq").alias("request_id"),
         "body",
         "message_type",

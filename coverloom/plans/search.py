@@ -8,7 +8,6 @@ from coverloom.operators.payload_tree import flatten_payloads
 from coverloom.operators.projections import with_ids
 from coverloom.operators.requests import addressable
 from coverloom.plans.workspace import written_table
-from coverloom.sources.frames import union_all
 from coverloom.sources.tables import read_documents, read_table
 
 
@@ -31,15 +30,9 @@ def search_nodes(
     spark: SparkSession, data_dir: str, field: str | None = "plan_type", value: str = "innetwork"
 ) -> DataFrame:
     """Two searches of the node index: by a field's value, and by the ids that were read."""
-    index = flatten_nodes(spark, data_dir)
-    searches = [
-        (field or "all", nodes.search(index, field, value)),
-        ("object_id", with_ids(index, _addressed_ids(spark, data_dir, "GET"))),
-    ]
-    return union_all(
-        found.select(F.lit(name).alias("search"), "doc_id", "relation", "link_pos", "object_id")
-        for name, found in searches
-    )
+    ids = _addressed_ids(spark, data_dir, "GET")
+    hits = nodes.search(flatten_nodes(spark, data_dir), field, value, ids)
+    return hits.select("search", "doc_id", "relation", "link_pos", "object_id")
 
 
 def search_plans_by_child(

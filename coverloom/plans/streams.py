@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from coverloom.functions.dates import time_literal
 from coverloom.jobs.warehouse import open_warehouse
-from coverloom.operators import messages, monitoring, rollups, star
+from coverloom.operators import decoding, encoding, monitoring, rollups, star
 from coverloom.plans.workspace import RUN_DATE, drained, new_store
 from coverloom.sources.endpoints import Endpoint
 from coverloom.sources.scratch import new_folder
@@ -26,19 +26,19 @@ from coverloom.streaming import (
 
 def route_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode the topics and the queue into one stream of changes, keeping what is unreadable."""
-    changes = messages.route(_topics(spark, data_dir), _queue(spark, data_dir))
+    changes = decoding.route(_topics(spark, data_dir), _queue(spark, data_dir))
     return drained(changes, "changes").select("channel", "msg_position", "op", "plan_id")
 
 
 def event_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """A metrics row for every full event."""
-    events = messages.read_full_events(_topics(spark, data_dir), messages.PLAN_OUTLINE)
+    events = decoding.full_events(_topics(spark, data_dir), decoding.PLAN_OUTLINE)
     return drained(monitoring.event_metrics(events), "metrics")
 
 
 def event_quality_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for every created plan that looks wrong."""
-    events = messages.read_full_events(_topics(spark, data_dir), messages.PLAN_OUTLINE)
+    events = decoding.full_events(_topics(spark, data_dir), decoding.PLAN_OUTLINE)
     return drained(monitoring.quality_alerts(events), "alerts")
 
 
@@ -118,7 +118,7 @@ def service_link_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_service_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish a compact event for each linked or unlinked service, and return the records."""
-    return _published(messages.write_service_events(_link_changes(spark, data_dir)))
+    return _published(encoding.service_events(_link_changes(spark, data_dir)))
 
 
 def publish_analytics_events(
@@ -127,7 +127,7 @@ def publish_analytics_events(
     """Publish each plan type's cost statistics as an analytics event, and return the records."""
     figures = rollups.cost_trends(read_documents(spark, data_dir))
     midnight = time_literal(datetime.combine(run_date, time()))
-    return _published(messages.write_analytics_events(figures, F.col("plan_type"), midnight))
+    return _published(encoding.analytics_events(figures, F.col("plan_type"), midnight))
 
 
 def _topics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,5 +152,5 @@ def _published(records: DataFrame) -> DataFrame:
     sink = Endpoint(new_folder(records.sparkSession, "published"))
     sink.publish(records, batch_id=0)
     written = sink.published().read(records.sparkSession, records.schema)
-    event_type = F.expr(messages.header("event-type")).alias("event_type")
+    event_type = F.expr(decoding.header("event-type")).alias("event_type")
     return written.select("topic", "msg_key", event_type, "event_time", "msg_value")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from coverloom.operators.messages import read_compact_events
+from coverloom.operators.decoding import compact_events
 from coverloom.sources.scratch import materialize
 from coverloom.sources.store import Draft, Store, Tables
 from coverloom.streaming.runner import merge_into
@@ -27,7 +27,7 @@ def start(records: DataFrame, index: Store, interval: str | None = None) -> Stre
             struct({_POSITION}, fields.{name} AS value), NULL) AS {name}"""
         for name in _FIELDS
     ]
-    events = read_compact_events(records).where("plan_id IS NOT NULL")
+    events = compact_events(records).where("plan_id IS NOT NULL")
     evidence = events.selectExpr(
         "plan_id",
         f"if(operation <> 'update', struct({_POSITION}, operation, fields), NULL) AS reset",

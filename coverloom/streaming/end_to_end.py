@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coverloom.jobs.warehouse import open_warehouse
-from coverloom.operators.messages import index_commands, write_queue_messages
+from coverloom.operators import decoding, encoding
 from coverloom.operators.requests import addressable
 from coverloom.schemas import TABLES
 from coverloom.session import concurrently
@@ -48,7 +48,7 @@ class Flow:
         if write_path.OUTCOMES in self.collection.written:
             # The collection has moved on, yet a stop may have left the other stores unfilled.
             snapshot = addressable(documents)
-        publishers = [write_path.Publisher(write_queue_messages, self.queue)]
+        publishers = [write_path.Publisher(encoding.queue_messages, self.queue)]
         concurrently(
             spark,
             lambda: node_index.fill(snapshot, self.index),
@@ -59,7 +59,7 @@ class Flow:
             return
 
         messages = self.queue.published().stream(spark, TABLES["queue_messages"])
-        changes = index_commands(messages).selectExpr(
+        changes = decoding.index_commands(messages).selectExpr(
             "msg_seq AS change_id",
             "enqueued_at AS changed_at",
             "if(message_type = 'PUT', 'replace', 'delete') AS operation_type",

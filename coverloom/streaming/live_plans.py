@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from coverloom.functions.amounts import or_zero
+from coverloom.operators.decoding import compact_events
 from coverloom.operators.joins import lookup
-from coverloom.operators.messages import read_compact_events
 from coverloom.operators.ordering import Running, first_per_key, in_blocks, in_order
 from coverloom.sources.scratch import materialize
 from coverloom.sources.store import Draft, Store, Tables
@@ -24,7 +24,7 @@ _ORDER = ["logged_at", *_RECORD]
 def start(records: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
     """Follow the creates and deletes on the compact topics."""
     lifecycle = (
-        read_compact_events(records)
+        compact_events(records)
         .where("plan_id IS NOT NULL AND operation <> 'update'")
         .select(
             *_ORDER,

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from coverloom.operators import nodes
-from coverloom.operators.messages import index_commands
+from coverloom.operators.decoding import index_commands
 from coverloom.session import concurrently
 from coverloom.sources.store import Draft, Store, Tables
 from coverloom.streaming.arrivals import newest

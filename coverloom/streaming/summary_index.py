@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import ArrayType
 
 from coverloom.operators import monitoring
-from coverloom.operators.messages import PLAN_OUTLINE, read_full_events
+from coverloom.operators.decoding import PLAN_OUTLINE, full_events
 from coverloom.operators.nodes import summary_rows
 from coverloom.schemas import AMOUNTS, TEXT, fields_of, record
 from coverloom.session import concurrently
@@ -33,13 +33,13 @@ _PLAN = record(**fields_of(PLAN_OUTLINE) | {"linked_plan_services": ArrayType(_L
 
 def start(records: DataFrame, index: Store, interval: str | None = None) -> StreamingQuery:
     """Keep the summaries, the per-event metrics, the alerts and the counters, in one commit."""
-    events = read_full_events(records, _PLAN).drop("msg_key", "msg_value", "headers")
+    events = full_events(records, _PLAN).drop("msg_key", "msg_value", "headers")
     return merge_into(events, index, "summary_index", _merge, interval)
 
 
 def start_counters(records: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
     """Keep only the counters of created, updated, deleted and errored messages."""
-    events = read_full_events(records, record(object_id=TEXT))
+    events = full_events(records, record(object_id=TEXT))
     needed = events.select("operation", "event_time", "is_readable", "plan")
     return merge_into(needed, store, "event_counters", _count, interval)
 

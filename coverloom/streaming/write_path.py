@@ -26,7 +26,7 @@ REJECTED = "rejected_requests"
 
 
 class Publisher(NamedTuple):
-    """An envelope, as one of the ``write_`` functions of ``messages``, and where to send it."""
+    """A function of ``operators.encoding``, and where to send its messages."""
 
     envelope: Callable[[DataFrame], DataFrame]
     sink: Endpoint

@@ -122,12 +122,12 @@ def test_searches_match_whole_tokens_and_exact_ids(spark):
     index = nodes.flatten(
         documents(spark, plan("plan-01", links=[link("Well-baby"), link("babysit")]))
     )
-    assert nodes.search(index).count() == 8
+    assert index.where(nodes.matches()).count() == 8
     assert_rows(
-        nodes.search(index, "service_name", "BABY").select("object_id"), [("sv-Well-baby",)]
+        index.where(nodes.matches("service_name", "BABY")).select("object_id"), [("sv-Well-baby",)]
     )
-    assert nodes.search(index, "object_id", "plan-01").count() == 1
-    assert nodes.search(index, "object_id", "plan").isEmpty()
+    assert index.where(nodes.matches("object_id", "plan-01")).count() == 1
+    assert index.where(nodes.matches("object_id", "plan")).isEmpty()
 
 
 def test_the_views_can_be_queried_by_name(spark, sample):
