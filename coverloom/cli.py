@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coverloom.jobs import cost_analytics, plan_quality, staged_exports
 from coverloom.jobs import warehouse as loads
-from coverloom.operators import encoding
+from coverloom.jobs.snapshots import write_edit
+from coverloom.operators import bulk_edits, encoding
 from coverloom.plans import analytics, insights, loading, quality, reports, search, streams
 from coverloom.plans import requests as request_queries
 from coverloom.schemas import TABLES
@@ -25,6 +26,7 @@ from coverloom.sources.endpoints import Endpoint
 from coverloom.sources.store import Store
 from coverloom.streaming import (
     compact_index,
+    event_logs,
     event_windows,
     live_costs,
     live_plans,
@@ -54,7 +56,13 @@ FOLLOWERS = {
     "anomalies": live_costs.start_anomalies,
     "service-links": service_links.start,
 }
-_CHOICES = {"name": sorted(QUERIES), "consumer": CONSUMERS, "follower": FOLLOWERS}
+EDITS = {
+    "insert": bulk_edits.insert_plans,
+    "replace": bulk_edits.replace_plans,
+    "append": bulk_edits.append_services,
+    "delete": bulk_edits.delete_plans,
+}
+_CHOICES = {"name": sorted(QUERIES), "consumer": CONSUMERS, "follower": FOLLOWERS, "edit": EDITS}
 
 
 def query(spark: SparkSession, name: str, data_dir: str, target: Endpoint | None = None) -> None:
@@ -121,6 +129,14 @@ def sync_warehouse(
     warehouse_sync.start(_stream(spark, feed, "plan_changes"), opened, every).awaitTermination()
 
 
+def bulk_edit(
+    spark: SparkSession, edit: str, source: Endpoint, requests: Endpoint, target: str
+) -> None:
+    """Apply all requests of one kind as one call, and write the results to a new folder."""
+    log = requests.read(spark, TABLES["plan_requests"])
+    write_edit(EDITS[edit](scan_plans(spark, source), log), target)
+
+
 def apply_requests(
     spark: SparkSession,
     source: Endpoint,
@@ -144,6 +160,18 @@ def apply_requests(
     write_path.start(requests, opened, publishers, every).awaitTermination()
 
 
+def route(
+    spark: SparkSession,
+    topics: Endpoint,
+    queue: Endpoint,
+    sink: Endpoint,
+    checkpoint: str,
+    every: str | None = None,
+) -> None:
+    """Decode the topics and the queue into one log of changes."""
+    event_logs.start_routing(spark, topics, queue, sink, checkpoint, every).awaitTermination()
+
+
 def consume(
     spark: SparkSession, consumer: str, feed: Endpoint, store: str, every: str | None = None
 ) -> None:
@@ -183,7 +211,9 @@ COMMANDS: Sequence[Callable[..., None]] = (
     staged_load,
     monthly_service_costs,
     sync_warehouse,
+    bulk_edit,
     apply_requests,
+    route,
     consume,
     follow,
     compact_store,

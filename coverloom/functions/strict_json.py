@@ -17,6 +17,11 @@ from coverloom.session import configure
 
 _ISO_DATE = "^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _MONTH_FIRST_DATE = r"^([0-9]{1,2})-([0-9]{1,2})-((?!0000)[0-9]{4})\z"
+# A string, a bracket, or whatever lies between those.
+_TOKEN = r'"(?:[^"\\]++|\\.)*+"|[\[\]{}]|[^"\[\]{}]+'
+_VARIANT_LEVELS = 200
+_KEPT_LEVELS = 16
+_NO_LIMIT = 2**31 - 1
 NO_VIOLATIONS = "CAST(array() AS array<struct<path: string, problem: string>>)"
 
 
@@ -45,15 +50,17 @@ def evaluated_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
 
 
 def with_variant(rows: DataFrame, text: str, name: str) -> DataFrame:
-    """Add the parsed form of a text column; null unless the whole text is one strict JSON value."""
+    """Add the parsed form of a text column; null unless the whole text is one strict JSON value.
+
+    Variants are built by recursion, so a very deep object is checked whole but loses the levels
+    that no shape reaches.
+    """
     configure(rows.sparkSession)
-    # The text is parsed as the first of two list elements. The second, its own hash, comes out
-    # in the right place only if nothing trails the first value.
-    strict = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
-    pair = f"from_json(concat('[', {text}, ',', xxhash64({text}), ']'), 'array<variant>', {strict})"
-    whole = f"try_variant_get(get(_pair, 1), '$', 'bigint') = xxhash64({text})"
-    parsed = rows.selectExpr("*", f"{pair} AS _pair")
-    return parsed.selectExpr("* EXCEPT (_pair)", f"if({whole}, _pair[0], NULL) AS {name}")
+    # Properties that a struct lacks are checked and skipped without recursion, at any depth.
+    is_deep_object = f"{_parsed(text, 'struct<seal: bigint>', max_depth=_NO_LIMIT)} IS NOT NULL"
+    shallow = f"transform(array({_top_levels(text)}), kept -> {_parsed('kept', 'variant')})[0]"
+    value = f"coalesce({_parsed(text, 'variant')}, if({is_deep_object}, {shallow}, NULL))"
+    return rows.selectExpr("*", f"{value} AS {name}")
 
 
 def with_typed(rows: DataFrame, variant: str, shape: StructType, name: str) -> DataFrame:
@@ -100,6 +107,30 @@ def violations(variant: str, shape: StructType, closed: bool = False) -> Column:
     return F.expr(f"if({variant} IS NULL, array({unreadable}), {found})")
 
 
+def _parsed(text: str, kind: str, max_depth: int = _VARIANT_LEVELS) -> str:
+    """Parse the text as the first of two list elements.
+
+    The second holds its hash, and comes out in the right place only if nothing trails the first.
+    """
+    options = f"""map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
+        'maxNestingDepth', '{max_depth}', 'maxStringLen', '{_NO_LIMIT}')"""
+    seal = f"""'{{"seal":' || xxhash64({text}) || '}}'"""
+    pair = f"from_json('[' || {text} || ',' || {seal} || ']', 'array<{kind}>', {options})"
+    return f"transform(array({pair}), pair -> if(to_json(get(pair, 1)) = {seal}, pair[0], NULL))[0]"
+
+
+def _top_levels(text: str) -> str:
+    """Valid JSON with the objects and lists below ``_KEPT_LEVELS`` emptied."""
+    step = "CASE WHEN token IN ('{', '[') THEN 1 WHEN token IN ('}', ']') THEN -1 ELSE 0 END"
+    return f"""aggregate(
+        regexp_extract_all({text}, r'{_TOKEN}', 0),
+        struct(0 AS depth, '' AS kept),
+        (so_far, token) -> struct(
+            so_far.depth + {step} AS depth,
+            if(so_far.depth + least({step}, 0) <= {_KEPT_LEVELS}, so_far.kept || token, so_far.kept)
+                AS kept)).kept"""
+
+
 def _undecided(leaf: DataType) -> DataType:
     """What a leaf is first read as. Any JSON value casts to text, but only a string to bytes."""
     return BinaryType() if leaf == TEXT else VariantType()

@@ -14,9 +14,11 @@ def write_snapshot(documents: DataFrame, path: str) -> DataFrame:
 
 
 def write_edit(edit: BulkEdit, folder: str) -> None:
-    """Write the new ``collection`` and, for the index clean-up, the ``removed`` documents."""
+    """Write the ``outcomes``, the new ``collection`` and, for the index, what was ``removed``."""
+    outcomes = edit.outcomes.drop("before", "after")
     concurrently(
         edit.documents.sparkSession,
+        lambda: outcomes.write.parquet(f"{folder}/outcomes", mode="errorifexists"),
         lambda: write_snapshot(edit.snapshot(), f"{folder}/collection"),
         lambda: write_snapshot(edit.removed(), f"{folder}/removed"),
     )

@@ -1,7 +1,9 @@
 """Parent/child nodes of raw JSON whose shape is not known."""
 
 import json
+import sys
 from collections.abc import Iterator
+from json.scanner import py_make_scanner
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -33,6 +35,20 @@ def flatten_payloads(staged: DataFrame) -> DataFrame:
     def refuse(constant: str) -> None:
         raise ValueError(f"{constant} is not JSON")
 
+    def decoded(payload: str) -> object:
+        decoder = json.JSONDecoder(parse_constant=refuse, parse_int=float)
+        try:
+            return decoder.decode(payload)
+        except RecursionError:
+            # The fast scanner's depth is fixed; that of the one written in Python can be raised.
+            decoder.scan_once = py_make_scanner(decoder)
+            usual_limit = sys.getrecursionlimit()
+            sys.setrecursionlimit(usual_limit + 2 * len(payload))
+            try:
+                return decoder.decode(payload)
+            finally:
+                sys.setrecursionlimit(usual_limit)
+
     def text(value: object) -> bytes | None:
         return value.encode(errors="replace") if isinstance(value, str) else None
 
@@ -54,13 +70,12 @@ def flatten_payloads(staged: DataFrame) -> DataFrame:
                     pending.append((member, f"{path}/{step}", own_id, name, depth + 1))
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decoder = json.JSONDecoder(parse_constant=refuse, parse_int=float)
         for batch in batches:
             found = []
             for staging_id, payload in zip(*batch.to_pydict().values(), strict=True):
                 try:
-                    root = decoder.decode(payload or "")
-                except (ValueError, RecursionError):
+                    root = decoded(payload or "")
+                except ValueError:
                     continue
                 if isinstance(root, dict):
                     found.extend((staging_id, *node) for node in nodes_of(root))

@@ -1,19 +1,23 @@
 """The stream consumers, each run until it has caught up with its input."""
 
+from collections.abc import Callable
 from datetime import date, datetime, time
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from coverloom.functions.dates import time_literal
 from coverloom.jobs.warehouse import open_warehouse
-from coverloom.operators import decoding, encoding, monitoring, rollups, star
-from coverloom.plans.workspace import RUN_DATE, drained, new_store
+from coverloom.operators import decoding, encoding, rollups, star
+from coverloom.plans.workspace import RUN_DATE, new_store
 from coverloom.sources.endpoints import Endpoint
 from coverloom.sources.scratch import new_folder
-from coverloom.sources.tables import read_documents, stream_table
+from coverloom.sources.tables import read_documents, stream_table, table_endpoint
 from coverloom.streaming import (
     compact_index,
+    event_logs,
     event_windows,
     live_costs,
     live_plans,
@@ -26,20 +30,19 @@ from coverloom.streaming import (
 
 def route_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode the topics and the queue into one stream of changes, keeping what is unreadable."""
-    changes = decoding.route(_topics(spark, data_dir), _queue(spark, data_dir))
-    return drained(changes, "changes").select("channel", "msg_position", "op", "plan_id")
+    sources = [table_endpoint(data_dir, name) for name in ("topic_messages", "queue_messages")]
+    changes = _logged(spark, "changes", partial(event_logs.start_routing, spark, *sources))
+    return changes.select("channel", "msg_position", "op", "plan_id")
 
 
 def event_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """A metrics row for every full event."""
-    events = decoding.full_events(_topics(spark, data_dir), decoding.PLAN_OUTLINE)
-    return drained(monitoring.event_metrics(events), "metrics")
+    return _logged(spark, "metrics", partial(event_logs.start_metrics, _topics(spark, data_dir)))
 
 
 def event_quality_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for every created plan that looks wrong."""
-    events = decoding.full_events(_topics(spark, data_dir), decoding.PLAN_OUTLINE)
-    return drained(monitoring.quality_alerts(events), "alerts")
+    return _logged(spark, "alerts", partial(event_logs.start_alerts, _topics(spark, data_dir)))
 
 
 def event_counters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,6 +145,14 @@ def _snapshot_and_feed(spark: SparkSession, data_dir: str) -> tuple[DataFrame, D
     return read_documents(spark, data_dir), stream_table(spark, data_dir, "plan_changes")
 
 
+def _logged(
+    spark: SparkSession, label: str, start: Callable[[Endpoint, str], StreamingQuery]
+) -> DataFrame:
+    folder = new_folder(spark, label)
+    start(Endpoint(f"{folder}/rows"), f"{folder}/checkpoint").awaitTermination()
+    return spark.read.parquet(f"{folder}/rows")
+
+
 def _link_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     store = new_store(spark, "service-links")
     service_links.start(*_snapshot_and_feed(spark, data_dir), store).awaitTermination()

@@ -6,11 +6,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from coverloom.jobs.warehouse import KEYED_DIMENSIONS, open_warehouse
-from coverloom.sources.endpoints import Endpoint
 from coverloom.sources.scratch import new_folder
 from coverloom.sources.store import Store
 from coverloom.sources.tables import read_table
-from coverloom.streaming.runner import append_to
 
 RUN_DATE = date(2026, 1, 1)
 
@@ -34,11 +32,3 @@ def written_table(name: str, rows: DataFrame) -> DataFrame:
     with store.commit() as tables:
         tables.replace(name, rows)
     return store.read(name)
-
-
-def drained(stream: DataFrame, label: str) -> DataFrame:
-    """Run a stream into a new folder until it has caught up, and read what it wrote."""
-    folder = new_folder(stream.sparkSession, label)
-    sink = Endpoint(f"{folder}/rows")
-    append_to(stream, sink, f"{folder}/checkpoint").awaitTermination()
-    return sink.read(stream.sparkSession, stream.schema)

@@ -145,3 +145,31 @@ def test_a_warehouse_is_adopted_from_a_database_with_its_keys(spark, run, hostil
     assert stored.exceptAll(Store(spark, str(tmp_path)).read("dim_plan")).isEmpty()
     with pytest.raises(ValueError, match="not new"):
         run(f"adopt-warehouse --source jdbc=,url={url} --warehouse {tmp_path}")
+
+
+@pytest.mark.parametrize(
+    ("command", "written"),
+    [
+        ("grade-plans {source} --store {out} --run-date 2026-01-01", "validation_history"),
+        ("nightly-load {source} --warehouse {out} --run-date 2026-01-01", "agg_daily_plan_costs"),
+        ("overwrite-load {source} --warehouse {out}", "plan_totals"),
+        ("staged-load --source {data}/staged_plans.parquet --warehouse {out}", "staging_results"),
+        ("sync-warehouse {source} {feed} --warehouse {out}", "quarantined_changes"),
+        ("follow --follower anomalies {source} {feed} --store {out}", "cost_anomalies"),
+        (
+            "bulk-edit --edit delete {source} --requests {data}/plan_requests.parquet"
+            " --target {out}",
+            "outcomes",
+        ),
+        (
+            "route --topics {data}/topic_messages.parquet --queue {data}/queue_messages.parquet"
+            " --sink json={out}/changes --checkpoint {out}/checkpoint",
+            "changes",
+        ),
+    ],
+    ids=lambda text: text.split()[0],
+)
+def test_a_command_runs_its_job(run, hostile, tmp_path, command, written):
+    source, feed = f"--source {hostile}/plan_docs.parquet", f"--feed {hostile}/plan_changes.parquet"
+    run(command.format(source=source, feed=feed, data=hostile, out=tmp_path))
+    assert any((tmp_path / written).rglob("part-*"))

@@ -109,7 +109,7 @@ def test_payload_nodes_equal_a_recursive_walk(spark, data_dir):
     assert_rows(search.flatten_payload_tree(spark, data_dir), expected)
 
 
-@pytest.mark.parametrize("depth", [3, 900])
+@pytest.mark.parametrize("depth", [3, 900, 1500, 25_000])
 def test_deeply_nested_extras(spark, depth):
     opening = '{"objectId": "top", "x": ' + '{"x": ' * (depth - 1)
     payload = opening + '{"objectId": "deep"}' + "}" * depth
@@ -118,3 +118,20 @@ def test_deeply_nested_extras(spark, depth):
         (0, "", "top", "", "plan", 0, None), (0, "/x" * depth, "deep", "", "x", depth, None)
     ]
     assert_rows(flatten_payloads(staged(spark, payload)), expected)
+
+
+@pytest.mark.parametrize(
+    ("innermost", "is_json"), [(r'"}]\"{"', True), ("'x'", False), ("[1,]", False), ("{", False)]
+)
+def test_a_very_deep_extra_is_checked_and_left_out(spark, innermost, is_json):
+    original = plan("plan-01", links=[link("a"), link('b "[{')])
+    extra = '"extra": ' + '[{"x": ' * 3000 + innermost + "}]" * 3000
+    body = json.dumps(model.to_json(original)).replace('"name"', f'{extra}, "name"', 1)
+    assert decoded(spark, "plan", body) == [original if is_json else None]
+    found = body_violations(table(spark, "plan_requests", [request(1, "POST", body=body)]))
+    assert_rows(found, [] if is_json else [(1, "", "unreadable")])
+
+
+def test_a_very_long_remark_is_no_obstacle(spark):
+    payload = json.dumps({"remark": "x" * 21_000_000, "objectId": "plan-01"})
+    assert decoded(spark, "plan.object_id", payload) == ["plan-01"]
