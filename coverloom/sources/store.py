@@ -22,14 +22,15 @@ from coverloom.sources import files
 from coverloom.sources.frames import no_rows, union_all
 from coverloom.sources.scratch import temporary_work_tables
 
-MAX_PARTS = 16
+PARTS_PER_FOLD = 4
 
 
 class Part(NamedTuple):
-    """A folder of rows, and the folder of the keys whose earlier rows they replace."""
+    """A folder of rows, that of the keys whose earlier rows they replace, and how often folded."""
 
     rows: str
     replaces: str | None = None
+    folds: int = 0
 
 
 class Table(NamedTuple):
@@ -150,16 +151,19 @@ class Draft(Tables):
         return folder
 
     def _add(self, name: str, table: Table, part: Part) -> None:
-        """Add a part. Too many small ones are folded into one; the first, large one is spared."""
+        """Add a part, folding parts of like age so that they stay few and are rarely rewritten."""
         first, *later = *table.parts, part
-        if len(later) >= MAX_PARTS:
-            rows = self._write(name, self._surviving_rows(table._replace(parts=later)))
-            keys = None
-            if replaced := [each.replaces for each in later if each.replaces]:
-                keys = self._write(name, self._scan(table, *replaced).select(*table.key).distinct())
-            later = [Part(rows, keys)]
+        while len(later) >= PARTS_PER_FOLD and later[-PARTS_PER_FOLD].folds == later[-1].folds:
+            newest = table._replace(parts=later[-PARTS_PER_FOLD:])
+            later[-PARTS_PER_FOLD:] = [self._folded(name, newest)]
         self.written[name] = table._replace(parts=[first, *later])
 
+    def _folded(self, name: str, table: Table) -> Part:
+        rows, keys = self._write(name, self._surviving_rows(table)), None
+        if replaced := [part.replaces for part in table.parts if part.replaces]:
+            keys = self._write(name, self._scan(table, *replaced).select(*table.key).distinct())
+        return Part(rows, keys, table.parts[0].folds + 1)
+
 
 class Store(Tables):
     """The tables under ``root`` as the last finished run left them; new ones get ``format``."""
@@ -187,15 +191,17 @@ class Store(Tables):
 
     @contextmanager
     def commit(self, writer: str | None = None, batch_id: int = 0) -> Iterator[Draft]:
-        """Publish all the writes of a block together, or none of them if it raises."""
-        draft = Draft(self, self.format, batch_id)
+        """Publish all the writes of a block together, or none of them if it raises.
+
+        If another run has committed in the meantime, this one ends with ``FileExistsError``.
+        """
+        draft, number = Draft(self, self.format, batch_id), self._commits + 1
         with temporary_work_tables(self.spark):
             yield draft
         batches = self._last_batches | ({writer: batch_id} if writer else {})
         saved = json.dumps({"tables": draft.written, "batches": batches})
-        files.create_text(self.spark, self._commit_file(self._commits + 1), saved)
-        self.written, self._last_batches = draft.written, batches
-        self._commits += 1
+        files.create_text(self.spark, self._commit_file(number), saved)
+        self.written, self._last_batches, self._commits = draft.written, batches, number
 
     def compact(self) -> None:
         """Rewrite each table that has several parts as one folder, which any tool can read."""

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from coverloom.operators.decoding import compact_events
+from coverloom.schemas import TABLES
+from coverloom.sources.frames import no_rows
 from coverloom.sources.scratch import materialize
 from coverloom.sources.store import Draft, Store, Tables
 from coverloom.streaming.runner import merge_into
@@ -22,27 +24,33 @@ _POSITION = "struct(logged_at, topic, msg_partition, msg_offset) AS position"
 
 def start(records: DataFrame, index: Store, interval: str | None = None) -> StreamingQuery:
     """Consume the compact topics. Records that cannot be used are passed over."""
+    return merge_into(_evidence(records), index, "compact_index", _merge, interval)
+
+
+def read(index: Tables) -> DataFrame:
+    """The record of every plan that has been created and not deleted; a new index is empty."""
+    values = [
+        f"if({name}.position > reset.position, {name}.value, reset.fields.{name}) AS {name}"
+        for name in _FIELDS
+    ]
+    empty = _evidence(no_rows(index.spark, TABLES["topic_messages"]))
+    state = index.read(_STATE, empty)
+    return state.where("reset.operation = 'create'").selectExpr("plan_id", *values)
+
+
+def _evidence(records: DataFrame) -> DataFrame:
+    """Each event in the shape of the state: as a ``reset``, or as updates of some fields."""
     updates = [
         f"""if(operation = 'update' AND fields.{name} IS NOT NULL,
             struct({_POSITION}, fields.{name} AS value), NULL) AS {name}"""
         for name in _FIELDS
     ]
     events = compact_events(records).where("plan_id IS NOT NULL")
-    evidence = events.selectExpr(
+    return events.selectExpr(
         "plan_id",
         f"if(operation <> 'update', struct({_POSITION}, operation, fields), NULL) AS reset",
         *updates,
     )
-    return merge_into(evidence, index, "compact_index", _merge, interval)
-
-
-def read(index: Tables) -> DataFrame:
-    """The record of every plan that has been created and not deleted since."""
-    values = [
-        f"if({name}.position > reset.position, {name}.value, reset.fields.{name}) AS {name}"
-        for name in _FIELDS
-    ]
-    return index.read(_STATE).where("reset.operation = 'create'").selectExpr("plan_id", *values)
 
 
 def _merge(tables: Draft, evidence: DataFrame) -> None:

@@ -10,7 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from coverloom.operators import nodes
 from coverloom.operators.decoding import index_commands
+from coverloom.schemas import PLAN
 from coverloom.session import concurrently
+from coverloom.sources.frames import no_rows
 from coverloom.sources.store import Draft, Store, Tables
 from coverloom.streaming.arrivals import newest
 from coverloom.streaming.runner import merge_into
@@ -35,8 +37,9 @@ def start(queue: DataFrame, index: Store, interval: str | None = None) -> Stream
 
 
 def read(index: Tables) -> DataFrame:
-    """The nodes, one per ``root_id``, ``parent_id`` and ``object_id``."""
-    return index.read(NODES).where("NOT is_shadowed").drop("is_shadowed")
+    """The nodes, one per ``root_id``, ``parent_id`` and ``object_id``; a new index is empty."""
+    empty = _subtrees(no_rows(index.spark, PLAN))
+    return index.read(NODES, empty).where("NOT is_shadowed").drop("is_shadowed")
 
 
 def _merge(tables: Draft, messages: DataFrame) -> None:

@@ -106,6 +106,11 @@ def test_the_query_command_shows_a_result(run, sample, capsys):
     assert "COMPLETENESS" in capsys.readouterr().out
 
 
+def test_an_index_is_empty_before_its_first_message(spark, tmp_path):
+    index = Store(spark, str(tmp_path))
+    assert node_index.read(index).isEmpty() and compact_index.read(index).isEmpty()
+
+
 def test_published_messages_feed_all_three_consumers(spark, run, tmp_path):
     first, second = plan("plan-01", 1.0), plan("plan-01", 2.0, links=[link("a")])
     log = [

@@ -36,7 +36,7 @@ def test_a_run_that_raises_changes_nothing(spark, tmp_path, rows):
 def test_upserts_behave_like_a_list_through_folding_and_compaction(
     spark, tmp_path, rows, monkeypatch
 ):
-    monkeypatch.setattr(store_module, "MAX_PARTS", 3)
+    monkeypatch.setattr(store_module, "PARTS_PER_FOLD", 2)
     keys, chance = ["a", "b", "c", "", None], random.Random(5)
     expected = [(key, -1) for key in keys]
     initial = {"table": rows(*expected)}
@@ -52,7 +52,7 @@ def test_upserts_behave_like_a_list_through_folding_and_compaction(
                 tables.upsert("table", rows(*added), ["key"], rows(*removed) if step % 2 else None)
         expected = [row for row in expected if row[0] not in dict(removed)] + added
         assert_rows(store.read("table"), expected)
-        assert len(store.written["table"].parts) <= 3
+        assert len(store.written["table"].parts) == 1 + step.bit_count()
     store.compact()
     assert_rows(spark.read.parquet(*store.folders_in_use()), expected)
 
@@ -74,6 +74,13 @@ def test_a_second_writer_is_refused(spark, tmp_path, rows):
     assert_rows(Store(spark, str(tmp_path)).read("table"), [("a", 1)])
 
 
+def test_overlapping_runs_on_one_store_cannot_undo_each_other(spark, tmp_path, rows):
+    store = Store(spark, str(tmp_path))
+    with pytest.raises(FileExistsError), store.commit(), store.commit() as faster:
+        faster.replace("table", rows(("a", 1)))
+    assert_rows(store.read("table"), [("a", 1)])
+
+
 def test_rows_of_another_shape_are_refused(spark, tmp_path, rows):
     with Store(spark, str(tmp_path)).commit() as tables:
         tables.replace("table", rows(("a", 1)))
