@@ -1,7 +1,6 @@
 """Every ready-made query that SQL can state gives the same columns, types and rows as DuckDB."""
 
-from concurrent.futures import ThreadPoolExecutor
-from functools import cache
+from functools import cache, partial
 from importlib import import_module
 from inspect import getmembers, isfunction
 
@@ -10,6 +9,7 @@ from pyspark.sql import functions as F
 
 from coverloom.plans import loading, loading_sql, quality, quality_sql
 from tests.support.compare import assert_matches_sql
+from tests.support.parallel import side_by_side
 
 AREAS = ("analytics", "insights", "quality", "requests", "search", "loading", "reports", "streams")
 
@@ -26,22 +26,17 @@ def stated_queries():
 
 @pytest.fixture(scope="module")
 def comparisons(request, spark):
-    """Runs all selected comparisons on a folder side by side, as small jobs leave cores idle."""
+    """Runs all selected comparisons on a folder when the first of them is asked for."""
     selected = {
         item.callspec.params["query"]: item.callspec.params["statement"]
         for item in request.session.items
         if item.function is test_query_matches_its_statement
     }
 
-    def compare(query, data_dir):
+    def compare(data_dir, query):
         assert_matches_sql(query(spark, data_dir), selected[query], data_dir)
 
-    @cache
-    def on_folder(data_dir):
-        with ThreadPoolExecutor(4) as pool:
-            return {query: pool.submit(compare, query, data_dir) for query in selected}
-
-    return on_folder
+    return cache(lambda data_dir: side_by_side(partial(compare, data_dir), selected))
 
 
 @pytest.mark.parametrize(("query", "statement"), list(stated_queries()))

@@ -2,6 +2,7 @@
 
 import json
 from datetime import datetime, timedelta
+from functools import cache
 from itertools import pairwise
 
 import pytest
@@ -13,6 +14,30 @@ from coverloom.plans import quality, requests
 from tests.support import model
 from tests.support.builders import documents, link, plan, request, table
 from tests.support.compare import assert_rows, rows_of, table_rows
+from tests.support.parallel import side_by_side
+
+WRITING_QUERIES = [
+    requests.end_to_end_sync,
+    requests.plan_request_replay,
+    requests.collection_after_requests,
+    requests.publish_compact_events,
+    requests.publish_full_events,
+    requests.publish_index_messages,
+    requests.insert_plans,
+    requests.replace_plans,
+    requests.append_services,
+]
+
+
+@pytest.fixture(scope="module")
+def result_of(spark):
+    """Runs all the writing queries on a folder when the first of them is asked for."""
+
+    @cache
+    def results(data_dir):
+        return side_by_side(lambda query: query(spark, data_dir), WRITING_QUERIES)
+
+    return lambda query, data_dir: results(data_dir)[query].result()
 
 
 def request_log(data_dir, *methods):
@@ -56,44 +81,44 @@ def test_all_violations_are_listed(spark, data_dir, query, methods):
     assert_rows(query(spark, data_dir), expected)
 
 
-def test_bulk_insert(spark, data_dir):
+def test_bulk_insert(result_of, data_dir):
     def described(new):
         return new["plan_type"], sum(amounts(new)), model.link_count(new)
 
     calls = one_call(data_dir, "POST")
     expected = [(*head, *(described(new) if new else [None] * 3)) for head, _, new in calls]
-    assert_rows(requests.insert_plans(spark, data_dir), expected)
+    assert_rows(result_of(requests.insert_plans, data_dir), expected)
 
 
-def test_bulk_replace(spark, data_dir):
+def test_bulk_replace(result_of, data_dir):
     def described(new):
         return new["plan_type"], sum(amounts(new)), model.link_count(new), model.tag(new)
 
     calls = one_call(data_dir, "PUT")
     expected = [(*head, *(described(new) if new else [None] * 4)) for head, _, new in calls]
-    assert_rows(requests.replace_plans(spark, data_dir), expected)
+    assert_rows(result_of(requests.replace_plans, data_dir), expected)
 
 
-def test_bulk_append(spark, data_dir):
+def test_bulk_append(result_of, data_dir):
     def described(old, new):
         return model.link_count(new) - model.link_count(old), model.link_count(new), model.tag(new)
 
     calls = one_call(data_dir, "PATCH")
     expected = [(*head, *(described(old, new) if new else [None] * 3)) for head, old, new in calls]
-    assert_rows(requests.append_services(spark, data_dir), expected)
+    assert_rows(result_of(requests.append_services, data_dir), expected)
 
 
-def test_replay_outcomes(spark, data_dir):
+def test_replay_outcomes(result_of, data_dir):
     collection, expected = model.Collection(table_rows(data_dir, "plan_docs")), []
     for each in request_log(data_dir):
         outcome, _ = collection.apply(each)
         target = model.target_of(each)
         stored = collection.plans.get(target)
         expected.append((each["request_id"], target, outcome, stored and model.link_count(stored)))
-    assert_rows(requests.plan_request_replay(spark, data_dir), expected)
+    assert_rows(result_of(requests.plan_request_replay, data_dir), expected)
 
 
-def test_collection_after_replay(spark, data_dir):
+def test_collection_after_replay(result_of, data_dir):
     collection = model.Collection(table_rows(data_dir, "plan_docs"))
     for each in request_log(data_dir):
         collection.apply(each)
@@ -102,15 +127,14 @@ def test_collection_after_replay(spark, data_dir):
         + (model.link_count(p), model.tag(p))
         for plan_id, p in collection.plans.items()
     ]
-    assert_rows(requests.collection_after_requests(spark, data_dir), expected)
+    assert_rows(result_of(requests.collection_after_requests, data_dir), expected)
 
 
-def test_compact_events(spark, data_dir):
-    published = {
-        row.request_id: row for row in requests.publish_compact_events(spark, data_dir).collect()
-    }
+def test_compact_events(result_of, data_dir):
+    records = result_of(requests.publish_compact_events, data_dir).collect()
+    published = {row.request_id: row for row in records}
     changes = applied_changes(data_dir)
-    assert len(published) == len(changes)
+    assert len(records) == len(changes)
     for each, outcome, written in changes:
         row, plan_id = published[each["request_id"]], written["object_id"]
         millis = (each["received_at"] - datetime(1970, 1, 1)) // timedelta(milliseconds=1)
@@ -124,12 +148,11 @@ def test_compact_events(spark, data_dir):
         assert ("organization" in value) == (outcome == "created")
 
 
-def test_full_events(spark, data_dir):
-    published = {
-        row.request_id: row for row in requests.publish_full_events(spark, data_dir).collect()
-    }
+def test_full_events(result_of, data_dir):
+    records = result_of(requests.publish_full_events, data_dir).collect()
+    published = {row.request_id: row for row in records}
     changes = applied_changes(data_dir)
-    assert len(published) == len(changes)
+    assert len(records) == len(changes)
     for each, outcome, written in changes:
         row, plan_id = published[each["request_id"]], written["object_id"]
         time = each["received_at"].isoformat(timespec="milliseconds") + "Z"
@@ -141,12 +164,11 @@ def test_full_events(spark, data_dir):
         assert model.tag(model.from_json(value["plan"])) == model.tag(written)
 
 
-def test_index_messages(spark, data_dir):
-    published = {
-        row.request_id: row for row in requests.publish_index_messages(spark, data_dir).collect()
-    }
+def test_index_messages(result_of, data_dir):
+    records = result_of(requests.publish_index_messages, data_dir).collect()
+    published = {row.request_id: row for row in records}
     changes = applied_changes(data_dir)
-    assert len(published) == len(changes)
+    assert len(records) == len(changes)
     for each, outcome, written in changes:
         row, kind = published[each["request_id"]], "DELETE" if outcome == "deleted" else "PUT"
         assert row[2:] == (kind, written["object_id"], model.tag(written))
@@ -155,7 +177,7 @@ def test_index_messages(spark, data_dir):
         assert set(body["document"]) <= set(model.PLAN)
 
 
-def test_every_change_reaches_index_and_warehouse(spark, data_dir):
+def test_every_change_reaches_index_and_warehouse(result_of, data_dir):
     collection = model.Collection(table_rows(data_dir, "plan_docs"))
     ever_held = list(collection.plans.values())
     ever_held += filter(None, [collection.apply(each)[1] for each in request_log(data_dir)])
@@ -166,7 +188,7 @@ def test_every_change_reaches_index_and_warehouse(spark, data_dir):
         links = stored and stored["linked_plan_services"] or []
         link_ids = {each["object_id"] for each in links if each} - {None, ""}
         expected.append((plan_id, bool(stored), bool(stored), len(link_ids), plan_id in loaded))
-    assert_rows(requests.end_to_end_sync(spark, data_dir), expected)
+    assert_rows(result_of(requests.end_to_end_sync, data_dir), expected)
 
 
 def test_life_of_one_plan(spark):

@@ -1,9 +1,9 @@
 """Streams give the batch result whatever the arrival order, and across crashes and restarts."""
 
-from pathlib import Path
+import threading
+from functools import partial
 
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from coverloom.jobs.warehouse import open_warehouse
 from coverloom.operators import star
@@ -12,120 +12,104 @@ from coverloom.sources import files
 from coverloom.sources.store import Store
 from tests.support.builders import write_file
 from tests.support.compare import assert_matches_sql, assert_rows, rows_of, run_sql, table_rows
+from tests.support.parallel import side_by_side
 
 STREAMED_TABLES = ("plan_changes", "topic_messages", "queue_messages", "plan_requests")
 DELIVERIES = 3
 
+WRITE_PATHS = [requests.end_to_end_sync, requests.plan_request_replay, requests.publish_full_events]
+MERGING = [
+    streams.change_feed_warehouse_sync,
+    streams.event_counters,
+    streams.hourly_event_windows,
+    streams.live_plan_metrics,
+    streams.node_index_sync,
+    streams.summary_index_sync,
+    streams.compact_index_sync,
+    streams.live_daily_plan_costs,
+    streams.stream_cost_anomalies,
+    streams.service_link_changes,
+]
+APPENDING = [streams.route_events, streams.event_metrics, streams.event_quality_alerts]
+
+
+def deliver(source, folder, number):
+    """Add the next third of each stream to a folder. Only the requests come in order."""
+    for name in STREAMED_TABLES:
+        rows = sorted(table_rows(source, name), key=lambda row: row.get("request_id", 0))
+        part = rows[len(rows) * number // DELIVERIES : len(rows) * (number + 1) // DELIVERIES]
+        write_file(folder / f"{name}.parquet" / f"part-{number}.parquet", name, part)
+
+
+def crash_at_commit(run, after_writing):
+    """Let each stream die around its store's commit, before its checkpoint hears of the batch."""
+
+    def crash(create_text, *arguments):
+        if after_writing:
+            create_text(*arguments)
+        raise OSError("made-up crash")
 
-@pytest.fixture
-def deliver(hostile, tmp_path):
-    """Adds the next third of each stream to a folder. Only the requests come in order."""
-    folder = tmp_path / "input"
-    write_file(folder / "plan_docs.parquet", "plan_docs", table_rows(hostile, "plan_docs"))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(files, "create_text", partial(crash, files.create_text))
+        for crashed in side_by_side(run, WRITE_PATHS + MERGING).values():
+            assert "made-up crash" in str(crashed.exception())
 
-    def deliver_part(number):
-        for name in STREAMED_TABLES:
-            rows = table_rows(hostile, name)
-            rows.sort(key=lambda row: row.get("request_id", 0))
-            part = rows[len(rows) * number // DELIVERIES : len(rows) * (number + 1) // DELIVERIES]
-            write_file(folder / f"{name}.parquet" / f"part-{number}.parquet", name, part)
-        return str(folder)
 
-    return deliver_part
+@pytest.fixture(scope="module")
+def home(tmp_path_factory):
+    return tmp_path_factory.mktemp("restarts")
 
 
-def resume_in(folder: Path, monkeypatch):
-    """Make a query that is called again find its earlier output instead of a fresh folder."""
-    for module in (workspace, streams, requests):
-        monkeypatch.setattr(module, "new_folder", lambda _, label: str(folder / label))
+@pytest.fixture(scope="module")
+def resumed(spark, hostile, home):
+    """Each query's result after three deliveries, one crash just after a commit and one before."""
+    data_dir, own = home / "input", threading.local()
+    write_file(data_dir / "plan_docs.parquet", "plan_docs", table_rows(hostile, "plan_docs"))
 
+    def run(query):
+        own.folder = home / query.__name__
+        return query(spark, str(data_dir))
 
-def crash_at_commit(run, *, after_writing: bool):
-    """Run a stream that dies around its store's commit, before its checkpoint hears of it."""
-    create_text = files.create_text
+    with pytest.MonkeyPatch.context() as patch:
+        # A query that is called again finds its earlier output instead of a fresh folder.
+        for module in (workspace, streams, requests):
+            patch.setattr(module, "new_folder", lambda _, label: str(own.folder / label))
+        for number in range(DELIVERIES):
+            deliver(hostile, data_dir, number)
+            if number:
+                crash_at_commit(run, after_writing=number == 1)
+            for finished in side_by_side(run, WRITE_PATHS + MERGING + APPENDING).values():
+                finished.result()
+        return side_by_side(run, WRITE_PATHS + MERGING + APPENDING)
 
-    def crash(*arguments):
-        if after_writing:
-            create_text(*arguments)
-        raise OSError("made-up crash")
 
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(files, "create_text", crash)
-        with pytest.raises(StreamingQueryException, match="made-up crash"):
-            run()
-
-
-@pytest.mark.parametrize("name", ["route_events", "event_metrics", "event_quality_alerts"])
-def test_appending_streams_resume(spark, hostile, deliver, tmp_path, monkeypatch, name):
-    resume_in(tmp_path, monkeypatch)
-    for number in range(DELIVERIES):
-        data_dir = deliver(number)
-        getattr(streams, name)(spark, data_dir)
-    result = getattr(streams, name)(spark, data_dir)
-    assert_matches_sql(result, getattr(streams_sql, name.upper()), hostile)
-
-
-def run_with_crashes(query, spark, deliver):
-    """Run a query after each delivery; crash once just before a commit and once just after."""
-    data_dir = deliver(0)
-    query(spark, data_dir)
-    for number in range(1, DELIVERIES):
-        deliver(number)
-        crash_at_commit(lambda: query(spark, data_dir), after_writing=number == 1)
-        result = query(spark, data_dir)
-    return result
-
-
-@pytest.mark.parametrize(
-    "name",
-    [
-        "event_counters",
-        "hourly_event_windows",
-        "live_plan_metrics",
-        "node_index_sync",
-        "summary_index_sync",
-        "compact_index_sync",
-        "live_daily_plan_costs",
-        "stream_cost_anomalies",
-        "service_link_changes",
-    ],
-)
-def test_merging_streams_resume(spark, hostile, deliver, tmp_path, monkeypatch, name):
-    resume_in(tmp_path, monkeypatch)
-    result = run_with_crashes(getattr(streams, name), spark, deliver)
-    assert_matches_sql(result, getattr(streams_sql, name.upper()), hostile)
-    if name == "summary_index_sync":
-        index = Store(spark, str(tmp_path / "summary-index"))
-        assert_matches_sql(index.read("event_metrics"), streams_sql.EVENT_METRICS, hostile)
-        assert_matches_sql(index.read("quality_alerts"), streams_sql.EVENT_QUALITY_ALERTS, hostile)
-        assert_matches_sql(index.read("event_counters"), streams_sql.EVENT_COUNTERS, hostile)
-
-
-def test_late_changes_rewrite_the_version_history(spark, hostile, deliver, tmp_path, monkeypatch):
-    resume_in(tmp_path, monkeypatch)
-    result = run_with_crashes(streams.change_feed_warehouse_sync, spark, deliver)
-    assert_matches_sql(result, streams_sql.CHANGE_FEED_WAREHOUSE_SYNC, hostile)
-
-    warehouse = open_warehouse(spark, str(tmp_path / "warehouse"))
+@pytest.mark.parametrize("query", MERGING + APPENDING)
+def test_a_resumed_stream_gives_the_batch_result(resumed, hostile, query):
+    statement = getattr(streams_sql, query.__name__.upper())
+    assert_matches_sql(resumed[query].result(), statement, hostile)
+
+
+@pytest.mark.parametrize("query", WRITE_PATHS)
+def test_no_request_is_applied_or_published_twice(spark, resumed, hostile, query):
+    assert_rows(resumed[query].result(), rows_of(query(spark, hostile)))
+
+
+def test_the_summary_consumer_monitors_each_event_once(spark, resumed, hostile, home):
+    index = Store(spark, str(home / "summary_index_sync" / "summary-index"))
+    assert_matches_sql(index.read("event_metrics"), streams_sql.EVENT_METRICS, hostile)
+    assert_matches_sql(index.read("quality_alerts"), streams_sql.EVENT_QUALITY_ALERTS, hostile)
+    assert_matches_sql(index.read("event_counters"), streams_sql.EVENT_COUNTERS, hostile)
+
+
+def test_late_changes_rewrite_the_version_history(spark, resumed, hostile, home):
+    warehouse = open_warehouse(spark, str(home / "change_feed_warehouse_sync" / "warehouse"))
     columns, history = run_sql(loading_sql.PLAN_VERSION_HISTORY, hostile)
-    versions = star.coded_plans(warehouse).join(
-        warehouse.read("fact_plan_costs"), "plan_key", "full"
-    )
+    costs = warehouse.read("fact_plan_costs")
+    versions = star.coded_plans(warehouse).join(costs, "plan_key", "full")
     assert_rows(versions.select(*dict(columns)), history)
     assert warehouse.read("fact_service_costs").join(versions, "plan_key", "left_anti").isEmpty()
+
     runs = warehouse.read("etl_audit_log").collect()
     assert len(runs) == 1 + DELIVERIES
-    set_aside = sum(
-        warehouse.read(f"quarantined_{kind}").count() for kind in ("documents", "changes")
-    )
-    assert sum(run.records_failed for run in runs) == set_aside > 0
-
-
-@pytest.mark.parametrize("name", ["plan_request_replay", "publish_full_events", "end_to_end_sync"])
-def test_no_request_is_applied_or_published_twice(
-    spark, hostile, deliver, tmp_path, monkeypatch, name
-):
-    in_one_go = rows_of(getattr(requests, name)(spark, hostile))
-    resume_in(tmp_path, monkeypatch)
-    result = run_with_crashes(getattr(requests, name), spark, deliver)
-    assert_rows(result, in_one_go)
+    set_aside = [warehouse.read(f"quarantined_{kind}").count() for kind in ("documents", "changes")]
+    assert sum(run.records_failed for run in runs) == sum(set_aside) > 0
