@@ -11,14 +11,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coverloom.functions.plan import as_struct
-from coverloom.operators.ordering import Running, first_per_key, in_order
+from coverloom.operators.ordering import Running, first_per_key, in_blocks, in_order
 from coverloom.operators.requests import WRITE_METHODS, addressable, find_plans, new_doc_id, parse
+from coverloom.operators.skew import hot_keys_apart
 from coverloom.operators.write_sequences import decide
 from coverloom.schemas import SNAPSHOT_POSITION
 from coverloom.sources.frames import union_all
 from coverloom.sources.scratch import materialize
 
 _REQUEST = ["target_id", "request_id", "http_method", "etag"]
+_BASE = ["target_id", "base_id"]
 _IS_REQUEST = f"request_id > {SNAPSHOT_POSITION}"
 _MAY_WRITE = f"""is_valid AND target_id IS NOT NULL AND http_method IN {WRITE_METHODS}
     AND (etag IS NOT NULL OR http_method IN ('POST', 'DELETE'))"""
@@ -64,26 +66,15 @@ class Replay:
 
     def changes(self) -> DataFrame:
         """Each applied write with the resulting ``plan``, which for a delete is the removed one."""
-        since_base = (
-            Window.partitionBy("target_id", "base_id")
-            .orderBy("request_id")
-            .rowsBetween(Window.unboundedPreceding, 0)
+        applied = self.decisions.where("is_applied").withColumn("base", F.xxhash64(*_BASE))
+        built = hot_keys_apart(
+            applied,
+            "base",
+            usual=lambda decisions: _assembled(self._with_bodies(decisions)),
+            hot=lambda decisions: _assembled_in_blocks(self._with_bodies(decisions)),
         )
-        own_links = F.expr("transform(added, place -> plan.linked_plan_services[place])")
-        parts = self._applied().withColumns(
-            {
-                "base": F.first("plan").over(since_base),
-                "appended": F.flatten(F.collect_list(own_links).over(since_base)),
-            }
-        )
-        links = F.expr("""if(size(appended) = 0, base.linked_plan_services,
-            concat(coalesce(base.linked_plan_services, array()), appended))""")
-        return parts.where(_IS_REQUEST).select(
-            "request_id",
-            "received_at",
-            "target_id",
-            F.expr(_APPLIED_OUTCOME).alias("outcome"),
-            F.col("base").withField("linked_plan_services", links).alias("plan"),
+        return built.where(_IS_REQUEST).selectExpr(
+            "request_id", "received_at", "target_id", f"{_APPLIED_OUTCOME} AS outcome", "plan"
         )
 
     def changed_ids(self) -> DataFrame:
@@ -94,7 +85,7 @@ class Replay:
     def changed_documents(self, changes: DataFrame) -> DataFrame:
         """What the last of each plan's :meth:`changes` leaves stored."""
         last = first_per_key(changes, ["target_id"], [F.desc("request_id")])
-        creations = self._applied().where("http_method = 'POST'")
+        creations = self._with_bodies(self.decisions.where("is_applied AND http_method = 'POST'"))
         doc_ids = creations.groupBy("target_id").agg(F.expr("max_by(doc_id, request_id) AS doc_id"))
         kept = last.where("outcome <> 'deleted'")
         return kept.join(doc_ids, "target_id").select("doc_id", "plan.*")
@@ -104,9 +95,10 @@ class Replay:
         untouched = addressable(self.documents).join(self.changed_ids(), "object_id", "left_anti")
         return self.changed_documents(self.changes()).unionByName(untouched)
 
-    def _applied(self) -> DataFrame:
-        recipes = self.decisions.where("is_applied").drop("http_method", "etag")
-        return self.writes.join(recipes, ["target_id", "request_id"])
+    def _with_bodies(self, decisions: DataFrame) -> DataFrame:
+        write = ["target_id", "request_id"]
+        bodies = self.writes.select(*write, "received_at", "http_method", "doc_id", "plan")
+        return bodies.join(decisions.select(*write, "base_id", "added"), write)
 
 
 def replay(documents: DataFrame, requests: DataFrame) -> Replay:
@@ -126,3 +118,27 @@ def _as_first_writes(documents: DataFrame) -> DataFrame:
         "doc_id",
         as_struct().alias("plan"),
     )
+
+
+def _assembled(writes: DataFrame) -> DataFrame:
+    """Make each applied write's ``plan`` that of its base plus the links appended since."""
+    so_far = Window.partitionBy(*_BASE).orderBy("request_id")
+    own_links = F.expr("transform(added, place -> plan.linked_plan_services[place])")
+    parts = writes.withColumns(
+        {
+            "base": F.first("plan").over(so_far),
+            "appended": F.flatten(F.collect_list(own_links).over(so_far)),
+        }
+    )
+    links = F.expr("""if(size(appended) = 0, base.linked_plan_services,
+        concat(coalesce(base.linked_plan_services, array()), appended))""")
+    plan = F.col("base").withField("linked_plan_services", links)
+    return parts.withColumn("plan", plan).select(writes.columns)
+
+
+def _assembled_in_blocks(writes: DataFrame) -> DataFrame:
+    """Of very many writes on one base, most add nothing. They take the plan before them."""
+    alters = F.expr("request_id = base_id OR added IS NOT NULL")
+    both = union_all([_assembled(writes.where(alters)), writes.where(~alters).drop("plan")])
+    filled = in_blocks(both, _BASE, ["request_id"], Running(previous={"before": "plan"}))
+    return filled.withColumn("plan", F.coalesce("plan", "before")).select(writes.columns)
