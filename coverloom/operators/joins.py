@@ -17,14 +17,13 @@ def lookup(
     """Join ``rows`` to a table with one row per ``key``; ``how`` is inner or a kind of left join.
 
     The table is broadcast if it is small by the planner's estimate or, failing that, by its size
-    once written. Otherwise the rows of each hot key are spread by the hash of ``spread_by``,
-    columns that tell them apart, and only the table's rows for those keys are copied.
+    once written. Otherwise this is a :func:`salted_join`.
     """
     if not _fits_broadcast(table):
         table = materialize(table)
     if _fits_broadcast(table):
         return rows.join(F.broadcast(table), key, how)
-    return _salted_join(rows, table, key, spread_by, how)
+    return salted_join(rows, table, key, spread_by, how)
 
 
 def _fits_broadcast(table: DataFrame) -> bool:
@@ -32,9 +31,14 @@ def _fits_broadcast(table: DataFrame) -> bool:
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
-def _salted_join(
-    rows: DataFrame, table: DataFrame, key: str, spread_by: Sequence[str], how: str
+def salted_join(
+    rows: DataFrame, table: DataFrame, key: str, spread_by: Sequence[str], how: str = "left"
 ) -> DataFrame:
+    """Like :func:`lookup`, for a table that is known to be large.
+
+    The rows of each hot key are spread by the hash of ``spread_by``, columns that tell them apart,
+    and only the table's rows for those keys are copied.
+    """
     hot = materialize(hot_keys(rows, key))
     if _fits_broadcast(hot):
         hot = F.broadcast(hot)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coverloom.operators.components import connected_components
 from coverloom.operators.joins import lookup
 from coverloom.sources.scratch import materialize
 
@@ -27,43 +28,8 @@ def shared_id_groups(documents: DataFrame) -> DataFrame:
     lowest = owners.groupBy("id").agg(F.min("doc_id").alias("low"))
     ties = lookup(owners, lowest, "id", ["doc_id"]).selectExpr("doc_id AS high", "low")
 
-    stars = _stars(ties.where("high > low"))
+    stars = connected_components(ties.where("high > low"))
     groups = stars.groupBy("low").agg((F.count("*") + 1).alias("group_size"))
     members = lookup(stars, groups, "low", ["high"]).select("high", "low", "group_size")
     founders = groups.select("low", "low", "group_size")
     return members.union(founders).toDF("doc_id", "group_id", "group_size")
-
-
-def _stars(edges: DataFrame) -> DataFrame:
-    """Rewire edges ``high > low`` until every node points at the lowest of its component.
-
-    Large and small stars alternate as in Kiveris et al., "Connected Components in MapReduce and
-    Beyond" (2014): the edges never become more, and a chain halves in each pass.
-    """
-    while True:
-        edges = materialize(_small_star(materialize(_large_star(edges))))
-        if _are_stars(edges):
-            return edges
-
-
-def _with_lowest(edges: DataFrame, end: str) -> DataFrame:
-    """Add the ``lowest`` of an edge's end and that end's neighbours."""
-    lowest = edges.groupBy(F.col("high").alias(end)).agg(F.min("low").alias("lowest"))
-    found = lookup(edges, lowest, end, ["high", "low"])
-    return found.withColumn("lowest", F.coalesce("lowest", end))
-
-
-def _large_star(edges: DataFrame) -> DataFrame:
-    return _with_lowest(edges, "low").selectExpr("high", "lowest AS low")
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    moved = _with_lowest(edges, "high")
-    return moved.selectExpr("if(low = lowest, high, low) AS high", "lowest AS low").distinct()
-
-
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether every node that points at another has no other edge."""
-    ends = edges.selectExpr("stack(2, high, true, low, false) AS (node, points)")
-    degrees = ends.groupBy("node").agg(F.count("*").alias("edges"), F.max("points").alias("points"))
-    return degrees.where("points AND edges > 1").isEmpty()

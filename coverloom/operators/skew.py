@@ -13,6 +13,8 @@ Step = Callable[[DataFrame], DataFrame]
 MIN_BLOCK_ROWS = "spark.coverloom.minBlockRows"
 # Blocks are hashed to partitions, so it takes several per partition to even them out.
 _BLOCKS_PER_PARTITION = 4
+# A sample with this many rows of the smallest block gives its size to within a tenth.
+_SAMPLED_PER_BLOCK = 100
 
 
 def min_block_rows(spark: SparkSession) -> int:
@@ -28,9 +30,13 @@ def max_blocks(spark: SparkSession) -> int:
 def hot_keys(rows: DataFrame, key: str) -> DataFrame:
     """The keys that fill more than one block, with the number of ``_blocks`` that they fill.
 
-    There are fewer than :func:`max_blocks` of them, however large the table is.
+    There are fewer than :func:`max_blocks` of them, however large the table is. They are found in
+    a sample, which is enough as they only decide how the work is spread.
     """
-    spark, sizes = rows.sparkSession, rows.groupBy(key).count()
+    spark = rows.sparkSession
+    share = min(1.0, _SAMPLED_PER_BLOCK / min_block_rows(spark))
+    sample = rows.select(key).sample(share, seed=0)
+    sizes = sample.groupBy(key).agg((F.count("*") / share).alias("count"))
     block_rows = F.greatest(F.sum("count") / max_blocks(spark), F.lit(min_block_rows(spark)))
     blocks = F.ceil(F.col("count") / sizes.agg(block_rows).scalar())
     return sizes.select(key, blocks.alias("_blocks")).where("_blocks > 1")

@@ -8,15 +8,17 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
 from coverloom.sources.files import hadoop_path
 
 _open_folder: ContextVar[str | None] = ContextVar("open_work_folder", default=None)
+_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -38,10 +40,15 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def work_path(spark: SparkSession) -> str:
+    """An unused path for a work table."""
+    return f"{_open_folder.get() or shared_folder(spark)}/work-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Write ``rows`` to a work table and return that table."""
     spark = rows.sparkSession
-    path = f"{_open_folder.get() or shared_folder(spark)}/work-{uuid.uuid4().hex}"
+    path = path or work_path(spark)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -57,3 +64,23 @@ def temporary_work_tables(spark: SparkSession) -> Iterator[None]:
         _open_folder.reset(token)
         file_system, path = hadoop_path(spark, folder)
         file_system.delete(path, True)
+
+
+def leaving_only_result(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a step of many jobs write its result and free the disk that it used on the way.
+
+    Each job's shuffle files go when its table is written, and those tables when the step ends.
+    """
+
+    @wraps(step)
+    def run(rows: DataFrame, *arguments, **options) -> DataFrame:
+        spark = rows.sparkSession
+        path, before = work_path(spark), spark.conf.get(_DROP_SHUFFLE_FILES)
+        spark.conf.set(_DROP_SHUFFLE_FILES, "true")
+        try:
+            with temporary_work_tables(spark):
+                return materialize(step(rows, *arguments, **options), path)
+        finally:
+            spark.conf.set(_DROP_SHUFFLE_FILES, before)
+
+    return run
