@@ -3,7 +3,18 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coverloom.llm import decontamination, language_id, licenses, mixing, sharding, url_filter
+from coverloom.llm import (
+    decontamination,
+    language_id,
+    licenses,
+    line_dedup,
+    mixing,
+    near_dedup,
+    sharding,
+    spans,
+    substring_dedup,
+    url_filter,
+)
 from coverloom.llm.documents import read_corpus_table
 from coverloom.llm.url_filter import Rule
 from coverloom.sources.scratch import materialize
@@ -84,3 +95,26 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in 200-byte repeats, and a digest of what is left."""
+    return substring_dedup.remove_repeats(read_corpus_table(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        spans.total_length(F.col("spans")).alias("n_removed"),
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of equal and nearly equal texts."""
+    return near_dedup.near_duplicate_classes(read_corpus_table(spark, data_dir))
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the lines that resemble an earlier line of the corpus."""
+    texts = read_corpus_table(spark, data_dir).select("doc_id", "text")
+    cleaned = line_dedup.remove_repeated_lines(texts)
+    return cleaned.select("doc_id", F.size("removed_lines").alias("n_removed"), "text")
