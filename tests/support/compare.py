@@ -8,8 +8,6 @@ import duckdb
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
-from coverloom.schemas import TABLES
-
 _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 
@@ -26,10 +24,9 @@ def table_rows(data_dir: str, name: str) -> list[dict]:
 def run_sql(statement: str, data_dir: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The columns, with Spark's type names, and the rows of a DuckDB statement."""
     with duckdb.connect() as database:
-        for name in TABLES:
-            path = Path(data_dir, f"{name}.parquet")
+        for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            database.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+            database.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         result = database.sql(statement)
         types = [_SPARK_TYPES.get(str(kind).lower(), str(kind).lower()) for kind in result.types]
         return list(zip(result.columns, types, strict=True)), result.fetchall()
