@@ -39,8 +39,3 @@ def keyed_rows(documents: DataFrame) -> DataFrame:
 def row_hash(row: Column) -> Column:
     """A hash of a struct with fields of any type, to break ties between rows."""
     return F.xxhash64(row.cast("string"))
-
-
-def digest(content: Column) -> Column:
-    """128 bits of SHA-256, which stand for the content where it is only compared."""
-    return F.unhex(F.substring(F.sha2(content, 256), 1, 32))

@@ -11,7 +11,8 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coverloom.llm.documents import digest, doc_key, keyed_texts
+from coverloom.functions.text import digest
+from coverloom.llm.documents import doc_key, keyed_texts
 from coverloom.llm.license_texts import standard_licenses
 from coverloom.operators.joins import lookup
 from coverloom.sources.scratch import materialize

@@ -10,12 +10,13 @@ import heapq
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from coverloom.llm.documents import digest, row_hash
-from coverloom.operators.joins import lookup, salted_join
-from coverloom.operators.ordering import Running, in_blocks
+from coverloom.functions.text import digest
+from coverloom.llm.documents import row_hash
+from coverloom.operators.joins import lookup
+from coverloom.operators.skew import max_blocks
 from coverloom.sources.frames import literal_rows, union_all
 from coverloom.sources.scratch import leaving_only_result, materialize
 
@@ -40,7 +41,7 @@ def equal_text_links(documents: DataFrame) -> DataFrame:
     texts = documents.where("text IS NOT NULL")
     digests = materialize(texts.select("doc_id", digest(F.col("text")).alias("digest")))
     groups = digests.groupBy("digest").agg(F.min("doc_id").alias("other_id"), F.count("*").alias("n"))
-    members = salted_join(digests, groups.where("n > 1"), "digest", ["doc_id"], "inner")
+    members = lookup(digests, groups.where("n > 1"), "digest", ["doc_id"], "inner")
     return members.select("doc_id", "other_id").where("doc_id != other_id")
 
 
@@ -90,24 +91,28 @@ def _places(
     """Per ``id``, the ``places`` of its rows."""
     nodes = materialize(nodes.withColumn("draw", F.xxhash64("node")))
     edges = materialize(_edges(nodes, links))
-    total, mean = nodes.agg(F.zeroifnull(F.sum("size")), F.zeroifnull(F.avg("size"))).first()
     ends = edges.select("node", F.lit(True).alias("is_linked")).distinct()
-    nodes = materialize(nodes.join(ends, "node", "left"))
+    is_large = F.col("size") > nodes.agg(F.avg("size")).scalar()
+    tier = F.when(F.col("is_linked"), "linked").when(is_large, "large").otherwise("small")
+    nodes = materialize(nodes.join(ends, "node", "left").withColumn("tier", tier))
+    amounts = dict(nodes.groupBy("tier").sum("size").collect())
 
-    labels = _levelled(nodes.where("is_linked"), np.zeros(shards))
+    def poured(tier: str, loads: np.ndarray) -> DataFrame:
+        return _levelled(nodes.where(F.col("tier") == tier), amounts.get(tier, 0), loads)
+
+    labels, even = poured("linked", np.zeros(shards)), sum(amounts.values()) / shards
+    loads = _loads(labels, shards)
     for number in range(max_passes):
-        moved = _propagate(labels, edges, _loads(labels, shards), total / shards, slack, number)
-        if moved is None:
+        if (moved := _propagate(labels, edges, loads, even, slack, number)) is None:
             break
-        labels = moved
-    for tier in (F.col("size") > mean, F.col("size") <= mean):
-        free = nodes.where(F.isnull("is_linked") & tier)
-        labels = labels.unionByName(_levelled(free, _loads(labels, shards)))
+        labels, loads = moved, _loads(moved, shards)
+    labels = labels.union(poured("large", loads))
+    labels = labels.union(poured("small", _loads(labels, shards)))
 
-    shuffled = labels.withColumns({"draw": F.xxhash64("draw"), "one": F.lit(1)})
-    counted = in_blocks(shuffled, ["shard"], ["draw", "node"], Running(total={"nth": "one"}))
-    place = F.struct("node.copy", "shard", (F.col("nth") - 1).alias("slot"))
-    return counted.groupBy("node.id").agg(F.sort_array(F.collect_list(place)).alias("places"))
+    shuffled = labels.withColumns({"draw": F.xxhash64("draw"), "size": F.lit(1)})
+    place = F.struct("node.copy", "shard", F.col("before").alias("slot"))
+    by_id = _lined_up(shuffled, "shard").groupBy("node.id")
+    return by_id.agg(F.sort_array(F.collect_list(place)).alias("places"))
 
 
 def _edges(nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -127,15 +132,31 @@ def _loads(labels: DataFrame, shards: int) -> np.ndarray:
     return np.array([sums.get(shard, 0) for shard in range(shards)], float)
 
 
-def _levelled(nodes: DataFrame, loads: np.ndarray) -> DataFrame:
-    """Pour the nodes, in the order of their draws, into the lowest shards up to a common level."""
-    (amount,) = nodes.agg(F.zeroifnull(F.sum("size"))).first()
+def _lined_up(nodes: DataFrame, *within: str) -> DataFrame:
+    """Add the size of all nodes ``before`` each in the order of their draws.
+
+    Draws are uniform, so their leading bits cut the order into a bounded number of even blocks.
+    """
+    bits = max_blocks(nodes.sparkSession).bit_length()
+    blocks = nodes.withColumn("block", F.shiftright("draw", 64 - bits))
+
+    def sum_before(window: WindowSpec) -> Column:
+        return F.sum("size").over(window) - F.col("size")
+
+    sizes = blocks.groupBy(*within, "block").agg(F.sum("size").alias("size"))
+    start = sum_before(Window.partitionBy(*within).orderBy("block")).alias("start")
+    started = blocks.join(F.broadcast(sizes.select(*within, "block", start)), [*within, "block"])
+    inside = sum_before(Window.partitionBy(*within, "block").orderBy("draw", "node"))
+    return started.withColumn("before", F.col("start") + inside)
+
+
+def _levelled(nodes: DataFrame, amount: int, loads: np.ndarray) -> DataFrame:
+    """Pour nodes of this total size into the lowest shards, up to a common level."""
     level = np.min((np.cumsum(np.sort(loads)) + amount) / np.arange(1, len(loads) + 1))
     ends = F.lit(np.cumsum(np.maximum(level - loads, 0))[:-1].tolist()).cast("array<double>")
-    lined_up = in_blocks(nodes, [], ["draw", "node"], Running(total={"so_far": "size"}))
-    middle = F.col("so_far") - F.col("size") / 2
+    middle = F.col("before") + F.col("size") / 2
     shard = F.size(F.filter(ends, lambda end: end <= middle)).alias("shard")
-    return materialize(lined_up.select("node", "size", "draw", shard))
+    return materialize(_lined_up(nodes).select("node", "size", "draw", shard))
 
 
 def _propagate(
@@ -173,7 +194,7 @@ def _propagate(
 def _wishes(labels: DataFrame, edges: DataFrame, number: int) -> DataFrame:
     """The nodes that have ``gain`` more neighbours in the shard ``wanted`` than in their own."""
     theirs = labels.selectExpr("node AS other", "shard AS wanted")
-    votes = salted_join(edges, theirs, "other", ["node"], "inner").groupBy("node", "wanted").count()
+    votes = lookup(edges, theirs, "other", ["node"], "inner").groupBy("node", "wanted").count()
     tie_break = F.xxhash64("draw", "wanted", F.lit(number))
     tallied = votes.join(labels, "node").groupBy("node", "size", "draw", "shard")
     wishes = tallied.agg(
@@ -191,12 +212,12 @@ def _sure_to_gain(wishes: DataFrame, edges: DataFrame) -> DataFrame:
     So neighbours never just swap shards, and every pass lowers the number of cut links.
     """
     move = F.struct("shard", "wanted", "priority")
-    own = salted_join(edges, wishes.select("node", move.alias("a")), "node", ["other"], "inner")
+    own = lookup(edges, wishes.select("node", move.alias("a")), "node", ["other"], "inner")
     theirs = wishes.select(F.col("node").alias("other"), move.alias("b"))
     loss = """int(b.shard = a.wanted) + int(b.wanted = a.shard)
         - int(b.shard = a.shard) - int(b.wanted = a.wanted)"""
     losses = (
-        salted_join(own, theirs, "other", ["node"], "inner")
+        lookup(own, theirs, "other", ["node"], "inner")
         .where("b.priority > a.priority")
         .groupBy("node")
         .agg(F.expr(f"sum(greatest({loss}, 0))").alias("loss"))

@@ -15,8 +15,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from coverloom.functions.text import digest
 from coverloom.llm.arrays import Bags, as_sets, lists, sliced
-from coverloom.llm.documents import DOC_KEY, digest, doc_key, keyed_rows, row_hash
+from coverloom.llm.documents import DOC_KEY, doc_key, keyed_rows, row_hash
 from coverloom.operators.components import connected_components
 from coverloom.operators.joins import lookup, salted_join
 from coverloom.operators.ordering import first_per_key
