@@ -12,15 +12,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StructType, VariantType
 
+from coverloom.functions.oversized_json import parse_oversized
 from coverloom.schemas import DATE, INT, JSON_NAMES, NUMBER, TEXT, record
 from coverloom.session import configure
 
 _ISO_DATE = "^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _MONTH_FIRST_DATE = r"^([0-9]{1,2})-([0-9]{1,2})-((?!0000)[0-9]{4})\z"
-# A string, a bracket, or whatever lies between those.
-_TOKEN = r'"(?:[^"\\]++|\\.)*+"|[\[\]{}]|[^"\[\]{}]+'
-_VARIANT_LEVELS = 200
-_KEPT_LEVELS = 16
+# Spark builds variants by recursion, so deeper texts are left to a parser that needs none.
+_SPARK_LEVELS = 200
 _NO_LIMIT = 2**31 - 1
 NO_VIOLATIONS = "CAST(array() AS array<struct<path: string, problem: string>>)"
 
@@ -49,18 +48,16 @@ def evaluated_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.select("*", F.explode(F.array(value)).alias(name))
 
 
-def with_variant(rows: DataFrame, text: str, name: str) -> DataFrame:
-    """Add the parsed form of a text column; null unless the whole text is one strict JSON value.
+def with_variant(rows: DataFrame, text: str, shape: StructType, name: str) -> DataFrame:
+    """Add a text column parsed for a shape; null unless the whole text is one strict JSON value.
 
-    Variants are built by recursion, so a very deep object is checked whole but loses the levels
-    that no shape reaches.
+    There is no limit on depth or on the length of a name, number or string. Only the texts that
+    Spark's parser refuses are passed to Python for a second reading.
     """
     configure(rows.sparkSession)
-    # Properties that a struct lacks are checked and skipped without recursion, at any depth.
-    is_deep_object = f"{_parsed(text, 'struct<seal: bigint>', max_depth=_NO_LIMIT)} IS NOT NULL"
-    shallow = f"transform(array({_top_levels(text)}), kept -> {_parsed('kept', 'variant')})[0]"
-    value = f"coalesce({_parsed(text, 'variant')}, if({is_deep_object}, {shallow}, NULL))"
-    return rows.selectExpr("*", f"{value} AS {name}")
+    tried = evaluated_once(rows, name, F.expr(_parsed(text)))
+    again = parse_oversized(F.when(F.isnull(name), F.col(text)), _levels(shape))
+    return tried.withColumn(name, F.coalesce(name, again))
 
 
 def with_typed(rows: DataFrame, variant: str, shape: StructType, name: str) -> DataFrame:
@@ -75,7 +72,7 @@ def with_typed(rows: DataFrame, variant: str, shape: StructType, name: str) -> D
 
 def with_decoded(rows: DataFrame, text: str, shape: StructType, name: str) -> DataFrame:
     """:func:`with_variant` and :func:`with_typed` in one step."""
-    return with_typed(with_variant(rows, text, "_json"), "_json", shape, name).drop("_json")
+    return with_typed(with_variant(rows, text, shape, "_json"), "_json", shape, name).drop("_json")
 
 
 def text_at(variant: str, *paths: str) -> str:
@@ -107,28 +104,24 @@ def violations(variant: str, shape: StructType, closed: bool = False) -> Column:
     return F.expr(f"if({variant} IS NULL, array({unreadable}), {found})")
 
 
-def _parsed(text: str, kind: str, max_depth: int = _VARIANT_LEVELS) -> str:
+def _parsed(text: str) -> str:
     """Parse the text as the first of two list elements.
 
     The second holds its hash, and comes out in the right place only if nothing trails the first.
     """
     options = f"""map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
-        'maxNestingDepth', '{max_depth}', 'maxStringLen', '{_NO_LIMIT}')"""
+        'maxNestingDepth', '{_SPARK_LEVELS}',
+        'maxNumLen', '{_NO_LIMIT}', 'maxStringLen', '{_NO_LIMIT}')"""
     seal = f"""'{{"seal":' || xxhash64({text}) || '}}'"""
-    pair = f"from_json('[' || {text} || ',' || {seal} || ']', 'array<{kind}>', {options})"
+    pair = f"from_json('[' || {text} || ',' || {seal} || ']', 'array<variant>', {options})"
     return f"transform(array({pair}), pair -> if(to_json(get(pair, 1)) = {seal}, pair[0], NULL))[0]"
 
 
-def _top_levels(text: str) -> str:
-    """Valid JSON with the objects and lists below ``_KEPT_LEVELS`` emptied."""
-    step = "CASE WHEN token IN ('{', '[') THEN 1 WHEN token IN ('}', ']') THEN -1 ELSE 0 END"
-    return f"""aggregate(
-        regexp_extract_all({text}, r'{_TOKEN}', 0),
-        struct(0 AS depth, '' AS kept),
-        (so_far, token) -> struct(
-            so_far.depth + {step} AS depth,
-            if(so_far.depth + least({step}, 0) <= {_KEPT_LEVELS}, so_far.kept || token, so_far.kept)
-                AS kept)).kept"""
+def _levels(shape: DataType) -> int:
+    """How many objects and lists a shape opens inside each other. Dumps wrap leaves in one."""
+    if isinstance(shape, StructType):
+        return 1 + max(_levels(field.dataType) for field in shape)
+    return 1 + (_levels(shape.elementType) if isinstance(shape, ArrayType) else 0)
 
 
 def _undecided(leaf: DataType) -> DataType:

@@ -24,7 +24,7 @@ def decode_exports(staged: DataFrame, shape: StructType = PLAN) -> DataFrame:
     Dumps of a document store, portal uploads and broker feeds all come out alike: the store's own
     fields are dropped at every level, and each source's way of writing the date is understood.
     """
-    parsed = with_variant(staged, "plan_data", "payload").drop("plan_data")
+    parsed = with_variant(staged, "plan_data", shape, "payload").drop("plan_data")
     store_id = F.expr(text_at("payload", "$._id", '$._id["$oid"]'))
     identified = evaluated_once(parsed, "store_id", store_id)
     return with_typed(identified, "payload", shape, "plan").drop("payload")

@@ -3,6 +3,7 @@
 import json
 import sys
 from collections.abc import Iterator
+from itertools import batched
 from json.scanner import py_make_scanner
 
 import pyarrow as pa
@@ -11,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from coverloom.schemas import INT, LONG, TEXT, record
 
+_NODES_PER_BATCH = 2000
 _NODE = record(
     staging_id=LONG,
     path=TEXT,
@@ -69,17 +71,18 @@ def flatten_payloads(staged: DataFrame) -> DataFrame:
                     step = name.replace("~", "~0").replace("/", "~1")
                     pending.append((member, f"{path}/{step}", own_id, name, depth + 1))
 
-    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def all_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
-            found = []
-            for staging_id, payload in zip(*batch.to_pydict().values(), strict=True):
+            for staging_id, payload in zip(batch[0].to_pylist(), batch[1], strict=True):
                 try:
-                    root = decoded(payload or "")
+                    root = decoded(payload.as_py() or "")
                 except ValueError:
                     continue
                 if isinstance(root, dict):
-                    found.extend((staging_id, *node) for node in nodes_of(root))
-            if found:
-                yield pa.record_batch(list(zip(*found, strict=True)), schema=schema)
+                    yield from ((staging_id, *node) for node in nodes_of(root))
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for nodes in batched(all_nodes(batches), _NODES_PER_BATCH):
+            yield pa.record_batch(list(zip(*nodes, strict=True)), schema=schema)
 
     return staged.select("staging_id", "plan_data").mapInArrow(walk, _NODE)

@@ -22,7 +22,7 @@ WRITE_METHODS = ("POST", "PUT", "PATCH", "DELETE")
 
 def body_violations(requests: DataFrame) -> DataFrame:
     """One row per violation of the plan schema (POST, PUT) or the patch schema (PATCH)."""
-    return with_variant(requests, "body", "payload").select("request_id", F.inline(_violations()))
+    return _with_payload(requests).select("request_id", F.inline(_violations()))
 
 
 def parse(requests: DataFrame) -> DataFrame:
@@ -30,7 +30,7 @@ def parse(requests: DataFrame) -> DataFrame:
 
     Only a POST takes the plan's id from its body. The ``body`` is kept where it is invalid.
     """
-    checked = evaluated_once(with_variant(requests, "body", "payload"), "violations", _violations())
+    checked = evaluated_once(_with_payload(requests), "violations", _violations())
     target = F.expr(f"if(http_method = 'POST', {text_at('payload', '$.objectId')}, plan_id)")
     is_valid = F.size("violations") == 0
     typed = checked.withColumns(
@@ -78,6 +78,10 @@ def conditional_reads(documents: DataFrame, requests: DataFrame) -> DataFrame:
     return answered.select("request_id", "plan_id", "outcome", "doc_id", "current_tag", "content.*")
 
 
+def _with_payload(requests: DataFrame) -> DataFrame:
+    return with_variant(requests, "body", PLAN, "payload")
+
+
 def _violations() -> Column:
     method = F.col("http_method")
     return (

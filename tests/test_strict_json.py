@@ -1,10 +1,13 @@
 """Untrusted JSON. All payloads here are made up, and most are broken on purpose."""
 
 import json
+import random
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
+from coverloom.functions.oversized_json import parse_oversized
 from coverloom.operators.exports import decode_exports
 from coverloom.operators.payload_tree import flatten_payloads
 from coverloom.operators.requests import body_violations
@@ -135,3 +138,41 @@ def test_a_very_deep_extra_is_checked_and_left_out(spark, innermost, is_json):
 def test_a_very_long_remark_is_no_obstacle(spark):
     payload = json.dumps({"remark": "x" * 21_000_000, "objectId": "plan-01"})
     assert decoded(spark, "plan.object_id", payload) == ["plan-01"]
+
+
+@pytest.mark.parametrize(
+    ("name", "value"), [("n", "9" * 1001), ("n" * 50_001, "9" * 5000)], ids=["number", "name"]
+)
+def test_a_huge_number_or_name_is_just_another_property(spark, name, value):
+    def body(schema):
+        return f'{{"{name}": {value}, ' + json.dumps(model.to_json(original, schema))[1:]
+
+    original = plan("plan-01", 1 / 3, 12.5, [link("a"), link("😀")])
+    assert decoded(spark, "plan", body(model.PLAN)) == [original]
+    log = [request(1, "POST", body=body(model.PLAN)), request(2, "PATCH", body=body(model.PATCH))]
+    assert_rows(body_violations(table(spark, "plan_requests", log)), [(2, f"/{name}", "not_allowed")])
+
+
+def test_a_deep_list_is_json_of_the_wrong_type(spark):
+    depths = [50, 250, 30_000]
+    log = [request(depth, "POST", body="[" * depth + "]" * depth) for depth in depths]
+    found = body_violations(table(spark, "plan_requests", log))
+    assert_rows(found, [(depth, "", "wrong_type") for depth in depths])
+
+
+def test_the_second_parser_accepts_exactly_strict_json(spark):
+    def strictly(text):
+        try:
+            return [json.loads(text, parse_constant=int)]
+        except ValueError:
+            return None
+
+    chance, texts = random.Random(1), list(NOT_STRICT_OBJECTS)
+    for _ in range(2000):
+        letters = list(r'{"a": [1, -0.5e1, {"b": null}, [], {}], "c\n": "\u00e9", "d": true}')
+        for _ in range(chance.randrange(3)):
+            letters[chance.randrange(len(letters))] = chance.choice([*'{}[]:," 0', ""])
+        texts.append("".join(letters))
+    parsed = staged(spark, *texts).select("plan_data", F.to_json(parse_oversized(F.col("plan_data"), 9)))
+    for text, found in parsed.collect():
+        assert (found and [json.loads(found)]) == strictly(text), text
