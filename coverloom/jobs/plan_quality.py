@@ -1,9 +1,11 @@
 """The quality runs, which grade documents and keep the grades.
 
 They write three tables to a store: ``plan_results`` and ``batch_summary`` for the last full run,
-and ``validation_history`` with a row for every validation so far.
+and ``validation_history`` with a row for every validation so far. Every run adds to the history. To
+make a retry harmless, give the run a ``run_id``: one that the history has already does nothing.
 """
 
+import uuid
 from collections.abc import Sequence
 from datetime import date
 
@@ -20,13 +22,18 @@ SUMMARY = "batch_summary"
 HISTORY = "validation_history"
 
 _GRADE = ["batch_date", "doc_id", "plan_id", "org", "status", "failed_rules", "warning_rules"]
-_BATCH = ["batch_kind", "batch_date"]
 
 
 def grade_collection(
-    documents: DataFrame, target: Store, run_date: date, rules: Sequence[Rule] = RULES
+    documents: DataFrame,
+    target: Store,
+    run_date: date,
+    rules: Sequence[Rule] = RULES,
+    run_id: str | None = None,
 ) -> None:
-    """Grade every document. Repeating a run date replaces that batch in the history."""
+    """Grade every document."""
+    if _has_run(target, run_id):
+        return
     graded = quality.grade(documents, F.lit(run_date), rules).withColumns(
         {"plan_id": F.col("object_id"), "categories": quality.category_counts(rules)}
     )
@@ -36,20 +43,30 @@ def grade_collection(
         concurrently(
             tables.spark,
             lambda: tables.replace(SUMMARY, quality.summary(results)),
-            lambda: _record(tables, results, "collection"),
+            lambda: _record(tables, results, "collection", run_id),
         )
 
 
-def grade_changes(changes: DataFrame, target: Store, rules: Sequence[Rule] = RULES) -> None:
-    """Grade the documents of whole days of the change feed, each day as one batch."""
+def grade_changes(
+    changes: DataFrame, target: Store, rules: Sequence[Rule] = RULES, run_id: str | None = None
+) -> None:
+    """Grade documents of the change feed; each joins the batch of the day on which it changed."""
+    if _has_run(target, run_id):
+        return
     documents = changes.where("full_document IS NOT NULL").select(
         "changed_at", "doc_id", "full_document.*"
     )
     graded = quality.grade(documents, F.col("changed_at").cast("date"), rules)
     with target.commit() as tables:
-        _record(tables, graded.withColumn("plan_id", F.col("object_id")), "changes")
+        _record(tables, graded.withColumn("plan_id", F.col("object_id")), "changes", run_id)
+
+
+def _has_run(target: Store, run_id: str | None) -> bool:
+    if run_id is None or HISTORY not in target.written:
+        return False
+    return not target.read(HISTORY).where(F.col("run_id") == run_id).isEmpty()
 
 
-def _record(tables: Draft, graded: DataFrame, kind: str) -> None:
-    grades = graded.select(F.lit(kind).alias("batch_kind"), *_GRADE)
-    tables.upsert(HISTORY, grades, _BATCH, replacing=grades.select(_BATCH).distinct())
+def _record(tables: Draft, graded: DataFrame, kind: str, run_id: str | None) -> None:
+    run = F.lit(run_id or uuid.uuid4().hex).alias("run_id"), F.lit(kind).alias("batch_kind")
+    tables.append(HISTORY, graded.select(*run, *_GRADE))

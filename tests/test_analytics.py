@@ -11,7 +11,7 @@ from coverloom.operators import nodes, outliers, quality, rollups
 from coverloom.operators.quality_rules import RULES, Rule
 from coverloom.plans import reports
 from coverloom.sources.store import Store
-from tests.support.builders import documents, link, plan, shares
+from tests.support.builders import change, documents, link, plan, shares, table
 from tests.support.compare import assert_rows
 
 RUN_DATE = date(2026, 1, 1)
@@ -98,11 +98,22 @@ def test_rules_can_be_added(spark):
     assert_rows(quality.breaches(graded), expected)
 
 
-def test_the_quality_job_keeps_details_and_one_batch_per_date(spark, tmp_path):
+@pytest.mark.parametrize("kind", ["collection", "changes"])
+def test_every_run_of_a_date_adds_to_the_history_but_a_retry_does_not(spark, tmp_path, kind):
+    store = Store(spark, str(tmp_path))
+    for count, run_id in [(3, None), (1, "evening"), (1, "evening")]:
+        if kind == "collection":
+            plans = documents(spark, *[plan("plan-01")] * count)
+            plan_quality.grade_collection(plans, store, RUN_DATE, run_id=run_id)
+        else:
+            changes = table(spark, "plan_changes", [change(1, "d000", plan("plan-01"))] * count)
+            plan_quality.grade_changes(changes, store, run_id=run_id)
+    assert store.read(plan_quality.HISTORY).count() == 4
+
+
+def test_the_quality_job_keeps_details(spark, tmp_path):
     store, plans = Store(spark, str(tmp_path)), documents(spark, plan("short", links=[None]))
-    for day in (1, 2, 2):
-        plan_quality.grade_collection(plans, store, date(2026, 1, day))
-    assert store.read(plan_quality.HISTORY).count() == 2
+    plan_quality.grade_collection(plans, store, RUN_DATE)
     assert_rows(store.read(plan_quality.SUMMARY).where("is_total"), [(True, None, 1, 0, 0, 0, 1)])
     results = store.read(plan_quality.RESULTS)
     assert results.select(F.inline("results")).where("message <> ''").count() == len(RULES)
