@@ -34,14 +34,32 @@ def top(rows: DataFrame, order: Order, limit: int) -> DataFrame:
 
 def numbered(rows: DataFrame, order: Order) -> DataFrame:
     """All rows, with their ``place`` from 1 as the second column, by a distributed sort."""
-    blocks = _sorted_blocks(rows.repartitionByRange(*order), order)
+    first, *others = rows.columns
+    placed = _placed(_sorted_blocks(rows.repartitionByRange(*order), order), F.lit(True))
+    return placed.select(first, "place", *others)
+
+
+def numbered_where(rows: DataFrame, condition: Column) -> DataFrame:
+    """Add a gapless ``place`` from 1, in no particular order, to the rows that meet a condition."""
+    return _placed(_sorted_blocks(rows, [condition.desc()]), condition)
+
+
+def _placed(blocks: DataFrame, is_counted: Column) -> DataFrame:
     # One row per partition, so both the window and the broadcast are bounded.
-    sizes = blocks.groupBy("_block").agg(F.count("*").alias("size"), F.min("_row").alias("start"))
+    size, start = F.count_if(is_counted).alias("size"), F.min("_row").alias("start")
     before = F.sum("size").over(Window.orderBy("_block")) - F.col("size")
-    shifts = sizes.select("_block", (before - F.col("start") + 1).alias("_shift"))
-    first, *others = rows.columns
-    place = F.expr("_row + _shift").alias("place")
-    return blocks.join(F.broadcast(shifts), "_block").select(first, place, *others)
+    shift = (before - F.col("start") + 1).alias("_shift")
+    shifts = blocks.groupBy("_block").agg(size, start).select("_block", shift)
+    place = F.when(is_counted, F.expr("_row + _shift"))
+    placed = blocks.join(F.broadcast(shifts), "_block", "left").withColumn("place", place)
+    return placed.drop("_block", "_row", "_shift")
+
+
+def equal_blocks(rows: DataFrame, order: Order) -> DataFrame:
+    """Cut the sorted rows into at most :func:`max_blocks` ranges, with ``_block`` and ``_row``."""
+    spark, rows = rows.sparkSession, materialize(rows)
+    count = min(rows.count() // min_block_rows(spark) + 2, max_blocks(spark))
+    return _sorted_blocks(rows.repartitionByRange(count, *order), order)
 
 
 @dataclass(frozen=True)
@@ -83,9 +101,7 @@ def in_blocks(rows: DataFrame, key: Sequence[str], order: Order, wanted: Running
     The sorted rows are cut into blocks of equal size, the window runs inside each block, and each
     block is told what the key's other blocks hand over to it.
     """
-    spark, rows = rows.sparkSession, materialize(rows)
-    count = min(rows.count() // min_block_rows(spark) + 2, max_blocks(spark))
-    blocks = _sorted_blocks(rows.repartitionByRange(count, *key, *order), [*key, *order])
+    blocks = equal_blocks(rows, [*key, *order])
     part = [*key, "_block"]
     same_part = [F.expr(f"{name} <=> _of_{name}") for name in part]
     handed_over = F.broadcast(_handed_over(blocks, key, wanted))

@@ -7,13 +7,13 @@ writes are answered after it from the state that precedes them, and a join build
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coverloom.functions.plan import as_struct
-from coverloom.operators.ordering import Running, first_per_key, in_blocks, in_order
+from coverloom.operators.ordering import Running, first_per_key, in_order
 from coverloom.operators.requests import WRITE_METHODS, addressable, find_plans, new_doc_id, parse
-from coverloom.operators.skew import hot_keys_apart
+from coverloom.operators.skew import min_block_rows
 from coverloom.operators.write_sequences import decide
 from coverloom.schemas import SNAPSHOT_POSITION
 from coverloom.sources.frames import union_all
@@ -66,21 +66,11 @@ class Replay:
 
     def changes(self) -> DataFrame:
         """Each applied write with the resulting ``plan``, which for a delete is the removed one."""
-        applied = self.decisions.where("is_applied").withColumn("base", F.xxhash64(*_BASE))
-        built = hot_keys_apart(
-            applied,
-            "base",
-            usual=lambda decisions: _assembled(self._with_bodies(decisions)),
-            hot=lambda decisions: _assembled_in_blocks(self._with_bodies(decisions)),
-        )
-        return built.where(_IS_REQUEST).selectExpr(
-            "request_id", "received_at", "target_id", f"{_APPLIED_OUTCOME} AS outcome", "plan"
-        )
+        return self._built(self._applied())
 
     def changed_ids(self) -> DataFrame:
         """The ``object_id`` of every plan that some request changed."""
-        applied = self.decisions.where(f"is_applied AND {_IS_REQUEST}")
-        return applied.selectExpr("target_id AS object_id").distinct()
+        return self._applied().selectExpr("target_id AS object_id").distinct()
 
     def changed_documents(self, changes: DataFrame) -> DataFrame:
         """What the last of each plan's :meth:`changes` leaves stored."""
@@ -93,17 +83,48 @@ class Replay:
     def snapshot(self) -> DataFrame:
         """The collection after the last request, with one document per plan id."""
         untouched = addressable(self.documents).join(self.changed_ids(), "object_id", "left_anti")
-        return self.changed_documents(self.changes()).unionByName(untouched)
+        last = first_per_key(self._applied(), ["target_id"], [F.desc("request_id")])
+        return self.changed_documents(self._built(last)).unionByName(untouched)
+
+    def _applied(self) -> DataFrame:
+        return self.decisions.where(f"is_applied AND {_IS_REQUEST}")
 
     def _with_bodies(self, decisions: DataFrame) -> DataFrame:
         write = ["target_id", "request_id"]
-        bodies = self.writes.select(*write, "received_at", "http_method", "doc_id", "plan")
+        bodies = self.writes.select(*write, "doc_id", "plan")
         return bodies.join(decisions.select(*write, "base_id", "added"), write)
 
+    def _built(self, wanted: DataFrame) -> DataFrame:
+        """The plans after some applied writes, and after no others.
+
+        One aggregation lines up all that was ever appended to a base, which is one document, and
+        each write takes as much of it as there was by then. A base's writes are dealt out in parts
+        that have about equally many links to copy.
+        """
+        spark = wanted.sparkSession
+        altering = self.decisions.where("is_applied AND (request_id = base_id OR added IS NOT NULL)")
+        own_links = "transform(added, place -> plan.linked_plan_services[place])"
+        appends = f"collect_list(struct(request_id, {own_links} AS links)) FILTER (WHERE size(added) > 0)"
+        lineages = self._with_bodies(altering).groupBy(*_BASE).agg(
+            F.min_by("plan", "request_id").alias("base"),
+            F.expr(f"flatten(sort_array({appends}).links) AS appended"),
+        )
+        copied = f"bigint(services_count) * services_count div {2 * min_block_rows(spark)}"
+        dealt = wanted.withColumn("part", F.expr(f"xxhash64(stretch, {copied})"))
+        copies = lineages.join(dealt.select(*_BASE, "part").distinct(), _BASE)
+        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        joined = dealt.repartition(tasks, *_BASE, "part").join(copies.hint("merge"), [*_BASE, "part"])
+        outcome = F.expr(_APPLIED_OUTCOME).alias("outcome")
+        return joined.select("request_id", "received_at", "target_id", outcome, _plan_so_far())
+
 
 def replay(documents: DataFrame, requests: DataFrame) -> Replay:
     """Decide ``requests`` by rising ``request_id``, starting from the plans in ``documents``."""
-    parsed = materialize(parse(requests))
+    return replay_parsed(documents, materialize(parse(requests)))
+
+
+def replay_parsed(documents: DataFrame, parsed: DataFrame) -> Replay:
+    """:func:`replay` for a written table of parsed requests."""
     stored = materialize(_as_first_writes(find_plans(documents, parsed.select("target_id"))))
     writes = union_all([stored, parsed.where(_MAY_WRITE).withColumn("doc_id", new_doc_id())])
     return Replay(documents, parsed, writes, decide(writes))
@@ -120,25 +141,9 @@ def _as_first_writes(documents: DataFrame) -> DataFrame:
     )
 
 
-def _assembled(writes: DataFrame) -> DataFrame:
-    """Make each applied write's ``plan`` that of its base plus the links appended since."""
-    so_far = Window.partitionBy(*_BASE).orderBy("request_id")
-    own_links = F.expr("transform(added, place -> plan.linked_plan_services[place])")
-    parts = writes.withColumns(
-        {
-            "base": F.first("plan").over(so_far),
-            "appended": F.flatten(F.collect_list(own_links).over(so_far)),
-        }
-    )
-    links = F.expr("""if(size(appended) = 0, base.linked_plan_services,
-        concat(coalesce(base.linked_plan_services, array()), appended))""")
-    plan = F.col("base").withField("linked_plan_services", links)
-    return parts.withColumn("plan", plan).select(writes.columns)
-
-
-def _assembled_in_blocks(writes: DataFrame) -> DataFrame:
-    """Of very many writes on one base, most add nothing. They take the plan before them."""
-    alters = F.expr("request_id = base_id OR added IS NOT NULL")
-    both = union_all([_assembled(writes.where(alters)), writes.where(~alters).drop("plan")])
-    filled = in_blocks(both, _BASE, ["request_id"], Running(previous={"before": "plan"}))
-    return filled.withColumn("plan", F.coalesce("plan", "before")).select(writes.columns)
+def _plan_so_far() -> Column:
+    """The ``base`` with enough of ``appended`` for ``services_count`` links; for a delete, all."""
+    own = "coalesce(base.linked_plan_services, array())"
+    taken = f"coalesce(services_count - size({own}), size(appended))"
+    links = f"if({taken} = 0, base.linked_plan_services, {own} || slice(appended, 1, {taken}))"
+    return F.col("base").withField("linked_plan_services", F.expr(links)).alias("plan")

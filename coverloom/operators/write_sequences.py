@@ -1,39 +1,49 @@
 """Deciding which of a plan's writes apply.
 
 A write applies if the write before it left the tag that it expects, so this is a scan in order.
-It holds only a digest and the link ids, and a plan's writes fall into *stretches* that can be
-scanned independently:
+An ordinary plan is scanned as one *stretch*. A hot plan's writes are cut into stretches of equal
+size, whatever they are, and all stretches are scanned side by side:
 
-* after a DELETE the plan is absent, whatever came before;
-* after a PUT that applies, the plan is that PUT's body, whatever came before.
+1. Not knowing the plan at its start, a stretch finds its feet at a DELETE, or at a write that
+   presents the tag of the body before it. It hands on the plan that it ends with, if it changed.
+2. Each stretch is scanned again from the plan that was last handed on before it, and once more
+   whenever that plan turns out to be another.
 
-An ordinary plan is scanned as one stretch. A hot plan is cut at every DELETE and at PUTs that
-probably apply. Each such guess is then checked by the stretch that ends with it, so the result is
-exact: wrong guesses only cost another pass. Its retries are not scanned at all.
+The first stretch is right after one such pass and each further pass settles at least one more, so
+the result is exact. Stale writes hand nothing on, and it takes more than one pass only if a chain
+of appends runs through several stretches, or a chain of replaces never applies.
 """
 
 import hashlib
 from collections.abc import Iterator
+from itertools import batched, groupby
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType
 
-from coverloom.functions.plan import TAG_LENGTH, TAG_SEPARATOR, head_text, link_texts, tag_of
-from coverloom.functions.text import digest
-from coverloom.operators.ordering import Running, in_blocks
-from coverloom.operators.skew import hot_keys_apart, min_block_rows
-from coverloom.schemas import FLAG, INT, LONG, TEXT, record
+from coverloom.functions.plan import TAG_LENGTH, TAG_SEPARATOR, head_text, link_texts
+from coverloom.operators.ordering import equal_blocks
+from coverloom.operators.skew import hot_keys_apart
+from coverloom.schemas import FLAG, INT, LONG, TEXT, TIME, record
 from coverloom.sources.frames import union_all
 from coverloom.sources.scratch import materialize
 
-_REQUEST = {"request_id": LONG, "http_method": TEXT, "etag": TEXT}
-_WRITE = {"target_id": TEXT, "stretch": LONG, **_REQUEST}
-_CONTENT = ["head", "link_ids", "link_texts"]
+_STRETCH = ["target_id", "stretch"]
+_REQUEST = {"request_id": LONG, "received_at": TIME, "http_method": TEXT, "etag": TEXT}
+_WRITE = {"target_id": TEXT, "stretch": INT, **_REQUEST}
+# A plan as the scan knows it. Without a head it stands for an absent plan.
+_CONTENT = record(base_id=LONG, head=TEXT, link_ids=ArrayType(TEXT), link_texts=ArrayType(TEXT))
 _DECISION = record(
-    **_WRITE, is_applied=FLAG, base_id=LONG, added=ArrayType(INT), tag=TEXT, services_count=INT
+    **_WRITE,
+    is_applied=FLAG,
+    base_id=LONG,
+    added=ArrayType(INT),
+    tag=TEXT,
+    services_count=INT,
+    handed_on=_CONTENT,
 )
 
 
@@ -43,122 +53,97 @@ def decide(writes: DataFrame) -> DataFrame:
     ``base_id`` is the request that last gave the plan whole, and ``added`` holds the positions of
     the links that a PATCH appended, or is null if there were none.
     """
-    texts = writes.select(
-        "target_id",
-        "request_id",
-        "http_method",
-        "etag",
-        head_text("plan").alias("head"),
-        F.col("plan.linked_plan_services.object_id").alias("link_ids"),
-        link_texts("plan").alias("link_texts"),
-        digest(F.to_json(F.struct("http_method", "etag", "plan"))).alias("signature"),
-    )
-    return hot_keys_apart(texts, "target_id", _decide_whole, _decide_hot)
+    link_ids = "plan.linked_plan_services.object_id"
+    content = F.struct("request_id", head_text("plan"), link_ids, link_texts("plan"))
+    texts = writes.select("target_id", *_REQUEST, content.cast(_CONTENT).alias("content"))
+    return hot_keys_apart(texts, "target_id", _decide_whole, _decide_hot).drop("handed_on")
 
 
 def _decide_whole(texts: DataFrame) -> DataFrame:
-    return materialize(_scan(texts.withColumn("stretch", F.lit(None).cast(LONG))))
+    return materialize(_scan(texts.withColumn("stretch", F.lit(None).cast(INT))))
 
 
 def _decide_hot(texts: DataFrame) -> DataFrame:
-    """A write that repeats the one before it changes nothing, so it takes over that one's state."""
-    compared = materialize(_with_previous(texts, before="signature"))
-    scanned = _decide_in_stretches(compared.where("NOT signature <=> before"))
-    retries = compared.where("signature = before").select("target_id", *_REQUEST)
-    states = scanned.withColumn("state", F.struct("base_id", "tag", "services_count"))
-    answered = _with_previous(union_all([states, retries]), found="state").where("state IS NULL")
-    applies = "http_method IN ('PUT', 'PATCH') AND etag <=> found.tag AS is_applied"
-    settled = answered.selectExpr("target_id", *_REQUEST, applies, "found.*")
-    return union_all([scanned, materialize(settled)])
-
-
-def _decide_in_stretches(texts: DataFrame) -> DataFrame:
-    """Guesses get fewer with each pass, so the passes end even if every guess is wrong."""
-    guesses = _probably_applied(texts)
-    # A fraction of them makes the stretches short enough, and is less likely to hold a wrong one.
-    spacing = min_block_rows(texts.sparkSession) // 200 + 1
-    while True:
-        guesses = materialize(guesses.where(F.pmod(F.xxhash64("request_id"), spacing) == 0))
-        decisions = materialize(_scan(_cut(texts, guesses)).where("NOT request_id <=> stretch"))
-        wrong = decisions.where("NOT is_applied").join(guesses, "request_id", "left_semi")
-        if wrong.isEmpty():
-            return decisions
-        guesses = guesses.join(decisions.where("is_applied"), "request_id", "left_semi")
-        spacing *= 2
-
-
-def _probably_applied(texts: DataFrame) -> DataFrame:
-    """The PUTs that are the first to present their tag, and whose result some write presents."""
-    presented = texts.groupBy("target_id", "etag").agg(F.min("request_id").alias("request_id"))
-    results = texts.where("http_method = 'PUT'").select(
-        "target_id", "request_id", tag_of(F.col("head"), F.col("link_texts")).alias("etag")
-    )
-    firsts = results.join(presented, ["target_id", "request_id"], "left_semi")
-    return firsts.join(presented, ["target_id", "etag"], "left_semi").select("request_id")
-
-
-def _cut(texts: DataFrame, guesses: DataFrame) -> DataFrame:
-    """Name each write's stretch after the cut before it.
-
-    A guessed PUT ends one stretch, and a copy of it opens the next as a POST, which always applies.
-    """
-    marked = texts.join(guesses.withColumn("is_guess", F.lit(True)), "request_id", "left")
-    cuts = marked.selectExpr("*", "if(is_guess OR http_method = 'DELETE', request_id, NULL) AS cut")
-    openers = marked.where("is_guess").withColumns(
-        {"http_method": F.lit("POST"), "stretch": F.col("request_id")}
-    )
-    return union_all([_with_previous(cuts, stretch="cut"), openers])
-
-
-def _with_previous(writes: DataFrame, **previous: str) -> DataFrame:
-    return in_blocks(writes, ["target_id"], ["request_id"], Running(previous))
+    writes = equal_blocks(texts, ["target_id", "request_id"]).withColumnRenamed("_block", "stretch")
+    scanned = materialize(_scan(writes))
+    starts = changed = materialize(_starts(scanned))
+    while not changed.isEmpty():
+        # There are at most two stretches per block, so their names can be broadcast.
+        names = F.broadcast(changed.select(_STRETCH))
+        again = _scan(union_all([changed, writes.join(names, _STRETCH, "left_semi")]))
+        scanned = materialize(scanned.join(names, _STRETCH, "left_anti").unionByName(again))
+        before, starts = starts, materialize(_starts(scanned))
+        changed = materialize(starts.subtract(before))
+    return scanned.where("request_id IS NOT NULL")
+
+
+def _starts(scanned: DataFrame) -> DataFrame:
+    """The ``content`` that each stretch starts from, by what the scans so far have handed on."""
+    earlier = Window.partitionBy("target_id").orderBy("stretch")
+    content = F.last("handed_on", True).over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+    return scanned.where("request_id IS NULL").select(*_STRETCH, content.alias("content"))
 
 
 def _scan(texts: DataFrame) -> DataFrame:
+    """Decide each stretch. A row without a request is a start going in, and an end coming out."""
     schema = to_arrow_schema(_DECISION)
 
-    # Both are nested so that they travel with the task, and workers need not import them.
+    # These are nested so that they travel with the task, and workers need not import them.
     class StoredPlan:
-        def __init__(self, base_id: int, head: str):
-            self.base_id, self.link_ids, self.count, self.tag = base_id, set(), 0, None
-            self.digest = hashlib.md5(head.encode(), usedforsecurity=False)
-
-        def append(self, ids: list[str], link_texts: list[str]) -> list[int]:
+        def __init__(self, content: dict):
+            self.base_id, self.head = content["base_id"], content["head"]
+            self.link_ids, self.texts, self.tag = {}, [], None
+            self.digest = hashlib.md5(self.head.encode(), usedforsecurity=False)
+            self.append(content)
+
+        def append(self, content: dict) -> list[int]:
+            ids = content["link_ids"] or []
             places = [place for place, link_id in enumerate(ids) if link_id not in self.link_ids]
-            self.link_ids.update(ids)
-            self.count += len(places)
-            self.digest.update("".join(TAG_SEPARATOR + link_texts[at] for at in places).encode())
+            added = [content["link_texts"][place] for place in places]
+            self.link_ids.update(dict.fromkeys(ids))
+            self.texts += added
+            self.digest.update("".join(TAG_SEPARATOR + text for text in added).encode())
             self.tag = self.digest.hexdigest()[:TAG_LENGTH]
             return places
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        stretch = stored = None
+        def content(self) -> tuple:
+            return self.base_id, self.head, list(self.link_ids), self.texts
+
+    def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
-            heads, link_ids, texts = batch.select(_CONTENT).columns
-            writes = zip(*batch.select(list(_WRITE)).to_pydict().values(), strict=True)
-            decisions = []
-            for row, write in enumerate(writes):
-                request_id, method, etag = write[2:]
-                if write[:2] != stretch:
-                    stretch, stored = write[:2], None
-                if stored is None:
-                    applies = method == "POST"
-                else:
-                    applies = method == "DELETE" or (method != "POST" and etag == stored.tag)
-
-                if applies and method in ("POST", "PUT"):
-                    stored = StoredPlan(request_id, heads[row].as_py())
-                base_id, added = stored and stored.base_id, None
-                if applies and method == "DELETE":
-                    stored = None
-                elif applies:
-                    places = stored.append(link_ids[row].as_py() or [], texts[row].as_py())
-                    added = places if places and method == "PATCH" else None
-                after = (stored.tag, stored.count) if stored else (None, None)
-                decisions.append((*write, applies, base_id, added, *after))
-            if decisions:
-                yield pa.record_batch(list(zip(*decisions, strict=True)), schema=schema)
-
-    grouped = texts.select(*_WRITE, *_CONTENT).repartition("target_id", "stretch")
-    ordered = grouped.sortWithinPartitions("target_id", "stretch", "request_id")
-    return ordered.mapInArrow(scan, _DECISION)
+            writes = batch.select(list(_WRITE)).to_pydict().values()
+            yield from zip(*writes, batch["content"], strict=True)
+
+    def decisions(target_id: str, stretch: int | None, rows: Iterator[tuple]) -> Iterator[tuple]:
+        stored, is_sure, is_changed = None, stretch is None, False
+        for *write, content in rows:
+            request_id, _, method, etag = write[2:]
+            if stored is None:
+                applies = method == "POST" and is_sure
+            else:
+                applies = method == "DELETE" or (method != "POST" and etag == stored.tag)
+
+            if request_id is None or (method in ("POST", "PUT") and (applies or not is_sure)):
+                whole = content.as_py()
+                stored = StoredPlan(whole) if whole and whole["head"] else None
+            base_id = stored and stored.base_id
+            added = stored.append(content.as_py()) if applies and method == "PATCH" else None
+            if method == "DELETE":
+                stored = None
+            is_changed |= bool(added) or method == "DELETE" or (applies and method != "PATCH")
+            is_sure |= applies or method in (None, "DELETE")
+            if request_id is not None:
+                after = (stored.tag, len(stored.texts)) if stored else (None, None)
+                yield *write, applies, base_id, added or None, *after, None
+        if stretch is not None:
+            end = stored.content() if stored else (None,) * len(_CONTENT)
+            yield target_id, stretch, *[None] * (len(schema) - 3), end if is_changed else None
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        stretches = groupby(rows_of(batches), lambda row: row[:2])
+        decided = (row for name, rows in stretches for row in decisions(*name, rows))
+        for rows in batched(decided, 10_000):
+            yield pa.record_batch(list(zip(*rows, strict=True)), schema=schema)
+
+    grouped = texts.select(*_WRITE, "content").repartition(*_STRETCH)
+    return grouped.sortWithinPartitions(*_STRETCH, "request_id").mapInArrow(scan, _DECISION)

@@ -20,6 +20,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """A local session. Its zone has daylight saving time, to show that nothing depends on it."""
     settings = {
         "spark.driver.memory": "8g",
+        # Tests generate much code that runs only briefly, so the optimizing compiler doesn't pay.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),

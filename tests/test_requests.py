@@ -1,16 +1,18 @@
 """Validation, bulk edits, replay and publishing against a one-request-at-a-time model."""
 
 import json
+from collections import Counter
 from datetime import datetime, timedelta
 from functools import cache
-from itertools import pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
 from coverloom.jobs.snapshots import write_edit
 from coverloom.operators import bulk_edits
 from coverloom.operators.replay import replay
 from coverloom.plans import quality, requests
+from coverloom.sources.scratch import materialize
 from tests.support import model
 from tests.support.builders import documents, link, plan, request, table
 from tests.support.compare import assert_rows, rows_of, table_rows
@@ -265,9 +267,37 @@ def test_a_long_chain_of_writes_to_one_plan(spark, as_if_huge, chain_is_rooted):
     expected = [(each["request_id"], server.apply(each)[0]) for each in log]
     assert_rows(result.outcomes().select("request_id", "outcome"), expected)
     assert_rows(result.snapshot(), rows_of(documents(spark, server.plans["plan-hot"])))
-    if chain_is_rooted:
-        starts = sorted({0, len(log), *[row.stretch or 0 for row in result.decisions.collect()]})
-        assert max(end - start for start, end in pairwise(starts)) < len(log) / 4
+    assert max(Counter(row.stretch for row in result.decisions.collect()).values()) < len(log) / 4
+
+
+def test_different_stale_writes_to_one_plan_are_answered_by_several_tasks(spark):
+    first = plan("plan-hot")
+    server, log, expected = model.Collection([{"doc_id": "d", **first}]), [], []
+    for number in range(30_000):
+        is_fresh = number % 9000 == 10
+        etag = model.tag(server.plans["plan-hot"]) if is_fresh else f"made-up-{number}"
+        body = plan("plan-hot", links=[link(str(number))] * is_fresh)
+        log.append(request(number, "PATCH", "plan-hot", etag, body))
+        expected.append((number, server.apply(log[-1])[0]))
+    requests_file = materialize(table(spark, "plan_requests", log))
+    result = replay(documents(spark, first), requests_file)
+    assert_rows(result.outcomes().select("request_id", "outcome"), expected)
+    assert_rows(result.snapshot(), rows_of(documents(spark, server.plans["plan-hot"])))
+    assert max(size for _, size in result.decisions.groupBy("stretch").count().collect()) <= 10_000
+
+
+def test_the_versions_of_a_long_run_of_appends_are_built_by_several_tasks(spark):
+    first = plan("plan-hot", links=None)
+    client, log = model.Collection([{"doc_id": "d", **first}]), []
+    for number in range(400):
+        body = plan("plan-hot", links=[link(str(number))])
+        log.append(request(number, "PATCH", "plan-hot", model.tag(client.plans["plan-hot"]), body))
+        client.apply(log[-1])
+    result = replay(documents(spark, first), table(spark, "plan_requests", log))
+    links = F.size("plan.linked_plan_services")
+    per_task = dict(result.changes().groupBy(F.spark_partition_id()).agg(F.sum(links)).collect())
+    assert sum(per_task.values()) == 400 * 401 / 2 >= 2 * max(per_task.values())
+    assert_rows(result.snapshot(), rows_of(documents(spark, client.plans["plan-hot"])))
 
 
 def test_storms_of_retries(spark, as_if_huge):
