@@ -76,21 +76,20 @@ def loaded_plans(documents: DataFrame, keep: Sequence[Column | str] = ()) -> Dat
 
 
 def rejected(documents: DataFrame) -> DataFrame:
-    """The documents that :func:`loaded_plans` leaves out, whole and with their ``reason``."""
+    """The documents that :func:`loaded_plans` leaves out, whole and with their ``reason``.
+
+    Repeated ids are found on narrow columns, and only the documents that have one enter a join.
+    """
     judged = documents.withColumn("reason", fault())
+    sound = judged.where("reason IS NULL")
     repeated = (
-        judged.where("reason IS NULL")
-        .groupBy("object_id")
+        sound.groupBy("object_id")
         .agg(F.min("doc_id").alias("loaded_id"), F.count("*").alias("copies"))
         .where("copies > 1")
-        .drop("copies")
-    )
-    reason = F.expr("coalesce(reason, if(doc_id > loaded_id, 'duplicate_id', NULL))")
-    return (
-        lookup(judged, repeated, "object_id", ["doc_id"])
-        .select(*documents.columns, reason.alias("reason"))
-        .where("reason IS NOT NULL")
     )
+    later = lookup(sound, repeated, "object_id", ["doc_id"], "inner").where("doc_id > loaded_id")
+    duplicates = later.select(*documents.columns, F.lit("duplicate_id"))
+    return judged.where("reason IS NOT NULL").union(duplicates)
 
 
 def service_links(loaded: DataFrame, keep: Sequence[Column | str]) -> DataFrame:

@@ -9,6 +9,8 @@ from coverloom.operators.skew import hot_keys
 from coverloom.sources.scratch import materialize
 
 MAX_BROADCAST_BYTES = "spark.coverloom.maxBroadcastBytes"
+_KEYS_PER_FILTER_WORD = 4
+_MAX_FILTER_WORDS = 2**20
 
 
 def lookup(
@@ -17,15 +19,32 @@ def lookup(
     """Join ``rows`` to a table with one row per ``key``; ``how`` is inner or a kind of left join.
 
     The table is broadcast if it is small by the planner's estimate or, failing that, by its size
-    once written. Otherwise this is a :func:`salted_join`.
+    once written. Otherwise this is a :func:`salted_join`, and if that drops the rows without a
+    match, a Bloom filter drops most of them before they are shuffled.
     """
     if not _fits_broadcast(table):
         table = materialize(table)
     if _fits_broadcast(table):
         return rows.join(F.broadcast(table), key, how)
+    if how in ("inner", "left_semi"):
+        rows = _bloom_filtered(rows, table, key)
     return salted_join(rows, table, key, spread_by, how)
 
 
+def _bloom_filtered(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """The rows whose key may be in the table. All, if a filter of bounded size would be full."""
+    size = table.count() // _KEYS_PER_FILTER_WORD + 1
+    if size > 8 * _MAX_FILTER_WORDS or rows.select(key).dtypes != table.select(key).dtypes:
+        return rows
+    size = min(size, _MAX_FILTER_WORDS)
+    word = F.pmod(F.hash(key), F.lit(size))
+    bits = F.expr(" | ".join(f"shiftleft(1L, hash({salt}, {key}))" for salt in range(3)))
+    filled = table.groupBy(word.alias("id")).agg(F.bit_or(bits).alias("bits"))
+    words = table.sparkSession.range(size).join(filled, "id", "left")
+    in_order = F.sort_array(F.collect_list(F.struct("id", "bits")))["bits"].alias("words")
+    return rows.where(F.get(materialize(words.agg(in_order)).scalar(), word).bitwiseAND(bits) == bits)
+
+
 def _fits_broadcast(table: DataFrame) -> bool:
     limit = int(table.sparkSession.conf.get(MAX_BROADCAST_BYTES, str(10 * 2**20)))
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from coverloom.functions.dates import seconds_between
 from coverloom.operators.ordering import top
+from coverloom.operators.projections import matching
 
 
 def audit_entries(records: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -28,7 +29,7 @@ def audit_entries(records: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def recent_load_runs(runs: DataFrame, status: str | None = None, limit: int = 50) -> DataFrame:
     """The newest runs, optionally of exactly one status."""
-    rows = _matching(runs, status=status).select(
+    rows = matching(runs, status=status).select(
         "audit_id",
         "job_name",
         "status",
@@ -45,12 +46,5 @@ def recent_quality_checks(
     checks: DataFrame, status: str | None = None, table: str | None = None, limit: int = 5
 ) -> DataFrame:
     """The newest check results, optionally of exactly one status and one table."""
-    rows = _matching(checks, status=status, table_name=table)
+    rows = matching(checks, status=status, table_name=table)
     return top(rows, [F.desc("execution_time"), "check_id"], limit)
-
-
-def _matching(rows: DataFrame, **wanted: str | None) -> DataFrame:
-    for name, value in wanted.items():
-        if value is not None:
-            rows = rows.where(F.col(name) == value)
-    return rows

@@ -2,13 +2,13 @@
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coverloom.functions.text import has_token
 from coverloom.operators.joins import lookup
+from coverloom.operators.projections import with_ids
 from coverloom.schemas import COST_SHARE, LINK, PLAN, SERVICE
-from coverloom.sources.scratch import materialize
 
 # Each relation in document order: the shape of its object, where that lies, and its parent's id.
 RELATIONS = {
@@ -64,15 +64,12 @@ def matches(field: str | None = None, value: object = None) -> Column:
 
 
 def search(nodes: DataFrame, field: str | None, value: object, ids: DataFrame) -> DataFrame:
-    """Search by a field and by a one-column table of ids in one pass, without ranking.
+    """Search by a field and by a one-column table of ids, without ranking.
 
     A node comes once for each of the two that finds it, with that field's name in ``search``.
     """
-    wanted = ids.toDF("object_id").distinct().withColumn("by_id", F.lit("object_id"))
-    found_by = F.array(F.when(matches(field, value), field or "all"), "by_id")
-    marked = lookup(nodes, wanted, "object_id", ["doc_id"])
-    hits = marked.select(F.explode(found_by).alias("search"), *nodes.columns)
-    return hits.where("search IS NOT NULL")
+    by_field = nodes.where(matches(field, value)).select(F.lit(field or "all").alias("search"), "*")
+    return by_field.union(with_ids(nodes, ids).select(F.lit("object_id"), "*"))
 
 
 def plans_with_service(documents: DataFrame, term: str, max_copay: float) -> DataFrame:
@@ -95,28 +92,32 @@ def plans_with_service(documents: DataFrame, term: str, max_copay: float) -> Dat
     )
 
 
-def cascade_delete(nodes: DataFrame, plan_ids: DataFrame) -> DataFrame:
+def cascade_delete(documents: DataFrame, plan_ids: DataFrame) -> DataFrame:
     """The nodes that survive the deletion of the plans in a one-column table of ids.
 
-    Nodes go by the plan they belong to, not by their own id, so a shared service stays.
+    Nodes go by the plan they belong to, not by their own id, so a shared service stays. That also
+    lets the documents be dropped before they are flattened.
     """
-    roots = plan_ids.toDF("root_id").distinct()
-    return lookup(nodes, roots, "root_id", ["doc_id"], "left_anti").select(nodes.columns)
+    deleted = plan_ids.toDF("object_id").distinct()
+    return flatten(lookup(documents, deleted, "object_id", ["doc_id"], "left_anti"))
 
 
 def deletion_report(surviving: DataFrame, removed: DataFrame) -> DataFrame:
     """Node counts per relation, and how many survivors share their id with a removed node."""
-    gone = materialize(removed.groupBy("relation", "object_id").count())
-    gone_ids = gone.select("object_id", F.lit(True).alias("shared")).distinct()
-    kept = lookup(surviving, gone_ids, "object_id", ["doc_id"])
-    both = kept.selectExpr("relation", "1 AS kept", "0 AS gone", "shared").union(
-        gone.selectExpr("relation", "0", "count", "false")
+    both = surviving.selectExpr("object_id", "relation", "true AS is_kept").union(
+        removed.selectExpr("object_id", "relation", "false")
     )
-    return both.groupBy("relation").agg(
+    # Counting first leaves each id with no more rows than there are relations.
+    counts = both.groupBy("object_id", "relation").agg(
+        F.count_if("is_kept").alias("kept"), F.expr("count_if(NOT is_kept) AS gone")
+    )
+    is_shared = F.max("gone").over(Window.partitionBy("object_id")) > 0
+    marked = counts.withColumn("shared", F.when(is_shared, F.col("kept")).otherwise(0))
+    return marked.groupBy("relation").agg(
         F.expr("sum(kept + gone)").alias("nodes_before"),
         F.sum("gone").alias("nodes_removed"),
         F.sum("kept").alias("nodes_after"),
-        F.count_if("shared").alias("shared_kept"),
+        F.sum("shared").alias("shared_kept"),
     )
 
 

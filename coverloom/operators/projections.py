@@ -31,6 +31,14 @@ def filter_plans(
     return documents
 
 
+def matching(rows: DataFrame, **wanted: object) -> DataFrame:
+    """The rows that have exactly the given values; None stands for any."""
+    for name, value in wanted.items():
+        if value is not None:
+            rows = rows.where(F.col(name) == value)
+    return rows
+
+
 def with_ids(objects: DataFrame, ids: DataFrame) -> DataFrame:
     """The documents or nodes whose ``object_id`` is in a one-column table of ids."""
     wanted = ids.toDF("object_id").distinct()

@@ -44,9 +44,9 @@ def search_plans_by_child(
 
 def cascade_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the node index without the deleted plans, and count what went and what stayed."""
-    deleted = _addressed_ids(spark, data_dir, "DELETE")
-    surviving = nodes.cascade_delete(flatten_nodes(spark, data_dir), deleted)
-    removed = nodes.flatten(with_ids(read_documents(spark, data_dir), deleted))
+    documents, deleted = read_documents(spark, data_dir), _addressed_ids(spark, data_dir, "DELETE")
+    surviving = nodes.cascade_delete(documents, deleted)
+    removed = nodes.flatten(with_ids(documents, deleted))
     return nodes.deletion_report(written_table("nodes", surviving), removed)
 
 
