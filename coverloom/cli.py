@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coverloom.jobs import cost_analytics, plan_quality, staged_exports
 from coverloom.jobs import warehouse as loads
+from coverloom.jobs.reports import REPORTS, Filters
 from coverloom.jobs.snapshots import write_edit
 from coverloom.operators import bulk_edits, encoding
-from coverloom.plans import analytics, insights, loading, quality, reports, search, streams
+from coverloom.plans import analytics, insights, loading, quality, reports, search, streams, upkeep
 from coverloom.plans import requests as request_queries
 from coverloom.schemas import TABLES
 from coverloom.session import build_session
@@ -37,9 +38,10 @@ from coverloom.streaming import (
     write_path,
 )
 
+_AREAS = analytics, insights, loading, quality, reports, request_queries, search, streams, upkeep
 QUERIES = {
     name: function
-    for area in (analytics, insights, loading, quality, reports, request_queries, search, streams)
+    for area in _AREAS
     for name, function in inspect.getmembers(area, inspect.isfunction)
     if function.__module__ == area.__name__ and not name.startswith("_")
 }
@@ -62,16 +64,18 @@ EDITS = {
     "append": bulk_edits.append_services,
     "delete": bulk_edits.delete_plans,
 }
-_CHOICES = {"name": sorted(QUERIES), "consumer": CONSUMERS, "follower": FOLLOWERS, "edit": EDITS}
+_CHOICES = {
+    "name": sorted(QUERIES),
+    "consumer": CONSUMERS,
+    "follower": FOLLOWERS,
+    "edit": EDITS,
+    "report": REPORTS,
+}
 
 
 def query(spark: SparkSession, name: str, data_dir: str, target: Endpoint | None = None) -> None:
     """Run a ready-made query over a folder of tables; show its result, or write a new table."""
-    result = QUERIES[name](spark, data_dir)
-    if target:
-        target.create(result)
-    else:
-        result.show(truncate=40)
+    _deliver(QUERIES[name](spark, data_dir), target)
 
 
 def analyze_costs(spark: SparkSession, source: Endpoint, target: Endpoint) -> None:
@@ -79,20 +83,46 @@ def analyze_costs(spark: SparkSession, source: Endpoint, target: Endpoint) -> No
     cost_analytics.run(spark, source, target)
 
 
-def grade_plans(spark: SparkSession, source: Endpoint, store: str, run_date: date) -> None:
-    """Grade every plan against the quality rules and keep the results."""
-    plan_quality.grade_collection(scan_plans(spark, source), Store(spark, store), run_date)
+def grade_plans(
+    spark: SparkSession, source: Endpoint, store: str, run_date: date, run_id: str | None = None
+) -> None:
+    """Grade every plan against the quality rules and keep the results, once per run id."""
+    documents = scan_plans(spark, source)
+    plan_quality.grade_collection(documents, Store(spark, store), run_date, run_id=run_id)
 
 
-def adopt_warehouse(spark: SparkSession, source: Endpoint, warehouse: str) -> None:
-    """Start a warehouse from the four keyed dimensions in an existing database or folder."""
-    existing = {
-        name: source.table(name).read(spark, TABLES[like])
-        for name, like in loads.KEYED_DIMENSIONS.items()
-    }
+def adopt_warehouse(
+    spark: SparkSession, source: Endpoint, warehouse: str, also: str | None = None
+) -> None:
+    """Start a warehouse from an existing one's keyed dimensions, and also from listed tables."""
+    names = [*loads.KEYED_DIMENSIONS, *(also.split(",") if also else [])]
+    existing = {name: source.table(name).read(spark, TABLES[loads.ADOPTABLE[name]]) for name in names}
     loads.adopt(existing, loads.open_warehouse(spark, warehouse))
 
 
+def clean_facts(spark: SparkSession, warehouse: str) -> None:
+    """Set aside the facts that are repeated, superseded or without a plan."""
+    loads.clean_facts(loads.open_warehouse(spark, warehouse))
+
+
+def warehouse_report(
+    spark: SparkSession,
+    warehouse: str,
+    report: str,
+    target: Endpoint | None = None,
+    year: int | None = None,
+    plan_type: str | None = None,
+    status: str | None = None,
+    table: str | None = None,
+    limit: int | None = None,
+) -> None:
+    """Report on a warehouse as it stands; show the report, or write it as a new table."""
+    opened = loads.open_warehouse(spark, warehouse)
+    if not opened.written:
+        raise FileNotFoundError(f"There is no warehouse in {warehouse}.")
+    _deliver(REPORTS[report](opened, Filters(year, plan_type, status, table, limit)), target)
+
+
 def nightly_load(spark: SparkSession, source: Endpoint, warehouse: str, run_date: date) -> None:
     """Load the collection into the warehouse, keeping plan history."""
     loads.nightly_load(scan_plans(spark, source), loads.open_warehouse(spark, warehouse), run_date)
@@ -123,7 +153,7 @@ def monthly_service_costs(spark: SparkSession, warehouse: str) -> None:
 def sync_warehouse(
     spark: SparkSession, source: Endpoint, feed: Endpoint, warehouse: str, every: str | None = None
 ) -> None:
-    """Load the collection once, then keep the warehouse current from its change feed."""
+    """Keep the warehouse current from the change feed; load the collection first if it is new."""
     opened = loads.open_warehouse(spark, warehouse)
     warehouse_sync.initial_load(scan_plans(spark, source), opened)
     warehouse_sync.start(_stream(spark, feed, "plan_changes"), opened, every).awaitTermination()
@@ -205,6 +235,8 @@ COMMANDS: Sequence[Callable[..., None]] = (
     analyze_costs,
     grade_plans,
     adopt_warehouse,
+    clean_facts,
+    warehouse_report,
     nightly_load,
     overwrite_load,
     insert_load,
@@ -235,7 +267,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    readers = {Endpoint: endpoint, Endpoint | None: endpoint, date: date.fromisoformat}
+    readers = {Endpoint: endpoint, date: date.fromisoformat, int: int}
+    readers |= {kind | None: reader for kind, reader in readers.items()}
     parser = argparse.ArgumentParser(prog="coverloom", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for command in COMMANDS:
@@ -252,5 +285,12 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _deliver(result: DataFrame, target: Endpoint | None) -> None:
+    if target:
+        target.create(result)
+    else:
+        result.show(50, truncate=40)
+
+
 def _stream(spark: SparkSession, feed: Endpoint, like_table: str) -> DataFrame:
     return feed.stream(spark, TABLES[like_table])

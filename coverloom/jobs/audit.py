@@ -5,20 +5,18 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coverloom.functions.dates import time_literal, utc_now
-from coverloom.operators.dimensions import unused_key
-from coverloom.operators.warehouse_checks import quality_report
-from coverloom.schemas import DATE, TABLES, TEXT, fields_of, record
+from coverloom.operators.warehouse_checks import CHECKS, check_counts
+from coverloom.schemas import AUDIT_ROW, CHECK_ROW, TEXT, record
 from coverloom.sources.frames import literal_rows, no_rows, union_all
 from coverloom.sources.store import Draft, Store
 
 AUDIT_LOG = "etl_audit_log"
 CHECK_LOG = "data_quality_checks"
 
-_AUDIT_ROW = record(**fields_of(TABLES["load_runs"]), load_date=DATE)
 _FAILURE = record(status=TEXT, error_message=TEXT)
 
 
@@ -32,10 +30,10 @@ class Run:
 
     def log(self, tables: Draft, entries: DataFrame) -> None:
         """Append entries, such as those of ``logs.audit_entries``, as ending now."""
-        blank = no_rows(tables.spark, _AUDIT_ROW)
+        blank = no_rows(tables.spark, AUDIT_ROW)
         stamped = entries.withColumns(
             {
-                "audit_id": unused_key("audit_id", tables.read(AUDIT_LOG, blank)),
+                "audit_id": _next_id("audit_id", tables.read(AUDIT_LOG, blank), entries.columns[0]),
                 "job_name": F.lit(self.job_name),
                 "job_type": F.lit(self.job_type),
                 "start_time": time_literal(self.start_time),
@@ -60,16 +58,41 @@ def audited(warehouse: Store, job_name: str, job_type: str) -> Iterator[Run]:
 
 def log_checks(tables: Draft) -> None:
     """Check the warehouse as it stands in this run, and append the results to the check log."""
-    report = quality_report(tables.read("dim_plan"), tables.read("fact_plan_costs"))
-    log = tables.read(CHECK_LOG, no_rows(tables.spark, TABLES["check_runs"]))
-    entries = report.select(
-        unused_key("check_id", log).alias("check_id"),
-        "table_name",
-        F.col("check_name").alias("check_type"),
-        "check_description",
-        F.col("expected_value").cast("string"),
-        F.col("actual_value").cast("string"),
-        "status",
-        time_literal(utc_now()).alias("execution_time"),
-    )
-    tables.append(CHECK_LOG, entries)
+    _log_counts(tables, check_counts(tables.read("dim_plan"), tables.read("fact_plan_costs")))
+
+
+def log_changed_checks(
+    tables: Draft, removed: tuple[DataFrame, DataFrame], added: tuple[DataFrame, DataFrame]
+) -> None:
+    """Like :func:`log_checks`, from the last results and the versions and plan facts that changed.
+
+    Each fact must come with its version. The counts then add up, and no other row is read.
+    """
+    counts = ["check_name", "records_checked", "actual_value"]
+    lost = check_counts(*removed).selectExpr("check_name", "-records_checked", "-actual_value")
+    terms = latest_checks(tables.read(CHECK_LOG)).select(counts).union(lost)
+    _log_counts(tables, terms.union(check_counts(*added)).groupBy("check_name").sum())
+
+
+def latest_checks(log: DataFrame) -> DataFrame:
+    """The results of the run that wrote to a check log last."""
+    newest = log.orderBy(F.desc("check_id")).limit(len(CHECKS))
+    typed = newest.withColumn("actual_value", F.col("actual_value").try_cast("bigint"))
+    return typed.withColumnRenamed("check_type", "check_name")
+
+
+def _log_counts(tables: Draft, counts: DataFrame) -> None:
+    now, results = utc_now(), []
+    for name, checked, offending in counts.collect():
+        table, description = CHECKS[name]
+        status = "FAILED" if offending else "PASSED"
+        results.append((None, table, name, description, "0", str(offending), status, now, checked))
+    entries = literal_rows(tables.spark, CHECK_ROW, results)
+    check_id = _next_id("check_id", tables.read(CHECK_LOG, entries), "check_type")
+    tables.append(CHECK_LOG, entries.withColumn("check_id", check_id))
+
+
+def _next_id(key: str, log: DataFrame, order: str) -> Column:
+    """Ids for the handful of entries that one run adds to a log."""
+    last = log.agg(F.zeroifnull(F.max(key))).scalar()
+    return last + F.row_number().over(Window.orderBy(order))

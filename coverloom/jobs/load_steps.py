@@ -1,20 +1,34 @@
 """The steps that all loads of the warehouse are made of.
 
-They take plans in the shape of ``admission.loaded_plans`` and write to a run that is under way.
+They take plans in the shape of ``history.initial_states`` and write to a run that is under way.
+Two tables let the batch loads and the change feed follow each other. ``plan_states`` has, per plan,
+the *base* that a batch load last wrote facts from, and the feed's states since. ``last_plan_key``
+has the highest key that was ever given out.
 """
 
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from coverloom.functions.dates import time_literal, utc_now
+from coverloom.jobs.audit import log_checks
 from coverloom.operators import admission, dimensions, facts, plan_dimension
 from coverloom.operators.joins import lookup
+from coverloom.schemas import FACTS, LONG, SNAPSHOT_POSITION, record
 from coverloom.session import concurrently
+from coverloom.sources.frames import literal_rows, union_all
+from coverloom.sources.scratch import materialize
 from coverloom.sources.store import Draft, Tables
 
+STATES = "plan_states"
+DAILY_COSTS = "agg_daily_plan_costs"
+VERSION_KEY = ["plan_id", "plan_key"]
 SHARED_DIMENSIONS = ("dim_organization", "dim_plan_type", "dim_service", "dim_date")
 
+_LAST_KEY = "last_plan_key"
+
 
 def update_dimensions(
     tables: Draft, loaded: DataFrame, only: Sequence[str] = SHARED_DIMENSIONS, rename: bool = True
@@ -23,23 +37,67 @@ def update_dimensions(
 
     Without ``rename``, stored organizations and services keep their names too.
     """
-    plans = [tables.read("dim_plan")]
+    services = dimensions.first_mentions(admission.service_links(loaded, ["load_order"]))
     merges = {
-        "dim_organization": lambda old: dimensions.upsert_organizations(old, loaded, plans, rename),
-        "dim_plan_type": lambda old: dimensions.upsert_plan_types(old, loaded, plans),
-        "dim_service": lambda old: dimensions.upsert_services(
-            old, admission.service_links(loaded, ["load_order"]), rename
-        ),
-        "dim_date": lambda old: dimensions.extend_calendar(old, loaded),
+        "dim_organization": lambda old: dimensions.merge_organizations(old, loaded, rename),
+        "dim_plan_type": lambda old: dimensions.merge_plan_types(old, loaded),
+        "dim_service": lambda old: dimensions.merge_services(old, services, rename),
     }
 
     def update(name: str) -> None:
-        stored = tables.read(name)
-        tables.replace(name, merges[name](stored).select(stored.columns))
+        if name in merges:
+            write_dimension(tables, name, merges[name](tables.read(name)).where("is_changed"))
+        else:
+            days = materialize(dimensions.missing_days(tables.read(name), loaded))
+            if needs_writing(tables, name, days):
+                tables.merge(name, days, ["date_key"])
 
     concurrently(tables.spark, *[partial(update, name) for name in only])
 
 
+def write_dimension(tables: Draft, name: str, changed: DataFrame) -> None:
+    """Write a shared dimension if any rows have changed; new ones come without their key."""
+    stored, plans = tables.read(name), tables.read("dim_plan")
+    key = stored.columns[0]
+    referrers = [plans] if key in plans.columns else []
+    keyed = dimensions.with_new_keys(changed.select(stored.columns), key, stored, *referrers)
+    if needs_writing(tables, name, keyed):
+        tables.merge(name, keyed, [key])
+
+
+def needs_writing(tables: Tables, name: str, changed: DataFrame) -> bool:
+    """Whether a table has changed rows, or has never been written."""
+    return name not in tables.written or not changed.isEmpty()
+
+
+def last_plan_key(tables: Tables) -> int:
+    """The highest ``plan_key`` in use, be it only by a fact whose version is missing."""
+    holders = [_LAST_KEY] if _LAST_KEY in tables.written else ["dim_plan", *FACTS]
+    taken = union_all(tables.read(name).select("plan_key") for name in holders)
+    return taken.agg(F.zeroifnull(F.max("plan_key"))).first()[0]
+
+
+def with_new_plan_keys(tables: Draft, rows: DataFrame) -> DataFrame:
+    """Give every row the next ``plan_key``."""
+
+    def as_table(key: int) -> DataFrame:
+        return literal_rows(tables.spark, record(plan_key=LONG), [(key,)])
+
+    last = last_plan_key(tables)
+    keyless = rows.withColumn("plan_key", F.lit(None).cast(LONG))
+    keyed = dimensions.with_new_keys(keyless, "plan_key", as_table(last))
+    if (count := keyed.count()) or _LAST_KEY not in tables.written:
+        tables.replace(_LAST_KEY, as_table(last + count))
+    return keyed
+
+
+def write_versions(tables: Draft, *changed: DataFrame) -> None:
+    """Write the added and the altered rows of the plan dimension."""
+    rows = union_all([tables.read("dim_plan").limit(0), *changed])
+    if needs_writing(tables, "dim_plan", rows):
+        tables.upsert("dim_plan", rows, VERSION_KEY)
+
+
 def with_keys(tables: Tables, loaded: DataFrame) -> DataFrame:
     """Add the keys of each plan's organization and type."""
     return plan_dimension.with_dimension_keys(
@@ -56,23 +114,70 @@ def fact_tables(tables: Tables, keyed: DataFrame) -> dict[str, DataFrame]:
     """The rows of both cost facts, for plans that have all their keys."""
     by_service = facts.service_cost_facts(keyed, ["plan_key", "org_key"])
     service_keys = tables.read("dim_service").select("service_id", "service_key")
-    service_facts = lookup(by_service, service_keys, "service_id", ["plan_key"])
-    return {
+    built = {
         "fact_plan_costs": facts.plan_cost_facts(keyed, ["plan_key", "org_key", "plan_type_key"]),
-        "fact_service_costs": service_facts.drop("service_id"),
+        "fact_service_costs": lookup(by_service, service_keys, "service_id", ["plan_key"]),
     }
+    stamp = {"fact_key": F.lit(None).cast(LONG), "created_at": time_literal(utc_now())}
+    return {name: rows.withColumns(stamp).select(FACTS[name].names) for name, rows in built.items()}
+
+
+def refresh_facts(tables: Draft, plans: DataFrame, opened: DataFrame) -> None:
+    """Give each plan's version exactly its document's facts.
+
+    Nothing is written for a plan that equals its last state, unless a version was just ``opened``.
+    """
+    fresh = opened.select("plan_id", F.lit(True).alias("is_opened"))
+    compared = _with_last_state(tables, with_plan_keys(tables, plans)).join(fresh, "plan_id", "left")
+    _write_facts(tables, compared.where("is_opened OR NOT content_hash <=> last_hash"))
 
 
 def insert_missing(tables: Draft, plans: DataFrame) -> None:
     """Add unseen plans, and give facts to the plans that have none yet."""
-    tables.append("dim_plan", plan_dimension.unseen_plans(tables.read("dim_plan"), plans))
+    unseen = plan_dimension.unseen_plans(tables.read("dim_plan"), plans)
+    write_versions(tables, with_new_plan_keys(tables, unseen))
     keys = plan_dimension.fact_keys(tables.read("dim_plan"))
-    for name in ("fact_plan_costs", "fact_service_costs"):
-        keys = keys.join(tables.read(name, keys).select("plan_key"), "plan_key", "left_anti")
-    write_each(tables.append, fact_tables(tables, plans.join(keys, "plan_id")))
+    for name in FACTS:
+        keys = keys.join(tables.read(name).select("plan_key").distinct(), "plan_key", "left_anti")
+    compared = _with_last_state(tables, plans.join(keys, "plan_id"))
+    _write_facts(tables, compared.where("NOT content_hash <=> last_hash"))
+
+
+def summarize(tables: Draft) -> None:
+    """Rebuild the daily aggregate from all plan facts, and log the checks."""
+    daily = facts.daily_plan_costs(tables.read("fact_plan_costs"), "plan_type_key", "plan_key")
+    concurrently(
+        tables.spark, partial(tables.replace, DAILY_COSTS, daily), partial(log_checks, tables)
+    )
 
 
 def write_each(write: Callable[..., None], rows: Mapping[str, DataFrame], **options) -> None:
     """Write several tables side by side with one of a draft's methods."""
     spark = next(iter(rows.values())).sparkSession
     concurrently(spark, *[partial(write, *table, **options) for table in rows.items()])
+
+
+def _with_last_state(tables: Tables, plans: DataFrame) -> DataFrame:
+    last = tables.read(STATES).groupBy("plan_id").agg(
+        F.max("change_id").alias("last_change"),
+        F.max_by("content_hash", "change_id").alias("last_hash"),
+    )
+    return plans.join(last, "plan_id", "left")
+
+
+def _write_facts(tables: Draft, outdated: DataFrame) -> None:
+    """Replace the facts of some plans, and make their documents the base of their states."""
+    outdated = materialize(outdated)
+    if not needs_writing(tables, DAILY_COSTS, outdated):
+        log_checks(tables)
+        return
+    position = F.coalesce("last_change", F.lit(SNAPSHOT_POSITION)).alias("change_id")
+    bases = outdated.select("plan_id", position, "content_hash", F.lit(True).alias("is_base"))
+    bases = union_all([tables.read(STATES).limit(0), bases])
+
+    def write_facts() -> None:
+        rows = fact_tables(tables, outdated)
+        write_each(tables.upsert, rows, key=["plan_key"], replacing=outdated)
+        summarize(tables)
+
+    concurrently(tables.spark, write_facts, partial(tables.upsert, STATES, bases, ["plan_id"]))

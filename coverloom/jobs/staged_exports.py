@@ -2,25 +2,29 @@
 
 Payloads are landed first and loaded in a second commit, so a load that stops can simply be run
 again. A payload's text is written once; what became of it is kept in a narrow table beside it.
+Each landing is a partition of its own, and a load reads only those since the last load.
 """
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coverloom.functions.dates import time_literal, utc_now
 from coverloom.jobs import load_steps as steps
-from coverloom.jobs.audit import audited, log_checks
-from coverloom.jobs.warehouse import refuse_if_following_feed
+from coverloom.jobs.audit import audited
 from coverloom.operators import exports
-from coverloom.operators.admission import loaded_plans
-from coverloom.operators.dimensions import unused_key
+from coverloom.operators.dimensions import with_new_keys
+from coverloom.operators.history import initial_states
 from coverloom.operators.logs import audit_entries
 from coverloom.schemas import FLAG, INT, LONG, TABLES, TEXT, TIME, record
 from coverloom.session import concurrently
 from coverloom.sources.frames import no_rows
 from coverloom.sources.scratch import materialize
-from coverloom.sources.store import Draft, Store, Tables
+from coverloom.sources.store import Draft, Partition, Store, Tables
+from coverloom.streaming.arrivals import since
 
+_JOB = "staged_load"
 _PAYLOADS = "staging_payloads"
 _RESULTS = "staging_results"
 _RESULT = record(
@@ -42,18 +46,18 @@ _ERRORS = {
 
 def land(payloads: DataFrame, warehouse: Store) -> None:
     """Stage payloads as unprocessed. One whose ``staging_id`` has landed before is left alone."""
-    with warehouse.commit() as tables:
-        landed = tables.read(_PAYLOADS, payloads)
-        tables.append(_PAYLOADS, payloads.join(landed, "staging_id", "left_anti"))
+    with _next_landing(warehouse) as tables:
+        known = since(tables.read(_PAYLOADS, payloads), payloads, "staging_id")
+        _stage(tables, payloads.join(known, "staging_id", "left_anti"))
 
 
 def land_texts(texts: DataFrame, source_system: str, warehouse: Store) -> None:
     """Stage a one-column table of bare payloads, such as the lines of an export, under new ids."""
-    with warehouse.commit() as tables:
-        landed = tables.read(_PAYLOADS, no_rows(tables.spark, TABLES["staged_plans"]))
-        origin = [F.lit(source_system), time_literal(utc_now())]
-        payloads = texts.select(unused_key("staging_id", landed), "*", *origin)
-        tables.append(_PAYLOADS, payloads.toDF(*landed.columns))
+    columns = TABLES["staged_plans"]
+    origin = [F.lit(source_system), time_literal(utc_now())]
+    payloads = texts.select(F.lit(None).cast(LONG), "*", *origin).toDF(*columns.names)
+    with _next_landing(warehouse) as tables:
+        _stage(tables, with_new_keys(payloads, "staging_id", tables.read(_PAYLOADS, payloads)))
 
 
 def staging_table(warehouse: Tables) -> DataFrame:
@@ -64,9 +68,9 @@ def staging_table(warehouse: Tables) -> DataFrame:
 
 def load(warehouse: Store) -> None:
     """Load the payloads that no load has seen. Nothing stored changes, and a bad one is skipped."""
-    refuse_if_following_feed(warehouse)
-    with audited(warehouse, "staged_load", "INCREMENTAL") as run, warehouse.commit() as tables:
-        pending = staging_table(tables).where("outcome IS NULL")
+    landed, is_new = warehouse.last_batch("landing"), F.col("landing") > warehouse.last_batch(_JOB)
+    with audited(warehouse, _JOB, "INCREMENTAL") as run, warehouse.commit(_JOB, landed) as tables:
+        pending = tables.read(_PAYLOADS, only=is_new)
         documents = materialize(exports.staged_documents(pending))
         outcomes = exports.load_outcomes(documents, tables.read("dim_plan"))
         counts, *_ = concurrently(
@@ -80,18 +84,26 @@ def load(warehouse: Store) -> None:
 
 def audit_nights(payloads: DataFrame, warehouse: Store) -> None:
     """Log an audit row for each day on which payloads landed, without loading them."""
-    with audited(warehouse, "staged_load", "INCREMENTAL") as run, warehouse.commit() as tables:
+    with audited(warehouse, _JOB, "INCREMENTAL") as run, warehouse.commit() as tables:
         documents = exports.staged_documents(payloads, exports.ADMISSION_SHAPE)
         judged = materialize(documents.drop("plan_cost_shares", "linked_plan_services"))
         outcomes = exports.load_outcomes(judged, tables.read("dim_plan"))
         run.log(tables, audit_entries(outcomes, ["load_date"]))
 
 
+def _next_landing(warehouse: Store) -> AbstractContextManager[Draft]:
+    warehouse.partitions[_PAYLOADS] = Partition("landing", "landing_id", "landing_id", False)
+    return warehouse.commit("landing", warehouse.last_batch("landing") + 1)
+
+
+def _stage(tables: Draft, payloads: DataFrame) -> None:
+    tables.append(_PAYLOADS, payloads.withColumn("landing_id", F.lit(tables.batch_id)))
+
+
 def _insert_plans(tables: Draft, documents: DataFrame) -> None:
-    loaded = materialize(loaded_plans(documents.withColumn("doc_id", F.col("staging_id"))))
+    loaded = materialize(initial_states(documents.withColumn("doc_id", F.col("staging_id"))))
     steps.update_dimensions(tables, loaded, rename=False)
     steps.insert_missing(tables, steps.with_keys(tables, loaded))
-    log_checks(tables)
 
 
 def _results(outcomes: DataFrame) -> DataFrame:

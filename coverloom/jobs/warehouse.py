@@ -1,7 +1,8 @@
 """The star-schema warehouse and the loads of the whole collection into it.
 
 A load publishes all its tables in one commit, so one that stops halfway leaves no trace but its
-audit row, and running one twice changes only the logs.
+audit row. It writes only the plans that changed, so running one twice changes only the logs. The
+facts are partitioned by the year of their plan's creation, and the plan tables by a hash of its id.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -12,24 +13,57 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coverloom.jobs import load_steps as steps
-from coverloom.jobs.audit import audited, log_checks
-from coverloom.operators import admission, dimensions, facts, history, plan_dimension, star
+from coverloom.jobs.audit import AUDIT_LOG, CHECK_LOG, audited
+from coverloom.operators import (
+    admission,
+    dimensions,
+    fact_cleanup,
+    facts,
+    history,
+    plan_dimension,
+    star,
+)
 from coverloom.operators.logs import audit_entries
-from coverloom.schemas import INT, PLAN_TYPES, TABLES, record
+from coverloom.schemas import (
+    AUDIT_ROW,
+    CHECK_ROW,
+    DOCUMENT,
+    FACTS,
+    INT,
+    PLAN_TYPES,
+    PLAN_VERSION,
+    TABLES,
+    record,
+)
 from coverloom.session import concurrently
 from coverloom.sources.frames import literal_rows, no_rows
 from coverloom.sources.scratch import materialize
-from coverloom.sources.store import Draft, Store
+from coverloom.sources.store import Draft, Partition, Store, by_bucket
 
 QUARANTINE = "quarantined_documents"
-FEED_STATES = "plan_states"
-# The dimensions with surrogate keys, and the input table that has the columns of each.
+REMOVED_FACTS = {name: f"removed_{name}" for name in FACTS}
+# The tables that a warehouse can take over, and the input table that has the columns of each.
 KEYED_DIMENSIONS = {
     "dim_plan": "known_plans",
     "dim_organization": "known_orgs",
     "dim_plan_type": "known_plan_types",
     "dim_service": "known_services",
 }
+ADOPTABLE = {
+    **KEYED_DIMENSIONS,
+    "fact_plan_costs": "known_plan_facts",
+    "fact_service_costs": "known_service_facts",
+    AUDIT_LOG: "load_runs",
+    CHECK_LOG: "check_runs",
+}
+
+_SCHEMAS = {
+    **{name: TABLES[like] for name, like in KEYED_DIMENSIONS.items()},
+    **FACTS,
+    "dim_plan": PLAN_VERSION,
+    AUDIT_LOG: AUDIT_ROW,
+    CHECK_LOG: CHECK_ROW,
+}
 
 
 def open_warehouse(
@@ -37,25 +71,42 @@ def open_warehouse(
 ) -> Store:
     """The warehouse under ``root``.
 
-    A new one starts with the calendar and the standard plan types. To have its first load start
-    from other dimensions and keep their keys, pass them by table name as ``existing``.
+    A new one starts with the calendar and the standard plan types. To have it start from other
+    dimensions, facts or logs and keep their keys, pass them by table name as ``existing``.
     """
     seeds = [(key, code, *texts) for key, (code, texts) in enumerate(PLAN_TYPES.items(), 1)]
+    states = history.initial_states(no_rows(spark, DOCUMENT))
     initial = {
-        **{name: no_rows(spark, TABLES[like]) for name, like in KEYED_DIMENSIONS.items()},
+        **{name: no_rows(spark, schema) for name, schema in _SCHEMAS.items()},
         "dim_date": dimensions.calendar(spark),
         "dim_plan_type": literal_rows(spark, TABLES["known_plan_types"], seeds),
+        steps.STATES: no_rows(spark, states.selectExpr("*", "0L plan_key", "true is_base").schema),
+        **{name: rows.to(_SCHEMAS[name]) for name, rows in (existing or {}).items()},
     }
-    return Store(spark, root, {**initial, **(existing or {})})
+    warehouse = Store(spark, root, initial)
+    warehouse.partitions |= {
+        "dim_plan": by_bucket(spark, "plan_id"),
+        steps.STATES: by_bucket(spark, "plan_id"),
+        "fact_plan_costs": Partition("year", "creation_date_key", "int(creation_date_key div 10000)"),
+        "fact_service_costs": Partition("year", "date_key", "int(date_key div 10000)"),
+    }
+    return warehouse
 
 
 def adopt(existing: Mapping[str, DataFrame], warehouse: Store) -> None:
-    """Copy dimensions into a new warehouse ahead of its first load."""
+    """Copy some of the ``ADOPTABLE`` tables into a new warehouse ahead of its first load."""
     if warehouse.written:
         raise ValueError(f"The warehouse in {warehouse.root} is not new.")
     with warehouse.commit() as tables:
-        for name, rows in existing.items():
-            tables.replace(name, rows.to(TABLES[KEYED_DIMENSIONS[name]]))
+        steps.write_each(tables.replace, {name: existing[name].to(_SCHEMAS[name]) for name in existing})
+
+
+def merge_versions(tables: Draft, plans: DataFrame, run_date: date) -> DataFrame:
+    """Open a version for each plan whose type or organization changed, and return those."""
+    stored = tables.read("dim_plan")
+    opened = steps.with_new_plan_keys(tables, plan_dimension.new_versions(stored, plans, run_date))
+    steps.write_versions(tables, opened, plan_dimension.closed_versions(stored, opened, run_date))
+    return opened
 
 
 def nightly_load(documents: DataFrame, warehouse: Store, run_date: date) -> None:
@@ -65,17 +116,7 @@ def nightly_load(documents: DataFrame, warehouse: Store, run_date: date) -> None
     """
 
     def load(tables: Draft, plans: DataFrame) -> None:
-        merged = plan_dimension.merge_history(tables.read("dim_plan"), plans, run_date)
-        tables.replace("dim_plan", merged)
-        keyed = steps.with_plan_keys(tables, plans)
-        rows = steps.fact_tables(tables, keyed)
-        steps.write_each(tables.merge, rows, key=["plan_key"], replacing=keyed)
-        daily = facts.daily_plan_costs(tables.read("fact_plan_costs"), "plan_type_key")
-        concurrently(
-            tables.spark,
-            partial(tables.replace, "agg_daily_plan_costs", daily),
-            partial(log_checks, tables),
-        )
+        steps.refresh_facts(tables, plans, merge_versions(tables, plans, run_date))
 
     _full_load("nightly_load", documents, warehouse, load)
 
@@ -83,24 +124,51 @@ def nightly_load(documents: DataFrame, warehouse: Store, run_date: date) -> None
 def overwrite_load(documents: DataFrame, warehouse: Store) -> None:
     """Load without history: stored plans take the new type and organization in place."""
 
-    def load(tables: Draft, plans: DataFrame) -> None:
-        tables.replace("dim_plan", plan_dimension.overwrite_plans(tables.read("dim_plan"), plans))
+    def write_totals(tables: Draft, plans: DataFrame) -> None:
         keyed = steps.with_plan_keys(tables, plans)
-        rows = steps.fact_tables(tables, keyed)
-        rows["plan_totals"] = facts.plan_totals(keyed, ["plan_key", "plan_id", "org_key"])
-        steps.write_each(tables.merge, rows, key=["plan_key"], replacing=keyed)
+        totals = facts.plan_totals(keyed, ["plan_key", "plan_id", "org_key"])
+        if "plan_totals" in tables.written:
+            totals = materialize(totals.subtract(tables.read("plan_totals")))
+        if steps.needs_writing(tables, "plan_totals", totals):
+            tables.upsert("plan_totals", totals, ["plan_key"])
+
+    def load(tables: Draft, plans: DataFrame) -> None:
+        stored = tables.read("dim_plan")
+        opened = steps.with_new_plan_keys(tables, plan_dimension.unseen_plans(stored, plans))
+        steps.write_versions(tables, opened, plan_dimension.overwritten_plans(stored, plans))
+        concurrently(
+            tables.spark,
+            partial(steps.refresh_facts, tables, plans, opened),
+            partial(write_totals, tables, plans),
+        )
 
     _full_load("overwrite_load", documents, warehouse, load)
 
 
 def insert_load(documents: DataFrame, warehouse: Store) -> None:
     """Load only what is missing: unseen plans, and the facts of plans that have none."""
+    _full_load("insert_load", documents, warehouse, steps.insert_missing)
 
-    def load(tables: Draft, plans: DataFrame) -> None:
-        steps.insert_missing(tables, plans)
-        log_checks(tables)
 
-    _full_load("insert_load", documents, warehouse, load)
+def clean_facts(warehouse: Store) -> None:
+    """Keep only each version's last write of facts, with one plan fact, and no orphans.
+
+    What goes is added to the tables in ``REMOVED_FACTS``, whole and with its ``outcome``.
+    """
+    with audited(warehouse, "fact_cleanup", "MAINTENANCE") as run, warehouse.commit() as tables:
+        stored = {name: tables.read(name) for name in FACTS}
+        last = materialize(fact_cleanup.last_writes(tables.read("dim_plan"), *stored.values()))
+
+        def clean(name: str) -> None:
+            judged = fact_cleanup.with_outcome(stored[name], last, name == "fact_plan_costs")
+            judged = materialize(judged)
+            tables.replace(name, judged.where("outcome = 'kept'").drop("outcome"))
+            tables.append(REMOVED_FACTS[name], judged.where("outcome != 'kept'"))
+
+        concurrently(tables.spark, *[partial(clean, name) for name in FACTS])
+        steps.summarize(tables)
+        every = star.stacked_facts(*stored.values())
+        run.log(tables, every.selectExpr("count(*) AS records_processed", "'SUCCESS' AS status"))
 
 
 def refresh_monthly_service_costs(warehouse: Store) -> None:
@@ -120,21 +188,14 @@ def snapshot_plan_metrics(states: DataFrame, warehouse: Store, days: Sequence[da
         tables.upsert("fact_plan_metrics", snapshots, replacing.columns, replacing)
 
 
-def refuse_if_following_feed(warehouse: Store) -> None:
-    """The change feed numbers versions by its own log, which a batch load would bypass."""
-    if FEED_STATES in warehouse.written:
-        raise ValueError("A warehouse that follows the change feed takes no other loads.")
-
-
 def _full_load(
     job_name: str, documents: DataFrame, warehouse: Store, load: Callable[[Draft, DataFrame], None]
 ) -> None:
     """Quarantine, update the shared dimensions, let ``load`` write the plans, and log the run."""
-    refuse_if_following_feed(warehouse)
     with audited(warehouse, job_name, "FULL_LOAD") as run, warehouse.commit() as tables:
         loaded, _ = concurrently(
             tables.spark,
-            lambda: materialize(admission.loaded_plans(documents)),
+            lambda: materialize(history.initial_states(documents)),
             lambda: tables.replace(QUARANTINE, admission.rejected(documents)),
         )
         effects = _effects(loaded, tables.read(QUARANTINE), tables.read("dim_plan"))

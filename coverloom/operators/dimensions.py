@@ -1,6 +1,8 @@
-"""The organization, plan type, service and date dimensions, and their keys."""
+"""The organization, plan type, service and date dimensions, and their keys.
+
+A merged dimension has no key on its new rows yet, and ``is_changed`` on those that must be written.
+"""
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,7 +11,7 @@ from pyspark.sql import functions as F
 from coverloom.functions.dates import date_key, month_name
 from coverloom.functions.text import is_filled, or_default, title_case
 from coverloom.operators.admission import org_id, plan_type_code
-from coverloom.operators.ordering import first_per_key
+from coverloom.operators.ordering import first_per_key, numbered_where
 from coverloom.operators.projections import links, service_ids
 from coverloom.sources.frames import union_all
 
@@ -22,14 +24,16 @@ DEFAULT_SERVICE_TYPE = "service"
 DEFAULT_SERVICE_CATEGORY = "Healthcare Service"
 
 
-def unused_key(key: str, *tables: DataFrame) -> Column:
-    """A different value for every row, above each ``key`` in ``tables``, without a global sort.
+def with_new_keys(rows: DataFrame, key: str, *tables: DataFrame) -> DataFrame:
+    """Fill each null ``key`` with the next number above all its values in ``tables``.
 
     Name the tables that refer to the key as well, or a value that leads nowhere there could come
-    to mean a new row. Values are drawn anew in every action, so write the rows before using them.
+    to mean a new row.
     """
     taken = union_all(table.select(key) for table in tables)
-    return taken.agg(F.zeroifnull(F.max(key))).scalar() + 1 + F.monotonically_increasing_id()
+    next_key = taken.agg(F.zeroifnull(F.max(key))).scalar() + F.col("place")
+    placed = numbered_where(rows, F.isnull(key))
+    return placed.withColumn(key, F.coalesce(key, next_key)).select(rows.columns)
 
 
 def hashed_key(natural_key: Column | str) -> Column:
@@ -53,38 +57,29 @@ def hashed_keys(documents: DataFrame) -> DataFrame:
     return distinct.withColumn("surrogate_key", hashed_key("natural_key"))
 
 
-def upsert_organizations(
-    stored: DataFrame, incoming: DataFrame, referrers: Sequence[DataFrame] = (), rename: bool = True
-) -> DataFrame:
+def merge_organizations(stored: DataFrame, incoming: DataFrame, rename: bool = True) -> DataFrame:
     """Merge ``org_id`` values. Each is named by its id; a stored one only with ``rename``.
 
     ``action`` tells whether a row was inserted, updated or kept.
     """
     seen = incoming.select("org_id", F.lit(True).alias("is_incoming")).distinct()
+    name = F.expr(f"if(org_key IS NULL OR is_incoming AND {rename}, org_id, org_name)")
     return stored.join(seen, "org_id", "full").select(
-        "org_id",
-        F.coalesce("org_key", unused_key("org_key", stored, *referrers)).alias("org_key"),
-        F.expr(f"if(org_key IS NULL OR is_incoming AND {rename}, org_id, org_name) AS org_name"),
-        _action("org_key"),
+        "org_id", "org_key", name.alias("org_name"), _action("org_key"), _differs(name, "org_name")
     )
 
 
-def upsert_plan_types(
-    stored: DataFrame, incoming: DataFrame, referrers: Sequence[DataFrame] = ()
-) -> DataFrame:
-    """Add the unseen ``plan_type_code`` values of ``incoming``, marked by ``is_new``."""
+def merge_plan_types(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Add the unseen ``plan_type_code`` values of ``incoming``; stored rows never change."""
     codes = incoming.select("plan_type_code").distinct()
-    added = codes.join(stored, "plan_type_code", "left_anti").select(
-        unused_key("plan_type_key", stored, *referrers).alias("plan_type_key"),
-        "plan_type_code",
-        title_case("plan_type_code").alias("plan_type_name"),
-        F.lit(True).alias("is_new"),
+    added = codes.join(stored, "plan_type_code", "left_anti").withColumns(
+        {"plan_type_name": title_case("plan_type_code"), "is_changed": F.lit(True)}
     )
-    return union_all([stored.withColumn("is_new", F.lit(False)), added])
+    return union_all([stored.withColumn("is_changed", F.lit(False)), added])
 
 
 def service_mentions(documents: DataFrame) -> DataFrame:
-    """Every link's service, in the form that :func:`upsert_services` takes."""
+    """Every link's service, in the form that :func:`first_mentions` takes."""
     order = F.col("doc_id").alias("load_order")
     mentions = links(documents, [order], ["service_id", "service_name", "service_type"])
     return mentions.where(is_filled("service_id"))
@@ -99,23 +94,36 @@ def first_mentions(mentions: DataFrame) -> DataFrame:
     )
 
 
-def upsert_services(stored: DataFrame, mentions: DataFrame, rename: bool = True) -> DataFrame:
-    """Merge services by their first mention. With ``rename``, a stored one takes its name.
+def outermost_mentions(mentions: DataFrame) -> DataFrame:
+    """The first and last ``change_id`` that link each service, with its type and name there."""
+    name = or_default("service_name", DEFAULT_SERVICE_NAME)
+    kind = or_default("service_type", DEFAULT_SERVICE_TYPE)
+    return mentions.groupBy("service_id").agg(
+        F.min("change_id").alias("first_change"),
+        F.max("change_id").alias("last_change"),
+        F.min_by(kind, F.struct("change_id", "link_pos")).alias("new_type"),
+        F.max_by(name, F.struct("change_id", -F.col("link_pos"))).alias("new_name"),
+    )
+
+
+def merge_services(stored: DataFrame, named: DataFrame, rename: bool = True) -> DataFrame:
+    """Merge the services of :func:`first_mentions`. With ``rename``, a stored one takes its name.
 
     ``action`` tells whether a row was inserted, updated or kept.
     """
-    seen = first_mentions(mentions).withColumn("is_incoming", F.lit(True))
+    seen = named.withColumn("is_incoming", F.lit(True))
     is_new = F.isnull("service_key")
-    new_name = F.when(is_new | rename, F.col("new_name"))
+    name = F.coalesce(F.when(is_new | rename, F.col("new_name")), "service_name")
     return stored.join(seen, "service_id", "full").select(
         "service_id",
-        F.coalesce("service_key", unused_key("service_key", stored)).alias("service_key"),
-        F.coalesce(new_name, "service_name").alias("service_name"),
+        "service_key",
+        name.alias("service_name"),
         F.when(is_new, DEFAULT_SERVICE_CATEGORY)
         .otherwise(F.col("service_category"))
         .alias("service_category"),
         F.when(is_new, F.col("new_type")).otherwise(F.col("service_type")).alias("service_type"),
         _action("service_key"),
+        _differs(name, "service_name"),
     )
 
 
@@ -127,10 +135,10 @@ def calendar(
     return _described(days.selectExpr(f"date '{start}' + int(id) AS date_value"))
 
 
-def extend_calendar(stored: DataFrame, plans: DataFrame) -> DataFrame:
-    """Add the creation dates that the date dimension lacks; the gaps between them stay."""
+def missing_days(stored: DataFrame, plans: DataFrame) -> DataFrame:
+    """The rows for the creation dates that a date dimension lacks, not for the gaps between."""
     days = plans.selectExpr("creation_date AS date_value").dropna().distinct()
-    return stored.unionByName(_described(days.join(stored, "date_value", "left_anti")))
+    return _described(days.join(stored, "date_value", "left_anti"))
 
 
 def _described(days: DataFrame) -> DataFrame:
@@ -156,3 +164,7 @@ def _action(key: str) -> Column:
     return F.expr(
         f"CASE WHEN {key} IS NULL THEN 'inserted' WHEN is_incoming THEN 'updated' ELSE 'kept' END"
     ).alias("action")
+
+
+def _differs(new: Column, stored: str) -> Column:
+    return (~new.eqNullSafe(F.col(stored))).alias("is_changed")

@@ -43,18 +43,24 @@ def compact_events(changes: DataFrame) -> DataFrame:
         "eventType": F.expr("concat('plan.', outcome)"),
         "planId": F.col("msg_key"),
         **{name: F.when(F.expr("outcome = 'created'"), value) for name, value in created.items()},
-        "updates": F.when(F.expr("outcome = 'updated'"), _plan_json()),
+        "updates": F.when(F.expr("outcome = 'updated'"), _updates_json()),
     }
     events = changes.withColumnsRenamed(_CHANGE_AS_EVENT)
     return _compact_records(events, PLANS_TOPIC, content, F.expr("concat(outcome, 'At')"))
 
 
 def service_events(link_changes: DataFrame) -> DataFrame:
-    """A compact event for each service that a change linked or unlinked, keyed by the service."""
-    events = link_changes.withColumnsRenamed(
-        {"service_id": "msg_key", "change_id": "msg_offset", "changed_at": "event_time"}
-    )
-    content = {"eventType": F.col("event_type"), "documentId": F.col("doc_id")}
+    """A compact event for each service that a change linked or unlinked, keyed by the service.
+
+    The rows bring their own ``msg_offset``. One with ``is_withdrawn`` takes an earlier event back.
+    """
+    events = link_changes.withColumnsRenamed({"service_id": "msg_key", "changed_at": "event_time"})
+    content = {
+        "eventType": F.col("event_type"),
+        "documentId": F.col("doc_id"),
+        "changeId": F.col("change_id"),
+        "withdrawn": F.col("is_withdrawn"),
+    }
     return _compact_records(events, SERVICES_TOPIC, content, F.lit("changedAt"))
 
 
@@ -79,7 +85,11 @@ def queue_messages(changes: DataFrame) -> DataFrame:
 
 
 def _plan_json() -> Column:
-    """The plan with JSON names. Its list is always there, as a missing one would mean unchanged."""
+    return F.col("plan").cast(with_json_names(PLAN))
+
+
+def _updates_json() -> Column:
+    """The plan, always with a list of links, as a missing one would mean unchanged."""
     links = F.expr("coalesce(plan.linked_plan_services, array())")
     return F.col("plan").withField("linked_plan_services", links).cast(with_json_names(PLAN))
 

@@ -59,10 +59,13 @@ def plan_totals(loaded: DataFrame, keep: Sequence[str]) -> DataFrame:
     )
 
 
-def daily_plan_costs(plan_facts: DataFrame, plan_type: str) -> DataFrame:
-    """Plan costs per creation day and ``plan_type``, the column with the type's key or code."""
+def daily_plan_costs(plan_facts: DataFrame, plan_type: str, plan: str | None = None) -> DataFrame:
+    """Plan costs per creation day and ``plan_type``, the column with the type's key or code.
+
+    If a plan may have several facts, name the column ``plan`` by which it is counted once.
+    """
     return plan_facts.groupBy(F.col("creation_date_key").alias("date_key"), plan_type).agg(
-        F.count("*").alias("total_plans"),
+        (F.count_distinct(plan) if plan else F.count("*")).alias("total_plans"),
         rounded_mean("deductible").alias("avg_deductible"),
         rounded_mean("copay").alias("avg_copay"),
         money_total("total_cost_shares").alias("total_cost_shares"),

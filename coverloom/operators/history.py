@@ -52,17 +52,6 @@ def plan_states(documents: DataFrame, changes: DataFrame) -> DataFrame:
     return initial_states(documents).unionByName(changed_states(changes))
 
 
-def first_versions(states: DataFrame) -> DataFrame:
-    """:func:`versions` of plans that have one state each, which needs no shuffle."""
-    return states.selectExpr(
-        "*",
-        "1 AS plan_version",
-        "creation_date AS effective_date",
-        "date(NULL) AS expiration_date",
-        "true AS is_current",
-    )
-
-
 def versions(states: DataFrame) -> DataFrame:
     """The states that differ from their predecessor, as numbered type 2 versions.
 
@@ -112,12 +101,13 @@ def _versions(running: Callable[..., DataFrame], states: DataFrame) -> DataFrame
     compared = running(states, key, order, Running(previous={"before": "content_hash"}))
     step = F.expr("coalesce(stored_version, 1)" if "stored_version" in states.columns else "1")
     openers = compared.where("NOT content_hash <=> before").drop("before").withColumn("step", step)
-    wanted = Running(total={"number": "step"}, following={"expiration_date": "changed_on"})
+    ending = {"expiration_date": "changed_on", "closed_by": "change_id"}
+    wanted = Running(total={"number": "step"}, following=ending)
     return running(openers, key, order, wanted).selectExpr(
         *states.columns,
         "int(number) AS plan_version",
         "if(number = 1, creation_date, changed_on) AS effective_date",
-        "expiration_date",
+        *ending,
         "expiration_date IS NULL AS is_current",
     )
 

@@ -1,7 +1,8 @@
 """The plan dimension under its three policies: insert only, overwrite, or keep history.
 
 ``incoming`` has one row per plan, with ``plan_id``, ``plan_type_key``, ``org_key`` and
-``creation_date``. Stored rows always keep their keys.
+``creation_date``. The functions give only the rows that change. Added rows have no key yet, and
+stored rows always keep theirs.
 """
 
 from datetime import date
@@ -9,9 +10,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coverloom.operators.dimensions import unused_key
 from coverloom.operators.joins import lookup
-from coverloom.sources.scratch import materialize
 
 
 def with_dimension_keys(
@@ -44,26 +43,23 @@ def fact_keys(stored: DataFrame) -> DataFrame:
 def unseen_plans(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """First versions, effective on their creation date, of the plans that are not stored."""
     unseen = incoming.join(stored.select("plan_id").distinct(), "plan_id", "left_anti")
-    return _opened(stored, unseen, F.lit(1), F.col("creation_date"))
+    return _opened(unseen, F.lit(1), F.col("creation_date"))
 
 
-def overwrite_plans(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Give every stored row of an incoming plan its new type and organization; add the rest."""
+def overwritten_plans(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The stored rows of incoming plans that take another type or organization."""
     latest = incoming.selectExpr("plan_id", "plan_type_key AS new_type", "org_key AS new_org")
-    overwritten = lookup(stored, latest, "plan_id", ["plan_key"]).withColumns(
-        {
-            "plan_type_key": F.coalesce("new_type", "plan_type_key"),
-            "org_key": F.coalesce("new_org", "org_key"),
-        }
+    differing = lookup(stored, latest, "plan_id", ["plan_key"], "inner").where(
+        "NOT (plan_type_key <=> new_type AND org_key <=> new_org)"
     )
-    return overwritten.select(stored.columns).unionByName(unseen_plans(stored, incoming))
+    renewed = {"plan_type_key": F.col("new_type"), "org_key": F.col("new_org")}
+    return differing.withColumns(renewed).select(stored.columns)
 
 
-def merge_history(stored: DataFrame, incoming: DataFrame, run_date: date) -> DataFrame:
-    """Open a version for each plan whose type or organization is not that of its current row.
+def new_versions(stored: DataFrame, incoming: DataFrame, run_date: date) -> DataFrame:
+    """A version for each plan whose type or organization is not that of its current row.
 
-    The plan's current rows close on ``run_date``. A plan that is new to the dimension starts on
-    its creation date instead. Merging the same plans again changes nothing.
+    It starts on ``run_date``, or on the creation date if the plan is new to the dimension.
     """
     known = stored.groupBy("plan_id").agg(
         F.zeroifnull(F.max("plan_version")).alias("last_version"),
@@ -76,22 +72,18 @@ def merge_history(stored: DataFrame, incoming: DataFrame, run_date: date) -> Dat
         "NOT (org_key <=> current_org_key AND plan_type_key <=> current_plan_type_key)"
     )
     effective = F.when(F.isnull("last_version"), F.col("creation_date")).otherwise(F.lit(run_date))
-    opened = materialize(_opened(stored, changed, F.zeroifnull("last_version") + 1, effective))
-
-    superseded = opened.select("plan_id", F.lit(True).alias("is_superseded"))
-    closes = F.expr("is_superseded AND is_current")
-    closed = lookup(stored, superseded, "plan_id", ["plan_key"]).withColumns(
-        {
-            "is_current": F.when(closes, False).otherwise(F.col("is_current")),
-            "expiration_date": F.when(closes, run_date).otherwise(F.col("expiration_date")),
-        }
-    )
-    return closed.select(stored.columns).unionByName(opened)
+    return _opened(changed, F.zeroifnull("last_version") + 1, effective)
+
+
+def closed_versions(stored: DataFrame, opened: DataFrame, run_date: date) -> DataFrame:
+    """The current rows of the plans that get a new version, closed on ``run_date``."""
+    current = stored.where("is_current")
+    superseded = lookup(current, opened.select("plan_id"), "plan_id", ["plan_key"], "left_semi")
+    return superseded.withColumns({"is_current": F.lit(False), "expiration_date": F.lit(run_date)})
 
 
-def _opened(stored: DataFrame, plans: DataFrame, version: Column, effective: Column) -> DataFrame:
+def _opened(plans: DataFrame, version: Column, effective: Column) -> DataFrame:
     return plans.select(
-        unused_key("plan_key", stored).alias("plan_key"),
         "plan_id",
         "plan_type_key",
         "org_key",

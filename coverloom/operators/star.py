@@ -4,36 +4,75 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coverloom.functions.amounts import MONEY_TOTAL, money_total
+from coverloom.functions.dates import month_name
 from coverloom.operators.joins import lookup
 from coverloom.operators.ordering import first_per_key
 from coverloom.operators.plan_dimension import with_codes
 from coverloom.sources.frames import union_all
 from coverloom.sources.store import Tables
 
+_FACT = ["plan_key", "fact_key"]
+
 
 def labelled_plan_costs(warehouse: Tables) -> DataFrame:
     """The plan facts with the names and calendar attributes of their dimensions."""
-    plans = warehouse.read("dim_plan").select("plan_key", "plan_id", "is_current")
-    days = warehouse.read("dim_date").withColumnsRenamed(
-        {"date_key": "creation_date_key", "date_value": "creation_date"}
+    plans = warehouse.read("dim_plan").select("plan_key", "plan_id", "plan_version", "is_current")
+    facts = lookup(warehouse.read_partitioned("fact_plan_costs"), plans, "plan_key", _FACT, "inner")
+    facts = lookup(facts, warehouse.read("dim_plan_type"), "plan_type_key", _FACT, "inner")
+    facts = lookup(facts, warehouse.read("dim_organization"), "org_key", _FACT, "inner")
+    dated = facts.selectExpr(
+        "*",
+        "int(creation_date_key div 100 % 100) AS month",
+        "make_date(year, month, creation_date_key % 100) AS creation_date",
     )
-    facts = warehouse.read("fact_plan_costs").join(plans, "plan_key")
-    facts = lookup(facts, warehouse.read("dim_plan_type"), "plan_type_key", ["plan_key"], "inner")
-    facts = lookup(facts, warehouse.read("dim_organization"), "org_key", ["plan_key"], "inner")
-    return lookup(facts, days, "creation_date_key", ["plan_key"], "inner")
+    return dated.withColumn("month_name", month_name("creation_date"))
 
 
 def typed_service_facts(warehouse: Tables) -> DataFrame:
-    """The service facts with the type of their plan version, and whether that is current."""
+    """The service facts with their year, the type of their version and whether that is current."""
     plans = warehouse.read("dim_plan").select("plan_key", "plan_type_key", "is_current")
-    return warehouse.read("fact_service_costs").join(plans, "plan_key")
+    facts = warehouse.read_partitioned("fact_service_costs")
+    return lookup(facts, plans, "plan_key", _FACT, "inner")
 
 
 def labelled_service_costs(warehouse: Tables) -> DataFrame:
     """The service facts with the names of their service and plan type."""
     facts = typed_service_facts(warehouse)
-    facts = lookup(facts, warehouse.read("dim_service"), "service_key", ["plan_key"], "inner")
-    return lookup(facts, warehouse.read("dim_plan_type"), "plan_type_key", ["plan_key"], "inner")
+    facts = lookup(facts, warehouse.read("dim_service"), "service_key", _FACT, "inner")
+    return lookup(facts, warehouse.read("dim_plan_type"), "plan_type_key", _FACT, "inner")
+
+
+def stacked_facts(plan_facts: DataFrame, service_facts: DataFrame) -> DataFrame:
+    """Both kinds of fact as one table, with ``fact_kind``, ``date_key`` and ``total_cost``."""
+    names = {"creation_date_key": "date_key"}
+    names |= dict.fromkeys(["total_cost_shares", "total_service_cost"], "total_cost")
+    return union_all(
+        facts.withColumnsRenamed(names).withColumn("fact_kind", F.lit(kind))
+        for kind, facts in {"plan": plan_facts, "service": service_facts}.items()
+    )
+
+
+def decoded_facts(warehouse: Tables) -> DataFrame:
+    """Every fact with its version and the ids behind its own keys, null where there are none."""
+    facts = stacked_facts(warehouse.read("fact_plan_costs"), warehouse.read("fact_service_costs"))
+    decoded = {
+        "dim_plan": ["plan_key", "plan_id", "plan_version", "is_current"],
+        "dim_organization": ["org_key", "org_id"],
+        "dim_plan_type": ["plan_type_key", "plan_type_code"],
+        "dim_service": ["service_key", "service_id"],
+    }
+    for name, columns in decoded.items():
+        facts = lookup(facts, warehouse.read(name).select(columns), columns[0], _FACT)
+    named = [column for columns in decoded.values() for column in columns[1:]]
+    values = ["date_key", "deductible", "copay", "total_cost"]
+    return facts.select("fact_kind", "plan_key", *named, *values)
+
+
+def plan_fact_counts(warehouse: Tables) -> DataFrame:
+    """The number of ``plan_facts`` of each plan that has any, over all its versions."""
+    per_version = warehouse.read("fact_plan_costs").groupBy("plan_key").count()
+    versions = per_version.join(warehouse.read("dim_plan"), "plan_key")
+    return versions.groupBy("plan_id").agg(F.sum("count").alias("plan_facts"))
 
 
 def coded_plans(warehouse: Tables) -> DataFrame:
@@ -63,7 +102,7 @@ def plan_overview(warehouse: Tables) -> DataFrame:
 def table_counts(warehouse: Tables) -> DataFrame:
     """Row counts of the main tables. Joining the service facts must neither lose nor add any."""
     services = warehouse.read("dim_service")
-    joined = lookup(typed_service_facts(warehouse), services, "service_key", ["plan_key"], "inner")
+    joined = lookup(typed_service_facts(warehouse), services, "service_key", _FACT, "inner")
     counted = {
         "Plans": warehouse.read("dim_plan"),
         "Services": services,

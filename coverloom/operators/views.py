@@ -5,6 +5,8 @@ warehouse (:mod:`coverloom.operators.star`) or, without writing one, from the ``
 functions, which give what a load of a collection would show.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,10 +14,10 @@ from coverloom.functions.amounts import money_total, unrounded_mean
 from coverloom.functions.dates import month_name
 from coverloom.functions.text import title_case
 from coverloom.operators.admission import service_links
-from coverloom.operators.dimensions import upsert_services
+from coverloom.operators.dimensions import first_mentions, merge_services
 from coverloom.operators.facts import plan_cost_facts, service_cost_facts
 from coverloom.operators.joins import lookup
-from coverloom.operators.ordering import numbered
+from coverloom.operators.ordering import first_per_key, numbered
 from coverloom.sources.frames import union_all
 
 CURRENT_PLANS = "v_current_plans_analysis"
@@ -43,15 +45,23 @@ def preview_service_costs(
     loaded: DataFrame, plan_types: DataFrame, services: DataFrame
 ) -> DataFrame:
     """The labelled service facts that loading these plans would give."""
-    merged = upsert_services(services, service_links(loaded, ["load_order"]))
+    merged = merge_services(services, first_mentions(service_links(loaded, ["load_order"])))
     labels = merged.select("service_id", "service_name", "service_category")
     facts = service_cost_facts(_with_type_name(loaded, plan_types), ["plan_id", "plan_type_name"])
     return lookup(facts, labels, "service_id", ["plan_id"]).withColumn("is_current", F.lit(True))
 
 
-def current_plans(plan_costs: DataFrame) -> DataFrame:
+def current_plans(plan_costs: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     """Current plans with their type, organization, costs and calendar attributes."""
-    return plan_costs.where("is_current").select(*_COSTS, "creation_date", "year", "month_name")
+    current = plan_costs.where("is_current")
+    return current.select(*_COSTS, "creation_date", "year", "month_name", *also)
+
+
+def latest_costs(plan_costs: DataFrame) -> DataFrame:
+    """Each plan's amounts in its fact with the latest creation date, then version, then key."""
+    newest_first = [F.desc(name) for name in ("creation_date_key", "plan_version", "fact_key")]
+    latest = first_per_key(plan_costs, ["plan_id"], newest_first)
+    return latest.select("plan_id", "deductible", "copay")
 
 
 def current_plans_by_cost(plan_costs: DataFrame) -> DataFrame:

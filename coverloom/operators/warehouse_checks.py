@@ -5,32 +5,32 @@ from pyspark.sql import functions as F
 
 from coverloom.operators.admission import org_id
 from coverloom.operators.joins import lookup
-from coverloom.sources.frames import union_all
 
 MAX_FACT_DEDUCTIBLE = 100_000
+# Each check's table and what it counts.
+CHECKS = {
+    "null_keys": ("dim_plan", "Rows without a plan id or type"),
+    "cost_range": ("fact_plan_costs", "Negative or excessive amounts"),
+    "orphan_facts": ("fact_plan_costs", "Facts whose plan is not stored"),
+}
 
 
-def quality_report(plans: DataFrame, plan_facts: DataFrame) -> DataFrame:
-    """The number of rows with null keys, with costs out of range and without a plan."""
-    null_keys = plans.where("plan_id IS NULL OR plan_type_key IS NULL")
-    odd_costs = plan_facts.where(f"deductible NOT BETWEEN 0 AND {MAX_FACT_DEDUCTIBLE} OR copay < 0")
-    orphans = plan_facts.join(plans, "plan_key", "left_anti")
-    checks = [
-        ("null_keys", "dim_plan", "Rows without a plan id or type", null_keys),
-        ("cost_range", "fact_plan_costs", "Negative or excessive amounts", odd_costs),
-        ("orphan_facts", "fact_plan_costs", "Facts whose plan is not stored", orphans),
-    ]
-    return union_all(
-        offending.selectExpr(
-            f"'{name}' AS check_name",
-            f"'{table}' AS table_name",
-            f"'{description}' AS check_description",
-            "0L AS expected_value",
-            "count(*) AS actual_value",
-            "if(count(*) = 0, 'PASSED', 'FAILED') AS status",
-        )
-        for name, table, description, offending in checks
+def check_counts(plans: DataFrame, plan_facts: DataFrame) -> DataFrame:
+    """Per ``check_name``, the ``records_checked`` and, as ``actual_value``, the offending ones."""
+    is_odd = f"deductible NOT BETWEEN 0 AND {MAX_FACT_DEDUCTIBLE} OR copay < 0"
+    per_version = plan_facts.groupBy("plan_key").agg(
+        F.count("*").alias("facts"), F.expr(f"count_if({is_odd}) AS odd")
+    )
+    known = per_version.join(plans.selectExpr("plan_key", "true AS is_stored"), "plan_key", "left")
+    sums = {"facts": "facts", "odd": "odd", "orphans": "if(is_stored, 0, facts)"}
+    of_facts = known.selectExpr(*[f"coalesce(sum({each}), 0) AS {name}" for name, each in sums.items()])
+    of_plans = plans.selectExpr(
+        "'null_keys' AS check_name",
+        "count(*) AS records_checked",
+        "count_if(plan_id IS NULL OR plan_type_key IS NULL) AS actual_value",
     )
+    both = "stack(2, 'cost_range', facts, odd, 'orphan_facts', facts, orphans)"
+    return of_plans.union(of_facts.selectExpr(both))
 
 
 def unknown_plan_costs(documents: DataFrame, plans: DataFrame) -> DataFrame:

@@ -93,8 +93,8 @@ def dim_date_build(
 ) -> DataFrame:
     """Write the calendar, extended by the creation dates outside it."""
     calendar = dimensions.calendar(spark, start, end)
-    extended = dimensions.extend_calendar(calendar, read_documents(spark, data_dir))
-    return written_table("dim_date", extended)
+    missing = dimensions.missing_days(calendar, read_documents(spark, data_dir))
+    return written_table("dim_date", calendar.union(missing))
 
 
 def hashed_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,29 +105,31 @@ def hashed_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def dim_organization_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the stored organizations merged with those of the collection."""
     incoming = read_documents(spark, data_dir).select(admission.org_id())
-    merged = dimensions.upsert_organizations(read_table(spark, data_dir, "known_orgs"), incoming)
-    return written_table("dim_organization", merged)
+    merged = dimensions.merge_organizations(read_table(spark, data_dir, "known_orgs"), incoming)
+    return _keyed("dim_organization", merged, "org_key").drop("is_changed")
 
 
 def dim_plan_type_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the stored plan types together with the collection's unseen ones."""
     stored = read_table(spark, data_dir, "known_plan_types")
     incoming = read_documents(spark, data_dir).select(admission.plan_type_code())
-    return written_table("dim_plan_type", dimensions.upsert_plan_types(stored, incoming)).select(
+    merged = dimensions.merge_plan_types(stored, incoming)
+    return _keyed("dim_plan_type", merged, "plan_type_key").select(
         "plan_type_code",
         "plan_type_key",
         "plan_type_name",
         "plan_type_description",
         slug("plan_type_code").alias("slug"),
-        "is_new",
+        F.col("is_changed").alias("is_new"),
     )
 
 
 def dim_service_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the stored services merged with those that the collection links."""
     mentions = dimensions.service_mentions(read_documents(spark, data_dir))
-    merged = dimensions.upsert_services(read_table(spark, data_dir, "known_services"), mentions)
-    return written_table("dim_service", merged)
+    stored = read_table(spark, data_dir, "known_services")
+    merged = dimensions.merge_services(stored, dimensions.first_mentions(mentions))
+    return _keyed("dim_service", merged, "service_key").drop("is_changed")
 
 
 def dim_plan_history_merge(
@@ -138,8 +140,7 @@ def dim_plan_history_merge(
     with store.commit() as tables:
         loaded = materialize(_loaded(spark, data_dir).drop("services"))
         load_steps.update_dimensions(tables, loaded, only=("dim_organization", "dim_plan_type"))
-        stored, incoming = tables.read("dim_plan"), load_steps.with_keys(tables, loaded)
-        tables.replace("dim_plan", plan_dimension.merge_history(stored, incoming, run_date))
+        warehouse.merge_versions(tables, load_steps.with_keys(tables, loaded), run_date)
     return star.coded_plans(store).select(
         "plan_id",
         _stored_key(spark, data_dir),
@@ -217,6 +218,11 @@ def plan_metrics_snapshots(
     return store.read("fact_plan_metrics")
 
 
+def _keyed(name: str, merged: DataFrame, key: str) -> DataFrame:
+    merged = materialize(merged)
+    return written_table(name, dimensions.with_new_keys(merged, key, merged))
+
+
 def _loaded(spark: SparkSession, data_dir: str) -> DataFrame:
     return admission.loaded_plans(read_documents(spark, data_dir))
 

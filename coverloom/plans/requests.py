@@ -1,4 +1,8 @@
-"""Reads and writes of the collection, and the messages that the writes publish."""
+"""Reads and writes of the collection, and the messages that the writes publish.
+
+The publishing queries take a folder as ``sink`` and the path of their ``store``, by default inside
+the sink. Called again with the same two, they go on where they stopped.
+"""
 
 from collections.abc import Callable
 
@@ -9,7 +13,7 @@ from coverloom.functions.plan import services_count, strict_total, tag
 from coverloom.jobs.snapshots import write_edit, write_snapshot
 from coverloom.operators import bulk_edits, decoding, encoding, requests
 from coverloom.operators.replay import replay
-from coverloom.plans.workspace import new_store
+from coverloom.plans.workspace import new_store, published_rows
 from coverloom.schemas import TABLES
 from coverloom.sources.endpoints import Endpoint
 from coverloom.sources.scratch import new_folder
@@ -64,20 +68,21 @@ def collection_after_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def plan_request_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the requests through the whole write path, and return each one's outcome."""
     outbox = Endpoint(new_folder(spark, "published"))
-    store = _run_write_path(
-        spark,
+    store = new_store(spark, "write-path")
+    _run_write_path(
+        store,
         data_dir,
         Publisher(encoding.queue_messages, outbox.table("index_queue")),
         Publisher(encoding.compact_events, outbox.table("compact_events")),
     )
-    return store.read(write_path.OUTCOMES)
+    return write_path.read_outcomes(store)
 
 
 def publish_compact_events(
-    spark: SparkSession, data_dir: str, sink: Endpoint | None = None
+    spark: SparkSession, data_dir: str, sink: Endpoint | None = None, store: str | None = None
 ) -> DataFrame:
     """Publish a compact event for every applied change to a folder, and decode them again."""
-    records = _published(spark, data_dir, encoding.compact_events, "topic_messages", sink)
+    records = _published(spark, data_dir, encoding.compact_events, "topic_messages", sink, store)
     return decoding.compact_events(records).select(
         F.col("msg_offset").alias("request_id"),
         "topic",
@@ -92,10 +97,10 @@ def publish_compact_events(
 
 
 def publish_full_events(
-    spark: SparkSession, data_dir: str, sink: Endpoint | None = None
+    spark: SparkSession, data_dir: str, sink: Endpoint | None = None, store: str | None = None
 ) -> DataFrame:
     """Publish the whole plan for every applied change to a folder, and decode them again."""
-    records = _published(spark, data_dir, encoding.full_events, "topic_messages", sink)
+    records = _published(spark, data_dir, encoding.full_events, "topic_messages", sink, store)
     return decoding.full_events(records).select(
         F.col("msg_offset").alias("request_id"),
         "topic",
@@ -108,10 +113,10 @@ def publish_full_events(
 
 
 def publish_index_messages(
-    spark: SparkSession, data_dir: str, sink: Endpoint | None = None
+    spark: SparkSession, data_dir: str, sink: Endpoint | None = None, store: str | None = None
 ) -> DataFrame:
     """Queue an index message for every applied change in a folder, and decode them again."""
-    queue = _published(spark, data_dir, encoding.queue_messages, "queue_messages", sink)
+    queue = _published(spark, data_dir, encoding.queue_messages, "queue_messages", sink, store)
     return decoding.queue_messages(queue).select(
         F.col("msg_seq").alias("request_id"),
         "body",
@@ -160,12 +165,10 @@ def _edited(edit: bulk_edits.BulkEdit, plan: str, *wanted: str) -> DataFrame:
     return edit.outcomes.select("request_id", "plan_id", "outcome", *described)
 
 
-def _run_write_path(spark: SparkSession, data_dir: str, *publishers: Publisher) -> Store:
-    store = new_store(spark, "write-path")
-    write_path.fill(read_documents(spark, data_dir), store)
-    log = stream_table(spark, data_dir, "plan_requests")
+def _run_write_path(store: Store, data_dir: str, *publishers: Publisher) -> None:
+    write_path.fill(read_documents(store.spark, data_dir), store)
+    log = stream_table(store.spark, data_dir, "plan_requests")
     write_path.start(log, store, publishers).awaitTermination()
-    return store
 
 
 def _published(
@@ -174,7 +177,9 @@ def _published(
     envelope: Callable[[DataFrame], DataFrame],
     like_table: str,
     sink: Endpoint | None,
+    store: str | None,
 ) -> DataFrame:
     sink = sink or Endpoint(new_folder(spark, "published"))
-    _run_write_path(spark, data_dir, Publisher(envelope, sink))
-    return sink.published().read(spark, TABLES[like_table])
+    opened = Store(spark, store or sink.table("_store").path)
+    _run_write_path(opened, data_dir, Publisher(envelope, sink))
+    return published_rows(spark, sink, TABLES[like_table])

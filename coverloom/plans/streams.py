@@ -10,9 +10,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from coverloom.functions.dates import time_literal
 from coverloom.jobs.warehouse import open_warehouse
-from coverloom.operators import decoding, encoding, rollups, star
-from coverloom.plans.workspace import RUN_DATE, new_store
+from coverloom.operators import decoding, encoding, monitoring, rollups, star
+from coverloom.plans.workspace import RUN_DATE, new_store, published_rows
+from coverloom.schemas import TABLES
 from coverloom.sources.endpoints import Endpoint
+from coverloom.sources.frames import no_rows
 from coverloom.sources.scratch import new_folder
 from coverloom.sources.tables import read_documents, stream_table, table_endpoint
 from coverloom.streaming import (
@@ -31,32 +33,35 @@ from coverloom.streaming import (
 def route_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode the topics and the queue into one stream of changes, keeping what is unreadable."""
     sources = [table_endpoint(data_dir, name) for name in ("topic_messages", "queue_messages")]
-    changes = _logged(spark, "changes", partial(event_logs.start_routing, spark, *sources))
+    like = decoding.route(_nothing(spark, "topic_messages"), _nothing(spark, "queue_messages"))
+    changes = _logged("changes", partial(event_logs.start_routing, spark, *sources), like)
     return changes.select("channel", "msg_position", "op", "plan_id")
 
 
 def event_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """A metrics row for every full event."""
-    return _logged(spark, "metrics", partial(event_logs.start_metrics, _topics(spark, data_dir)))
+    like = monitoring.event_metrics(_no_events(spark))
+    return _logged("metrics", partial(event_logs.start_metrics, _topics(spark, data_dir)), like)
 
 
 def event_quality_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for every created plan that looks wrong."""
-    return _logged(spark, "alerts", partial(event_logs.start_alerts, _topics(spark, data_dir)))
+    like = monitoring.quality_alerts(_no_events(spark))
+    return _logged("alerts", partial(event_logs.start_alerts, _topics(spark, data_dir)), like)
 
 
 def event_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counts of created, updated, deleted and errored messages."""
     store = new_store(spark, "counters")
     summary_index.start_counters(_topics(spark, data_dir), store).awaitTermination()
-    return store.read(summary_index.COUNTERS)
+    return summary_index.read_counters(store)
 
 
 def hourly_event_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly event volume per topic, with duplicates and lateness."""
     store = new_store(spark, "windows")
     event_windows.start(_topics(spark, data_dir), store).awaitTermination()
-    return store.read(event_windows.WINDOWS)
+    return event_windows.read(store)
 
 
 def live_plan_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +84,7 @@ def summary_index_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """The plan and service summaries that the full events build."""
     index = new_store(spark, "summary-index")
     summary_index.start(_topics(spark, data_dir), index).awaitTermination()
-    return index.read(summary_index.SUMMARIES)
+    return summary_index.read(index)
 
 
 def compact_index_sync(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,12 +121,22 @@ def stream_cost_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def service_link_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The services that each change linked to or unlinked from its document."""
-    return _link_changes(spark, data_dir).drop("changed_at")
+    store = new_store(spark, "service-links")
+    service_links.start(*_snapshot_and_feed(spark, data_dir), store).awaitTermination()
+    return service_links.read(store).drop("changed_at")
+
 
+def publish_service_events(
+    spark: SparkSession, data_dir: str, sink: Endpoint | None = None, store: str | None = None
+) -> DataFrame:
+    """Publish an event for each linked or unlinked service to a folder, and return the records.
 
-def publish_service_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish a compact event for each linked or unlinked service, and return the records."""
-    return _published(encoding.service_events(_link_changes(spark, data_dir)))
+    Called again with the same ``sink`` and ``store``, by default inside the sink, it goes on.
+    """
+    sink = sink or Endpoint(new_folder(spark, "published"))
+    opened = Store(spark, store or sink.table("_store").path)
+    service_links.start(*_snapshot_and_feed(spark, data_dir), opened, sink=sink).awaitTermination()
+    return _records(spark, sink)
 
 
 def publish_analytics_events(
@@ -130,7 +145,9 @@ def publish_analytics_events(
     """Publish each plan type's cost statistics as an analytics event, and return the records."""
     figures = rollups.cost_trends(read_documents(spark, data_dir))
     midnight = time_literal(datetime.combine(run_date, time()))
-    return _published(encoding.analytics_events(figures, F.col("plan_type"), midnight))
+    sink = Endpoint(new_folder(spark, "published"))
+    sink.publish(encoding.analytics_events(figures, F.col("plan_type"), midnight), "analytics", 0)
+    return _records(spark, sink)
 
 
 def _topics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,23 +162,23 @@ def _snapshot_and_feed(spark: SparkSession, data_dir: str) -> tuple[DataFrame, D
     return read_documents(spark, data_dir), stream_table(spark, data_dir, "plan_changes")
 
 
+def _nothing(spark: SparkSession, like_table: str) -> DataFrame:
+    return no_rows(spark, TABLES[like_table])
+
+
+def _no_events(spark: SparkSession) -> DataFrame:
+    return decoding.full_events(_nothing(spark, "topic_messages"), decoding.PLAN_OUTLINE)
+
+
 def _logged(
-    spark: SparkSession, label: str, start: Callable[[Endpoint, str], StreamingQuery]
+    label: str, start: Callable[[Endpoint, str], StreamingQuery], like: DataFrame
 ) -> DataFrame:
-    folder = new_folder(spark, label)
+    folder = new_folder(like.sparkSession, label)
     start(Endpoint(f"{folder}/rows"), f"{folder}/checkpoint").awaitTermination()
-    return spark.read.parquet(f"{folder}/rows")
-
-
-def _link_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    store = new_store(spark, "service-links")
-    service_links.start(*_snapshot_and_feed(spark, data_dir), store).awaitTermination()
-    return store.read(service_links.LINK_EVENTS)
+    return like.sparkSession.read.schema(like.schema).parquet(f"{folder}/rows")
 
 
-def _published(records: DataFrame) -> DataFrame:
-    sink = Endpoint(new_folder(records.sparkSession, "published"))
-    sink.publish(records, batch_id=0)
-    written = sink.published().read(records.sparkSession, records.schema)
+def _records(spark: SparkSession, sink: Endpoint) -> DataFrame:
+    written = published_rows(spark, sink, TABLES["topic_messages"])
     event_type = F.expr(decoding.header("event-type")).alias("event_type")
-    return written.select("topic", "msg_key", event_type, "event_time", "msg_value")
+    return written.select("topic", "msg_offset", "msg_key", event_type, "event_time", "msg_value")

@@ -4,8 +4,12 @@ from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from coverloom.jobs.warehouse import KEYED_DIMENSIONS, open_warehouse
+from coverloom.jobs.warehouse import ADOPTABLE, KEYED_DIMENSIONS, open_warehouse
+from coverloom.sources import files
+from coverloom.sources.endpoints import Endpoint
+from coverloom.sources.frames import no_rows
 from coverloom.sources.scratch import new_folder
 from coverloom.sources.store import Store
 from coverloom.sources.tables import read_table
@@ -19,10 +23,10 @@ def new_store(spark: SparkSession, label: str) -> Store:
 
 
 def stored_warehouse(
-    spark: SparkSession, data_dir: str, dimensions: Iterable[str] = tuple(KEYED_DIMENSIONS)
+    spark: SparkSession, data_dir: str, tables: Iterable[str] = tuple(KEYED_DIMENSIONS)
 ) -> Store:
-    """A new warehouse that starts from the stored state of some dimensions, without facts."""
-    stored = {name: read_table(spark, data_dir, KEYED_DIMENSIONS[name]) for name in dimensions}
+    """A new warehouse that starts from the stored state of some of its tables."""
+    stored = {name: read_table(spark, data_dir, ADOPTABLE[name]) for name in tables}
     return open_warehouse(spark, new_folder(spark, "warehouse"), stored)
 
 
@@ -32,3 +36,10 @@ def written_table(name: str, rows: DataFrame) -> DataFrame:
     with store.commit() as tables:
         tables.replace(name, rows)
     return store.read(name)
+
+
+def published_rows(spark: SparkSession, sink: Endpoint, schema: StructType) -> DataFrame:
+    """The messages in a folder; none if nothing has been published there."""
+    if not files.exists(spark, sink.path):
+        return no_rows(spark, schema)
+    return sink.published().read(spark, schema)

@@ -5,6 +5,7 @@ from pyspark.sql.types import (
     BooleanType,
     DataType,
     DateType,
+    DecimalType,
     DoubleType,
     IntegerType,
     LongType,
@@ -121,6 +122,28 @@ TABLES = {
         service_category=TEXT,
         service_type=TEXT,
     ),
+    "known_plan_facts": record(
+        fact_key=LONG,
+        plan_key=LONG,
+        org_key=LONG,
+        plan_type_key=LONG,
+        creation_date_key=INT,
+        deductible=NUMBER,
+        copay=NUMBER,
+        total_cost_shares=NUMBER,
+        created_at=TIME,
+    ),
+    "known_service_facts": record(
+        fact_key=LONG,
+        plan_key=LONG,
+        service_key=LONG,
+        org_key=LONG,
+        date_key=INT,
+        deductible=NUMBER,
+        copay=NUMBER,
+        total_service_cost=NUMBER,
+        created_at=TIME,
+    ),
     "load_runs": record(
         audit_id=LONG,
         job_name=TEXT,
@@ -145,3 +168,19 @@ TABLES = {
         execution_time=TIME,
     ),
 }
+
+
+def _in_cents(table: str) -> dict[str, DataType]:
+    fields = fields_of(TABLES[table])
+    return {name: DecimalType(10, 2) if kind == NUMBER else kind for name, kind in fields.items()}
+
+
+# The warehouse's own tables. A version names the changes of the feed that opened and closed it.
+# Only adopted facts have a fact_key; those of a load are known by their version and link position.
+PLAN_VERSION = record(**fields_of(TABLES["known_plans"]), opened_by=LONG, closed_by=LONG)
+FACTS = {
+    "fact_plan_costs": record(**_in_cents("known_plan_facts")),
+    "fact_service_costs": record(**_in_cents("known_service_facts"), link_pos=INT),
+}
+AUDIT_ROW = record(**fields_of(TABLES["load_runs"]), load_date=DATE)
+CHECK_ROW = record(**fields_of(TABLES["check_runs"]), records_checked=LONG)

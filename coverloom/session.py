@@ -23,6 +23,11 @@ _START_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # One micro-batch of the warehouse sync generates more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # Streams keep a row per plan in their state, which need not fit into the executors' heaps.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -57,14 +57,16 @@ class Endpoint:
             raise ValueError("Existing files are never overwritten.")
         rows.write.save(None, self.format, "overwrite", **self.options)
 
-    def publish(self, messages: DataFrame, batch_id: int) -> None:
-        """Send the messages of one micro-batch.
+    def publish(self, messages: DataFrame, writer: str, batch_id: int) -> None:
+        """Send the messages of one of ``writer``'s micro-batches.
 
         In a folder each batch has a subfolder and is written once however often it is retried.
-        Other sinks get a retried batch again, which the consumers here tolerate.
+        Batch ids mean nothing across writers, so a folder refuses all but its first one. Other
+        sinks get a retried batch again, which the consumers here tolerate.
         """
         if self.path:
             spark, batch = messages.sparkSession, self.table(f"batch-{batch_id}")
+            self._claim(spark, writer)
             if not files.exists(spark, batch.path):
                 with files.appearing_whole(spark, batch.path) as unfinished:
                     replace(self, path=unfinished).create(messages)
@@ -76,6 +78,15 @@ class Endpoint:
         """A source for everything that :meth:`publish` has written to this folder."""
         return replace(self, options={**self.options, "recursiveFileLookup": "true"})
 
+    def _claim(self, spark: SparkSession, writer: str) -> None:
+        claim = self.table("_writer").path
+        if files.exists(spark, claim):
+            is_foreign = files.read_text(spark, claim) != writer
+        elif not (is_foreign := files.has_match(spark, self.table("batch-*").path)):
+            files.create_text(spark, claim, writer)
+        if is_foreign:
+            raise FileExistsError(f"{self.path} holds the messages of another store or envelope.")
+
 
 def database(url: str, properties: Mapping[str, str] | None = None) -> Endpoint:
     """A relational database. ``numPartitions`` in ``properties`` bounds the open connections."""
@@ -92,14 +103,26 @@ def in_memory_database_url(spark: SparkSession) -> str:
 
 
 def from_kafka(records: DataFrame) -> DataFrame:
-    """Kafka's columns as those of ``topic_messages``. Its one timestamp serves as both times."""
-    utc = "timestamp_ntz '1970-01-01' + unix_micros(timestamp) * interval '0.000001' second"
+    """Kafka's columns as those of ``topic_messages``.
+
+    The sender's time is that in the ``event-time`` header, else the value's ``timestamp``, else
+    the broker's. One without a zone means UTC.
+    """
+
+    def instant(text: str) -> str:
+        return f"coalesce(try_cast({text} || 'Z' AS timestamp), try_cast({text} AS timestamp))"
+
+    def utc(time: str) -> str:
+        return f"timestamp_ntz '1970-01-01' + unix_micros({time}) * interval '0.000001' second"
+
+    in_header = instant("string(get(filter(headers, each -> each.key = 'event-time'), 0).value)")
+    in_value = instant("get_json_object(string(value), '$.timestamp')")
     return records.selectExpr(
         "topic",
         "partition AS msg_partition",
         "offset AS msg_offset",
-        f"{utc} AS event_time",
-        f"{utc} AS logged_at",
+        f"{utc(f'coalesce({in_header}, {in_value}, timestamp)')} AS event_time",
+        f"{utc('timestamp')} AS logged_at",
         "string(key) AS msg_key",
         "string(value) AS msg_value",
         "CAST(headers AS array<struct<header_key: string, header_value: string>>) AS headers",

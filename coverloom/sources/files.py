@@ -21,6 +21,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def has_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether some file or folder matches a pattern with wildcards."""
+    file_system, path = hadoop_path(spark, pattern)
+    return bool(file_system.globStatus(path))
+
+
 def is_file(spark: SparkSession, location: str) -> bool:
     """Whether ``location`` is a single file."""
     file_system, path = hadoop_path(spark, location)

@@ -19,101 +19,136 @@ from pyspark.sql.types import StructType
 
 from coverloom.session import concurrently
 from coverloom.sources import files
-from coverloom.sources.frames import no_rows, union_all
+from coverloom.sources.frames import no_rows
 from coverloom.sources.scratch import temporary_work_tables
 
-PARTS_PER_FOLD = 4
+BUCKETS = "spark.coverloom.storeBuckets"
+
+
+class Partition(NamedTuple):
+    """A partition column: its ``name``, and SQL for its whole number from the column ``source``.
+
+    Rows are shuffled to their partitions if a write ``spans_several``.
+    """
+
+    name: str
+    source: str
+    value: str
+    spans_several: bool = True
 
 
 class Part(NamedTuple):
-    """A folder of rows, that of the keys whose earlier rows they replace, and how often folded."""
+    """A folder of rows, and that of the keys whose earlier rows they replace."""
 
     rows: str
     replaces: str | None = None
-    folds: int = 0
 
 
 class Table(NamedTuple):
-    """A table's file format, schema as JSON, upsert key if any, and parts, oldest first."""
+    """A table's file format, schema as JSON, upsert key, partitioning and parts, oldest first."""
 
     format: str
     schema: dict
     key: Sequence[str]
+    partition: Partition | None
     parts: Sequence[Part]
 
 
+def by_bucket(spark: SparkSession, key: str) -> Partition:
+    """Hash buckets of a key; one per core of the cluster unless the setting says otherwise."""
+    buckets = int(spark.conf.get(BUCKETS, str(spark.sparkContext.defaultParallelism)))
+    return Partition("bucket", key, f"int(pmod(xxhash64({key}), {buckets}))")
+
+
 class Tables:
     """Read access to the tables of a store.
 
-    ``initial`` gives the content of tables that have not been written yet.
+    For tables that have not been written yet, ``initial`` gives the content and ``partitions`` the
+    layout that they will get. ``identity`` tells this store from every other.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        initial: Mapping[str, DataFrame],
-        written: Mapping[str, Table],
-    ):
+    def __init__(self, spark: SparkSession, root: str, initial: Mapping[str, DataFrame]):
         self.spark = spark
         self.root = root.rstrip("/")
         self.initial = initial
-        self.written = dict(written)
+        self.identity = uuid.uuid4().hex
+        self.partitions: dict[str, Partition] = {}
+        self.written: dict[str, Table] = {}
 
-    def read(self, name: str, like: DataFrame | None = None) -> DataFrame:
-        """A table's rows. One that doesn't exist is empty with the columns of ``like``."""
+    def read(self, name: str, like: DataFrame | None = None, only: Column | None = None) -> DataFrame:
+        """A table's rows. One that doesn't exist is empty with the columns of ``like``.
+
+        ``only`` is a condition on the partition column, whose other partitions may be skipped.
+        """
         if name in self.written:
-            return self._surviving_rows(self.written[name])
+            columns = StructType.fromJson(self.written[name].schema).names
+            return self.read_partitioned(name, only).select(columns)
         if name in self.initial:
             return self.initial[name]
         if like is None:
             raise KeyError(f"There is no table {name!r} in {self.root}.")
         return no_rows(self.spark, like.schema)
 
-    def _scan(self, table: Table, *folders: str) -> DataFrame:
-        paths = [f"{self.root}/{folder}" for folder in folders]
-        return self.spark.read.load(paths, table.format, StructType.fromJson(table.schema))
+    def read_near(self, name: str, rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
+        """Like :meth:`read`, but only the partitions that some of ``rows`` belong in."""
+        partition = name in self.written and self.written[name].partition
+        if not partition:
+            return self.read(name, like)
+        touched = [number for (number,) in rows.selectExpr(partition.value).distinct().collect()]
+        return self.read(name, only=F.col(partition.name).isin(touched))
 
-    def _surviving_rows(self, table: Table) -> DataFrame:
-        replaced = [
-            self._scan(table, part.replaces).select(*table.key, F.lit(number).alias("_by"))
-            for number, part in enumerate(table.parts)
-            if number and part.replaces
-        ]
-        if not replaced:
-            return self._scan(table, *[part.rows for part in table.parts])
-        rows = union_all(
-            self._scan(table, part.rows).withColumn("_part", F.lit(number))
-            for number, part in enumerate(table.parts)
-        )
-        latest = union_all(replaced).groupBy(*table.key).agg(F.max("_by").alias("_by"))
-        return _without(rows, latest, table.key, F.col("_part") < F.col("_by")).drop("_part")
+    def read_partitioned(self, name: str, only: Column | None = None) -> DataFrame:
+        """A table's rows with its partition column, on which later filters skip folders."""
+        if name not in self.written:
+            partition = self.partitions[name]
+            return self.read(name).withColumn(partition.name, F.expr(partition.value))
+        table = self.written[name]
+        rows = self._scan(name, [part.rows for part in table.parts], table.partition, only)
+        if replaced := [part.replaces for part in table.parts if part.replaces]:
+            keys = self._scan(name, replaced, _key_partition(table), only)
+            latest = keys.groupBy(*table.key).agg(F.max("_part").alias("_by"))
+            rows = _without(rows, latest, table.key, F.zeroifnull("_part") < F.col("_by"))
+        return rows.drop("_part")
+
+    def _scan(
+        self, name: str, folders: Sequence[str], partition: Partition | None, only: Column | None
+    ) -> DataFrame:
+        table, paths = self.written[name], [f"{self.root}/{folder}" for folder in folders]
+        schema = StructType.fromJson(table.schema).add("_part", "integer")
+        if not partition:
+            return self.spark.read.load(paths, table.format, schema)
+        schema = schema.add("write", "string").add(partition.name, "integer")
+        rows = self.spark.read.load(paths, table.format, schema, basePath=f"{self.root}/{name}")
+        return (rows if only is None else rows.where(only)).drop("write")
 
 
 class Draft(Tables):
     """The tables as a run has left them so far. Different tables may be written concurrently."""
 
     def __init__(self, committed: Tables, format: str, batch_id: int):
-        super().__init__(committed.spark, committed.root, committed.initial, committed.written)
+        super().__init__(committed.spark, committed.root, committed.initial)
+        self.identity, self.partitions = committed.identity, committed.partitions
+        self.written.update(committed.written)
         self.format = format
         self.batch_id = batch_id
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        part = Part(self._write(name, rows))
-        self.written[name] = Table(self._format_of(name), rows.schema.jsonValue(), (), [part])
+        table = self.written.get(name) or Table(self.format, {}, (), self.partitions.get(name), [])
+        part = Part(self._write(name, rows, table.format, table.partition))
+        self.written[name] = table._replace(schema=rows.schema.jsonValue(), key=[], parts=[part])
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows, creating the table if it is absent."""
         if name not in self.written:
             self.replace(name, self.read(name, rows).unionByName(rows))
-            return
-        self._add(name, self.written[name], Part(self._write(name, self._conformed(name, rows))))
+        else:
+            self._add(name, self.written[name], rows, None)
 
     def merge(
         self, name: str, rows: DataFrame, key: Sequence[str], replacing: DataFrame | None = None
     ) -> None:
-        """Like :meth:`upsert`, but rewrite the table: better when much of it changes."""
+        """Like :meth:`upsert`, but rewrite the table: better when it is small."""
         keys = (rows if replacing is None else replacing).select(*key).distinct()
         self.replace(name, _without(self.read(name, rows), keys, key).unionByName(rows))
 
@@ -130,40 +165,34 @@ class Draft(Tables):
         table = self.written[name]
         if table.key and list(table.key) != list(key):
             raise ValueError(f"{name} is keyed by {list(table.key)}, not by {list(key)}.")
-        writes = [partial(self._write, name, self._conformed(name, rows))]
-        if replacing is not None:
-            writes.append(partial(self._write, name, replacing.select(*key)))
-        folders = concurrently(self.spark, *writes)
-        self._add(name, table._replace(key=key), Part(rows=folders[0], replaces=folders[-1]))
-
-    def _conformed(self, name: str, rows: DataFrame) -> DataFrame:
-        schema = StructType.fromJson(self.written[name].schema)
+        keys = (rows if replacing is None else replacing).select(*key)
+        self._add(name, table._replace(key=list(key)), rows, keys)
+
+    def _add(self, name: str, table: Table, rows: DataFrame, keys: DataFrame | None) -> None:
+        schema = StructType.fromJson(table.schema)
         if dict(rows.dtypes) != {field.name: field.dataType.simpleString() for field in schema}:
             raise ValueError(f"{name} holds {schema.simpleString()}, not {rows.dtypes}.")
-        return rows
-
-    def _format_of(self, name: str) -> str:
-        return self.written[name].format if name in self.written else self.format
-
-    def _write(self, name: str, rows: DataFrame) -> str:
-        folder = f"{name}/{uuid.uuid4().hex}"
-        rows.write.save(f"{self.root}/{folder}", self._format_of(name))
+        number = F.lit(len(table.parts))
+        contents = [(rows.select(schema.names), table.partition), (keys, _key_partition(table))]
+        writes = [
+            partial(self._write, name, content.withColumn("_part", number), table.format, partition)
+            for content, partition in contents
+            if content is not None
+        ]
+        part = Part(*concurrently(self.spark, *writes))
+        self.written[name] = table._replace(parts=[*table.parts, part])
+
+    def _write(self, name: str, rows: DataFrame, format: str, partition: Partition | None) -> str:
+        folder, columns = f"{name}/write={uuid.uuid4().hex}", None
+        if partition:
+            columns = [partition.name]
+            rows = rows.withColumn(partition.name, F.expr(partition.value))
+        if partition and partition.spans_several:
+            gathered = rows.hint("rebalance", partition.name)
+            rows = gathered.sortWithinPartitions(partition.name, partition.source)
+        rows.write.save(f"{self.root}/{folder}", format, partitionBy=columns)
         return folder
 
-    def _add(self, name: str, table: Table, part: Part) -> None:
-        """Add a part, folding parts of like age so that they stay few and are rarely rewritten."""
-        first, *later = *table.parts, part
-        while len(later) >= PARTS_PER_FOLD and later[-PARTS_PER_FOLD].folds == later[-1].folds:
-            newest = table._replace(parts=later[-PARTS_PER_FOLD:])
-            later[-PARTS_PER_FOLD:] = [self._folded(name, newest)]
-        self.written[name] = table._replace(parts=[first, *later])
-
-    def _folded(self, name: str, table: Table) -> Part:
-        rows, keys = self._write(name, self._surviving_rows(table)), None
-        if replaced := [part.replaces for part in table.parts if part.replaces]:
-            keys = self._write(name, self._scan(table, *replaced).select(*table.key).distinct())
-        return Part(rows, keys, table.parts[0].folds + 1)
-
 
 class Store(Tables):
     """The tables under ``root`` as the last finished run left them; new ones get ``format``."""
@@ -175,19 +204,24 @@ class Store(Tables):
         initial: Mapping[str, DataFrame] | None = None,
         format: str = "parquet",
     ):
-        super().__init__(spark, root, initial or {}, {})
+        super().__init__(spark, root, initial or {})
         self.format = format
         self._last_batches: dict[str, int] = {}
         self._commits = self._count_commits()
         if self._commits:
             saved = json.loads(files.read_text(spark, self._commit_file(self._commits)))
-            self._last_batches = saved["batches"]
-            for name, (*described, parts) in saved["tables"].items():
-                self.written[name] = Table(*described, [Part(*part) for part in parts])
+            self.identity, self._last_batches = saved["identity"], saved["batches"]
+            for name, (*described, partition, parts) in saved["tables"].items():
+                partition = partition and Partition(*partition)
+                self.written[name] = Table(*described, partition, [Part(*part) for part in parts])
+
+    def last_batch(self, writer: str) -> int:
+        """The id of the last batch that ``writer`` has committed, or -1."""
+        return self._last_batches.get(writer, -1)
 
     def has_batch(self, writer: str, batch_id: int = 0) -> bool:
         """Whether ``writer`` has committed this batch already."""
-        return self._last_batches.get(writer, -1) >= batch_id
+        return self.last_batch(writer) >= batch_id
 
     @contextmanager
     def commit(self, writer: str | None = None, batch_id: int = 0) -> Iterator[Draft]:
@@ -199,7 +233,7 @@ class Store(Tables):
         with temporary_work_tables(self.spark):
             yield draft
         batches = self._last_batches | ({writer: batch_id} if writer else {})
-        saved = json.dumps({"tables": draft.written, "batches": batches})
+        saved = json.dumps({"identity": self.identity, "tables": draft.written, "batches": batches})
         files.create_text(self.spark, self._commit_file(number), saved)
         self.written, self._last_batches, self._commits = draft.written, batches, number
 
@@ -229,6 +263,11 @@ class Store(Tables):
         return count
 
 
+def _key_partition(table: Table) -> Partition | None:
+    """Replaced keys are partitioned like the rows, if a key tells its partition."""
+    return table.partition if table.partition and table.partition.source in table.key else None
+
+
 def _without(rows: DataFrame, keys: DataFrame, key: Sequence[str], *also: Column) -> DataFrame:
     """The rows whose key is not in ``keys``."""
     renamed = keys.withColumnsRenamed({name: f"_key_{name}" for name in key})

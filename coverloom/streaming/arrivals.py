@@ -6,13 +6,15 @@ from pyspark.sql import functions as F
 from coverloom.operators.joins import lookup
 from coverloom.operators.ordering import first_per_key
 from coverloom.sources.scratch import materialize
+from coverloom.sources.store import Tables
 
 
-def newest(batch: DataFrame, stored: DataFrame, key: str, position: str) -> DataFrame:
-    """The batch's last row of each key, unless ``stored`` (a row per key) is as far already."""
+def newest(batch: DataFrame, tables: Tables, name: str, key: str, position: str) -> DataFrame:
+    """The batch's last row of each key, unless a table with a row per key is as far already."""
     last = materialize(first_per_key(batch, [key], [F.desc(position)]))
-    if stored.isEmpty():
+    if name not in tables.written:
         return last
+    stored = tables.read_near(name, last)
     offered = last.select(key, F.col(position).alias("_offered"))
     outdated = stored.join(offered, key).where(f"_offered <= {position}")
     return materialize(last.join(outdated.select(key), key, "left_anti"))
@@ -23,10 +25,12 @@ def since(stored: DataFrame, batch: DataFrame, position: str) -> DataFrame:
     return stored.where(F.col(position) >= batch.agg(F.min(position)).scalar())
 
 
-def unseen(batch: DataFrame, stored: DataFrame, position: str) -> DataFrame:
-    """One copy of each row whose ``position`` is not stored."""
+def unseen(batch: DataFrame, tables: Tables, name: str, position: str) -> DataFrame:
+    """One copy of each row whose ``position`` a table doesn't have."""
     distinct = materialize(first_per_key(batch, [position], [position]))
-    recent = since(stored, distinct, position)
+    if name not in tables.written:
+        return distinct
+    recent = since(tables.read_near(name, distinct), distinct, position)
     if recent.isEmpty():
         return distinct
     return materialize(distinct.join(recent.select(position), position, "left_anti"))

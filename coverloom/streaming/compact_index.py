@@ -3,7 +3,7 @@
 A create replaces the record, an update overwrites the fields that it gives and is dropped if
 there is no record, and a delete removes it. The result depends only on the plan's last create or
 delete and on each field's last update. Those are maxima, so they can be pre-aggregated in every
-task and merged into the stored state in any order and any number of times.
+task and merged into the stream's state in any order and any number of times.
 """
 
 from pyspark.sql import DataFrame
@@ -13,7 +13,6 @@ from pyspark.sql.streaming import StreamingQuery
 from coverloom.operators.decoding import compact_events
 from coverloom.schemas import TABLES
 from coverloom.sources.frames import no_rows
-from coverloom.sources.scratch import materialize
 from coverloom.sources.store import Draft, Store, Tables
 from coverloom.streaming.runner import merge_into
 
@@ -24,7 +23,9 @@ _POSITION = "struct(logged_at, topic, msg_partition, msg_offset) AS position"
 
 def start(records: DataFrame, index: Store, interval: str | None = None) -> StreamingQuery:
     """Consume the compact topics. Records that cannot be used are passed over."""
-    return merge_into(_evidence(records), index, "compact_index", _merge, interval)
+    latest = [F.max(name).alias(name) for name in ("reset", *_FIELDS)]
+    states = _evidence(records).groupBy("plan_id").agg(*latest)
+    return merge_into(states, index, "compact_index", _merge, interval, aggregates=True)
 
 
 def read(index: Tables) -> DataFrame:
@@ -53,12 +54,5 @@ def _evidence(records: DataFrame) -> DataFrame:
     )
 
 
-def _merge(tables: Draft, evidence: DataFrame) -> None:
-    arrived = materialize(_latest(evidence))
-    stored = tables.read(_STATE, arrived).join(arrived.select("plan_id"), "plan_id", "left_semi")
-    tables.upsert(_STATE, _latest(stored.unionByName(arrived)), ["plan_id"])
-
-
-def _latest(evidence: DataFrame) -> DataFrame:
-    latest = [F.max(name).alias(name) for name in ("reset", *_FIELDS)]
-    return evidence.groupBy("plan_id").agg(*latest)
+def _merge(tables: Draft, states: DataFrame) -> None:
+    tables.upsert(_STATE, states, ["plan_id"])

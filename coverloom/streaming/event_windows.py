@@ -11,9 +11,11 @@ from pyspark.sql.streaming import StreamingQuery
 from coverloom.functions.dates import seconds_between
 from coverloom.functions.text import digest
 from coverloom.operators.joins import lookup
+from coverloom.schemas import LONG, NUMBER, TEXT, TIME, record
 from coverloom.session import concurrently
+from coverloom.sources.frames import no_rows
 from coverloom.sources.scratch import materialize
-from coverloom.sources.store import Draft, Store
+from coverloom.sources.store import Draft, Store, Tables
 from coverloom.streaming.arrivals import since
 from coverloom.streaming.runner import merge_into
 
@@ -23,6 +25,14 @@ LATE_AFTER_SECONDS = 60
 _SIGHTINGS = "event_sightings"
 _WINDOW = ["topic", "window_start"]
 _EVENT = [*_WINDOW, "event_time", "content"]
+_FIGURES = record(
+    topic=TEXT,
+    window_start=TIME,
+    deliveries=LONG,
+    event_count=LONG,
+    late_events=LONG,
+    max_lag_seconds=NUMBER,
+)
 
 
 def start(records: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
@@ -39,6 +49,11 @@ def start(records: DataFrame, store: Store, interval: str | None = None) -> Stre
     return merge_into(deliveries, store, "event_windows", _merge, interval)
 
 
+def read(store: Tables) -> DataFrame:
+    """A row per topic and hour; none before the first record."""
+    return store.read(WINDOWS, no_rows(store.spark, _FIGURES))
+
+
 def _merge(tables: Draft, deliveries: DataFrame) -> None:
     arrived = materialize(_events(deliveries))
     hours = arrived.select("window_start").distinct()

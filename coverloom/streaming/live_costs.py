@@ -10,13 +10,14 @@ from coverloom.operators.change_feed import document_states, snapshot_states, wr
 from coverloom.operators.joins import lookup
 from coverloom.session import concurrently
 from coverloom.sources.scratch import materialize
-from coverloom.sources.store import Draft, Store
+from coverloom.sources.store import Draft, Store, by_bucket
 from coverloom.streaming.arrivals import newest, unseen
 from coverloom.streaming.runner import merge_into
 
 DAILY_COSTS = "live_daily_plan_costs"
 ANOMALIES = "cost_anomalies"
 _DOCUMENTS = "document_costs"
+_MEMBERS = "group_members"
 _BASELINE = "cost_baseline"
 _GROUP = ["creation_date", "plan_type"]
 
@@ -27,12 +28,20 @@ def start_daily_costs(
     """Keep the costs of the live documents per creation date and plan type.
 
     The groups that a batch's documents leave or enter are summed afresh from their members.
-    Subtracting old values instead would let rounding errors pile up for ever.
+    Subtracting old values instead would let rounding errors pile up for ever. The costs are kept
+    by document and by group, so that a batch reads only its own documents and groups.
     """
+    for name, key in {_DOCUMENTS: "doc_id", _MEMBERS: "cost_group"}.items():
+        store.partitions[name] = by_bucket(store.spark, key)
     if _DOCUMENTS not in store.written:
         with store.commit() as tables:
             tables.replace(_DOCUMENTS, _costs(snapshot_states(documents)))
-            tables.replace(DAILY_COSTS, _daily_costs(tables.read(_DOCUMENTS)))
+            costs = tables.read(_DOCUMENTS)
+            concurrently(
+                tables.spark,
+                lambda: tables.replace(_MEMBERS, costs),
+                lambda: tables.replace(DAILY_COSTS, _daily_costs(costs)),
+            )
     return merge_into(_costs(document_states(changes)), store, "daily_costs", _merge, interval)
 
 
@@ -56,7 +65,7 @@ def _score(tables: Draft, totals: DataFrame) -> None:
     scored = lookup(totals, tables.read(_BASELINE), "plan_type", ["change_id"], "inner")
     flagged = outliers.beyond(scored, "total_cost", outliers.TWO_SIGMA)
     anomalies = flagged.select(*totals.columns, "mean_cost", "z_score")
-    tables.append(ANOMALIES, unseen(anomalies, tables.read(ANOMALIES, anomalies), "change_id"))
+    tables.append(ANOMALIES, unseen(anomalies, tables, ANOMALIES, "change_id"))
 
 
 def _costs(states: DataFrame) -> DataFrame:
@@ -85,16 +94,18 @@ def _daily_costs(documents: DataFrame) -> DataFrame:
 
 
 def _merge(tables: Draft, states: DataFrame) -> None:
-    stored = tables.read(_DOCUMENTS)
-    changed = newest(states, stored, "doc_id", "change_id")
-    ids = changed.select("doc_id")
-    moved = stored.join(ids, "doc_id", "left_semi").unionByName(changed)
-    groups = materialize(moved.where("is_live").select("cost_group").distinct())
-    members = lookup(stored, groups, "cost_group", ["doc_id"], "left_semi")
+    changed = newest(states, tables, _DOCUMENTS, "doc_id", "change_id")
+    ids, entering = changed.select("doc_id"), changed.where("is_live")
+    stored = tables.read_near(_DOCUMENTS, changed).join(ids, "doc_id", "left_semi")
+    leaving = materialize(stored.where("is_live"))
+    groups = materialize(leaving.unionByName(entering).select("cost_group").distinct())
+    nearby = tables.read_near(_MEMBERS, groups)
+    members = lookup(nearby, groups, "cost_group", ["doc_id"], "left_semi")
     current = members.join(ids, "doc_id", "left_anti").unionByName(changed)
     touched = groups.select("cost_group.*")
     concurrently(
         tables.spark,
         lambda: tables.upsert(_DOCUMENTS, changed, ["doc_id"]),
+        lambda: tables.upsert(_MEMBERS, entering, ["cost_group", "doc_id"], leaving),
         lambda: tables.upsert(DAILY_COSTS, _daily_costs(current), _GROUP, touched),
     )

@@ -1,7 +1,8 @@
 """The number of live plans after each compact create event, in the broker's order.
 
 A record that arrives late shifts the count of all later ones. So every batch recounts from its
-earliest record on, starting from what was true just before that.
+earliest record on, starting from what was true just before that. The records are kept twice, by
+month and by plan, so that a batch reads only recent ones and those of its own plans.
 """
 
 from pyspark.sql import DataFrame
@@ -9,20 +10,40 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from coverloom.functions.amounts import or_zero
+from coverloom.functions.dates import time_literal
 from coverloom.operators.decoding import compact_events
 from coverloom.operators.joins import lookup
 from coverloom.operators.ordering import Running, first_per_key, in_blocks, in_order
+from coverloom.schemas import INT, LONG, NUMBER, TEXT, TIME, record
+from coverloom.session import concurrently
+from coverloom.sources.frames import no_rows
 from coverloom.sources.scratch import materialize
-from coverloom.sources.store import Draft, Store, Tables
+from coverloom.sources.store import Draft, Partition, Store, Tables, by_bucket
 from coverloom.streaming.runner import merge_into
 
 _LOG = "plan_lifecycle"
+_BY_PLAN = "lifecycle_by_plan"
+_TOTAL = "live_plan_count"
+_MONTH = Partition("month", "logged_at", "year(logged_at) * 100 + month(logged_at)")
 _RECORD = ["topic", "msg_partition", "msg_offset"]
 _ORDER = ["logged_at", *_RECORD]
+_ENTRY = record(
+    logged_at=TIME,
+    topic=TEXT,
+    msg_partition=INT,
+    msg_offset=LONG,
+    plan_id=TEXT,
+    live=INT,
+    deductible=NUMBER,
+    copay=NUMBER,
+    step=INT,
+    live_plans=LONG,
+)
 
 
 def start(records: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
     """Follow the creates and deletes on the compact topics."""
+    store.partitions |= {_LOG: _MONTH, _BY_PLAN: by_bucket(store.spark, "plan_id")}
     lifecycle = (
         compact_events(records)
         .where("plan_id IS NOT NULL AND operation <> 'update'")
@@ -39,25 +60,37 @@ def start(records: DataFrame, store: Store, interval: str | None = None) -> Stre
 
 def read(store: Tables) -> DataFrame:
     """A row per create record, with ``live_plans`` just after it and the plan's amounts."""
-    creates = store.read(_LOG).where("live = 1")
+    creates = store.read(_LOG, no_rows(store.spark, _ENTRY)).where("live = 1")
     return creates.select(*_RECORD, "plan_id", "live_plans", "deductible", "copay")
 
 
 def _merge(tables: Draft, batch: DataFrame) -> None:
     arrived = materialize(batch)
-    log = tables.read(_LOG, arrived.selectExpr("*", "0L AS live_plans"))
-    is_settled = F.col("logged_at") < arrived.agg(F.min("logged_at")).scalar()
-    settled = log.where(is_settled)
-    recounted = log.where(~is_settled).drop("live_plans").unionByName(arrived).distinct()
+    earliest, month = arrived.selectExpr("min(logged_at)", f"min({_MONTH.value})").first()
+    if earliest is None:
+        return
+    is_settled = F.col("logged_at") < time_literal(earliest)
+    recent = tables.read(_LOG, no_rows(tables.spark, _ENTRY), only=F.col("month") >= month)
+    undone = recent.where(~is_settled)
+    recounted = materialize(undone.select(arrived.columns).union(arrived).distinct())
 
     plans = recounted.select("plan_id").distinct()
+    marks = arrived.select(*_ORDER, "plan_id", "live")
+    settled = tables.read_near(_BY_PLAN, plans, marks).where(is_settled)
     earlier = lookup(settled, plans, "plan_id", _RECORD, "left_semi")
-    last_first = [F.desc(name) for name in _ORDER]
-    context = first_per_key(earlier, ["plan_id"], last_first).drop("live_plans")
-    wanted = Running(previous={"was_live": "live"})
-    compared = in_order(recounted.unionByName(context), "plan_id", _ORDER, wanted)
+    context = first_per_key(earlier, ["plan_id"], [F.desc(name) for name in _ORDER])
+    sequence = recounted.unionByName(context, allowMissingColumns=True)
+    compared = in_order(sequence, "plan_id", _ORDER, Running(previous={"was_live": "live"}))
     steps = compared.where(~is_settled).selectExpr("*", "live - coalesce(was_live, 0) AS step")
     counted = in_blocks(steps, [], _ORDER, Running(total={"gained": "step"}))
-    before = settled.orderBy(*last_first).limit(1).select("live_plans").scalar()
-    live_plans = (F.zeroifnull(before) + F.col("gained")).alias("live_plans")
-    tables.upsert(_LOG, counted.select(*arrived.columns, live_plans), _RECORD)
+
+    kept = tables.read(_TOTAL, undone.select("step")).union(undone.selectExpr("-step"))
+    before = F.zeroifnull(kept.agg(F.sum("step")).scalar())
+    entries = counted.withColumn("live_plans", before + F.col("gained")).select(_ENTRY.names)
+    total = kept.union(counted.select("step")).agg(F.sum("step").alias("step"))
+    concurrently(
+        tables.spark,
+        lambda: tables.upsert(_LOG, entries, _ORDER, undone),
+        lambda: tables.append(_BY_PLAN, marks),
+        lambda: tables.replace(_TOTAL, total),
+    )

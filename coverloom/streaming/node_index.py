@@ -1,7 +1,8 @@
 """The queue consumer, which keeps the parent/child search index current.
 
-A PUT replaces a plan's whole subtree and a DELETE removes it. The position of each plan's last
-message is kept even after a delete, so a late or repeated message cannot bring a plan back.
+A PUT replaces a plan's whole subtree and a DELETE removes it. Each plan's last message stays in the
+stream's state even after a delete, so a late or repeated message cannot bring a plan back, and a
+batch reads nothing of the index.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -11,14 +12,11 @@ from pyspark.sql.streaming import StreamingQuery
 from coverloom.operators import nodes
 from coverloom.operators.decoding import index_commands
 from coverloom.schemas import PLAN
-from coverloom.session import concurrently
 from coverloom.sources.frames import no_rows
 from coverloom.sources.store import Draft, Store, Tables
-from coverloom.streaming.arrivals import newest
 from coverloom.streaming.runner import merge_into
 
 NODES = "nodes"
-_POSITIONS = "node_positions"
 
 
 def fill(documents: DataFrame, index: Store) -> None:
@@ -33,7 +31,8 @@ def start(queue: DataFrame, index: Store, interval: str | None = None) -> Stream
     messages = index_commands(queue).selectExpr(
         "plan.object_id AS root_id", "msg_seq", "if(message_type = 'PUT', plan, NULL) AS plan"
     )
-    return merge_into(messages, index, "node_index", _merge, interval)
+    latest = messages.groupBy("root_id").agg(F.max_by("plan", "msg_seq").alias("plan"))
+    return merge_into(latest, index, "node_index", _merge, interval, aggregates=True)
 
 
 def read(index: Tables) -> DataFrame:
@@ -42,15 +41,9 @@ def read(index: Tables) -> DataFrame:
     return index.read(NODES, empty).where("NOT is_shadowed").drop("is_shadowed")
 
 
-def _merge(tables: Draft, messages: DataFrame) -> None:
-    positions = tables.read(_POSITIONS, messages.drop("plan"))
-    changed = newest(messages, positions, "root_id", "msg_seq")
+def _merge(tables: Draft, changed: DataFrame) -> None:
     subtrees = _subtrees(changed.where("plan IS NOT NULL").select("plan.*"))
-    concurrently(
-        tables.spark,
-        lambda: tables.upsert(_POSITIONS, changed.drop("plan"), ["root_id"]),
-        lambda: tables.upsert(NODES, subtrees, ["root_id"], changed),
-    )
+    tables.upsert(NODES, subtrees, ["root_id"], changed)
 
 
 def _subtrees(plans: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from coverloom.sources.endpoints import Endpoint
+from coverloom.sources.scratch import materialize
 from coverloom.sources.store import Draft, Store
 
 
@@ -19,18 +20,23 @@ def merge_into(
     name: str,
     merge_batch: Callable[[Draft, DataFrame], None],
     interval: str | None = None,
+    aggregates: bool = False,
 ) -> StreamingQuery:
     """Commit each micro-batch to a store exactly once.
 
-    The checkpoint is kept inside the store, as the batch ids in both must stay in step.
+    The checkpoint is kept inside the store, as the batch ids in both must stay in step. A stream
+    that ``aggregates`` keeps its groups in Spark's state store, and a batch is the groups that its
+    rows touched. Such a batch has to be computed exactly once, even if it is committed already.
     """
 
     def commit_batch(batch: DataFrame, batch_id: int) -> None:
         if not store.has_batch(name, batch_id):
             with store.commit(name, batch_id) as tables:
-                merge_batch(tables, batch)
+                merge_batch(tables, materialize(batch) if aggregates else batch)
+        elif aggregates:
+            batch.write.save(format="noop", mode="append")
 
-    writer = stream.writeStream.foreachBatch(commit_batch)
+    writer = stream.writeStream.outputMode("update").foreachBatch(commit_batch)
     return _start(writer, f"{store.root}/_checkpoints/{name}", interval)
 
 

@@ -4,30 +4,53 @@ A change that arrives late also alters what the change after it added and remove
 of a document are revised from its earliest new change on.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from coverloom.operators.change_feed import document_states, snapshot_states
-from coverloom.operators.ordering import Running, in_order
+from coverloom.operators.encoding import service_events
+from coverloom.operators.ordering import Running, in_order, numbered
 from coverloom.operators.projections import service_ids
+from coverloom.schemas import LONG, TEXT, TIME, record
 from coverloom.session import concurrently
-from coverloom.sources.store import Draft, Store
+from coverloom.sources.endpoints import Endpoint
+from coverloom.sources.frames import literal_rows, no_rows
+from coverloom.sources.store import Draft, Store, Tables, by_bucket
 from coverloom.streaming.arrivals import to_revisit, unseen
 from coverloom.streaming.runner import merge_into
 
-LINK_EVENTS = "service_link_events"
+_LINK_EVENTS = "service_link_events"
 _VERSIONS = "document_services"
+_LAST_OFFSET = "last_service_offset"
+_EVENT = record(change_id=LONG, service_id=TEXT, doc_id=TEXT, event_type=TEXT, changed_at=TIME)
 
 
 def start(
-    documents: DataFrame, changes: DataFrame, store: Store, interval: str | None = None
+    documents: DataFrame,
+    changes: DataFrame,
+    store: Store,
+    interval: str | None = None,
+    sink: Endpoint | None = None,
 ) -> StreamingQuery:
-    """Follow the change feed from the snapshot ``documents`` on."""
+    """Follow the change feed from the snapshot ``documents`` on.
+
+    With a ``sink`` the events are also published as they come about, under gapless offsets. One
+    that a late change undoes is published again as withdrawn.
+    """
+    store.partitions[_VERSIONS] = by_bucket(store.spark, "doc_id")
     if _VERSIONS not in store.written:
         with store.commit() as tables:
             tables.replace(_VERSIONS, _services(snapshot_states(documents)))
-    return merge_into(_services(document_states(changes)), store, "service_links", _merge, interval)
+    versions = _services(document_states(changes))
+    return merge_into(versions, store, "service_links", partial(_merge, sink), interval)
+
+
+def read(store: Tables) -> DataFrame:
+    """The events that stand, one per change and service; none before the first change."""
+    return store.read(_LINK_EVENTS, no_rows(store.spark, _EVENT))
 
 
 def _services(states: DataFrame) -> DataFrame:
@@ -35,17 +58,29 @@ def _services(states: DataFrame) -> DataFrame:
     return states.select("change_id", "changed_at", "doc_id", services.alias("services"))
 
 
-def _merge(tables: Draft, batch: DataFrame) -> None:
-    stored = tables.read(_VERSIONS)
-    arrived = unseen(batch, stored, "change_id")
-    affected = to_revisit(stored, arrived, "doc_id", "change_id")
-    sequence = affected.unionByName(arrived.withColumn("is_settled", F.lit(False)))
-    revised = sequence.where("NOT is_settled")
+def _merge(sink: Endpoint | None, tables: Draft, batch: DataFrame) -> None:
+    arrived = unseen(batch, tables, _VERSIONS, "change_id")
+    affected = to_revisit(tables.read_near(_VERSIONS, arrived), arrived, "doc_id", "change_id")
+    events = _events(affected.unionByName(arrived.withColumn("is_settled", F.lit(False))))
+    revised = affected.where("NOT is_settled")
     concurrently(
         tables.spark,
         lambda: tables.append(_VERSIONS, arrived),
-        lambda: tables.upsert(LINK_EVENTS, _events(sequence), ["change_id"], revised),
+        lambda: tables.upsert(_LINK_EVENTS, events, ["change_id"], revised),
     )
+    if sink:
+        _publish(sink, tables, before=_events(affected), after=events)
+
+
+def _publish(sink: Endpoint, tables: Draft, before: DataFrame, after: DataFrame) -> None:
+    news = after.subtract(before).withColumn("is_withdrawn", F.lit(False))
+    withdrawn = before.subtract(after).withColumn("is_withdrawn", F.lit(True))
+    placed = numbered(news.union(withdrawn), ["change_id", "service_id", "event_type"])
+    last = tables.read(_LAST_OFFSET).first()[0] if _LAST_OFFSET in tables.written else 0
+    records = service_events(placed.withColumn("msg_offset", F.col("place") + last))
+    sink.publish(records, f"{tables.identity} service_events", tables.batch_id)
+    reached = [(last + placed.count(),)]
+    tables.replace(_LAST_OFFSET, literal_rows(tables.spark, record(msg_offset=LONG), reached))
 
 
 def _events(sequence: DataFrame) -> DataFrame:

@@ -10,10 +10,11 @@ from pyspark.sql.types import ArrayType
 from coverloom.operators import monitoring
 from coverloom.operators.decoding import PLAN_OUTLINE, full_events
 from coverloom.operators.nodes import summary_rows
-from coverloom.schemas import AMOUNTS, TEXT, fields_of, record
+from coverloom.schemas import AMOUNTS, TABLES, TEXT, fields_of, record
 from coverloom.session import concurrently
+from coverloom.sources.frames import no_rows
 from coverloom.sources.scratch import materialize
-from coverloom.sources.store import Draft, Store
+from coverloom.sources.store import Draft, Store, Tables, by_bucket
 from coverloom.streaming.arrivals import newest
 from coverloom.streaming.runner import merge_into
 
@@ -33,6 +34,7 @@ _PLAN = record(**fields_of(PLAN_OUTLINE) | {"linked_plan_services": ArrayType(_L
 
 def start(records: DataFrame, index: Store, interval: str | None = None) -> StreamingQuery:
     """Keep the summaries, the per-event metrics, the alerts and the counters, in one commit."""
+    index.partitions[_POSITIONS] = by_bucket(index.spark, "plan_id")
     events = full_events(records, _PLAN).drop("msg_key", "msg_value", "headers")
     return merge_into(events, index, "summary_index", _merge, interval)
 
@@ -44,6 +46,18 @@ def start_counters(records: DataFrame, store: Store, interval: str | None = None
     return merge_into(needed, store, "event_counters", _count, interval)
 
 
+def read(index: Tables) -> DataFrame:
+    """The summary rows; a new index is empty."""
+    return index.read(SUMMARIES, summary_rows(no_rows(index.spark, _PLAN)))
+
+
+def read_counters(store: Tables) -> DataFrame:
+    """The one row of counters, which are 0 before the first message."""
+    if COUNTERS in store.written:
+        return store.read(COUNTERS)
+    return monitoring.event_counters(full_events(no_rows(store.spark, TABLES["topic_messages"])))
+
+
 def _merge(tables: Draft, batch: DataFrame) -> None:
     events = materialize(batch)
     concurrently(
@@ -61,7 +75,7 @@ def _update_summaries(tables: Draft, events: DataFrame) -> None:
         "struct(event_time, topic, msg_partition, msg_offset) AS position",
         "if(operation = 'delete', NULL, plan) AS plan",
     )
-    changed = newest(states, tables.read(_POSITIONS, states.drop("plan")), "plan_id", "position")
+    changed = newest(states, tables, _POSITIONS, "plan_id", "position")
     rows = summary_rows(changed.where("plan IS NOT NULL").select("plan.*"))
     concurrently(
         tables.spark,

@@ -1,112 +1,201 @@
-"""Keeping a warehouse current from the collection's change feed.
+"""Keeping a warehouse current from the collection's change feed, between its batch loads.
 
-Every state of a plan is logged once, with the ``plan_key`` that it has if it opens a version. A
-change that arrives late can renumber, open or undo the versions after it, so each refresh
-rebuilds a plan's versions and facts from its earliest new change on. Deletes are ignored.
+A change whose document differs from the plan's last loaded one closes the plan's current rows and
+opens a version with its own facts. Deletes are ignored.
+
+Every state is logged once, with the ``plan_key`` that it has if it opens a version. A change that
+arrives late can renumber, open or undo the versions after it, so each refresh rebuilds a plan's
+versions and facts from its earliest new change on. A batch load that alters a plan is taken to be
+newer than all changes up to the last that the plan has had, so these can no longer revise it.
 """
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from coverloom.jobs.audit import audited
-from coverloom.jobs.load_steps import fact_tables, update_dimensions, with_keys, write_each
-from coverloom.jobs.warehouse import FEED_STATES, QUARANTINE
-from coverloom.operators import admission, history
+from coverloom.functions.dates import date_key, utc_now
+from coverloom.jobs import load_steps as steps
+from coverloom.jobs.audit import audited, log_changed_checks
+from coverloom.jobs.load_steps import DAILY_COSTS, STATES
+from coverloom.jobs.warehouse import nightly_load
+from coverloom.operators import admission, dimensions, facts, history
 from coverloom.operators.change_feed import written_documents
-from coverloom.operators.dimensions import unused_key
+from coverloom.operators.joins import lookup
 from coverloom.operators.logs import audit_entries
-from coverloom.schemas import TABLES
+from coverloom.schemas import PLAN_VERSION, SNAPSHOT_POSITION
 from coverloom.session import concurrently
 from coverloom.sources.frames import union_all
 from coverloom.sources.scratch import materialize
-from coverloom.sources.store import Draft, Store, Tables
-from coverloom.streaming.arrivals import since, to_revisit, unseen
+from coverloom.sources.store import Draft, Store, Tables, by_bucket
+from coverloom.streaming.arrivals import to_revisit, unseen
 from coverloom.streaming.runner import merge_into
 
 QUARANTINED_CHANGES = "quarantined_changes"
 
-# Besides the usual columns, a version keeps what is needed to continue the history after it.
-_OPENED_BY = ["change_id", "changed_on", "creation_date", "content_hash"]
-_VERSION = [*TABLES["known_plans"].names, *_OPENED_BY]
-
-
-def initial_load(documents: DataFrame, warehouse: Store) -> None:
-    """Load the snapshot as every plan's first version, unless that has been done."""
-    if FEED_STATES in warehouse.written:
-        return
-    if not warehouse.read("dim_plan").isEmpty():
-        raise ValueError("The change feed cannot take over a warehouse that other loads filled.")
-    with audited(warehouse, "change_refresh", "FULL_LOAD") as run, warehouse.commit() as tables:
-        concurrently(
-            tables.spark,
-            lambda: _load_snapshot(tables, documents),
-            lambda: tables.replace(QUARANTINE, admission.rejected(documents)),
-        )
-        loaded = tables.read(FEED_STATES).selectExpr("'inserted' AS effect")
-        run.log(tables, audit_entries(loaded.union(tables.read(QUARANTINE).selectExpr("'failed'"))))
+_MENTIONS = "service_mentions"
 
 
-def start(changes: DataFrame, warehouse: Store, interval: str | None = None) -> StreamingQuery:
-    """Refresh the changed plans of a warehouse that has had its :func:`initial_load`."""
-    return merge_into(changes, warehouse, "change_refresh", partial(_refresh, warehouse), interval)
+def initial_load(documents: DataFrame, warehouse: Store, run_date: date | None = None) -> None:
+    """Run the nightly load, by default for today, unless the warehouse has had a load."""
+    if STATES not in warehouse.written:
+        nightly_load(documents, warehouse, run_date or utc_now().date())
 
 
-def _load_snapshot(tables: Draft, documents: DataFrame) -> None:
-    plan_key = unused_key("plan_key", tables.read("dim_plan"))
-    tables.replace(FEED_STATES, history.initial_states(documents).withColumn("plan_key", plan_key))
-    update_dimensions(tables, tables.read(FEED_STATES))
-    states = with_keys(tables, tables.read(FEED_STATES))
-    rows = fact_tables(tables, states)
-    rows["dim_plan"] = history.first_versions(states).select(_VERSION)
-    write_each(tables.replace, rows)
+def start(changes: DataFrame, warehouse: Store, interval: str | None = None) -> StreamingQuery:
+    """Refresh the changed plans, the daily aggregate and the checks as changes arrive."""
+    warehouse.partitions[_MENTIONS] = by_bucket(warehouse.spark, "service_id")
+    return merge_into(changes, warehouse, "change_refresh", partial(_refresh, warehouse), interval)
 
 
 def _refresh(warehouse: Store, tables: Draft, changes: DataFrame) -> None:
     with audited(warehouse, "change_refresh", "INCREMENTAL") as run:
-        steps = [partial(step, tables, changes) for step in (_load_changes, _quarantine_changes)]
-        run.log(tables, audit_entries(union_all(concurrently(tables.spark, *steps))))
+        both = [partial(step, tables, changes) for step in (_load_changes, _quarantine_changes)]
+        run.log(tables, audit_entries(union_all(concurrently(tables.spark, *both))))
 
 
 def _quarantine_changes(tables: Draft, changes: DataFrame) -> DataFrame:
     """Set aside the documents that cannot load, and return their effects."""
     judged = written_documents(changes).withColumn("reason", admission.fault())
-    faulty = judged.where("reason IS NOT NULL")
-    arrived = unseen(faulty, tables.read(QUARANTINED_CHANGES, faulty), "change_id")
-    tables.append(QUARANTINED_CHANGES, arrived)
+    arrived = unseen(judged.where("reason IS NOT NULL"), tables, QUARANTINED_CHANGES, "change_id")
+    if steps.needs_writing(tables, QUARANTINED_CHANGES, arrived):
+        tables.append(QUARANTINED_CHANGES, arrived)
     return arrived.selectExpr("'failed' AS effect")
 
 
 def _load_changes(tables: Draft, changes: DataFrame) -> DataFrame:
     """Merge the loadable documents, and return their effects."""
-    log = tables.read(FEED_STATES)
-    fresh = unseen(history.changed_states(changes), log, "change_id")
-    arrived, stored_states, stored_versions, _ = concurrently(
+    fresh = unseen(history.changed_states(changes), tables, STATES, "change_id")
+    unnamed = ("dim_organization", "dim_plan_type", "dim_date")
+    (arrived, stored_states, stored_versions), *_ = concurrently(
         tables.spark,
-        lambda: materialize(fresh.withColumn("plan_key", unused_key("plan_key", log))),
-        lambda: to_revisit(since(log, fresh, "change_id"), fresh, "plan_id", "change_id"),
-        lambda: to_revisit(tables.read("dim_plan"), fresh, "plan_id", "change_id"),
-        lambda: update_dimensions(tables, fresh),
+        partial(_with_what_they_revise, tables, fresh),
+        partial(steps.update_dimensions, tables, fresh, unnamed),
+        partial(_name_services, tables, fresh),
     )
-    revised = stored_states.where("NOT is_settled").drop("is_settled").unionByName(arrived)
-    versions = _continued(tables, stored_versions.where("is_settled"), revised)
-    opened = revised.join(versions.select("plan_key"), "plan_key", "left_semi")
-    facts = fact_tables(tables, with_keys(tables, opened))
-    undone = stored_versions.where("NOT is_settled")
+    unsettled = stored_states.where("NOT is_settled").drop("is_settled")
+    revised = steps.with_keys(tables, unsettled.unionByName(arrived))
+    versions = _continued(stored_versions, stored_states.where("is_settled"), revised)
+    replaced = stored_versions.where("is_undone OR was_current").select(PLAN_VERSION.names)
+
+    def facts_of(rows: DataFrame) -> dict[str, DataFrame]:
+        return steps.fact_tables(tables, revised.join(rows, "plan_key", "left_semi"))
+
+    undone = stored_versions.where("is_undone")
+    new_facts, old_facts = facts_of(versions), facts_of(undone)
+    is_first_load = DAILY_COSTS not in tables.written
+
+    def write_facts() -> None:
+        steps.write_each(tables.upsert, new_facts, key=["plan_key"], replacing=undone)
+        if not is_first_load:
+            _recount_days(tables, revised)
+
+    def log_checks() -> None:
+        if not is_first_load:
+            before = replaced, old_facts["fact_plan_costs"]
+            log_changed_checks(tables, before, (versions, new_facts["fact_plan_costs"]))
+
     concurrently(
         tables.spark,
-        partial(tables.append, FEED_STATES, arrived),
-        partial(tables.upsert, "dim_plan", versions, ["plan_key"], stored_versions),
-        partial(write_each, tables.upsert, facts, key=["plan_key"], replacing=undone),
+        write_facts,
+        log_checks,
+        partial(tables.append, STATES, arrived),
+        partial(tables.upsert, "dim_plan", versions, steps.VERSION_KEY, replaced),
     )
+    if is_first_load:
+        steps.summarize(tables)
     numbered = arrived.join(versions.select("plan_key", "plan_version"), "plan_key", "left")
     return numbered.selectExpr("if(plan_version = 1, 'inserted', 'updated') AS effect")
 
 
-def _continued(tables: Tables, last_kept: DataFrame, states: DataFrame) -> DataFrame:
-    """Each plan's last unaffected version, closed if need be, and the versions that follow it."""
-    identity = ["plan_key", "plan_id", "plan_type_key", "org_key", *_OPENED_BY]
-    kept = last_kept.selectExpr(*identity, "plan_version AS stored_version")
-    sequence = union_all([kept, with_keys(tables, states).select(identity)])
-    return materialize(history.versions(sequence).select(_VERSION))
+def _with_what_they_revise(tables: Draft, fresh: DataFrame) -> list[DataFrame]:
+    """The states that count, with keys, and the stored states and versions of their plans."""
+    log = tables.read_near(STATES, fresh)
+    bases = log.where(f"is_base AND change_id > {SNAPSHOT_POSITION}")
+    bases = bases.join(fresh.select("plan_id").distinct(), "plan_id", "left_semi")
+    sealed = lookup(fresh, bases.selectExpr("plan_id", "change_id AS base"), "plan_id", ["change_id"])
+    arrived = sealed.where("base IS NULL OR change_id > base").drop("base")
+    return concurrently(
+        tables.spark,
+        partial(steps.with_new_plan_keys, tables, arrived.withColumn("is_base", F.lit(False))),
+        partial(to_revisit, log, arrived, "plan_id", "change_id"),
+        partial(_versions_at, tables, arrived),
+    )
+
+
+def _versions_at(tables: Tables, arrived: DataFrame) -> DataFrame:
+    """The versions of the changed plans, judged at each plan's first new change."""
+    first_new = arrived.groupBy("plan_id").agg(F.min("change_id").alias("first_new"))
+    stored = lookup(tables.read_near("dim_plan", arrived), first_new, "plan_id", ["plan_key"], "inner")
+    judged = stored.selectExpr(
+        *PLAN_VERSION.names,
+        "(opened_by >= first_new) IS TRUE AS is_undone",
+        "NOT is_undone AND (is_current OR closed_by >= first_new) IS TRUE AS was_current",
+    )
+    return materialize(judged)
+
+
+def _continued(stored: DataFrame, settled: DataFrame, revised: DataFrame) -> DataFrame:
+    """The rows that were current, closed if need be, and the versions that follow them."""
+    numbers = stored.where("NOT is_undone").groupBy("plan_id").agg(F.max("plan_version").alias("n"))
+    starts = numbers.join(settled, "plan_id", "full").selectExpr(
+        "plan_id",
+        f"{SNAPSHOT_POSITION}L AS change_id",
+        "coalesce(content_hash, X'') AS content_hash",
+        "coalesce(n, 0) AS stored_version",
+    )
+    identity = ["plan_key", "plan_id", "plan_type_key", "org_key", "creation_date"]
+    states = revised.select(*identity, "change_id", "changed_on", "content_hash")
+    sequence = materialize(history.versions(union_all([starts, states])))
+
+    ends = sequence.where("plan_key IS NULL AND closed_by IS NOT NULL")
+    ends = ends.selectExpr("plan_id", "struct(is_current, expiration_date, closed_by) AS ending")
+    kept = lookup(stored.where("was_current"), ends, "plan_id", ["plan_key"])
+    closed = {name: F.coalesce(f"ending.{name}", name) for name in ends.select("ending.*").columns}
+    opened = sequence.where("plan_key IS NOT NULL").withColumnRenamed("change_id", "opened_by")
+    return union_all(rows.select(PLAN_VERSION.names) for rows in (kept.withColumns(closed), opened))
+
+
+def _recount_days(tables: Draft, revised: DataFrame) -> None:
+    days = revised.select(date_key("creation_date").alias("creation_date_key")).distinct()
+    # There are only so many days, and as a list they let the scan skip most of a year.
+    listed = F.col("creation_date_key").isin([day for (day,) in days.collect()])
+    stored = tables.read_near("fact_plan_costs", days).where(listed)
+    daily = facts.daily_plan_costs(stored, "plan_type_key", "plan_key")
+    tables.upsert(DAILY_COSTS, daily, ["date_key"], days.toDF("date_key"))
+
+
+def _name_services(tables: Draft, states: DataFrame) -> None:
+    """Name each service by the last change that links it, whatever the order of arrival.
+
+    One that the feed introduces takes its type from the first such change.
+    """
+    mentioned = materialize(dimensions.outermost_mentions(admission.service_links(states, ["change_id"])))
+    extent = ["service_id", "first_change", "last_change"]
+    known = tables.read_near(_MENTIONS, mentioned, mentioned.select(extent))
+    known = known.toDF("service_id", "first_known", "last_known")
+    judged = materialize(
+        mentioned.join(known, "service_id", "left")
+        .join(tables.read("dim_service"), "service_id", "left")
+        .selectExpr(
+            "*",
+            f"coalesce(first_known, nvl2(service_key, {SNAPSHOT_POSITION}L, NULL)) AS typed_by",
+            "if(last_known >= last_change, service_name, new_name) AS name",
+            "if(typed_by <= first_change, service_type, new_type) AS type",
+        )
+    )
+    changed = judged.where("NOT (name <=> service_name AND type <=> service_type)").selectExpr(
+        "service_key",
+        "service_id",
+        "name AS service_name",
+        f"nvl2(service_key, service_category, '{dimensions.DEFAULT_SERVICE_CATEGORY}') AS service_category",
+        "type AS service_type",
+    )
+    reach = ["service_id", "least(typed_by, first_change)", "greatest(last_known, last_change)"]
+    concurrently(
+        tables.spark,
+        partial(steps.write_dimension, tables, "dim_service", changed),
+        partial(tables.upsert, _MENTIONS, judged.selectExpr(reach).toDF(*extent), ["service_id"]),
+    )

@@ -2,7 +2,8 @@
 
 The store holds the ``collection``, one row per request in ``request_outcomes``, and the
 ``rejected_requests`` with their violations. Requests must reach the stream in the order of their
-``request_id``; within a micro-batch their order does not matter.
+``request_id``; within a micro-batch their order does not matter. One that is delivered again is
+skipped, and one that comes too late stops the stream, as later requests were answered without it.
 """
 
 from collections.abc import Callable, Sequence
@@ -10,19 +11,25 @@ from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from coverloom.operators.replay import replay
-from coverloom.operators.requests import addressable
+from coverloom.operators.replay import replay_parsed
+from coverloom.operators.requests import addressable, parse
+from coverloom.schemas import INT, LONG, TEXT, record
 from coverloom.session import concurrently, configure
 from coverloom.sources.endpoints import Endpoint
+from coverloom.sources.frames import no_rows
 from coverloom.sources.scratch import materialize
-from coverloom.sources.store import Draft, Store
+from coverloom.sources.store import Draft, Store, Tables, by_bucket
+from coverloom.streaming.arrivals import since
 from coverloom.streaming.runner import merge_into
 
 COLLECTION = "collection"
 OUTCOMES = "request_outcomes"
 REJECTED = "rejected_requests"
+_LAST_REQUEST = "last_request"
+_OUTCOME = record(request_id=LONG, target_id=TEXT, outcome=TEXT, services_count=INT)
 
 
 class Publisher(NamedTuple):
@@ -31,10 +38,16 @@ class Publisher(NamedTuple):
     envelope: Callable[[DataFrame], DataFrame]
     sink: Endpoint
 
+    def publish(self, changes: DataFrame, tables: Draft) -> None:
+        """Send the changes of the batch that is being committed."""
+        writer = f"{tables.identity} {self.envelope.__name__}"
+        self.sink.publish(self.envelope(changes), writer, tables.batch_id)
+
 
 def fill(documents: DataFrame, store: Store) -> None:
     """Give a new store its collection: the oldest document of each plan id."""
     if COLLECTION not in store.written:
+        store.partitions[COLLECTION] = by_bucket(store.spark, "object_id")
         with store.commit() as tables:
             tables.replace(COLLECTION, addressable(documents))
 
@@ -47,9 +60,29 @@ def start(
     return merge_into(requests, store, "write_path", partial(_apply, publishers), interval)
 
 
+def read_outcomes(store: Tables) -> DataFrame:
+    """The outcome of every request so far."""
+    return store.read(OUTCOMES, no_rows(store.spark, _OUTCOME))
+
+
+def _not_yet_answered(tables: Tables, requests: DataFrame) -> DataFrame:
+    last = tables.read(_LAST_REQUEST).first()[0] if _LAST_REQUEST in tables.written else None
+    if last is None:
+        return requests
+    old = materialize(requests.where(F.col("request_id") <= last).select("request_id"))
+    if not old.isEmpty():
+        answered = since(tables.read(OUTCOMES), old, "request_id")
+        if late := old.join(answered, "request_id", "left_anti").first():
+            raise ValueError(f"Request {late[0]} is out of order: {last} has been answered already.")
+    return requests.where(F.col("request_id") > last)
+
+
 def _apply(publishers: Sequence[Publisher], tables: Draft, requests: DataFrame) -> None:
     """Messages go out before the commit. A batch that is run again makes the very same ones."""
-    decided = replay(tables.read(COLLECTION), requests)
+    parsed = materialize(parse(_not_yet_answered(tables, requests)))
+    stored = tables.read_near(COLLECTION, parsed.selectExpr("target_id AS object_id"))
+    decided, ids = replay_parsed(stored, parsed), parsed.select("request_id")
+    last = tables.read(_LAST_REQUEST, ids).union(ids).agg(F.max("request_id").alias("request_id"))
 
     def store_and_publish() -> None:
         changes = materialize(decided.changes())
@@ -57,7 +90,7 @@ def _apply(publishers: Sequence[Publisher], tables: Draft, requests: DataFrame)
         concurrently(
             tables.spark,
             partial(tables.upsert, COLLECTION, documents, ["object_id"], decided.changed_ids()),
-            *[partial(sink.publish, wrap(changes), tables.batch_id) for wrap, sink in publishers],
+            *[partial(publisher.publish, changes, tables) for publisher in publishers],
         )
 
     concurrently(
@@ -65,4 +98,5 @@ def _apply(publishers: Sequence[Publisher], tables: Draft, requests: DataFrame)
         store_and_publish,
         lambda: tables.append(OUTCOMES, decided.outcomes()),
         lambda: tables.append(REJECTED, decided.rejected()),
+        lambda: tables.replace(_LAST_REQUEST, last),
     )

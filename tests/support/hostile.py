@@ -67,7 +67,7 @@ class Hostile:
         }
         for rows in tables.values():
             self.random.shuffle(rows)
-        return tables
+        return tables | self.facts()
 
     def sometimes(self, chance: float, odd: object, usual: object) -> object:
         return odd if self.random.random() < chance else usual
@@ -256,6 +256,30 @@ class Hostile:
             ],
         }
 
+    def facts(self) -> dict[str, list[dict]]:
+        def fact(key: int, day: str, total: str, **keys: int) -> dict:
+            amounts = [*_AMOUNTS, None, -5.0, 100000.01, 99999999.99]
+            return {
+                "fact_key": key,
+                "plan_key": self.pick([7, 7, 7, -9, 50, 52, *range(-3, 40)]),
+                "org_key": self.pick([-1, 0, 1, 2]),
+                day: self.pick([20240101, 20240229, 20190704, 18000101]),
+                **{name: self.pick(amounts) for name in ("deductible", "copay", total)},
+                "created_at": _START - timedelta(self.pick([1, 1, 30])),
+                **keys,
+            }
+
+        return {
+            "known_plan_facts": [
+                fact(key, "creation_date_key", "total_cost_shares", plan_type_key=key % 5)
+                for key in range(90)
+            ],
+            "known_service_facts": [
+                fact(key, "date_key", "total_service_cost", service_key=self.pick([10, 20, 770]))
+                for key in range(120)
+            ],
+        }
+
     def logs(self) -> dict[str, list[dict]]:
         return {
             "load_runs": [

@@ -4,12 +4,15 @@ import json
 from datetime import datetime
 
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, StreamingQueryException
 
 from coverloom import cli
 from coverloom.jobs.cost_analytics import RESULTS
-from coverloom.jobs.warehouse import KEYED_DIMENSIONS
-from coverloom.plans import analytics, analytics_sql, streams, streams_sql
+from coverloom.jobs.reports import REPORTS
+from coverloom.jobs.warehouse import ADOPTABLE, KEYED_DIMENSIONS
+from coverloom.operators import encoding
+from coverloom.operators.replay import replay
+from coverloom.plans import analytics, analytics_sql, reports_sql, requests, streams, streams_sql
 from coverloom.schemas import TABLES
 from coverloom.sources.collection import export_json, scan_plans
 from coverloom.sources.endpoints import (
@@ -23,8 +26,9 @@ from coverloom.sources.store import Store
 from coverloom.sources.tables import read_documents, read_table
 from coverloom.streaming import compact_index, node_index, summary_index
 from tests.support import model
-from tests.support.builders import link, plan, request, write_file
+from tests.support.builders import change, documents, link, plan, request, table, write_file
 from tests.support.compare import assert_matches_sql, assert_rows, rows_of, run_sql
+from tests.support.parallel import side_by_side
 
 
 @pytest.fixture
@@ -55,12 +59,99 @@ def test_records_keep_their_content_in_the_columns_of_kafka(spark, hostile):
     assert received.schema.simpleString() == TABLES["topic_messages"].simpleString()
     content = ["topic", "msg_key", "msg_value", "headers"]
     assert_rows(received.select(content), rows_of(records.select(content)))
-    assert received.first().event_time == datetime(1970, 1, 1, 0, 0, 1, 500001)
+    assert received.first().logged_at == datetime(1970, 1, 1, 0, 0, 1, 500001)
+
+
+def test_the_senders_clock_orders_events_that_kafka_logged_at_once(spark, tmp_path):
+    first = plan("plan-01")
+    log = [
+        request(1, "POST", body=first),
+        request(2, "PUT", "plan-01", model.tag(first), plan("plan-01", 2.0)),
+        request(3, "DELETE", "plan-01"),
+    ]
+    sent = [datetime(2026, 3, 8, 2, 30, second) for second in range(3)]
+    timed = [each | {"received_at": time} for each, time in zip(log, sent)]
+    events = encoding.full_events(replay(documents(spark), table(spark, "plan_requests", timed)).changes())
+    added_by_broker = ["0 AS partition", "0L AS offset", "timestamp_seconds(1800000000) AS timestamp"]
+    received, broker = from_kafka(to_kafka(events).selectExpr("*", *added_by_broker)), Endpoint(f"{tmp_path}/in")
+    assert sorted(row.event_time for row in received.collect()) == sent
+    broker.create(received)
+    index = Store(spark, f"{tmp_path}/index")
+    summary_index.start(broker.stream(spark, received.schema), index).awaitTermination()
+    assert summary_index.read(index).isEmpty()
+
+
+def test_a_second_call_publishes_exactly_the_new_messages(spark, tmp_path):
+    def publish(*log, query=requests.publish_index_messages, **options):
+        folder = tmp_path / "plan_requests.parquet"
+        write_file(folder / f"{len(list(folder.glob('*')))}.parquet", "plan_requests", log)
+        return query(spark, str(tmp_path), Endpoint(f"{tmp_path}/sink"), **options).collect()
+
+    stored = [{"doc_id": name, **plan(name, links=None)} for name in "ab"]
+    write_file(tmp_path / "plan_docs.parquet", "plan_docs", stored)
+    (deleted,) = publish(request(2, "DELETE", "a"))
+    assert "linkedPlanServices" not in json.loads(deleted.body)["document"]
+    both = publish(request(2, "DELETE", "a"), request(3, "DELETE", "b"))
+    assert sorted(row.request_id for row in both) == [2, 3]
+
+    with pytest.raises(StreamingQueryException, match="another store or envelope"):
+        publish(store=f"{tmp_path}/other-store")
+    with pytest.raises(StreamingQueryException, match="another store or envelope"):
+        publish(query=requests.publish_full_events)
+    with pytest.raises(StreamingQueryException, match="Request 1 is out of order"):
+        publish(request(1, "POST", body=plan("c")))
+
+
+def test_a_late_change_withdraws_the_service_events_that_it_undoes(spark, tmp_path):
+    write_file(tmp_path / "plan_docs.parquet", "plan_docs", [])
+    for change_id in (2, 1):
+        linking = change(change_id, "d000", plan("plan-01", links=[link("a")]))
+        write_file(tmp_path / "plan_changes.parquet" / f"{change_id}.parquet", "plan_changes", [linking])
+        records = streams.publish_service_events(spark, str(tmp_path), Endpoint(f"{tmp_path}/sink"))
+    told = records.selectExpr("msg_offset", "json_tuple(msg_value, 'changeId', 'withdrawn')")
+    assert_rows(told, [(1, "2", "false"), (2, "1", "false"), (3, "2", "true")])
+
+
+def test_streams_over_folders_without_files_give_the_results_of_empty_tables(spark, empty, tmp_path):
+    def compare(name):
+        result = getattr(streams, name.lower())(spark, str(tmp_path))
+        assert_matches_sql(result, getattr(streams_sql, name), empty)
+
+    write_file(tmp_path / "plan_docs.parquet", "plan_docs", [])
+    for name in ("topic_messages", "queue_messages", "plan_changes", "plan_requests"):
+        (tmp_path / f"{name}.parquet").mkdir()
+    stated = [name for name in vars(streams_sql) if name.isupper() and name.lower() in cli.QUERIES]
+    for run in side_by_side(compare, stated).values():
+        run.result()
+    for query in (requests.plan_request_replay, requests.publish_full_events):
+        assert query(spark, str(tmp_path)).isEmpty()
+
+
+def test_reports_on_an_adopted_warehouse_are_plain_files(spark, run, hostile, tmp_path):
+    for name, like in ADOPTABLE.items():
+        read_table(spark, hostile, like).write.parquet(f"{tmp_path}/old/{name}")
+    also = ",".join(ADOPTABLE.keys() - KEYED_DIMENSIONS.keys())
+    run(f"adopt-warehouse --source {tmp_path}/old --warehouse {tmp_path}/new --also {also}")
+    before = Store(spark, f"{tmp_path}/new").written
+    for name in REPORTS:
+        run(
+            f"warehouse-report --warehouse {tmp_path}/new --report {name} --target {tmp_path}/{name}",
+            "--year 2024 --plan-type Network --table fact_plan_costs --status",
+            "SUCCESS" if name == "recent_runs" else "PASSED",
+        )
+    written = {name: spark.read.parquet(f"{tmp_path}/{name}") for name in REPORTS}
+    assert_rows(written["monthly_costs"].select("year", "plan_type_name").distinct(), [(2024, "Network")])
+    assert_matches_sql(written["recent_runs"], reports_sql.RECENT_LOAD_RUNS, hostile)
+    assert_matches_sql(written["recent_checks"].drop("records_checked"), reports_sql.RECENT_QUALITY_CHECKS, hostile)
+    assert Store(spark, f"{tmp_path}/new").written == before
+    with pytest.raises(FileNotFoundError):
+        run(f"warehouse-report --warehouse {tmp_path}/absent --report recent_runs")
 
 
 def test_service_events_tell_every_link_change(spark, data_dir):
     records = streams.publish_service_events(spark, data_dir).collect()
     assert all(each.topic == "benefits.services" for each in records)
+    assert sorted(each.msg_offset for each in records) == list(range(1, len(records) + 1))
     told = [
         (each.msg_key, json.loads(each.msg_value)["documentId"], each.event_type)
         for each in records
@@ -147,7 +238,8 @@ def test_a_warehouse_is_adopted_from_a_database_with_its_keys(spark, run, hostil
     run(f"adopt-warehouse --source jdbc=,url={url} --warehouse {tmp_path}")
     run(f"insert-load --source {hostile}/plan_docs.parquet --warehouse {tmp_path}")
     stored = read_table(spark, hostile, "known_plans")
-    assert stored.exceptAll(Store(spark, str(tmp_path)).read("dim_plan")).isEmpty()
+    loaded = Store(spark, str(tmp_path)).read("dim_plan")
+    assert stored.exceptAll(loaded.select(stored.columns)).isEmpty()
     with pytest.raises(ValueError, match="not new"):
         run(f"adopt-warehouse --source jdbc=,url={url} --warehouse {tmp_path}")
 

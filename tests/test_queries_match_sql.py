@@ -11,7 +11,7 @@ from coverloom.plans import loading, loading_sql, quality, quality_sql
 from tests.support.compare import assert_matches_sql
 from tests.support.parallel import side_by_side
 
-AREAS = ("analytics", "insights", "quality", "requests", "search", "loading", "reports", "streams")
+AREAS = "upkeep loading streams reports analytics insights quality requests search".split()
 
 
 def stated_queries():

@@ -5,9 +5,18 @@ from functools import partial
 
 import pytest
 
+from coverloom.jobs.audit import CHECK_LOG, latest_checks
 from coverloom.jobs.warehouse import open_warehouse
 from coverloom.operators import star
-from coverloom.plans import loading_sql, requests, streams, streams_sql, workspace
+from coverloom.plans import (
+    loading_sql,
+    requests,
+    streams,
+    streams_sql,
+    upkeep,
+    upkeep_sql,
+    workspace,
+)
 from coverloom.sources import files
 from coverloom.sources.store import Store
 from tests.support.builders import write_file
@@ -19,6 +28,7 @@ DELIVERIES = 3
 
 WRITE_PATHS = [requests.end_to_end_sync, requests.plan_request_replay, requests.publish_full_events]
 MERGING = [
+    upkeep.shared_warehouse_daily_costs,
     streams.change_feed_warehouse_sync,
     streams.event_counters,
     streams.hourly_event_windows,
@@ -85,7 +95,7 @@ def resumed(spark, hostile, home):
 
 @pytest.mark.parametrize("query", MERGING + APPENDING)
 def test_a_resumed_stream_gives_the_batch_result(resumed, hostile, query):
-    statement = getattr(streams_sql, query.__name__.upper())
+    statement = (vars(streams_sql) | vars(upkeep_sql))[query.__name__.upper()]
     assert_matches_sql(resumed[query].result(), statement, hostile)
 
 
@@ -113,3 +123,10 @@ def test_late_changes_rewrite_the_version_history(spark, resumed, hostile, home)
     assert len(runs) == 1 + DELIVERIES
     set_aside = [warehouse.read(f"quarantined_{kind}").count() for kind in ("documents", "changes")]
     assert sum(run.records_failed for run in runs) == sum(set_aside) > 0
+
+
+def test_the_checks_stay_right_through_late_changes(spark, resumed, hostile, home):
+    warehouse = open_warehouse(spark, str(home / "shared_warehouse_daily_costs" / "warehouse"))
+    columns, expected = run_sql(upkeep_sql.SHARED_WAREHOUSE_CHECKS, hostile)
+    newest = latest_checks(warehouse.read(CHECK_LOG)).select(*dict(columns[1:]))
+    assert_rows(newest, [row[1:] for row in expected if row[0] == "feed"])

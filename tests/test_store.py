@@ -6,11 +6,10 @@ from pathlib import Path
 import pytest
 
 from coverloom.schemas import INT, TEXT, record
-from coverloom.sources import store as store_module
 from coverloom.sources.frames import literal_rows
 from coverloom.sources.scratch import materialize, shared_folder
-from coverloom.sources.store import Store
-from tests.support.compare import assert_rows
+from coverloom.sources.store import Store, by_bucket
+from tests.support.compare import assert_rows, rows_of
 
 
 @pytest.fixture
@@ -33,17 +32,17 @@ def test_a_run_that_raises_changes_nothing(spark, tmp_path, rows):
             each.read("new")
 
 
-def test_upserts_behave_like_a_list_through_folding_and_compaction(
-    spark, tmp_path, rows, monkeypatch
-):
-    monkeypatch.setattr(store_module, "PARTS_PER_FOLD", 2)
+@pytest.mark.parametrize("bucketed_by", [None, "key", "value"])
+def test_upserts_behave_like_a_list_through_compaction(spark, tmp_path, rows, bucketed_by):
     keys, chance = ["a", "b", "c", "", None], random.Random(5)
     expected = [(key, -1) for key in keys]
     initial = {"table": rows(*expected)}
-    for step in range(12):
+    for step in range(7):
         added = [(chance.choice(keys), step) for _ in range(chance.randrange(3))]
         removed = [*added, (chance.choice(keys), 0)] if step % 2 else added
         store = Store(spark, str(tmp_path), initial)
+        if bucketed_by and not step:
+            store.partitions["table"] = by_bucket(spark, bucketed_by)
         with store.commit() as tables:
             if step % 5 == 4:
                 tables.append("table", rows(*added))
@@ -52,9 +51,10 @@ def test_upserts_behave_like_a_list_through_folding_and_compaction(
                 tables.upsert("table", rows(*added), ["key"], rows(*removed) if step % 2 else None)
         expected = [row for row in expected if row[0] not in dict(removed)] + added
         assert_rows(store.read("table"), expected)
-        assert len(store.written["table"].parts) == 1 + step.bit_count()
+    for row in expected:
+        assert row in set(rows_of(store.read_near("table", rows(row)))) <= set(expected)
     store.compact()
-    assert_rows(spark.read.parquet(*store.folders_in_use()), expected)
+    assert_rows(spark.read.parquet(*store.folders_in_use()).drop("bucket"), expected)
 
 
 def test_batches_are_remembered_per_writer(spark, tmp_path):

@@ -10,11 +10,10 @@ from pyspark.sql import functions as F
 
 from coverloom.jobs import staged_exports, warehouse
 from coverloom.jobs.audit import AUDIT_LOG, CHECK_LOG
-from coverloom.operators import admission, facts, history, logs, star, views
+from coverloom.operators import admission, dimensions, facts, history, logs, star, views
 from coverloom.plans import loading_sql
 from coverloom.plans.workspace import stored_warehouse
 from coverloom.sources.tables import read_documents, read_table
-from coverloom.streaming import warehouse_sync
 from tests.support import model
 from tests.support.builders import change, documents, link, plan, table
 from tests.support.compare import assert_rows, rows_of, run_sql
@@ -189,6 +188,7 @@ def test_means_are_rounded_once_and_away_from_zero(spark):
     assert_rows(daily.select("kind", "avg_copay"), expected)
 
 
-def test_the_feed_refuses_a_warehouse_of_other_loads(spark, hostile):
-    with pytest.raises(ValueError, match="cannot take over"):
-        warehouse_sync.initial_load(documents(spark), stored_warehouse(spark, hostile))
+def test_new_keys_leave_no_gaps(spark):
+    stored = spark.range(5, 8).toDF("key")
+    rows = spark.range(100, numPartitions=7).selectExpr("if(id BETWEEN 5 AND 7, id, NULL) AS key")
+    assert_rows(dimensions.with_new_keys(rows, "key", stored), [(key,) for key in range(5, 105)])
