@@ -126,4 +126,5 @@ def standard_licenses(spark: SparkSession) -> DataFrame:
         for name in sorted({*_NAMES, *TEXTS})
     ]
     text = F.explode(F.split("texts", "\f")).alias("text")
-    return spark.range(1, numPartitions=1).select(F.inline(F.array(*licenses))).select("license", text)
+    rows = spark.range(1, numPartitions=1).select(F.inline(F.array(*licenses)))
+    return rows.select("license", text)

@@ -40,7 +40,9 @@ def equal_text_links(documents: DataFrame) -> DataFrame:
     """Link each ``doc_id`` to the lowest ``other_id`` with the same text. Null equals nothing."""
     texts = documents.where("text IS NOT NULL")
     digests = materialize(texts.select("doc_id", digest(F.col("text")).alias("digest")))
-    groups = digests.groupBy("digest").agg(F.min("doc_id").alias("other_id"), F.count("*").alias("n"))
+    groups = digests.groupBy("digest").agg(
+        F.min("doc_id").alias("other_id"), F.count("*").alias("n")
+    )
     members = lookup(digests, groups.where("n > 1"), "digest", ["doc_id"], "inner")
     return members.select("doc_id", "other_id").where("doc_id != other_id")
 
@@ -74,7 +76,8 @@ def assign_shards(
 
     copy = F.row_number().over(same_id.orderBy("size", row_hash(F.col("row"))))
     placed = rows.join(places, "id").select("row", F.element_at("places", copy).alias("place"))
-    row = F.col("row").withField("shard", F.col("place.shard")).withField("slot", F.col("place.slot"))
+    place = F.col("place")
+    row = F.col("row").withField("shard", place["shard"]).withField("slot", place["slot"])
     return placed.select(row.alias("row")).select("row.*")
 
 
@@ -186,7 +189,8 @@ def _propagate(
         return None
     names = literal_rows(labels.sparkSession, parcels.select("parcel.*").schema, granted)
     parcel = F.struct(*_PARCEL).alias("parcel")
-    moves = lookup(movers.select("*", parcel), names.select(parcel), "parcel", ["node"], "left_semi")
+    named = movers.select("*", parcel)
+    moves = lookup(named, names.select(parcel), "parcel", ["node"], "left_semi")
     moved = labels.join(moves.select("node", "wanted"), "node", "left")
     return materialize(moved.withColumn("shard", F.coalesce("wanted", "shard")).drop("wanted"))
 

@@ -107,7 +107,9 @@ def _with_class(rows: DataFrame, stars: DataFrame) -> DataFrame:
 def _groups(originals: DataFrame) -> DataFrame:
     """Each ``leader`` with its members, itself included, and the ``blocks`` that they fill."""
     entries = originals.select("doc_key", "weight", F.explode("hashes").alias("bucket"))
-    leaders = entries.groupBy("bucket").agg(F.min("doc_key").alias("leader"), F.count("*").alias("n"))
+    leaders = entries.groupBy("bucket").agg(
+        F.min("doc_key").alias("leader"), F.count("*").alias("n")
+    )
     shared = materialize(leaders.where("n > 1").drop("n"))
     led = salted_join(entries, shared, "bucket", ["doc_key"], "inner")
     members = materialize(led.drop("bucket").distinct())
@@ -188,7 +190,8 @@ def _links(tiles: DataFrame, texts: DataFrame, measure: Measure) -> DataFrame:
         sizes, shared = np.bincount(sets.rows), _overlaps(sets, len(tile))
         roots = _roots(shared >= threshold * (sizes[:, None] + sizes - shared))
         linked = np.flatnonzero(roots != np.arange(len(tile)))
-        return pa.table({"a": tile["doc_key"].take(linked), "b": tile["doc_key"].take(roots[linked])})
+        keys = tile["doc_key"]
+        return pa.table({"a": keys.take(linked), "b": keys.take(roots[linked])})
 
     filled = tiles.join(texts, "doc_key").groupBy("tile")
     found = filled.applyInArrow(compare, f"a {DOC_KEY}, b {DOC_KEY}")

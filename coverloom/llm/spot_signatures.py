@@ -61,7 +61,7 @@ def spot_signatures(
     rows = np.searchsorted(words.first, spots, "right") - 1
     starts = spots - np.arange(len(spots))
     lengths = np.minimum(np.searchsorted(content, words.first)[rows + 1] - starts, chain)
-    rows, spots, starts, lengths = (values[lengths > 0] for values in (rows, spots, starts, lengths))
+    rows, spots, starts, lengths = np.stack([rows, spots, starts, lengths])[:, lengths > 0]
     chains = run_hasher(words.hashes[content])(starts, lengths)
 
     spotless = np.setdiff1d(np.arange(len(texts)), rows)
@@ -137,7 +137,8 @@ def _frequencies(documents: DataFrame, to_bags: Callable[[pa.Array], Bags]) -> n
 
     names = [f"counter_{number}" for number in range(_COUNTERS_PER_ROW)]
     texts = documents.select(F.make_valid_utf8("text").alias("text"))
-    partial_counts = texts.mapInArrow(count, ", ".join(f"{name} bigint" for name in ["row", *names]))
+    schema = ", ".join(f"{name} bigint" for name in ["row", *names])
+    partial_counts = texts.mapInArrow(count, schema)
     sums = partial_counts.groupBy("row").sum(*names).toArrow().to_pandas().to_numpy(np.int64)
     counters = np.zeros((_COUNTERS // _COUNTERS_PER_ROW, _COUNTERS_PER_ROW), np.int64)
     counters[sums[:, 0]] = sums[:, 1:]

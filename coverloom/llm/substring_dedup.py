@@ -94,7 +94,8 @@ def repeated_spans(
 
         sizes = different.groupBy("core").count()
         crowded = materialize(sizes.where(F.col("count") > max_group).select("core"))
-        found.append(_compared(lookup(different, crowded, "core", ["start"], "left_anti"), min_bytes))
+        uncrowded = lookup(different, crowded, "core", ["doc_key", "start"], "left_anti")
+        found.append(_compared(uncrowded, min_bytes))
         if crowded.isEmpty():
             merged = spans.union_of("start", "end").alias("spans")
             return union_all(found).groupBy("doc_key").agg(merged)

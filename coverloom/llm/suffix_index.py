@@ -51,7 +51,8 @@ def sample_suffixes(documents: DataFrame, min_bytes: int = MIN_BYTES) -> DataFra
     occurrences are known to be repeats already, and come as spans without prefix and lead.
     """
     texts = documents.select(doc_key(), F.col("text").cast("binary").alias("text"))
-    return texts.mapInArrow(partial(_sample, width=min_bytes, depth=prefix_bytes(min_bytes)), _ENTRY)
+    sample = partial(_sample, width=min_bytes, depth=prefix_bytes(min_bytes))
+    return texts.mapInArrow(sample, _ENTRY)
 
 
 def _sample(batches: Iterator[pa.RecordBatch], width: int, depth: int) -> Iterator[pa.RecordBatch]:
@@ -124,7 +125,7 @@ def overlapping_runs(
 
 
 class Level(NamedTuple):
-    """A suffix array: one row per prefix, whose ``suffix`` is null once it is known to be shared."""
+    """A suffix array: a row per prefix, whose ``suffix`` is null once it is known to be shared."""
 
     folder: str
     rows: int
@@ -167,7 +168,8 @@ class SuffixIndex:
         levels = list(self.levels)
         while levels and levels[-1].rows <= 1.5 * newest.rows:
             either = "if(in_old AND in_new, NULL, coalesce(old, new)) AS suffix"
-            newest = self._write(self._joined(levels.pop(), newest, "full").selectExpr("prefix", either))
+            merged = self._joined(levels.pop(), newest, "full")
+            newest = self._write(merged.selectExpr("prefix", either))
         self._commit([*levels, newest], matches)
 
     def matches(self) -> DataFrame:

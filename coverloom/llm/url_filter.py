@@ -32,7 +32,7 @@ _PRIOR_URLS = 10
 
 
 class Rule(NamedTuple):
-    """The verdict, ``allow`` or ``block``, for paths with this start on a host or its subdomains."""
+    """``allow`` or ``block`` for the paths with this start on a host and its subdomains."""
 
     verdict: str
     host: str

@@ -21,7 +21,8 @@ LETTERLESS = [None, "", "12 + 3 = 15 😀"]
 def labelled(seed, count):
     chance = random.Random(seed)
     languages = chance.choices(sorted(SYLLABLES), k=count)
-    return [(n, prose(chance, chance.randrange(8, 60), lang), lang) for n, lang in enumerate(languages)]
+    texts = [prose(chance, chance.randrange(8, 60), lang) for lang in languages]
+    return list(zip(range(count), texts, languages))
 
 
 def grams_of(*texts):

@@ -21,7 +21,9 @@ def test_whole_texts_match_however_they_are_wrapped(spark):
         return textwrap.indent("\n\n".join(["Copyright (c) 2031 Nobody & Sons", *parts]), " * ")
 
     widths = range(40, 100, 3)
-    cases = [(wrapped(text, width), [name], True) for name, text in TEXTS.items() for width in widths]
+    cases = [
+        (wrapped(text, width), [name], True) for name, text in TEXTS.items() for width in widths
+    ]
     assert_found(spark, cases)
 
 

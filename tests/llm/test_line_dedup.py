@@ -35,7 +35,8 @@ def test_later_matches_are_removed(spark, threshold, max_bucket):
     chance.shuffle(lines)
     rows = numbered("\n".join(lines[at : at + 7]) for at in range(0, len(lines), 7))
     cleaned = remove_repeated_lines(documents(spark, rows), float(threshold), max_bucket)
-    assert_rows(cleaned.select("doc_id", "text", "removed_lines"), compared(rows, Fraction(threshold)))
+    expected = compared(rows, Fraction(threshold))
+    assert_rows(cleaned.select("doc_id", "text", "removed_lines"), expected)
 
 
 def test_odd_rows_without_matches_come_back_unchanged(spark):

@@ -9,7 +9,16 @@ import pytest
 from coverloom.llm.arrays import Bags
 from coverloom.llm.near_dedup import bag_min_hash, drop_near_duplicates, shingle_measure
 from coverloom.llm.similarity_classes import BLOCK_BYTES, by_id, similarity_classes
-from tests.llm.corpus import classes_of, documents, edited, jaccard, numbered, odd_rows, prose, words_of
+from tests.llm.corpus import (
+    classes_of,
+    documents,
+    edited,
+    jaccard,
+    numbered,
+    odd_rows,
+    prose,
+    words_of,
+)
 from tests.support.compare import assert_rows, rows_of
 
 

@@ -7,7 +7,16 @@ from itertools import pairwise
 import pytest
 
 from coverloom.llm.spot_signatures import ANCHORS, fingerprint, likeness, match_documents
-from tests.llm.corpus import classes_of, documents, edited, jaccard, numbered, odd_rows, prose, words_of
+from tests.llm.corpus import (
+    classes_of,
+    documents,
+    edited,
+    jaccard,
+    numbered,
+    odd_rows,
+    prose,
+    words_of,
+)
 from tests.support.compare import assert_rows
 
 

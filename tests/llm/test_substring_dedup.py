@@ -14,13 +14,16 @@ from tests.support.compare import assert_rows
 
 def counted(rows, width):
     texts = [(row[1] or "").encode() for row in rows]
-    windows = Counter(text[at : at + width] for text in texts for at in range(len(text) - width + 1))
+    windows = Counter(
+        text[at : at + width] for text in texts for at in range(len(text) - width + 1)
+    )
     for row, text in zip(rows, texts):
         is_removed = bytearray(len(text))
         for at in range(len(text) - width + 1):
             if windows[text[at : at + width]] > 1:
                 is_removed[at : at + width] = b"\1" * width
-        spans = [{"start": run.start(), "end": run.end()} for run in re.finditer(b"\1+", is_removed)]
+        runs = re.finditer(b"\1+", is_removed)
+        spans = [{"start": run.start(), "end": run.end()} for run in runs]
         kept = bytes(byte for byte, gone in zip(text, is_removed) if not gone)
         yield row[0], len(text), spans, kept
 
