@@ -1,15 +1,18 @@
-"""From raw documents to training shards.
+"""From raw documents to training shards: ``spark-submit corpus_pipeline.py TABLES TARGET``.
 
-Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of input tables, and works
-on all that the stage before it kept. The stages change no row and keep every column; the last adds
-two. No documents give no rows.
+Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of input tables, and
+works on all that the stage before it kept. The stages change no row and keep every column; the last
+adds two. Nulls and repeated rows fare as in each stage's operator, and no documents give no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from coverloom.llm import decontamination, language_id, mixing, near_dedup, sharding
 from coverloom.llm.documents import on_all_cores, read_corpus_table
 from coverloom.llm.queries import SOURCE_WEIGHTS
+from coverloom.session import build_session
 from coverloom.sources.scratch import materialize, temporary_work_tables, work_path
 
 
@@ -34,7 +37,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add ``shard`` and ``slot``. Repeats share a shard, so a held-out shard leaks into no other."""
+    """Add ``shard`` and ``slot``. Repeats stay together, so a shard can be held out for testing."""
     return sharding.assign_shards(docs, sharding.equal_text_links(docs))
 
 
@@ -55,3 +58,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in earlier:
             docs = on_all_cores(materialize(stage(spark, docs, sf_dir)))
         return materialize(last(spark, docs, sf_dir), result)
+
+
+def main() -> None:
+    """Run the pipeline and write its shards."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("tables", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("target", help="a new folder for the shards")
+    options = parser.parse_args()
+    sharding.write_shards(run(build_session(), options.tables), options.target)
+
+
+if __name__ == "__main__":
+    main()
