@@ -96,7 +96,9 @@ def adopt_warehouse(
 ) -> None:
     """Start a warehouse from an existing one's keyed dimensions, and also from listed tables."""
     names = [*loads.KEYED_DIMENSIONS, *(also.split(",") if also else [])]
-    existing = {name: source.table(name).read(spark, TABLES[loads.ADOPTABLE[name]]) for name in names}
+    existing = {
+        name: source.table(name).read(spark, TABLES[loads.ADOPTABLE[name]]) for name in names
+    }
     loads.adopt(existing, loads.open_warehouse(spark, warehouse))
 
 

@@ -128,7 +128,8 @@ def refresh_facts(tables: Draft, plans: DataFrame, opened: DataFrame) -> None:
     Nothing is written for a plan that equals its last state, unless a version was just ``opened``.
     """
     fresh = opened.select("plan_id", F.lit(True).alias("is_opened"))
-    compared = _with_last_state(tables, with_plan_keys(tables, plans)).join(fresh, "plan_id", "left")
+    keyed = with_plan_keys(tables, plans).join(fresh, "plan_id", "left")
+    compared = _with_last_state(tables, keyed)
     _write_facts(tables, compared.where("is_opened OR NOT content_hash <=> last_hash"))
 
 

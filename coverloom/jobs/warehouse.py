@@ -87,8 +87,8 @@ def open_warehouse(
     warehouse.partitions |= {
         "dim_plan": by_bucket(spark, "plan_id"),
         steps.STATES: by_bucket(spark, "plan_id"),
-        "fact_plan_costs": Partition("year", "creation_date_key", "int(creation_date_key div 10000)"),
-        "fact_service_costs": Partition("year", "date_key", "int(date_key div 10000)"),
+        "fact_plan_costs": _by_year("creation_date_key"),
+        "fact_service_costs": _by_year("date_key"),
     }
     return warehouse
 
@@ -98,7 +98,8 @@ def adopt(existing: Mapping[str, DataFrame], warehouse: Store) -> None:
     if warehouse.written:
         raise ValueError(f"The warehouse in {warehouse.root} is not new.")
     with warehouse.commit() as tables:
-        steps.write_each(tables.replace, {name: existing[name].to(_SCHEMAS[name]) for name in existing})
+        conformed = {name: rows.to(_SCHEMAS[name]) for name, rows in existing.items()}
+        steps.write_each(tables.replace, conformed)
 
 
 def merge_versions(tables: Draft, plans: DataFrame, run_date: date) -> DataFrame:
@@ -188,6 +189,10 @@ def snapshot_plan_metrics(states: DataFrame, warehouse: Store, days: Sequence[da
         tables.upsert("fact_plan_metrics", snapshots, replacing.columns, replacing)
 
 
+def _by_year(date_key: str) -> Partition:
+    return Partition("year", date_key, f"int({date_key} div 10000)")
+
+
 def _full_load(
     job_name: str, documents: DataFrame, warehouse: Store, load: Callable[[Draft, DataFrame], None]
 ) -> None:

@@ -42,7 +42,8 @@ def _bloom_filtered(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     filled = table.groupBy(word.alias("id")).agg(F.bit_or(bits).alias("bits"))
     words = table.sparkSession.range(size).join(filled, "id", "left")
     in_order = F.sort_array(F.collect_list(F.struct("id", "bits")))["bits"].alias("words")
-    return rows.where(F.get(materialize(words.agg(in_order)).scalar(), word).bitwiseAND(bits) == bits)
+    bloom_filter = materialize(words.agg(in_order)).scalar()
+    return rows.where(F.get(bloom_filter, word).bitwiseAND(bits) == bits)
 
 
 def _fits_broadcast(table: DataFrame) -> bool:

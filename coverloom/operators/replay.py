@@ -102,9 +102,9 @@ class Replay:
         that have about equally many links to copy.
         """
         spark = wanted.sparkSession
-        altering = self.decisions.where("is_applied AND (request_id = base_id OR added IS NOT NULL)")
-        own_links = "transform(added, place -> plan.linked_plan_services[place])"
-        appends = f"collect_list(struct(request_id, {own_links} AS links)) FILTER (WHERE size(added) > 0)"
+        altering = self.decisions.where("is_applied AND (request_id = base_id OR size(added) > 0)")
+        own_links = "transform(added, place -> plan.linked_plan_services[place]) AS links"
+        appends = f"collect_list(struct(request_id, {own_links})) FILTER (WHERE size(added) > 0)"
         lineages = self._with_bodies(altering).groupBy(*_BASE).agg(
             F.min_by("plan", "request_id").alias("base"),
             F.expr(f"flatten(sort_array({appends}).links) AS appended"),
@@ -113,7 +113,8 @@ class Replay:
         dealt = wanted.withColumn("part", F.expr(f"xxhash64(stretch, {copied})"))
         copies = lineages.join(dealt.select(*_BASE, "part").distinct(), _BASE)
         tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        joined = dealt.repartition(tasks, *_BASE, "part").join(copies.hint("merge"), [*_BASE, "part"])
+        spread = dealt.repartition(tasks, *_BASE, "part")
+        joined = spread.join(copies.hint("merge"), [*_BASE, "part"])
         outcome = F.expr(_APPLIED_OUTCOME).alias("outcome")
         return joined.select("request_id", "received_at", "target_id", outcome, _plan_so_far())
 

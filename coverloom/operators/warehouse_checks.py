@@ -22,8 +22,11 @@ def check_counts(plans: DataFrame, plan_facts: DataFrame) -> DataFrame:
         F.count("*").alias("facts"), F.expr(f"count_if({is_odd}) AS odd")
     )
     known = per_version.join(plans.selectExpr("plan_key", "true AS is_stored"), "plan_key", "left")
-    sums = {"facts": "facts", "odd": "odd", "orphans": "if(is_stored, 0, facts)"}
-    of_facts = known.selectExpr(*[f"coalesce(sum({each}), 0) AS {name}" for name, each in sums.items()])
+    of_facts = known.selectExpr(
+        "coalesce(sum(facts), 0) AS facts",
+        "coalesce(sum(odd), 0) AS odd",
+        "coalesce(sum(if(is_stored, 0, facts)), 0) AS orphans",
+    )
     of_plans = plans.selectExpr(
         "'null_keys' AS check_name",
         "count(*) AS records_checked",

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from coverloom.functions.text import slug
 from coverloom.jobs import load_steps, staged_exports, warehouse
 from coverloom.jobs.audit import AUDIT_LOG
-from coverloom.operators import admission, dimensions, exports, facts, history, plan_dimension, star
+from coverloom.operators import admission, dimensions, exports, facts, history, star
 from coverloom.operators.joins import lookup
 from coverloom.plans.workspace import RUN_DATE, new_store, stored_warehouse, written_table
 from coverloom.sources.scratch import materialize, new_folder

@@ -1,4 +1,4 @@
-"""A warehouse that earlier loads have filled: loading it again, feeding, reading and cleaning it."""
+"""A warehouse that earlier loads have filled: loading, feeding, reading and cleaning it."""
 
 from datetime import date
 from functools import partial
@@ -53,7 +53,8 @@ def warehouse_shared_sync(
     warehouse.nightly_load(live, store, second_run_date)
 
     counts = star.plan_fact_counts(store)
-    loaded = star.plan_overview(store).join(store.read(STATES).select("plan_id").distinct(), "plan_id")
+    loaded_ids = store.read(STATES).select("plan_id").distinct()
+    loaded = star.plan_overview(store).join(loaded_ids, "plan_id")
     return loaded.join(counts, "plan_id", "left").selectExpr(
         "plan_id",
         "plan_version",
@@ -83,12 +84,15 @@ def shared_warehouse_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     _follow_feed(store, data_dir)
     stages = {"load": after_load, "feed": latest_checks(store.read(CHECK_LOG))}
     shown = ["check_name", "table_name", "records_checked", "actual_value", "status"]
-    return union_all(rows.select(F.lit(name).alias("stage"), *shown) for name, rows in stages.items())
+    return union_all(
+        rows.select(F.lit(name).alias("stage"), *shown) for name, rows in stages.items()
+    )
 
 
 def stored_warehouse_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all reports on the stored warehouse, and return the four on costs as one table."""
-    store, target = stored_warehouse(spark, data_dir, ADOPTABLE), Endpoint(new_folder(spark, "reports"))
+    store = stored_warehouse(spark, data_dir, ADOPTABLE)
+    target = Endpoint(new_folder(spark, "reports"))
 
     def written(name: str) -> DataFrame:
         rows = REPORTS[name](store, Filters())

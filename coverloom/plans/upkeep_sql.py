@@ -31,7 +31,8 @@ facts_0 AS (
     SELECT fact_kind, plan_key::VARCHAR AS version_id, org_id, plan_type_code, service_id, date_key,
            deductible::{_MONEY} AS deductible, copay::{_MONEY} AS copay, total_cost
     FROM stored_facts LEFT JOIN known_orgs USING (org_key)
-    LEFT JOIN known_plan_types USING (plan_type_key) LEFT JOIN known_services USING (service_key))"""
+    LEFT JOIN known_plan_types USING (plan_type_key)
+    LEFT JOIN known_services USING (service_key))"""
 
 
 def _run(number: int, opened: str, written: str) -> str:
@@ -64,7 +65,8 @@ facts_{number} AS (
 
 
 def _current(number: int) -> str:
-    return f"(FROM dim_{number} WHERE is_current QUALIFY age = max(age) OVER (PARTITION BY plan_id))"
+    is_newest = "age = max(age) OVER (PARTITION BY plan_id)"
+    return f"(FROM dim_{number} WHERE is_current QUALIFY {is_newest})"
 
 
 def _night(number: int, loaded: str) -> str:
@@ -158,7 +160,8 @@ FROM (SELECT 'current_plans' AS report, * FROM plan_facts WHERE is_current
       UNION ALL BY NAME
       SELECT 'latest_costs' AS report, plan_id, deductible, copay FROM plan_facts
       QUALIFY 1 = row_number() OVER (
-          PARTITION BY plan_id ORDER BY date_key DESC, plan_version DESC NULLS LAST, fact_key DESC))"""
+          PARTITION BY plan_id
+          ORDER BY date_key DESC, plan_version DESC NULLS LAST, fact_key DESC))"""
 
 STORED_FACT_CLEANUP = f"""
 WITH {_STORED}

@@ -75,7 +75,9 @@ class Tables:
         self.partitions: dict[str, Partition] = {}
         self.written: dict[str, Table] = {}
 
-    def read(self, name: str, like: DataFrame | None = None, only: Column | None = None) -> DataFrame:
+    def read(
+        self, name: str, like: DataFrame | None = None, only: Column | None = None
+    ) -> DataFrame:
         """A table's rows. One that doesn't exist is empty with the columns of ``like``.
 
         ``only`` is a condition on the partition column, whose other partitions may be skipped.

@@ -23,6 +23,7 @@ from coverloom.jobs.load_steps import DAILY_COSTS, STATES
 from coverloom.jobs.warehouse import nightly_load
 from coverloom.operators import admission, dimensions, facts, history
 from coverloom.operators.change_feed import written_documents
+from coverloom.operators.dimensions import DEFAULT_SERVICE_CATEGORY
 from coverloom.operators.joins import lookup
 from coverloom.operators.logs import audit_entries
 from coverloom.schemas import PLAN_VERSION, SNAPSHOT_POSITION
@@ -113,9 +114,12 @@ def _load_changes(tables: Draft, changes: DataFrame) -> DataFrame:
 def _with_what_they_revise(tables: Draft, fresh: DataFrame) -> list[DataFrame]:
     """The states that count, with keys, and the stored states and versions of their plans."""
     log = tables.read_near(STATES, fresh)
-    bases = log.where(f"is_base AND change_id > {SNAPSHOT_POSITION}")
-    bases = bases.join(fresh.select("plan_id").distinct(), "plan_id", "left_semi")
-    sealed = lookup(fresh, bases.selectExpr("plan_id", "change_id AS base"), "plan_id", ["change_id"])
+    bases = (
+        log.where(f"is_base AND change_id > {SNAPSHOT_POSITION}")
+        .join(fresh.select("plan_id").distinct(), "plan_id", "left_semi")
+        .selectExpr("plan_id", "change_id AS base")
+    )
+    sealed = lookup(fresh, bases, "plan_id", ["change_id"])
     arrived = sealed.where("base IS NULL OR change_id > base").drop("base")
     return concurrently(
         tables.spark,
@@ -128,7 +132,8 @@ def _with_what_they_revise(tables: Draft, fresh: DataFrame) -> list[DataFrame]:
 def _versions_at(tables: Tables, arrived: DataFrame) -> DataFrame:
     """The versions of the changed plans, judged at each plan's first new change."""
     first_new = arrived.groupBy("plan_id").agg(F.min("change_id").alias("first_new"))
-    stored = lookup(tables.read_near("dim_plan", arrived), first_new, "plan_id", ["plan_key"], "inner")
+    nearby = tables.read_near("dim_plan", arrived)
+    stored = lookup(nearby, first_new, "plan_id", ["plan_key"], "inner")
     judged = stored.selectExpr(
         *PLAN_VERSION.names,
         "(opened_by >= first_new) IS TRUE AS is_undone",
@@ -172,7 +177,8 @@ def _name_services(tables: Draft, states: DataFrame) -> None:
 
     One that the feed introduces takes its type from the first such change.
     """
-    mentioned = materialize(dimensions.outermost_mentions(admission.service_links(states, ["change_id"])))
+    links = admission.service_links(states, ["change_id"])
+    mentioned = materialize(dimensions.outermost_mentions(links))
     extent = ["service_id", "first_change", "last_change"]
     known = tables.read_near(_MENTIONS, mentioned, mentioned.select(extent))
     known = known.toDF("service_id", "first_known", "last_known")
@@ -190,7 +196,7 @@ def _name_services(tables: Draft, states: DataFrame) -> None:
         "service_key",
         "service_id",
         "name AS service_name",
-        f"nvl2(service_key, service_category, '{dimensions.DEFAULT_SERVICE_CATEGORY}') AS service_category",
+        f"nvl2(service_key, service_category, '{DEFAULT_SERVICE_CATEGORY}') AS service_category",
         "type AS service_type",
     )
     reach = ["service_id", "least(typed_by, first_change)", "greatest(last_known, last_change)"]

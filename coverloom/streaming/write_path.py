@@ -73,7 +73,7 @@ def _not_yet_answered(tables: Tables, requests: DataFrame) -> DataFrame:
     if not old.isEmpty():
         answered = since(tables.read(OUTCOMES), old, "request_id")
         if late := old.join(answered, "request_id", "left_anti").first():
-            raise ValueError(f"Request {late[0]} is out of order: {last} has been answered already.")
+            raise ValueError(f"Request {late[0]} is out of order: {last} is answered already.")
     return requests.where(F.col("request_id") > last)
 
 

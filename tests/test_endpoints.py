@@ -71,9 +71,10 @@ def test_the_senders_clock_orders_events_that_kafka_logged_at_once(spark, tmp_pa
     ]
     sent = [datetime(2026, 3, 8, 2, 30, second) for second in range(3)]
     timed = [each | {"received_at": time} for each, time in zip(log, sent)]
-    events = encoding.full_events(replay(documents(spark), table(spark, "plan_requests", timed)).changes())
-    added_by_broker = ["0 AS partition", "0L AS offset", "timestamp_seconds(1800000000) AS timestamp"]
-    received, broker = from_kafka(to_kafka(events).selectExpr("*", *added_by_broker)), Endpoint(f"{tmp_path}/in")
+    changes = replay(documents(spark), table(spark, "plan_requests", timed)).changes()
+    added_by_broker = ["0 AS partition", "0L AS offset", "timestamp_seconds(1.8e9) AS timestamp"]
+    records = to_kafka(encoding.full_events(changes)).selectExpr("*", *added_by_broker)
+    received, broker = from_kafka(records), Endpoint(f"{tmp_path}/in")
     assert sorted(row.event_time for row in received.collect()) == sent
     broker.create(received)
     index = Store(spark, f"{tmp_path}/index")
@@ -106,13 +107,14 @@ def test_a_late_change_withdraws_the_service_events_that_it_undoes(spark, tmp_pa
     write_file(tmp_path / "plan_docs.parquet", "plan_docs", [])
     for change_id in (2, 1):
         linking = change(change_id, "d000", plan("plan-01", links=[link("a")]))
-        write_file(tmp_path / "plan_changes.parquet" / f"{change_id}.parquet", "plan_changes", [linking])
+        path = tmp_path / "plan_changes.parquet" / f"{change_id}.parquet"
+        write_file(path, "plan_changes", [linking])
         records = streams.publish_service_events(spark, str(tmp_path), Endpoint(f"{tmp_path}/sink"))
     told = records.selectExpr("msg_offset", "json_tuple(msg_value, 'changeId', 'withdrawn')")
     assert_rows(told, [(1, "2", "false"), (2, "1", "false"), (3, "2", "true")])
 
 
-def test_streams_over_folders_without_files_give_the_results_of_empty_tables(spark, empty, tmp_path):
+def test_streams_over_folders_without_files_are_like_empty_tables(spark, empty, tmp_path):
     def compare(name):
         result = getattr(streams, name.lower())(spark, str(tmp_path))
         assert_matches_sql(result, getattr(streams_sql, name), empty)
@@ -135,14 +137,17 @@ def test_reports_on_an_adopted_warehouse_are_plain_files(spark, run, hostile, tm
     before = Store(spark, f"{tmp_path}/new").written
     for name in REPORTS:
         run(
-            f"warehouse-report --warehouse {tmp_path}/new --report {name} --target {tmp_path}/{name}",
+            f"warehouse-report --warehouse {tmp_path}/new --report {name}",
+            f"--target {tmp_path}/{name}",
             "--year 2024 --plan-type Network --table fact_plan_costs --status",
             "SUCCESS" if name == "recent_runs" else "PASSED",
         )
     written = {name: spark.read.parquet(f"{tmp_path}/{name}") for name in REPORTS}
-    assert_rows(written["monthly_costs"].select("year", "plan_type_name").distinct(), [(2024, "Network")])
+    months = written["monthly_costs"].select("year", "plan_type_name")
+    assert_rows(months.distinct(), [(2024, "Network")])
     assert_matches_sql(written["recent_runs"], reports_sql.RECENT_LOAD_RUNS, hostile)
-    assert_matches_sql(written["recent_checks"].drop("records_checked"), reports_sql.RECENT_QUALITY_CHECKS, hostile)
+    checks = written["recent_checks"].drop("records_checked")
+    assert_matches_sql(checks, reports_sql.RECENT_QUALITY_CHECKS, hostile)
     assert Store(spark, f"{tmp_path}/new").written == before
     with pytest.raises(FileNotFoundError):
         run(f"warehouse-report --warehouse {tmp_path}/absent --report recent_runs")

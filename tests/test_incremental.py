@@ -1,6 +1,5 @@
 """A run reads and writes in proportion to what changed, and joins shuffle only what they need."""
 
-import json
 from datetime import date, datetime
 
 import pytest
@@ -73,7 +72,7 @@ def assert_reads_a_fraction(store, run):
     assert 0 < read < stored / 4
 
 
-def test_an_unchanged_night_writes_only_logs_and_one_change_reads_little(spark, collection, tmp_path):
+def test_an_unchanged_night_writes_no_facts_and_a_change_reads_little(spark, collection, tmp_path):
     store = warehouse.open_warehouse(spark, str(tmp_path / "warehouse"))
     warehouse.nightly_load(collection, store, NEW_YEAR)
     first = store.written
@@ -96,7 +95,8 @@ def test_an_unchanged_night_writes_only_logs_and_one_change_reads_little(spark,
 def test_one_request_reads_little(spark, collection, tmp_path):
     store = Store(spark, str(tmp_path / "store"))
     write_path.fill(collection, store)
-    write_file(tmp_path / "feed" / "part.parquet", "plan_requests", [request(1, "DELETE", "plan-7")])
+    log = [request(1, "DELETE", "plan-7")]
+    write_file(tmp_path / "feed" / "part.parquet", "plan_requests", log)
     feed = Endpoint(str(tmp_path / "feed")).stream(spark, TABLES["plan_requests"])
     assert_reads_a_fraction(store, lambda: write_path.start(feed, store, []).awaitTermination())
     assert store.read(write_path.COLLECTION).count() == PLANS - 1
@@ -142,7 +142,7 @@ def test_one_message_reads_little(spark, collection, tmp_path, consumer, envelop
 
 def test_a_staged_load_reads_only_new_landings(spark, tmp_path):
     def land(numbers):
-        payload = {"plan_data": json.dumps({"made up": True}), "load_timestamp": datetime(2026, 1, 1)}
+        payload = {"plan_data": "{}", "load_timestamp": datetime(2026, 1, 1)}
         rows = [{"staging_id": number, **payload} for number in numbers]
         staged_exports.land(table(spark, "staged_plans", rows), store)
 

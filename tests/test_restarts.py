@@ -17,6 +17,7 @@ from coverloom.plans import (
     upkeep_sql,
     workspace,
 )
+from coverloom.schemas import TABLES
 from coverloom.sources import files
 from coverloom.sources.store import Store
 from tests.support.builders import write_file
@@ -74,7 +75,8 @@ def home(tmp_path_factory):
 def resumed(spark, hostile, home):
     """Each query's result after three deliveries, one crash just after a commit and one before."""
     data_dir, own = home / "input", threading.local()
-    write_file(data_dir / "plan_docs.parquet", "plan_docs", table_rows(hostile, "plan_docs"))
+    for name in TABLES.keys() - STREAMED_TABLES:
+        write_file(data_dir / f"{name}.parquet", name, table_rows(hostile, name))
 
     def run(query):
         own.folder = home / query.__name__

@@ -35,7 +35,8 @@ def test_load_update_load(spark, tmp_path):
         costs = star.labelled_plan_costs(store)
         shown = ["plan_key", "plan_version", "is_current", "int(deductible)", "int(copay)"]
         assert_rows(costs.selectExpr(shown), versions)
-        daily = store.read(DAILY_COSTS).selectExpr("date_key", "total_plans", "int(total_cost_shares)")
+        figures = ["date_key", "total_plans", "int(total_cost_shares)"]
+        daily = store.read(DAILY_COSTS).selectExpr(figures)
         assert_rows(daily, [(20190101, 1, None), (20200517, len(versions), daily_total)])
         checks = latest_checks(store.read(CHECK_LOG))
         assert_rows(
@@ -82,6 +83,8 @@ def test_cleaning_again_sets_nothing_aside(spark, hostile):
     store, counts = stored_warehouse(spark, hostile, ["dim_plan", *FACTS]), []
     for _ in range(2):
         warehouse.clean_facts(store)
-        counts.append([store.read(name).count() for name in [*FACTS, *warehouse.REMOVED_FACTS.values()]])
+        names = [*FACTS, *warehouse.REMOVED_FACTS.values()]
+        counts.append([store.read(name).count() for name in names])
     assert counts[0] == counts[1] and all(counts[0])
-    assert latest_checks(store.read(CHECK_LOG)).where("check_name = 'orphan_facts'").first().status == "PASSED"
+    statuses = dict(latest_checks(store.read(CHECK_LOG)).select("check_name", "status").collect())
+    assert statuses["orphan_facts"] == "PASSED"

@@ -150,7 +150,8 @@ def test_a_huge_number_or_name_is_just_another_property(spark, name, value):
     original = plan("plan-01", 1 / 3, 12.5, [link("a"), link("😀")])
     assert decoded(spark, "plan", body(model.PLAN)) == [original]
     log = [request(1, "POST", body=body(model.PLAN)), request(2, "PATCH", body=body(model.PATCH))]
-    assert_rows(body_violations(table(spark, "plan_requests", log)), [(2, f"/{name}", "not_allowed")])
+    found = body_violations(table(spark, "plan_requests", log))
+    assert_rows(found, [(2, f"/{name}", "not_allowed")])
 
 
 def test_a_deep_list_is_json_of_the_wrong_type(spark):
@@ -173,6 +174,7 @@ def test_the_second_parser_accepts_exactly_strict_json(spark):
         for _ in range(chance.randrange(3)):
             letters[chance.randrange(len(letters))] = chance.choice([*'{}[]:," 0', ""])
         texts.append("".join(letters))
-    parsed = staged(spark, *texts).select("plan_data", F.to_json(parse_oversized(F.col("plan_data"), 9)))
+    written_again = F.to_json(parse_oversized(F.col("plan_data"), levels=9))
+    parsed = staged(spark, *texts).select("plan_data", written_again)
     for text, found in parsed.collect():
         assert (found and [json.loads(found)]) == strictly(text), text
