@@ -17,12 +17,12 @@ from coverloom.operators import exports
 from coverloom.operators.dimensions import with_new_keys
 from coverloom.operators.history import initial_states
 from coverloom.operators.logs import audit_entries
+from coverloom.operators.ordering import since
 from coverloom.schemas import FLAG, INT, LONG, TABLES, TEXT, TIME, record
 from coverloom.session import concurrently
 from coverloom.sources.frames import no_rows
 from coverloom.sources.scratch import materialize
 from coverloom.sources.store import Draft, Partition, Store, Tables
-from coverloom.streaming.arrivals import since
 
 _JOB = "staged_load"
 _PAYLOADS = "staging_payloads"

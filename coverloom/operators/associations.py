@@ -17,8 +17,8 @@ def service_pairs(documents: DataFrame, min_share: float = 0.001, min_plans: int
     A pair cannot be more frequent than its members (Agrawal and Srikant, 1994), so rare services
     are left out first, which loses nothing and leaves at most the mean list length divided by
     ``min_share``. Each remaining service of a plan then travels with the list of those after it.
-    Equal lists are merged, a long plan is spread over the cluster, and partners are counted
-    where they are unpacked, so that only counts are shuffled.
+    That shuffle grows with the square of a plan's length, but equal lists are merged first and it
+    spreads a long plan over the cluster. Partners are counted where they are unpacked.
     """
     uses = documents.select("doc_id", F.posexplode(service_ids()).alias("place", "service_id"))
     counts = materialize(

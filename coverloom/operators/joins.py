@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coverloom.operators.skew import hot_keys
+from coverloom.sources.frames import estimated_bytes
 from coverloom.sources.scratch import materialize
 
 MAX_BROADCAST_BYTES = "spark.coverloom.maxBroadcastBytes"
@@ -48,7 +49,7 @@ def _bloom_filtered(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
 
 def _fits_broadcast(table: DataFrame) -> bool:
     limit = int(table.sparkSession.conf.get(MAX_BROADCAST_BYTES, str(10 * 2**20)))
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return estimated_bytes(table) <= limit
 
 
 def salted_join(

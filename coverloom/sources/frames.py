@@ -1,4 +1,4 @@
-"""Building and stacking DataFrames without leaving the JVM."""
+"""Building, stacking and sizing DataFrames without leaving the JVM."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -24,3 +24,8 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack tables by column name; a column that one of them lacks is null there."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The planner's estimate of a table's size, which for a plain scan is that of its files."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

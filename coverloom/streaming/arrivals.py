@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coverloom.operators.joins import lookup
-from coverloom.operators.ordering import first_per_key
+from coverloom.operators.ordering import first_per_key, since
 from coverloom.sources.scratch import materialize
 from coverloom.sources.store import Tables
 
@@ -20,11 +20,6 @@ def newest(batch: DataFrame, tables: Tables, name: str, key: str, position: str)
     return materialize(last.join(outdated.select(key), key, "left_anti"))
 
 
-def since(stored: DataFrame, batch: DataFrame, position: str) -> DataFrame:
-    """The stored rows from the batch's first position on. The scan skips files that end before."""
-    return stored.where(F.col(position) >= batch.agg(F.min(position)).scalar())
-
-
 def unseen(batch: DataFrame, tables: Tables, name: str, position: str) -> DataFrame:
     """One copy of each row whose ``position`` a table doesn't have."""
     distinct = materialize(first_per_key(batch, [position], [position]))

@@ -11,12 +11,12 @@ from pyspark.sql.streaming import StreamingQuery
 from coverloom.functions.dates import seconds_between
 from coverloom.functions.text import digest
 from coverloom.operators.joins import lookup
+from coverloom.operators.ordering import since
 from coverloom.schemas import LONG, NUMBER, TEXT, TIME, record
 from coverloom.session import concurrently
 from coverloom.sources.frames import no_rows
 from coverloom.sources.scratch import materialize
 from coverloom.sources.store import Draft, Store, Tables
-from coverloom.streaming.arrivals import since
 from coverloom.streaming.runner import merge_into
 
 WINDOWS = "hourly_windows"

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from coverloom.operators.ordering import since
 from coverloom.operators.replay import replay_parsed
 from coverloom.operators.requests import addressable, parse
 from coverloom.schemas import INT, LONG, TEXT, record
@@ -22,7 +23,6 @@ from coverloom.sources.endpoints import Endpoint
 from coverloom.sources.frames import no_rows
 from coverloom.sources.scratch import materialize
 from coverloom.sources.store import Draft, Store, Tables, by_bucket
-from coverloom.streaming.arrivals import since
 from coverloom.streaming.runner import merge_into
 
 COLLECTION = "collection"
