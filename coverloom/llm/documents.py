@@ -4,10 +4,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coverloom.session import configure
+from coverloom.sources.frames import estimated_bytes
 from coverloom.sources.tables import table_endpoint
 
 DOC_KEY = "struct<doc_id: bigint, text_hash: bigint>"
 
+_SPLIT_BYTES = 2**27
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """Scan ``<data_dir>/<name>.parquet``."""
@@ -15,9 +18,10 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents
 
 
 def on_all_cores(scan: DataFrame) -> DataFrame:
-    """Spread a scan that has fewer splits than the cluster has cores."""
+    """Spread a scan whose files are too few and too small to keep every core busy."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    is_narrow = estimated_bytes(scan) < cores * _SPLIT_BYTES and len(scan.inputFiles()) < cores
+    return scan.repartition(cores) if is_narrow else scan
 
 
 def doc_key() -> Column:

@@ -84,9 +84,8 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in shards of even bytes that keep equal texts together."""
     documents = read_corpus_table(spark, data_dir)
-    described = documents.select(
-        "doc_id", sharding.stored_size().alias("size"), F.crc32("text").alias("text_crc32")
-    )
+    checksum = F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32")
+    described = documents.select("doc_id", sharding.stored_size().alias("size"), checksum)
     links = sharding.equal_text_links(documents)
     return sharding.assign_shards(materialize(described), links, size=F.col("size")).select(
         *described.columns,
