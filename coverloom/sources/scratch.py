@@ -7,6 +7,7 @@ and tells the planner its true size.
 import atexit
 import shutil
 import tempfile
+import time
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -18,7 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from coverloom.sources.files import hadoop_path
 
 _open_folder: ContextVar[str | None] = ContextVar("open_work_folder", default=None)
-_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_frees_shuffles: ContextVar[bool] = ContextVar("frees_shuffles", default=False)
+# A shorter job leaves too little behind to be worth a collection of garbage.
+_LONG_JOB_SECONDS = 1.5
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -47,9 +50,11 @@ def work_path(spark: SparkSession) -> str:
 
 def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Write ``rows`` to a work table and return that table."""
-    spark = rows.sparkSession
+    spark, started = rows.sparkSession, time.monotonic()
     path = path or work_path(spark)
     rows.write.parquet(path)
+    if _frees_shuffles.get() and time.monotonic() - started > _LONG_JOB_SECONDS:
+        _free_shuffles(spark)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -69,18 +74,27 @@ def temporary_work_tables(spark: SparkSession) -> Iterator[None]:
 def leaving_only_result(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Make a step of many jobs write its result and free the disk that it used on the way.
 
-    Each job's shuffle files go when its table is written, and those tables when the step ends.
+    A long job's shuffle files go when its table is written, and those tables when the step ends.
     """
 
     @wraps(step)
     def run(rows: DataFrame, *arguments, **options) -> DataFrame:
-        spark = rows.sparkSession
-        path, before = work_path(spark), spark.conf.get(_DROP_SHUFFLE_FILES)
-        spark.conf.set(_DROP_SHUFFLE_FILES, "true")
+        path, token = work_path(rows.sparkSession), _frees_shuffles.set(True)
         try:
-            with temporary_work_tables(spark):
+            with temporary_work_tables(rows.sparkSession):
                 return materialize(step(rows, *arguments, **options), path)
         finally:
-            spark.conf.set(_DROP_SHUFFLE_FILES, before)
+            _frees_shuffles.reset(token)
 
     return run
+
+
+def _free_shuffles(spark: SparkSession) -> None:
+    """Have Spark's cleaner remove the shuffles that nothing refers to any more.
+
+    The last query's plan outlives one collection. Spark's setting for removing shuffles as a query
+    ends is no alternative: it makes the stages that adaptive execution has abandoned hang.
+    """
+    spark._jvm.System.gc()
+    spark.range(0).collect()
+    spark._jvm.System.gc()
