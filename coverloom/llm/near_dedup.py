@@ -56,11 +56,13 @@ def bag_min_hash(bags: Bags, count: int, size: int) -> np.ndarray:
     return (earliest & _LOW_HALF).reshape(count, size)
 
 
-def _band_hashes(texts: pa.Array, shingle_words: int, bands: int, band_size: int) -> Bags:
+def _band_hashes(
+    texts: pa.Array, shingle_words: int, bands: int, band_size: int
+) -> tuple[Bags, np.ndarray]:
     size = bands * band_size
     values = bag_min_hash(shingles(texts, shingle_words), len(texts), size)
     hashes = salted(values, np.arange(size)).reshape(-1, band_size).sum(axis=1)
-    return Bags(np.repeat(np.arange(len(texts)), bands), hashes)
+    return Bags(np.repeat(np.arange(len(texts)), bands), hashes), np.ones(len(texts), np.int64)
 
 
 def shingle_measure(

@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coverloom.functions.text import digest
@@ -33,10 +33,13 @@ _ROUNDING = 1e-9
 
 
 class Measure(NamedTuple):
-    """Texts are similar if their ``bags`` have a multiset Jaccard of at least ``threshold``."""
+    """Texts are similar if their ``bags`` have a multiset Jaccard of at least ``threshold``.
+
+    ``buckets`` also tells how many of its buckets each text has in common with any similar one.
+    """
 
     bags: Callable[[pa.Array], Bags]
-    buckets: Callable[[pa.Array], Bags]
+    buckets: Callable[[pa.Array], tuple[Bags, np.ndarray]]
     threshold: float
 
 
@@ -55,8 +58,8 @@ def similarity_classes(
     weight = F.least(least / block_bytes, F.lit(0.5))
     items = materialize(
         texts.withColumns({"digest": digest(F.col("text")), "weight": weight}).mapInArrow(
-            partial(_with_hashes, to_bags=measure.buckets),
-            f"doc_key {DOC_KEY}, digest binary, weight double, hashes array<bigint>",
+            partial(_with_buckets, measure=measure),
+            f"doc_key {DOC_KEY}, digest binary, weight double, buckets array<long>, needed long",
         )
     )
     originals = materialize(first_per_key(items, ["digest"], ["doc_key"]))
@@ -88,13 +91,20 @@ def one_per_class(documents: DataFrame, classes: DataFrame) -> DataFrame:
     return rows.join(classes.where("doc_key != class_key"), "doc_key", "left_anti").select("row.*")
 
 
-def _with_hashes(
-    batches: Iterator[pa.RecordBatch], to_bags: Callable[[pa.Array], Bags]
-) -> Iterator[pa.RecordBatch]:
+def _with_buckets(batches: Iterator[pa.RecordBatch], measure: Measure) -> Iterator[pa.RecordBatch]:
+    for batch in sliced(batches):
+        buckets, needed = measure.buckets(batch["text"])
+        yield _in_place_of_text(batch, "buckets", buckets).append_column("needed", pa.array(needed))
+
+
+def _with_sets(batches: Iterator[pa.RecordBatch], measure: Measure) -> Iterator[pa.RecordBatch]:
     for batch in sliced(batches):
-        rows, elements = to_bags(batch["text"])
-        hashes = lists(rows, elements.view(np.int64), len(batch))
-        yield batch.drop_columns(["text"]).append_column("hashes", hashes)
+        yield _in_place_of_text(batch, "hashes", as_sets(measure.bags(batch["text"])))
+
+
+def _in_place_of_text(batch: pa.RecordBatch, name: str, bags: Bags) -> pa.RecordBatch:
+    per_text = lists(bags.rows, bags.elements.view(np.int64), len(batch))
+    return batch.drop_columns(["text"]).append_column(name, per_text)
 
 
 def _with_class(rows: DataFrame, stars: DataFrame) -> DataFrame:
@@ -106,15 +116,20 @@ def _with_class(rows: DataFrame, stars: DataFrame) -> DataFrame:
 
 def _groups(originals: DataFrame) -> DataFrame:
     """Each ``leader`` with its members, itself included, and the ``blocks`` that they fill."""
-    entries = originals.select("doc_key", "weight", F.explode("hashes").alias("bucket"))
-    leaders = entries.groupBy("bucket").agg(
+    entries = originals.select("doc_key", "weight", "needed", F.explode("buckets").alias("bucket"))
+    several = materialize(entries.groupBy("bucket").count().where("count > 1").select("bucket"))
+    shared = lookup(entries, several, "bucket", ["doc_key"], "left_semi")
+    counted = shared.withColumn("found", F.count("*").over(Window.partitionBy("doc_key")))
+    hopeful = materialize(counted.where("found >= needed"))
+
+    leaders = hopeful.groupBy("bucket").agg(
         F.min("doc_key").alias("leader"), F.count("*").alias("n")
     )
-    shared = materialize(leaders.where("n > 1").drop("n"))
-    led = salted_join(entries, shared, "bucket", ["doc_key"], "inner")
-    members = materialize(led.drop("bucket").distinct())
+    led = lookup(hopeful, materialize(leaders.where("n > 1")), "bucket", ["doc_key"], "inner")
+    members = materialize(led.select("leader", "doc_key", "weight").distinct())
     sizes = members.groupBy("leader").agg(F.ceil(F.sum("weight")).alias("blocks"))
-    return materialize(salted_join(members, sizes, "leader", ["doc_key"]))
+    large = materialize(sizes.where("blocks > 1"))
+    return lookup(members, large, "leader", ["doc_key"]).fillna(1, "blocks")
 
 
 def _block_among(blocks: str) -> Column:
@@ -164,7 +179,7 @@ def _may_link(members: DataFrame, texts: DataFrame, measure: Measure) -> DataFra
     crowd = materialize(_unsettled(members.where(is_large)).select(*members.columns))
     sets = materialize(
         texts.join(crowd.select("doc_key", "class_key").distinct(), "doc_key").mapInArrow(
-            partial(_with_hashes, to_bags=lambda batch: as_sets(measure.bags(batch))),
+            partial(_with_sets, measure=measure),
             f"doc_key {DOC_KEY}, class_key {DOC_KEY}, hashes array<bigint>",
         )
     )

@@ -109,7 +109,7 @@ def match_documents(
 
     No pair with a :func:`likeness` of ``threshold`` is missed. Documents are partitioned by the
     length of their fingerprints, and within a partition indexed by just so many of their rarest
-    signatures that two like ones must have one in common. ``class_id`` is the lowest id, null
+    signatures that two like ones must have some in common. ``class_id`` is the lowest id, null
     first. Repeated rows get the same result, and other columns are ignored.
     """
     if not 0 < threshold <= 1:
@@ -147,14 +147,24 @@ def _frequencies(documents: DataFrame, to_bags: Callable[[pa.Array], Bags]) -> n
 
 def _index_keys(
     texts: pa.Array, to_bags: Callable[[pa.Array], Bags], counters: Broadcast, least: float
-) -> Bags:
-    """The rarest signatures, in the text's own length partition and those of longer matches."""
+) -> tuple[Bags, np.ndarray]:
+    """The rarest signatures, in the text's own length partition and those of longer matches.
+
+    Beyond those that a match may lack, a few more are indexed, which it therefore has to share.
+    Unrelated texts often share one signature, but hardly ever so many.
+    """
+
+    def surplus(size: np.ndarray) -> np.ndarray:
+        return 2 + size // 20
+
     rows, elements = as_sets(to_bags(texts))
     elements = elements[np.lexsort([elements, counters.value[_counter_of(elements)], rows])]
     sizes = np.bincount(rows)
-    is_indexed = spread(sizes)[1] <= (sizes - np.ceil(least * sizes))[rows]
+    fewest_shared = np.ceil(least * sizes).astype(np.int64)
+    is_indexed = spread(sizes)[1] < (sizes - fewest_shared + surplus(sizes))[rows]
     rows, elements = rows[is_indexed], elements[is_indexed]
 
     own, longest = np.frexp(sizes)[1], np.frexp(sizes / least)[1]
     entries, steps = spread((longest - own + 1)[rows])
-    return Bags(rows[entries], salted(elements[entries], own[rows[entries]] + steps))
+    keys = salted(elements[entries], own[rows[entries]] + steps)
+    return Bags(rows[entries], keys), np.minimum(surplus(fewest_shared), fewest_shared)
