@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from coverloom.llm import spans
 from coverloom.llm.arrays import Words, lists, run_hasher, sliced, split_words, spread, word_windows
-from coverloom.llm.documents import DOC_KEY, keyed_rows, keyed_texts
+from coverloom.llm.documents import DOC_KEY, keyed_rows, keyed_texts, unpacked
 from coverloom.operators.joins import lookup
 from coverloom.sources.frames import union_all
 from coverloom.sources.scratch import leaving_only_result, materialize
@@ -60,8 +60,8 @@ def remove_spans(
     """All rows, with the shared passages cut from their ``text``. Null stays null."""
     text = F.col("row.text")
     cut = spans.bytes_outside(text, F.col("spans")).cast("string")
-    row = F.col("row").withField("text", F.when(F.isnull("spans"), text).otherwise(cut))
-    return _with_spans(documents, benchmark, window, "left").select(F.inline(F.array(row)))
+    columns = unpacked(documents, text=F.when(F.isnull("spans"), text).otherwise(cut))
+    return _with_spans(documents, benchmark, window, "left").select(columns)
 
 
 def _with_spans(documents: DataFrame, benchmark: DataFrame, window: int, how: str) -> DataFrame:

@@ -40,6 +40,14 @@ def keyed_rows(documents: DataFrame) -> DataFrame:
     return documents.select(doc_key(), F.struct("*").alias("row"))
 
 
+def unpacked(documents: DataFrame, **changed: Column) -> list[Column]:
+    """The columns of ``documents`` from such a ``row``, with some replaced or added."""
+    columns = {name: F.col("row")[name] for name in documents.columns}
+    spelled = {name.lower(): name for name in columns}
+    columns |= {spelled.get(name, name): value for name, value in changed.items()}
+    return [value.alias(name) for name, value in columns.items()]
+
+
 def row_hash(row: Column) -> Column:
     """A hash of a struct with fields of any type, to break ties between rows."""
     return F.xxhash64(row.cast("string"))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from coverloom.functions.text import digest
-from coverloom.llm.documents import row_hash
+from coverloom.llm.documents import row_hash, unpacked
 from coverloom.operators.joins import lookup
 from coverloom.operators.skew import max_blocks
 from coverloom.sources.frames import literal_rows, union_all
@@ -59,15 +59,16 @@ def assign_shards(
 
     ``links`` has ``doc_id`` and ``other_id``, in either direction; links to unknown or null ids are
     ignored. Moves keep the sums of ``size``, by default :func:`stored_size`, within ``slack`` of
-    even, so a group that is larger than a shard is split. Rows that repeat an id each take a slot
-    and are linked to each other. Columns named ``shard`` or ``slot`` are replaced. The result
-    doesn't depend on the order of the rows, and is empty if there are none.
+    even, so a group that is larger than a shard is split. Rows that repeat an id, or have
+    none and one size, are linked and each take a slot. Columns named ``shard`` or ``slot`` are
+    replaced. The result doesn't depend on the order of the rows, and is empty if there are none.
     """
     if shards < 1:
         raise ValueError(f"There must be at least one shard, got {shards}.")
+    size = F.zeroifnull(stored_size() if size is None else size).cast("bigint")
     rows = documents.select(
-        F.coalesce(F.col("doc_id").cast("bigint"), row_hash(F.struct("*"))).alias("id"),
-        F.zeroifnull(stored_size() if size is None else size).cast("bigint").alias("size"),
+        F.coalesce(F.col("doc_id").cast("bigint"), F.xxhash64(size)).alias("id"),
+        size.alias("size"),
         F.struct("*").alias("row"),
     )
     same_id = Window.partitionBy("id")
@@ -76,9 +77,7 @@ def assign_shards(
 
     copy = F.row_number().over(same_id.orderBy("size", row_hash(F.col("row"))))
     placed = rows.join(places, "id").select("row", F.element_at("places", copy).alias("place"))
-    place = F.col("place")
-    row = F.col("row").withField("shard", place["shard"]).withField("slot", place["slot"])
-    return placed.select(row.alias("row")).select("row.*")
+    return placed.select(unpacked(documents, shard=F.col("place.shard"), slot=F.col("place.slot")))
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
