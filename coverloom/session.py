@@ -14,6 +14,8 @@ _SQL_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     # The JVM's own case mapping is enough here, and ICU's takes each executor seconds to load.
     "spark.sql.icu.caseMappings.enabled": "false",
+    # A batch of texts is held several times over outside the heap, where executors have least room.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 
 _START_SETTINGS = {
@@ -33,7 +35,7 @@ _START_SETTINGS = {
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the two SQL settings that the library needs to a running session."""
+    """Apply the SQL settings that the library needs to a running session."""
     for name, value in _SQL_SETTINGS.items():
         spark.conf.set(name, value)
     return spark
