@@ -12,17 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 from coverloom.llm import decontamination, language_id, mixing, near_dedup, sharding
 from coverloom.llm.documents import on_all_cores, read_corpus_table
 from coverloom.llm.queries import SOURCE_WEIGHTS
-from coverloom.session import build_session
+from coverloom.session import build_session, configure
 from coverloom.sources.scratch import materialize, temporary_work_tables, work_path
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letters or fit none of the languages in ``lang``."""
+    configure(spark)
     return language_id.drop_rejected(docs, language_id.fit_language_models(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, that of the lowest id, of each group of equal or nearly equal texts."""
+    configure(spark)
     return near_dedup.drop_near_duplicates(docs)
 
 
