@@ -15,19 +15,18 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coverloom.llm.documents import keyed_rows, keyed_texts
-from coverloom.operators.joins import salted_join
+from coverloom.llm.documents import keyed_rows, keyed_texts, unpacked
+from coverloom.operators.joins import lookup, salted_join
 from coverloom.operators.ordering import first_per_key
 from coverloom.sources.scratch import leaving_only_result, materialize
 
 THRESHOLD = 0.8
 MAX_BUCKET = 4096
 
-_WORD = r"[\p{L}\p{M}\p{N}]+"
+_IN_WORDS = r"\p{L}\p{M}\p{N}"
 _COUNTERS = 2**18
-_HASH_BITS = 56
-_BITMAPS = ("even", "odd")
-_WIDENING = 16
+_LEVEL_BITS = 8
+_WIDENING = 32
 
 
 def remove_repeated_lines(
@@ -44,89 +43,100 @@ def remove_repeated_lines(
     if not 0 < threshold <= 1:
         raise ValueError(f"The threshold must be above 0 and at most 1, got {threshold}.")
     kept = _kept_lines(documents, Fraction(threshold).limit_denominator(1000), max_bucket)
-    rows = keyed_rows(documents).join(kept, "doc_key", "left")
+    rows = lookup(keyed_rows(documents), kept, "doc_key", ["doc_key"])
     rows = rows.select("row", "kept", F.split("row.text", "\n").alias("lines"))
-    worded = F.transform("lines", lambda line, number: F.when(line.rlike(_WORD), number))
+    worded = F.transform("lines", lambda line, number: F.when(line.rlike(f"[{_IN_WORDS}]"), number))
     removed = F.array_except(F.array_compact(worded), F.coalesce("kept", F.array()))
     rows = rows.select("row", "lines", removed.alias("removed"))
 
     staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed")
     text = F.array_join(F.transform(staying, lambda number: F.get("lines", number)), "\n")
     numbers = F.coalesce("removed", F.array())
-    row = F.col("row").withField("text", text).withField("removed_lines", numbers)
-    return rows.select(row.alias("row")).select("row.*")
+    return rows.select(unpacked(documents, text=text, removed_lines=numbers))
 
 
-def _words(text: Column | str) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0)
+def _pieces(line: Column | str) -> Column:
+    """A line's words, and an empty piece at an end that is not part of a word."""
+    return F.split(F.lower(line), f"[^{_IN_WORDS}]+")
 
 
 @leaving_only_result
 def _kept_lines(documents: DataFrame, threshold: Fraction, max_bucket: int) -> DataFrame:
     """Per ``doc_key``, the numbers of the lines with words that match no earlier line."""
-    firsts = first_per_key(_signatures(documents, threshold), ["digest"], ["place"]).drop("digest")
-    lines = materialize(firsts.withColumn("line", F.monotonically_increasing_id()))
+    lines = _signatures(documents, threshold)
     suspects = _suspects(lines, threshold, max_bucket)
     matched = _matched(suspects, _spelled(documents, suspects), threshold)
-    kept = lines.join(matched, "line", "left_anti")
+    kept = lookup(lines, matched, "line", ["line"], "left_anti")
     return kept.groupBy("place.doc_key").agg(F.collect_list("place.number").alias("kept"))
 
 
-def _rarity(documents: DataFrame) -> DataFrame:
-    """One array of twice the logarithm of word counts, in counters that the words share by hash.
+def _rarity(sets: DataFrame) -> DataFrame:
+    """One array of the words' levels, twice the logarithm of their number of lines, in top bits.
 
-    Any fixed order of the words gives the same matches, so sharing costs only a little time.
+    Words share the counters by hash. Any fixed order of the words gives the same matches, so that
+    costs only a little time.
     """
-    words = documents.select(F.explode(_words("text")).alias("word"))
-    counts = words.groupBy(F.xxhash64("word").bitwiseAND(_COUNTERS - 1).alias("id")).count()
-    counters = documents.sparkSession.range(_COUNTERS).join(counts, "id", "left")
-    level = F.ceil(2 * F.log2(F.coalesce("count", F.lit(1)))).cast("tinyint").alias("level")
-    return materialize(counters.agg(F.sort_array(F.collect_list(F.struct("id", level)))["level"]))
+    counter = F.col("hash").bitwiseAND(_COUNTERS - 1).alias("id")
+    counts = sets.select(F.explode("hashes").alias("hash")).groupBy(counter).count()
+    counters = sets.sparkSession.range(_COUNTERS).join(counts, "id", "left")
+    level = F.ceil(2 * F.log2(F.coalesce("count", F.lit(1))))
+    entry = F.struct("id", F.shiftleft(level, 64 - _LEVEL_BITS).alias("level"))
+    return materialize(counters.agg(F.sort_array(F.collect_list(entry))["level"].alias("levels")))
 
 
+@leaving_only_result
 def _signatures(documents: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each line's ``place`` and, of its set of words, the digest, size, prefix and bitmaps.
+    """Of each set of words, a ``line`` number, its first ``place``, size, prefix and bitmaps.
 
-    A token is a word's hash below the level of its count, so tokens sort by rarity.
+    A token is a word's hash below its level, so tokens sort by rarity. Every word flips a bit of
+    the first bitmap, and half of all words flip it in the second too.
     """
-
-    def token(hashed: Column) -> Column:
-        level = F.get("rarity", hashed.bitwiseAND(_COUNTERS - 1).cast("int")).cast("bigint")
-        return F.shiftleft(level, _HASH_BITS).bitwiseOR(hashed.bitwiseAND(2**_HASH_BITS - 1))
-
-    hashes = F.transform(_words("line"), lambda word: F.xxhash64(word))
-    tokens = F.sort_array(F.array_distinct(F.transform(hashes, token)))
-    spare = f"size(tokens) * {threshold.denominator - threshold.numerator}L"
-    bit = "shiftleft((token + {}) & 1, int(shiftright(token, 1) & 63))"
-    return (
+    hashes = F.transform(_pieces("line"), lambda piece: F.xxhash64(piece))
+    different = F.array_remove(F.array_distinct(hashes), F.xxhash64(F.lit("")))
+    sets = materialize(
         keyed_texts(documents)
         .select("doc_key", F.posexplode(F.split("text", "\n")).alias("number", "line"))
-        .where(F.col("line").rlike(_WORD))
-        .withColumn("rarity", _rarity(documents).scalar())
-        .select(F.struct("doc_key", "number").alias("place"), tokens.alias("tokens"))
+        .select(F.struct("doc_key", "number").alias("place"), different.alias("hashes"))
+    ).where("size(hashes) > 0")
+
+    # Spark sorts an array much faster if it knows that no element is null.
+    level = f"get(rarity, int(hash & {_COUNTERS - 1}))"
+    token = f"coalesce({level} | shiftrightunsigned(hash, {_LEVEL_BITS}), 0L)"
+    flipped = "bits ^ shiftleft(1L, int(hash & 63))"
+    spare = f"size(tokens) * {threshold.denominator - threshold.numerator}L"
+    signatures = (
+        sets.withColumn("rarity", _rarity(sets).scalar())
+        .selectExpr("place", "hashes", f"sort_array(transform(hashes, hash -> {token})) AS tokens")
         .selectExpr(
             "place",
-            "struct(xxhash64(tokens), xxhash64(1, tokens)) AS digest",
+            "xxhash64(tokens) AS digest",
+            "xxhash64(1, tokens) AS second_digest",
             "size(tokens) AS size",
             f"slice(tokens, 1, int({spare} div {threshold.denominator}) + 1) AS prefix",
-            *[
-                f"aggregate(tokens, 0L, (bits, token) -> bits ^ {bit.format(1 - odd)}) AS {name}"
-                for odd, name in enumerate(_BITMAPS)
-            ],
+            f"aggregate(hashes, 0L, (bits, hash) -> {flipped}) AS all_bits",
+            f"aggregate(hashes, 0L, (bits, hash) -> if(hash < 0, {flipped}, bits)) AS half_bits",
         )
     )
+    digest = ["digest", "second_digest"]
+    firsts = first_per_key(signatures, digest, ["place"]).drop(*digest)
+    return firsts.withColumn("line", F.monotonically_increasing_id())
+
+
+def _differing() -> Column:
+    """At least so many words are in only one of the lines of the entries ``a`` and ``b``."""
+    half = "a.half_bits ^ b.half_bits"
+    return F.expr(f"bit_count({half}) + bit_count({half} ^ a.all_bits ^ b.all_bits)")
 
 
 def _may_match(threshold: Fraction) -> Column:
     """The bitmap, length and positional filters for entries ``a`` and ``b`` of one token."""
-    part, whole = f"{threshold.numerator}L", f"{threshold.denominator}L"
-    differing = " + ".join(f"bit_count(a.{name} ^ b.{name})" for name in _BITMAPS)
-    most_shared = "least(a.size - a.position, b.size - b.position)"
-    return F.expr(
-        f"""a.token = b.token
-        AND ({differing}) * ({whole} + {part}) <= (a.size + b.size) * ({whole} - {part})
-        AND least(a.size, b.size) * {whole} >= greatest(a.size, b.size) * {part}
-        AND {most_shared} * ({whole} + {part}) >= (a.size + b.size) * {part}"""
+    part, whole = (F.lit(term).cast("bigint") for term in threshold.as_integer_ratio())
+    total = F.expr("a.size + b.size")
+    most_shared = F.expr("least(a.size - a.position, b.size - b.position)")
+    return (
+        (_differing() * (whole + part) <= total * (whole - part))
+        & (F.least("a.size", "b.size") * whole >= F.greatest("a.size", "b.size") * part)
+        & (most_shared * (whole + part) >= total * part)
     )
 
 
@@ -136,13 +146,17 @@ def _suspects(lines: DataFrame, threshold: Fraction, max_bucket: int) -> DataFra
     Each has the number of ``members`` of its token and a ``turn`` below that; the earliest has 0.
     """
     prefix = F.posexplode("prefix").alias("position", "token")
-    entries = lines.select("line", "size", *_BITMAPS, prefix)
-    is_rare = F.shiftright("token", _HASH_BITS) <= int(2 * math.log2(max_bucket))
+    entries = lines.select("*", prefix).drop("place", "prefix")
+    is_rare = F.shiftright("token", 64 - _LEVEL_BITS) <= int(2 * math.log2(max_bucket))
     rare = entries.where(is_rare)
-    has_partner = _may_match(threshold) & F.expr("a.line != b.line")
-    passing = rare.alias("a").join(rare.alias("b").hint("merge"), has_partner, "left_semi")
-    places = lines.select("line", "place")
-    suspects = materialize(passing.union(entries.where(~is_rare)).join(places, "line"))
+    # As one opaque condition it adds no filters to either side, so both use the same shuffle.
+    is_partner = F.coalesce(_may_match(threshold) & F.expr("a.line != b.line"), F.lit(False))
+    passing = rare.alias("a").join(
+        rare.alias("b").hint("merge"), [F.expr("a.token = b.token"), is_partner], "left_semi"
+    )
+    found = materialize(passing.union(entries.where(~is_rare)))
+    places = _only_lines(lines.select("line", "place"), found.select("line"))
+    suspects = materialize(found.join(places, "line"))
 
     tokens = suspects.groupBy("token").agg(
         F.count("*").alias("members"), F.min("place").alias("earliest")
@@ -152,43 +166,58 @@ def _suspects(lines: DataFrame, threshold: Fraction, max_bucket: int) -> DataFra
     return materialize(counted.withColumn("turn", turn).drop("earliest"))
 
 
+def _only_lines(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    return lookup(rows, wanted.toDF("line").distinct(), "line", ["line"], "left_semi")
+
+
 def _spelled(documents: DataFrame, suspects: DataFrame) -> DataFrame:
     """The different ``words`` of each suspect ``line``, with blanks between them."""
-    wanted = suspects.groupBy("place.doc_key").agg(
-        F.collect_set(F.struct("line", "place.number")).alias("wanted")
-    )
-    texts = keyed_texts(documents).join(wanted, "doc_key").dropDuplicates(["doc_key"])
+    places = suspects.select("place.*", "line").distinct()
+    numbers = F.collect_list(F.struct("line", "number")).alias("wanted")
+    wanted = places.groupBy("doc_key").agg(numbers)
+    texts = lookup(keyed_texts(documents), wanted, "doc_key", ["doc_key"], "inner")
     lines = texts.select(F.split("text", "\n").alias("lines"), "wanted")
-    words = F.array_join(F.array_distinct(_words(F.get("lines", "number"))), " ")
-    return materialize(lines.select("lines", F.inline("wanted")).select("line", words.alias("words")))
+    words = F.array_join(F.array_except(_pieces(F.get("lines", "number")), F.lit([""])), " ")
+    spelled = lines.select("lines", F.inline("wanted")).select("line", words.alias("words"))
+    return materialize(spelled.distinct())
 
 
 def _matched(suspects: DataFrame, spelled: DataFrame, threshold: Fraction) -> DataFrame:
     """Each ``line`` that matches an earlier one.
 
-    The lines without a match so far try ever more of the lines that share a token with them, so
-    each meets a small multiple of those that it takes to find a match, or all if it has none.
+    A line first tries the most promising of the earliest lines of its tokens. Those without a
+    match then try ever more of the lines that share a token with them, so each meets a small
+    multiple of those that it takes to find a match, or all if it has none.
     """
-    (largest,) = suspects.agg(F.zeroifnull(F.max("members"))).first()
-    matched, tried = suspects.select("line").limit(0), 0
+
+    def candidates(probes: DataFrame, first_turn: int, last_turn: int) -> DataFrame:
+        partners = suspects.where(F.col("turn").between(first_turn, last_turn))
+        is_earlier = F.expr("a.token = b.token AND b.place < a.place")
+        return probes.alias("a").join(partners.alias("b"), _may_match(threshold) & is_earlier)
+
+    nearest = F.min_by("b.line", _differing()).alias("earlier")
+    pairs = candidates(suspects, 0, 0).groupBy("a.line").agg(nearest)
+    matched = _verified(pairs, spelled, threshold)
+    (largest,), tried = suspects.agg(F.zeroifnull(F.max("members"))).first(), 0
     while tried < largest:
-        reach = max(tried * _WIDENING, 4)
-        probes = suspects.where(F.col("members") > tried).join(matched, "line", "left_anti")
-        partners = suspects.where(F.col("turn").between(tried, reach - 1))
-        is_candidate = _may_match(threshold) & F.expr("b.place < a.place")
-        pairs = probes.alias("a").join(partners.alias("b"), is_candidate)
-        pairs = materialize(pairs.selectExpr("a.line", "b.line AS earlier").distinct())
-        if not pairs.isEmpty():
-            matched = matched.union(materialize(_verified(pairs, spelled, threshold)))
-        tried = reach
+        reach = max(tried, 1) * _WIDENING
+        unfinished = suspects.where(F.col("members") > tried)
+        probes = lookup(unfinished, matched, "line", ["token"], "left_anti")
+        pairs = candidates(probes, tried, reach - 1).selectExpr("a.line", "b.line AS earlier")
+        matched, tried = matched.union(_verified(pairs.distinct(), spelled, threshold)), reach
     return matched
 
 
 def _verified(pairs: DataFrame, spelled: DataFrame, threshold: Fraction) -> DataFrame:
+    pairs = materialize(pairs)
+    if pairs.isEmpty():
+        return pairs.select("line")
+    spelled = _only_lines(spelled, pairs.select(F.explode(F.array("line", "earlier"))))
     theirs = salted_join(pairs, spelled.toDF("earlier", "others"), "earlier", ["line"], "inner")
     sets = theirs.join(spelled, "line").selectExpr(
         "line", "split(words, ' ') AS a", "split(others, ' ') AS b"
     )
-    part, whole = threshold.numerator, threshold.denominator
+    part, whole = threshold.as_integer_ratio()
     is_match = f"size(array_intersect(a, b)) * {whole + part}L >= (size(a) + size(b)) * {part}L"
-    return sets.groupBy("line").agg(F.expr(f"any({is_match}) AS found")).where("found").select("line")
+    judged = sets.groupBy("line").agg(F.expr(f"any({is_match}) AS found"))
+    return materialize(judged.where("found").select("line"))
