@@ -37,11 +37,15 @@ def update_dimensions(
 
     Without ``rename``, stored organizations and services keep their names too.
     """
-    services = dimensions.first_mentions(admission.service_links(loaded, ["load_order"]))
+
+    def merge_services(old: DataFrame) -> DataFrame:
+        links = admission.service_links(loaded, ["load_order"])
+        return dimensions.merge_services(old, dimensions.first_mentions(links), rename)
+
     merges = {
         "dim_organization": lambda old: dimensions.merge_organizations(old, loaded, rename),
         "dim_plan_type": lambda old: dimensions.merge_plan_types(old, loaded),
-        "dim_service": lambda old: dimensions.merge_services(old, services, rename),
+        "dim_service": merge_services,
     }
 
     def update(name: str) -> None:
