@@ -50,8 +50,9 @@ def fit_language_models(
 
     A tenth of the texts is scored by models of the others. A language's limit is what all but
     ``false_rejection`` of its texts stay below, and at least ``min_margin_bits`` above their
-    median. With no such text it has no limit. The final models use the counts of all texts,
-    pruned if need be to the ``max_grams`` that are most frequent within their language.
+    median. One without such a text takes the highest limit of the others, if there is any. The
+    final models use the counts of all texts, pruned if need be to the ``max_grams`` that are most
+    frequent within their language.
     """
     texts = labelled.select(
         F.col("lang").cast("string").alias("lang"),
@@ -65,8 +66,8 @@ def fit_language_models(
         lang: max(_quantile(bins, 1 - false_rejection), _quantile(bins, 0.5) + min_margin_bits)
         for lang, bins in histograms.groupby("lang")
     }
-    fitted = _estimated(counts)
-    return fitted._replace(limits=[limits.get(lang, np.inf) for lang in fitted.languages])
+    fitted, highest = _estimated(counts), max(limits.values(), default=np.inf)
+    return fitted._replace(limits=[limits.get(lang, highest) for lang in fitted.languages])
 
 
 def _gram_counts(texts: DataFrame, max_grams: int) -> pd.DataFrame:
