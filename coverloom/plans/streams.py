@@ -117,7 +117,7 @@ def stream_cost_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The changes whose cost is unusual by the collection's statistics for their plan type."""
     store = new_store(spark, "anomalies")
     live_costs.start_anomalies(*_snapshot_and_feed(spark, data_dir), store).awaitTermination()
-    return store.read(live_costs.ANOMALIES)
+    return live_costs.read_anomalies(store)
 
 
 def service_link_changes(spark: SparkSession, data_dir: str) -> DataFrame:

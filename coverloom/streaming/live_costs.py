@@ -8,9 +8,11 @@ from coverloom.functions.amounts import or_zero
 from coverloom.operators import outliers
 from coverloom.operators.change_feed import document_states, snapshot_states, written_documents
 from coverloom.operators.joins import lookup
+from coverloom.schemas import TABLES
 from coverloom.session import concurrently
+from coverloom.sources.frames import no_rows
 from coverloom.sources.scratch import materialize
-from coverloom.sources.store import Draft, Store, by_bucket
+from coverloom.sources.store import Draft, Store, Tables, by_bucket
 from coverloom.streaming.arrivals import newest, unseen
 from coverloom.streaming.runner import merge_into
 
@@ -61,11 +63,20 @@ def start_anomalies(
     return merge_into(changed, store, "cost_anomalies", _score, interval)
 
 
+def read_anomalies(store: Tables) -> DataFrame:
+    """The unusual changes so far; none before the first change."""
+    nothing = written_documents(no_rows(store.spark, TABLES["plan_changes"]))
+    return store.read(ANOMALIES, _anomalies(store, outliers.typed_totals(nothing, "change_id")))
+
+
 def _score(tables: Draft, totals: DataFrame) -> None:
+    tables.append(ANOMALIES, unseen(_anomalies(tables, totals), tables, ANOMALIES, "change_id"))
+
+
+def _anomalies(tables: Tables, totals: DataFrame) -> DataFrame:
     scored = lookup(totals, tables.read(_BASELINE), "plan_type", ["change_id"], "inner")
     flagged = outliers.beyond(scored, "total_cost", outliers.TWO_SIGMA)
-    anomalies = flagged.select(*totals.columns, "mean_cost", "z_score")
-    tables.append(ANOMALIES, unseen(anomalies, tables, ANOMALIES, "change_id"))
+    return flagged.select(*totals.columns, "mean_cost", "z_score")
 
 
 def _costs(states: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from coverloom.jobs import staged_exports, warehouse
 from coverloom.jobs.audit import AUDIT_LOG, CHECK_LOG
 from coverloom.operators import admission, encoding, nodes, star
+from coverloom.operators.joins import MAX_BROADCAST_BYTES
 from coverloom.operators.skew import MIN_BLOCK_ROWS
 from coverloom.schemas import PLAN_FIELDS, TABLES
 from coverloom.sources.endpoints import Endpoint
@@ -160,10 +161,12 @@ def test_large_joins_shuffle_neither_all_nodes_nor_loaded_documents(spark, colle
         return rows_moved(spark, lambda: result().write.save(format="noop", mode="append"))[1]
 
     spark.conf.unset(MIN_BLOCK_ROWS)
-    ids = spark.range(40).selectExpr("'plan-' || id")
+    spark.conf.set(MAX_BROADCAST_BYTES, "2000")
+    ids = spark.range(1000).selectExpr("'plan-' || id * 100")
     tree = nodes.cascade_delete(collection, ids)._jdf.queryExecution().simpleString()
     assert tree.rindex("posexplode") < tree.index("LeftAnti")
-    assert shuffled(lambda: nodes.cascade_delete(collection, ids)) < 1.1 * PLANS
-    assert shuffled(lambda: nodes.search(nodes.flatten(collection), "org", "x", ids)) < PLANS / 2
-    repeated = collection.union(documents(spark, plan("plan-7")))
-    assert shuffled(lambda: admission.rejected(repeated)) < 1.1 * PLANS
+    of_ids, index = 2 * ids.count(), nodes.flatten(collection)
+    assert shuffled(lambda: nodes.cascade_delete(collection, ids)) - of_ids < 1.1 * PLANS
+    assert shuffled(lambda: nodes.search(index, "org", "x", ids)) - of_ids < index.count() / 10
+    repeated = collection.union(documents(spark, *[plan(f"plan-{n}") for n in range(300)]))
+    assert shuffled(lambda: admission.rejected(repeated)) < 1.6 * PLANS
