@@ -23,6 +23,8 @@ _START_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Listing a table's folders of years takes less time than starting a job for it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # One micro-batch of the warehouse sync generates more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Streams keep a row per plan in their state, which need not fit into the executors' heaps.

@@ -26,9 +26,9 @@ from coverloom.operators.change_feed import written_documents
 from coverloom.operators.dimensions import DEFAULT_SERVICE_CATEGORY
 from coverloom.operators.joins import lookup
 from coverloom.operators.logs import audit_entries
-from coverloom.schemas import PLAN_VERSION, SNAPSHOT_POSITION
+from coverloom.schemas import INT, PLAN_VERSION, SNAPSHOT_POSITION, record
 from coverloom.session import concurrently
-from coverloom.sources.frames import union_all
+from coverloom.sources.frames import literal_rows, union_all
 from coverloom.sources.scratch import materialize
 from coverloom.sources.store import Draft, Store, Tables, by_bucket
 from coverloom.streaming.arrivals import to_revisit, unseen
@@ -89,9 +89,10 @@ def _load_changes(tables: Draft, changes: DataFrame) -> DataFrame:
     is_first_load = DAILY_COSTS not in tables.written
 
     def write_facts() -> None:
-        steps.write_each(tables.upsert, new_facts, key=["plan_key"], replacing=undone)
+        write = partial(steps.write_each, tables.upsert, key=["plan_key"], replacing=undone)
+        days, _ = concurrently(tables.spark, partial(_days_of, revised), partial(write, new_facts))
         if not is_first_load:
-            _recount_days(tables, revised)
+            _recount_days(tables, days)
 
     def log_checks() -> None:
         if not is_first_load:
@@ -163,13 +164,18 @@ def _continued(stored: DataFrame, settled: DataFrame, revised: DataFrame) -> Dat
     return union_all(rows.select(PLAN_VERSION.names) for rows in (kept.withColumns(closed), opened))
 
 
-def _recount_days(tables: Draft, revised: DataFrame) -> None:
-    days = revised.select(date_key("creation_date").alias("creation_date_key")).distinct()
-    # There are only so many days, and as a list they let the scan skip most of a year.
-    listed = F.col("creation_date_key").isin([day for (day,) in days.collect()])
-    stored = tables.read_near("fact_plan_costs", days).where(listed)
+def _days_of(states: DataFrame) -> list[int]:
+    """There are only so many days, and as a list they let a scan skip most of a year."""
+    return [day for (day,) in states.select(date_key("creation_date")).distinct().collect()]
+
+
+def _recount_days(tables: Draft, days: list[int]) -> None:
+    years = F.col("year").isin(sorted({day // 10000 for day in days}))
+    listed = F.expr(f"creation_date_key IN ({', '.join(map(str, days)) or 'NULL'})")
+    stored = tables.read("fact_plan_costs", only=years).where(listed)
     daily = facts.daily_plan_costs(stored, "plan_type_key", "plan_key")
-    tables.upsert(DAILY_COSTS, daily, ["date_key"], days.toDF("date_key"))
+    touched = literal_rows(tables.spark, record(date_key=INT), zip(days))
+    tables.upsert(DAILY_COSTS, daily, ["date_key"], touched)
 
 
 def _name_services(tables: Draft, states: DataFrame) -> None:
