@@ -90,12 +90,13 @@ def repeated_spans(
         )
         copied = different.where("copies > 1").select("context")
         whole = salted_join(pieces, copied, "context", ["doc_key", "start"], "left_semi")
-        found.append(whole.selectExpr("doc_key", "start", "start + length(context) AS end"))
+        covered = whole.selectExpr("doc_key", "start", "start + length(context) AS end")
+        found.append(materialize(covered))
 
         sizes = different.groupBy("core").count()
         crowded = materialize(sizes.where(F.col("count") > max_group).select("core"))
         uncrowded = lookup(different, crowded, "core", ["doc_key", "start"], "left_anti")
-        found.append(_compared(uncrowded, min_bytes))
+        found.append(materialize(_compared(uncrowded, min_bytes)))
         if crowded.isEmpty():
             merged = spans.union_of("start", "end").alias("spans")
             return union_all(found).groupBy("doc_key").agg(merged)
