@@ -1,3 +1,3 @@
 """Analytics, warehousing and change processing for insurance plan documents, on Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

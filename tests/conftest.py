@@ -11,6 +11,7 @@ from coverloom.operators.joins import MAX_BROADCAST_BYTES
 from coverloom.operators.skew import MIN_BLOCK_ROWS
 from coverloom.schemas import TABLES
 from coverloom.session import build_session
+from coverloom.sources.store import BUCKETS
 from tests.support.builders import write_file
 from tests.support.hostile import Hostile
 
@@ -23,6 +24,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         # Tests generate much code that runs only briefly, so the optimizing compiler doesn't pay.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
+        BUCKETS: "3",
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),

@@ -6,5 +6,5 @@ from concurrent.futures import Future, ThreadPoolExecutor
 
 def side_by_side(run: Callable, cases: Iterable[Hashable]) -> dict[Hashable, Future]:
     """Each case's finished run. Its ``result()`` raises in the test that asks for it."""
-    with ThreadPoolExecutor(5) as pool:
+    with ThreadPoolExecutor(8) as pool:
         return {case: pool.submit(run, case) for case in cases}

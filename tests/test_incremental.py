@@ -33,6 +33,7 @@ NEW_YEAR = date(2026, 1, 1)
 @pytest.fixture(scope="module")
 def collection(spark):
     """Plans with the ids plan-0, plan-1 and so on, created over twelve years."""
+    usual = spark.conf.get(BUCKETS)
     spark.conf.set(BUCKETS, "24")
     one = documents(spark, plan("plan", links=[link("a"), link("b")]))
     many = one.selectExpr("*", f"explode(sequence(0, {PLANS - 1})) AS n").withColumns(
@@ -43,7 +44,7 @@ def collection(spark):
         }
     )
     yield materialize(many.drop("n"))
-    spark.conf.unset(BUCKETS)
+    spark.conf.set(BUCKETS, usual)
 
 
 def rows_moved(spark, run):
