@@ -92,22 +92,23 @@ def _scan(texts: DataFrame) -> DataFrame:
     class StoredPlan:
         def __init__(self, content: dict):
             self.base_id, self.head = content["base_id"], content["head"]
-            self.link_ids, self.texts, self.tag = {}, [], None
+            self.known, self.link_ids, self.texts, self.tag = set(), [], [], None
             self.digest = hashlib.md5(self.head.encode(), usedforsecurity=False)
             self.append(content)
 
         def append(self, content: dict) -> list[int]:
             ids = content["link_ids"] or []
-            places = [place for place, link_id in enumerate(ids) if link_id not in self.link_ids]
+            places = [place for place, link_id in enumerate(ids) if link_id not in self.known]
             added = [content["link_texts"][place] for place in places]
-            self.link_ids.update(dict.fromkeys(ids))
+            self.known.update(ids)
+            self.link_ids += [ids[place] for place in places]
             self.texts += added
             self.digest.update("".join(TAG_SEPARATOR + text for text in added).encode())
             self.tag = self.digest.hexdigest()[:TAG_LENGTH]
             return places
 
         def content(self) -> tuple:
-            return self.base_id, self.head, list(self.link_ids), self.texts
+            return self.base_id, self.head, self.link_ids, self.texts
 
     def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
