@@ -27,7 +27,8 @@ def on_all_cores(scan: DataFrame) -> DataFrame:
 def doc_key() -> Column:
     """A document's identity. It is never null, and orders by id with null ids first."""
     parts = F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("text_hash")
-    return F.struct(*parts).alias("doc_key")
+    # With the type that it has once written, a join needs no cast and so no further shuffle.
+    return F.struct(*parts).cast(DOC_KEY).alias("doc_key")
 
 
 def keyed_texts(documents: DataFrame) -> DataFrame:

@@ -88,7 +88,8 @@ def by_id(classes: DataFrame) -> DataFrame:
 def one_per_class(documents: DataFrame, classes: DataFrame) -> DataFrame:
     """One row, unchanged, of the first document of each class."""
     rows = first_per_key(keyed_rows(documents), ["doc_key"], [row_hash(F.col("row"))])
-    return rows.join(classes.where("doc_key != class_key"), "doc_key", "left_anti").select("row.*")
+    firsts = classes.where("doc_key = class_key").select("doc_key").distinct()
+    return rows.join(firsts, "doc_key").select("row.*")
 
 
 def _with_buckets(batches: Iterator[pa.RecordBatch], measure: Measure) -> Iterator[pa.RecordBatch]:

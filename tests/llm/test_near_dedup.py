@@ -7,8 +7,10 @@ import numpy as np
 import pytest
 
 from coverloom.llm.arrays import Bags
+from coverloom.llm.documents import doc_key
 from coverloom.llm.near_dedup import bag_min_hash, drop_near_duplicates, shingle_measure
-from coverloom.llm.similarity_classes import BLOCK_BYTES, by_id, similarity_classes
+from coverloom.llm.similarity_classes import BLOCK_BYTES, by_id, one_per_class, similarity_classes
+from coverloom.sources.scratch import materialize
 from tests.llm.corpus import (
     classes_of,
     documents,
@@ -74,6 +76,13 @@ def test_one_row_of_each_class_stays(spark):
     assert_rows(kept, rows_of(documents(spark, staying)))
 
 
+def test_dropping_duplicates_shuffles_the_texts_once(spark, as_if_huge, capsys):
+    given = materialize(documents(spark, numbered(["one", "two"])))
+    classes = materialize(given.select(doc_key(), doc_key().alias("class_key")))
+    one_per_class(given, classes).explain()
+    assert capsys.readouterr().out.count("Exchange") == 2
+
+
 def test_a_threshold_that_the_bands_cannot_serve_is_refused():
     with pytest.raises(ValueError, match="too few"):
         shingle_measure(threshold=0.1)
