@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coverloom.llm.documents import keyed_rows, keyed_texts, unpacked
+from coverloom.llm.unrolled import mapped, xored
 from coverloom.operators.joins import lookup, salted_join
 from coverloom.operators.ordering import first_per_key
 from coverloom.sources.scratch import leaving_only_result, materialize
@@ -99,22 +100,32 @@ def _signatures(documents: DataFrame, threshold: Fraction) -> DataFrame:
         .select(F.struct("doc_key", "number").alias("place"), different.alias("hashes"))
     ).where("size(hashes) > 0")
 
-    # Spark sorts an array much faster if it knows that no element is null.
-    level = f"get(rarity, int(hash & {_COUNTERS - 1}))"
-    token = f"coalesce({level} | shiftrightunsigned(hash, {_LEVEL_BITS}), 0L)"
-    flipped = "bits ^ shiftleft(1L, int(hash & 63))"
+    counters = mapped(f"int({{0}} & {_COUNTERS - 1})", "hashes")
+    all_bits = xored("shiftleft(1L, {0})", "counters")
+    half_bits = xored(f"shiftleft(bigint({{0}} < {_COUNTERS // 2}), {{0}})", "counters")
+    tokens = mapped(f"{{0}} | shiftrightunsigned({{1}}, {_LEVEL_BITS})", "levels", "hashes")
     spare = f"size(tokens) * {threshold.denominator - threshold.numerator}L"
     signatures = (
-        sets.withColumn("rarity", _rarity(sets).scalar())
-        .selectExpr("place", "hashes", f"sort_array(transform(hashes, hash -> {token})) AS tokens")
+        sets.withColumn("counters", F.expr(counters))
+        .withColumns({"all_bits": F.expr(all_bits), "half_bits": F.expr(half_bits)})
+        # Added any earlier, the array would not be inlined but copied into every row.
+        .withColumn("rarity", _rarity(sets).scalar())
+        .select(
+            "place",
+            "hashes",
+            "all_bits",
+            "half_bits",
+            F.transform("counters", lambda counter: F.get("rarity", counter)).alias("levels"),
+        )
+        .withColumn("tokens", F.sort_array(F.expr(tokens)))
         .selectExpr(
             "place",
             "xxhash64(tokens) AS digest",
             "xxhash64(1, tokens) AS second_digest",
             "size(tokens) AS size",
             f"slice(tokens, 1, int({spare} div {threshold.denominator}) + 1) AS prefix",
-            f"aggregate(hashes, 0L, (bits, hash) -> {flipped}) AS all_bits",
-            f"aggregate(hashes, 0L, (bits, hash) -> if(hash < 0, {flipped}, bits)) AS half_bits",
+            "all_bits",
+            "half_bits",
         )
     )
     digest = ["digest", "second_digest"]
