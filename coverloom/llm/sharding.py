@@ -17,7 +17,7 @@ from coverloom.functions.text import digest
 from coverloom.llm.documents import row_hash, unpacked
 from coverloom.operators.joins import lookup
 from coverloom.operators.skew import max_blocks
-from coverloom.sources.frames import literal_rows, union_all
+from coverloom.sources.frames import estimated_bytes, literal_rows, union_all
 from coverloom.sources.scratch import leaving_only_result, materialize
 
 SHARDS = 24
@@ -28,6 +28,7 @@ _RECORD_HEADER_BYTES = 8
 _PARCEL = ["shard", "wanted", "urgency", "lot"]
 _URGENCY_CLASSES = 4
 _PARCELS = 2**16
+_EDGE_BYTES_PER_TASK = 2**23
 
 
 def stored_size() -> Column:
@@ -167,13 +168,17 @@ def _propagate(
     """One pass, or None if nothing can move.
 
     Moves are granted in parcels, whose number depends on the shards and not on the documents.
+    The links are usually far smaller than the corpus, so their size sets the number of files.
     """
-    wishes = materialize(_wishes(labels, edges, number))
+    cores = labels.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, estimated_bytes(edges) // _EDGE_BYTES_PER_TASK)
+    wishes = materialize(_wishes(labels, edges, number).coalesce(tasks))
     if wishes.isEmpty():
         return None
     lots = max(_PARCELS // (_URGENCY_CLASSES * len(loads) ** 2), 1)
+    gaining = _sure_to_gain(wishes, edges).coalesce(tasks)
     movers = materialize(
-        _sure_to_gain(wishes, edges).withColumns(
+        gaining.withColumns(
             {
                 "urgency": F.ceil(F.col("priority.share") * _URGENCY_CLASSES),
                 "lot": F.pmod("priority.luck", F.lit(lots)),
@@ -190,7 +195,7 @@ def _propagate(
     parcel = F.struct(*_PARCEL).alias("parcel")
     named = movers.select("*", parcel)
     moves = lookup(named, names.select(parcel), "parcel", ["node"], "left_semi")
-    moved = labels.join(moves.select("node", "wanted"), "node", "left")
+    moved = labels.join(moves.select("node", "wanted"), "node", "left").coalesce(tasks)
     return materialize(moved.withColumn("shard", F.coalesce("wanted", "shard")).drop("wanted"))
 
 
