@@ -14,6 +14,7 @@ from coverloom.llm.arrays import mix, offsets, utf8
 
 ORDER = 4
 SYMBOL_BITS = 64 // ORDER
+DISCOUNT_RANGE = 0.1, 0.9
 
 # Sorted hashes, and the value of each.
 HashArray = tuple[np.ndarray, np.ndarray]
@@ -78,7 +79,7 @@ def estimate(grams: np.ndarray, counts: np.ndarray) -> CharacterModel:
         grams, same = np.unique(_last(grams, order), return_inverse=True)
         counts = np.bincount(same, counts if order == ORDER else None)
         once, twice = np.sum(counts == 1), np.sum(counts == 2)
-        discount = np.clip(once / max(once + 2 * twice, 1), 0.1, 0.9)
+        discount = np.clip(once / max(once + 2 * twice, 1), *DISCOUNT_RANGE)
         contexts, context_of = np.unique(grams >> SYMBOL_BITS, return_inverse=True)
         totals, kinds = np.bincount(context_of, counts), np.bincount(context_of)
         shares = _hash_array(grams, (counts - discount) / totals[context_of])

@@ -2,6 +2,9 @@
 
 A text gets the language under which it has the lowest cross-entropy per character. It is rejected
 if even that is higher than for nearly all texts of the language that were held back from counting.
+
+Models too large to broadcast stay in tables. Then only the bits of the frequent grams are
+broadcast, and the other grams of a text are joined to the tables, with the same result.
 """
 
 from collections.abc import Iterator, Sequence
@@ -14,7 +17,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coverloom.llm.arrays import slices
+from coverloom.functions.text import digest
+from coverloom.llm.arrays import lists, sliced, slices
+from coverloom.llm.documents import row_hash, unpacked
 from coverloom.llm.kneser_ney import (
     CharacterModel,
     character_grams,
@@ -22,7 +27,14 @@ from coverloom.llm.kneser_ney import (
     surprisal,
     symbol_table,
 )
-from coverloom.sources.scratch import materialize, temporary_work_tables
+from coverloom.llm.kneser_ney_tables import ModelTables, estimate_tables, surprisal_table
+from coverloom.operators.joins import lookup
+from coverloom.sources.scratch import (
+    leaving_only_result,
+    materialize,
+    temporary_work_tables,
+    work_path,
+)
 
 UNDETERMINED = "und"
 
@@ -32,11 +44,19 @@ _HELD_BACK_ONE_IN = 10
 _BINS_PER_BIT = 32
 
 
+class StoredModels(NamedTuple):
+    """Models in work tables, some ``frequent`` grams, and their ``bits``, one row per language."""
+
+    tables: ModelTables
+    frequent: np.ndarray
+    bits: np.ndarray
+
+
 class LanguageModels(NamedTuple):
     """Sorted languages, their models, and the cross-entropy above which each rejects a text."""
 
     languages: Sequence[str]
-    models: Sequence[CharacterModel]
+    models: Sequence[CharacterModel] | StoredModels
     limits: Sequence[float]
 
 
@@ -51,33 +71,33 @@ def fit_language_models(
     A tenth of the texts is scored by models of the others. A language's limit is what all but
     ``false_rejection`` of its texts stay below, and at least ``min_margin_bits`` above their
     median. One without such a text takes the highest limit of the others, if there is any. The
-    final models use the counts of all texts, pruned if need be to the ``max_grams`` that are most
-    frequent within their language.
+    final models use all counts of all texts. ``max_grams`` bounds how many are collected and
+    broadcast, and has no effect on any result.
     """
     texts = labelled.select(
         F.col("lang").cast("string").alias("lang"),
         (F.pmod(F.xxhash64("text"), F.lit(_HELD_BACK_ONE_IN)) == 0).alias("held_back"),
         F.make_valid_utf8("text").alias("text"),
     ).where("lang IS NOT NULL")
-    with temporary_work_tables(labelled.sparkSession):
-        counts = _gram_counts(texts, max_grams)
-    histograms = _cross_entropies(texts.where("held_back"), _estimated(counts[~counts.held_back]))
+    spark = labelled.sparkSession
+    folder = work_path(spark)
+    with temporary_work_tables(spark):
+        counts = _gram_counts(texts)
+        trial = _estimated(counts.where("NOT held_back"), max_grams, work_path(spark))
+        histograms = _cross_entropies(texts.where("held_back"), trial)
+        del trial
+        fitted = _estimated(counts, max_grams, folder)
     limits = {
         lang: max(_quantile(bins, 1 - false_rejection), _quantile(bins, 0.5) + min_margin_bits)
         for lang, bins in histograms.groupby("lang")
     }
-    fitted, highest = _estimated(counts), max(limits.values(), default=np.inf)
+    highest = max(limits.values(), default=np.inf)
     return fitted._replace(limits=[limits.get(lang, highest) for lang in fitted.languages])
 
 
-def _gram_counts(texts: DataFrame, max_grams: int) -> pd.DataFrame:
+def _gram_counts(texts: DataFrame) -> DataFrame:
     partial = texts.mapInArrow(_count, "lang string, held_back boolean, gram bigint, n bigint")
-    counts = materialize(partial.groupBy("lang", "held_back", "gram").agg(F.sum("n").alias("n")))
-    if counts.count() > max_grams:
-        totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
-        by_share = counts.join(totals, "lang").orderBy(F.expr("total / n"), *counts.columns)
-        counts = by_share.limit(max_grams).drop("total")
-    return counts.toArrow().to_pandas()
+    return materialize(partial.groupBy("lang", "held_back", "gram").agg(F.sum("n").alias("n")))
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,17 +118,37 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _estimated(counts: pd.DataFrame) -> LanguageModels:
+def _estimated(counts: DataFrame, max_grams: int, folder: str) -> LanguageModels:
+    if counts.count() > max_grams:
+        return _stored(counts, max_grams, folder)
     models = {
         lang: estimate(own.gram.to_numpy().view(np.uint64), own.n.to_numpy())
-        for lang, own in counts.groupby("lang")
+        for lang, own in counts.toArrow().to_pandas().groupby("lang")
     }
     return LanguageModels(list(models), list(models.values()), [np.inf] * len(models))
 
 
+def _stored(counts: DataFrame, max_grams: int, folder: str) -> LanguageModels:
+    languages = sorted(lang for (lang,) in counts.select("lang").distinct().collect())
+    tables = estimate_tables(counts, folder)
+    frequent = _frequent_grams(counts, max_grams // len(languages))
+    scored = surprisal_table(tables, languages, frequent).toArrow()
+    bits = pc.list_flatten(scored["bits"]).to_numpy().reshape(-1, len(languages)).T.copy()
+    stored = StoredModels(tables, scored["gram"].to_numpy(), bits)
+    return LanguageModels(languages, stored, [np.inf] * len(languages))
+
+
+def _frequent_grams(counts: DataFrame, room: int) -> DataFrame:
+    """The grams, at most ``room``, whose broadcast spares the join the most rows."""
+    totals = materialize(counts.groupBy("gram").agg(F.sum("n").alias("n")))
+    bins = totals.groupBy("n").count().toArrow().to_pandas().sort_values("n", ascending=False)
+    too_rare = bins.n[bins["count"].cumsum() > room]
+    return totals.where(F.col("n") > int(max(too_rare, default=0))).select("gram")
+
+
 def _cross_entropies(texts: DataFrame, models: LanguageModels) -> pd.DataFrame:
     """A histogram per language, of the texts whose label the models agree with."""
-    guessed = texts.select("lang", guess_language(texts.sparkSession, models).alias("guess"))
+    guessed = _with_guess(texts, "lang", models)
     upper_edge = F.ceil(F.col("guess.cross_entropy") * _BINS_PER_BIT) / _BINS_PER_BIT
     bits = F.when(F.col("guess.lang") == F.col("lang"), upper_edge).alias("bits")
     return guessed.groupBy("lang", bits).count().toArrow().to_pandas().dropna().sort_values("bits")
@@ -119,13 +159,19 @@ def _quantile(bins: pd.DataFrame, share: float) -> float:
     return float(bins.bits[reached].iloc[0])
 
 
-def guess_language(spark: SparkSession, models: LanguageModels, text: str = "text") -> Column:
-    """A struct of ``lang``, ``score``, ``cross_entropy`` in bits and ``rejected`` for a whole text.
+def _with_guess(rows: DataFrame, column: str, models: LanguageModels) -> DataFrame:
+    """Each row's ``column``, and the ``guess`` for its text."""
+    if not isinstance(models.models, StoredModels):
+        return rows.select(column, _broadcast_guess(rows.sparkSession, models).alias("guess"))
+    keyed = rows.select(column, _text_key())
+    return lookup(keyed, _joined_guesses(rows, models), "text_key", [column]).drop("text_key")
 
-    ``score`` is the language's probability if all known ones are equally likely beforehand. Ties
-    go to the first language by name. A null text or one without letters is ``und`` with score 0,
-    and rejected. If no language was learned, the other texts are ``und`` too, but not rejected.
-    """
+
+def _text_key() -> Column:
+    return digest(F.coalesce("text", F.lit(""))).alias("text_key")
+
+
+def _broadcast_guess(spark: SparkSession, models: LanguageModels) -> Column:
     shared = spark.sparkContext.broadcast(tuple(models))
 
     @F.arrow_udf(_GUESS)
@@ -135,7 +181,7 @@ def guess_language(spark: SparkSession, models: LanguageModels, text: str = "tex
             parts = slices(texts, _SLICE_BYTES)
             yield pa.concat_arrays([_guess(texts[part], known, table) for part in parts])
 
-    return guess(F.make_valid_utf8(text))
+    return guess(F.make_valid_utf8("text"))
 
 
 def _guess(texts: pa.Array, known: LanguageModels, table: np.ndarray) -> pa.Array:
@@ -148,30 +194,94 @@ def _guess(texts: pa.Array, known: LanguageModels, table: np.ndarray) -> pa.Arra
     for column, model in enumerate(known.models):
         each = surprisal(model, different)[places]
         bits[has_letters, column] = np.add.reduceat(each, bounds[:-1][has_letters])
+    return _judged(bits, lengths, known.languages, known.limits)
+
 
-    is_judged = has_letters & bool(known.models)
-    best, least = np.where(is_judged, bits.argmin(axis=1), len(known.models)), bits.min(axis=1)
+def _judged(
+    bits: np.ndarray, lengths: np.ndarray, languages: Sequence[str], limits: Sequence[float]
+) -> pa.Array:
+    has_letters = lengths > 0
+    is_judged = has_letters & bool(languages)
+    best, least = np.where(is_judged, bits.argmin(axis=1), len(languages)), bits.min(axis=1)
     cross_entropy = least / np.maximum(lengths, 1)
     return pa.record_batch(
         {
-            "lang": pa.array([*known.languages, UNDETERMINED]).take(best),
+            "lang": pa.array([*languages, UNDETERMINED]).take(best),
             "score": is_judged / np.exp2(least[:, None] - bits).sum(axis=1),
             "cross_entropy": pa.array(cross_entropy, mask=~is_judged),
-            "rejected": ~has_letters | (cross_entropy > np.array([*known.limits, np.inf])[best]),
+            "rejected": ~has_letters | (cross_entropy > np.array([*limits, np.inf])[best]),
         }
     ).to_struct_array()
 
 
+@leaving_only_result
+def _joined_guesses(rows: DataFrame, models: LanguageModels) -> DataFrame:
+    """The ``guess`` for each different ``text_key``."""
+    languages, stored, limits = models
+    texts = _frequent_bits(rows, stored)
+    texts = materialize(texts.withColumn("id", F.monotonically_increasing_id()))
+    rare = texts.select("id", F.explode("rare").alias("gram"))
+    scored = surprisal_table(stored.tables, languages, materialize(rare.select("gram").distinct()))
+    sums = F.array(*[F.sum(F.col("bits")[at]) for at in range(len(languages))]).alias("rest")
+    rest = lookup(rare, materialize(scored), "gram", ["id"]).groupBy("id").agg(sums)
+    all_bits = F.coalesce(F.zip_with("bits", "rest", lambda one, other: one + other), "bits")
+
+    @F.arrow_udf(_GUESS)
+    def judge(bits: pa.Array, lengths: pa.Array) -> pa.Array:
+        by_language = bits.flatten().to_numpy().reshape(-1, len(languages))
+        return _judged(by_language, lengths.to_numpy(), languages, limits)
+
+    guess = judge(all_bits, "length").alias("guess")
+    return texts.join(rest, "id", "left").select("text_key", guess).dropDuplicates(["text_key"])
+
+
+def _frequent_bits(rows: DataFrame, stored: StoredModels) -> DataFrame:
+    """Each text's ``length`` in grams, the ``bits`` of the frequent ones, and the ``rare`` ones."""
+    shared = rows.sparkSession.sparkContext.broadcast((stored.frequent, stored.bits))
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (frequent, known_bits), table = shared.value, symbol_table()
+        index = pd.Index(frequent)
+        for batch in sliced(batches):
+            grams, bounds = character_grams(batch["text"], table)
+            grams, lengths, count = grams.view(np.int64), np.diff(bounds), len(batch)
+            owners, places = np.repeat(np.arange(count), lengths), index.get_indexer(grams)
+            is_rare = places < 0
+            rare = lists(owners[is_rare], grams[is_rare], count)
+            owners, places = owners[~is_rare], places[~is_rare]
+            sums = [np.bincount(owners, each[places], count) for each in known_bits]
+            bits = np.stack(sums, axis=1, dtype=np.float64).ravel()
+            yield pa.record_batch(
+                {
+                    "text_key": batch["text_key"],
+                    "length": lengths,
+                    "bits": lists(np.repeat(np.arange(count), len(sums)), bits, count),
+                    "rare": rare,
+                }
+            )
+
+    schema = "text_key binary, length bigint, bits array<double>, rare array<bigint>"
+    texts = rows.select(_text_key(), F.make_valid_utf8("text").alias("text"))
+    return texts.mapInArrow(score, schema)
+
+
 def identify_languages(documents: DataFrame, models: LanguageModels) -> DataFrame:
-    """Each row's ``doc_id``, ``lang_pred``, ``score``, ``cross_entropy`` and ``rejected``.
+    """Each row's ``doc_id``, ``lang_pred``, ``score``, ``cross_entropy`` in bits and ``rejected``.
 
-    Only the text is read, as in :func:`guess_language`, so repeated rows agree.
+    ``score`` is the language's probability if all known ones are equally likely beforehand. Ties
+    go to the first language by name. A null text or one without letters is ``und`` with score 0,
+    and rejected. If no language was learned, the other texts are ``und`` too, but not rejected.
+    The whole text decides and nothing else, so repeated rows agree.
     """
-    guess = guess_language(documents.sparkSession, models).alias("guess")
-    guessed = documents.select("doc_id", guess).select("doc_id", "guess.*")
+    guessed = _with_guess(documents, "doc_id", models).select("doc_id", "guess.*")
     return guessed.withColumnRenamed("lang", "lang_pred")
 
 
 def drop_rejected(documents: DataFrame, models: LanguageModels) -> DataFrame:
-    """The rows, unchanged, that :func:`guess_language` doesn't reject."""
-    return documents.where(~guess_language(documents.sparkSession, models)["rejected"])
+    """The rows, unchanged, that :func:`identify_languages` doesn't reject."""
+    if not isinstance(models.models, StoredModels):
+        return documents.where(~_broadcast_guess(documents.sparkSession, models)["rejected"])
+    rejected = _joined_guesses(documents, models).where("guess.rejected").select("text_key")
+    rows = documents.select(_text_key(), F.struct("*").alias("row"))
+    rows = rows.withColumn("row_hash", row_hash(F.col("row")))
+    return lookup(rows, rejected, "text_key", ["row_hash"], "left_anti").select(unpacked(documents))

@@ -87,14 +87,29 @@ def test_unknown_languages_and_texts_without_letters_are_rejected(spark, models)
     assert_rows(drop_rejected(unknown.union(known), models), rows_of(known))
 
 
-def test_pruned_models_still_tell_languages_apart(spark):
-    pruned = fit_language_models(documents(spark, labelled(1, 300)), max_grams=900)
-    assert sum(len(model[-1][0][0]) for model in pruned.models) <= 900
+def test_models_with_a_bounded_broadcast_still_tell_languages_apart(spark):
+    bounded = fit_language_models(documents(spark, labelled(1, 300)), max_grams=900)
+    assert 0 < bounded.models.bits.size <= 900
     rows = labelled(2, 50)
-    guesses = identify_languages(documents(spark, rows), pruned)
+    guesses = identify_languages(documents(spark, rows), bounded)
     assert_rows(guesses.select("doc_id", "lang_pred"), [(n, lang) for n, _, lang in rows])
 
 
+@pytest.mark.parametrize("max_grams", [0, 900])
+def test_the_bound_on_the_broadcast_changes_no_result(spark, max_grams):
+    # These letters set the highest bit of a gram.
+    korean = [(700, "한국어 문장 한국어로 쓴 문장", "ko")]
+    training = documents(spark, labelled(1, 300) + korean)
+    whole = fit_language_models(training)
+    bounded = fit_language_models(training, max_grams=max_grams)
+    assert (bounded.languages, bounded.limits) == (whole.languages, whole.limits)
+    others = numbered([*FOREIGN, *LETTERLESS, "er", "o"])
+    given = documents(spark, labelled(2, 100) + korean + others + odd_rows())
+    for step in (identify_languages, drop_rejected):
+        assert step(given, whole).dtypes == (found := step(given, bounded)).dtypes
+        assert_rows(found, rows_of(step(given, whole)))
+
+
 def test_without_labels_no_language_is_named(spark):
     given = documents(spark, [(1, "some words", None), (2, "12", "en")])
     guesses = identify_languages(given, fit_language_models(given))
