@@ -1,5 +1,10 @@
-"""The licences that are known without being given: their usual notices and some whole texts."""
+"""The licences that are known without being given: their usual notices and whole texts.
 
+The text of a long licence is ``license_files/<identifier>.txt``. AGPL-3.0 and the CC-BY licences
+have no such file, so only their notices are known.
+"""
+
+from importlib import resources
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
@@ -110,12 +115,23 @@ the MPL was not distributed with this file, You can obtain one at http://mozilla
 }
 
 
+def _long_texts(identifier: str) -> list[str]:
+    """A long licence's text, with and without the appendix on how to apply it."""
+    file = resources.files(__package__) / "license_files" / f"{identifier}.txt"
+    if not file.is_file():
+        return []
+    text = file.read_text(encoding="utf-8").replace("\f", "")
+    terms, end, appendix = text.partition("END OF TERMS AND CONDITIONS")
+    return [text, terms + end, terms] if appendix else [text]
+
+
 def _wordings(identifier: str) -> list[str]:
     """A licence's text with and without a title, its SPDX tag and its one-sentence notices."""
     names = [identifier, *_NAMES[identifier]] if identifier in _NAMES else []
     notices = product(_SUBJECTS, ["licensed under"], _ARTICLES, names, _ENDINGS)
     titles = ["", f"{identifier} License\n", f"The {identifier} License ({identifier})\n"]
-    texts = [title + TEXTS[identifier] for title in titles if identifier in TEXTS]
+    short = [TEXTS[identifier]] if identifier in TEXTS else []
+    texts = [title + text for title in titles for text in short + _long_texts(identifier)]
     return [*texts, f"SPDX-License-Identifier: {identifier}", *map(" ".join, notices)]
 
 

@@ -59,6 +59,11 @@ def canonical_form(text: Column) -> Column:
     return letters
 
 
+def _whole_texts() -> Column:
+    """A text as it is and unwrapped, as wrapping can make terms look like a copyright line."""
+    return F.array("text", F.replace("text", F.lit("\n"), F.lit(" ")))
+
+
 def scan_licenses(documents: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """Each row's ``doc_id``, its sorted ``licenses``, and whether it ``is_license`` as a whole.
 
@@ -68,7 +73,8 @@ def scan_licenses(documents: DataFrame, known: DataFrame | None = None) -> DataF
     """
     known = standard_licenses(documents.sparkSession) if known is None else known
     digests = materialize(
-        known.select("license", canonical_form(F.col("text")).alias("form"))
+        known.select("license", F.explode(_whole_texts()).alias("text"))
+        .select("license", canonical_form(F.col("text")).alias("form"))
         .where("form != '' AND license IS NOT NULL")
         .groupBy(digest(F.col("form")).alias("digest"))
         .agg(F.collect_set("license").alias("named"), F.min(_has_cue(F.col("form"))).alias("cued"))
@@ -78,7 +84,8 @@ def scan_licenses(documents: DataFrame, known: DataFrame | None = None) -> DataF
     may_match = _has_cue(F.lower("text")) if all_cued else F.lit(True)
 
     paragraphs, lines = F.split("text", r"\n[^\p{L}\p{N}\n]*+\n"), F.split("text", "\n")
-    parts = F.posexplode(F.array_distinct(F.concat(F.array("text"), paragraphs, lines)))
+    # A text of one line has only part 0. Of any other, parts 0 and 1 are the whole.
+    parts = F.posexplode(F.array_distinct(F.concat(_whole_texts(), paragraphs, lines)))
     looked_up = (
         keyed_texts(documents)
         .where(may_match)
@@ -95,5 +102,5 @@ def scan_licenses(documents: DataFrame, known: DataFrame | None = None) -> DataF
     return every_row.join(found, "doc_key", "left").select(
         "doc_key.doc_id",
         F.coalesce("licenses", F.array()).alias("licenses"),
-        F.col("widest").eqNullSafe(0).alias("is_license"),
+        F.expr("(widest <= 1) IS TRUE").alias("is_license"),
     )

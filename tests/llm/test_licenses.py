@@ -1,6 +1,7 @@
 """Licence scans. The copyright holders named here are made up."""
 
 import textwrap
+from importlib import resources
 
 from coverloom.llm.license_texts import TEXTS
 from coverloom.llm.licenses import scan_licenses
@@ -27,6 +28,18 @@ def test_whole_texts_match_however_they_are_wrapped(spark):
     assert_found(spark, cases)
 
 
+def test_long_licences_match_as_whole_texts(spark):
+    cases, folder = [], resources.files("coverloom.llm") / "license_files"
+    for name in ("Apache-2.0", "CC0-1.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0"):
+        text = (folder / f"{name}.txt").read_text(encoding="utf-8")
+        terms = text.partition("END OF TERMS AND CONDITIONS")[0]
+        wrapped = [textwrap.fill(text, width) for width in (50, 72, 100)]
+        cases += [(each, [name], True) for each in (text, terms, *wrapped)]
+    # Altered terms, made up for the test.
+    altered = (folder / "GPL-3.0.txt").read_text(encoding="utf-8").replace("may not", "may")
+    assert_found(spark, [*cases, (altered, [], False)])
+
+
 def test_only_what_cannot_change_the_terms_is_ignored(spark):
     mit, bsd = TEXTS["MIT"], TEXTS["BSD-3-Clause"]
     cases = [
