@@ -89,6 +89,9 @@ def open_warehouse(
         steps.STATES: by_bucket(spark, "plan_id"),
         "fact_plan_costs": _by_year("creation_date_key"),
         "fact_service_costs": _by_year("date_key"),
+        "fact_plan_metrics": _by_year("snapshot_date_key"),
+        steps.DAILY_COSTS: _by_year("date_key"),
+        "plan_totals": by_bucket(spark, "plan_key"),
     }
     return warehouse
 

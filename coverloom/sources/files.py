@@ -27,6 +27,12 @@ def has_match(spark: SparkSession, pattern: str) -> bool:
     return bool(file_system.globStatus(path))
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of what lies directly in a folder."""
+    file_system, path = hadoop_path(spark, folder)
+    return sorted(status.getPath().getName() for status in file_system.listStatus(path))
+
+
 def is_file(spark: SparkSession, location: str) -> bool:
     """Whether ``location`` is a single file."""
     file_system, path = hadoop_path(spark, location)

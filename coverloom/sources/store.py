@@ -7,23 +7,24 @@ is recognised by the batch id kept in that file. A store has one writer at a tim
 """
 
 import json
+import posixpath
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from coverloom.session import concurrently
 from coverloom.sources import files
 from coverloom.sources.frames import no_rows
-from coverloom.sources.scratch import temporary_work_tables
+from coverloom.sources.scratch import materialize, temporary_work_tables
 
 BUCKETS = "spark.coverloom.storeBuckets"
 
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 class Partition(NamedTuple):
     """A partition column: its ``name``, and SQL for its whole number from the column ``source``.
@@ -37,21 +38,13 @@ class Partition(NamedTuple):
     spans_several: bool = True
 
 
-class Part(NamedTuple):
-    """A folder of rows, and that of the keys whose earlier rows they replace."""
-
-    rows: str
-    replaces: str | None = None
-
-
 class Table(NamedTuple):
-    """A table's file format, schema as JSON, upsert key, partitioning and parts, oldest first."""
+    """A table's file format, schema as JSON, partitioning and folders, each of one partition."""
 
     format: str
     schema: dict
-    key: Sequence[str]
     partition: Partition | None
-    parts: Sequence[Part]
+    folders: list[str]
 
 
 def by_bucket(spark: SparkSession, key: str) -> Partition:
@@ -104,25 +97,25 @@ class Tables:
         if name not in self.written:
             partition = self.partitions[name]
             return self.read(name).withColumn(partition.name, F.expr(partition.value))
-        table = self.written[name]
-        rows = self._scan(name, [part.rows for part in table.parts], table.partition, only)
-        if replaced := [part.replaces for part in table.parts if part.replaces]:
-            keys = self._scan(name, replaced, _key_partition(table), only)
-            latest = keys.groupBy(*table.key).agg(F.max("_part").alias("_by"))
-            rows = _without(rows, latest, table.key, F.zeroifnull("_part") < F.col("_by"))
-        return rows.drop("_part")
-
-    def _scan(
-        self, name: str, folders: Sequence[str], partition: Partition | None, only: Column | None
-    ) -> DataFrame:
+        return self._scan(name, self.written[name].folders, only)
+
+    def _scan(self, name: str, folders: Sequence[str], only: Column | None = None) -> DataFrame:
         table, paths = self.written[name], [f"{self.root}/{folder}" for folder in folders]
-        schema = StructType.fromJson(table.schema).add("_part", "integer")
-        if not partition:
+        schema = StructType.fromJson(table.schema)
+        if not table.partition:
             return self.spark.read.load(paths, table.format, schema)
-        schema = schema.add("write", "string").add(partition.name, "integer")
+        schema = schema.add("write", "string").add(table.partition.name, "integer")
+        if not paths:
+            return no_rows(self.spark, schema).drop("write")
         rows = self.spark.read.load(paths, table.format, schema, basePath=f"{self.root}/{name}")
         return (rows if only is None else rows.where(only)).drop("write")
 
+    def _folders_of(self, write: str, partition: Partition | None) -> list[str]:
+        if not partition:
+            return [write]
+        names = files.names_in(self.spark, f"{self.root}/{write}")
+        return [f"{write}/{name}" for name in names if name.startswith(f"{partition.name}=")]
+
 
 class Draft(Tables):
     """The tables as a run has left them so far. Different tables may be written concurrently."""
@@ -136,16 +129,16 @@ class Draft(Tables):
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        table = self.written.get(name) or Table(self.format, {}, (), self.partitions.get(name), [])
-        part = Part(self._write(name, rows, table.format, table.partition))
-        self.written[name] = table._replace(schema=rows.schema.jsonValue(), key=[], parts=[part])
+        table = self.written.get(name) or Table(self.format, {}, self.partitions.get(name), [])
+        folders = self._write(name, rows, table.format, table.partition)
+        self.written[name] = table._replace(schema=rows.schema.jsonValue(), folders=folders)
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows, creating the table if it is absent."""
         if name not in self.written:
             self.replace(name, self.read(name, rows).unionByName(rows))
         else:
-            self._add(name, self.written[name], rows, None)
+            self._add(name, self._conformed(name, rows))
 
     def merge(
         self, name: str, rows: DataFrame, key: Sequence[str], replacing: DataFrame | None = None
@@ -159,32 +152,52 @@ class Draft(Tables):
     ) -> None:
         """Remove the stored rows that have a key of ``replacing``, then add ``rows``.
 
-        ``replacing`` defaults to ``rows``; null keys match each other. Only the change is written.
+        ``replacing`` defaults to ``rows``; null keys match each other. Only the partitions that
+        the keys touch are rewritten; a table without partitions is rewritten whole.
         """
         if name not in self.written:
             self.merge(name, rows, key, replacing)
             return
+        rows = self._conformed(name, rows)
+        # A key's bucket depends on its type.
+        typed = [F.col(column).cast(dict(rows.dtypes)[column]) for column in key]
+        keys = materialize((rows if replacing is None else replacing).select(typed))
+        if touched := self._touched(name, keys):
+            stored = self._scan(name, touched).select(rows.columns)
+            rows = _without(stored, keys, key).unionByName(rows)
+        self._add(name, rows, touched)
+
+    def _touched(self, name: str, keys: DataFrame) -> list[str]:
+        """The folders that may hold some of the keys. A key that can't tell is searched for."""
         table = self.written[name]
-        if table.key and list(table.key) != list(key):
-            raise ValueError(f"{name} is keyed by {list(table.key)}, not by {list(key)}.")
-        keys = (rows if replacing is None else replacing).select(*key)
-        self._add(name, table._replace(key=list(key)), rows, keys)
-
-    def _add(self, name: str, table: Table, rows: DataFrame, keys: DataFrame | None) -> None:
-        schema = StructType.fromJson(table.schema)
+        partition = table.partition
+        if keys.isEmpty():
+            return []
+        if not partition:
+            return table.folders
+        if partition.source not in keys.columns:
+            keys = _by_key(self.read(name), keys, keys.columns, "left_semi")
+        names = {
+            f"{partition.name}={_NULL_PARTITION if number is None else number}"
+            for (number,) in keys.selectExpr(partition.value).distinct().collect()
+        }
+        return [folder for folder in table.folders if posixpath.basename(folder) in names]
+
+    def _conformed(self, name: str, rows: DataFrame) -> DataFrame:
+        schema = StructType.fromJson(self.written[name].schema)
         if dict(rows.dtypes) != {field.name: field.dataType.simpleString() for field in schema}:
             raise ValueError(f"{name} holds {schema.simpleString()}, not {rows.dtypes}.")
-        number = F.lit(len(table.parts))
-        contents = [(rows.select(schema.names), table.partition), (keys, _key_partition(table))]
-        writes = [
-            partial(self._write, name, content.withColumn("_part", number), table.format, partition)
-            for content, partition in contents
-            if content is not None
-        ]
-        part = Part(*concurrently(self.spark, *writes))
-        self.written[name] = table._replace(parts=[*table.parts, part])
-
-    def _write(self, name: str, rows: DataFrame, format: str, partition: Partition | None) -> str:
+        return rows.select(schema.names)
+
+    def _add(self, name: str, rows: DataFrame, instead_of: Sequence[str] = ()) -> None:
+        table, dropped = self.written[name], set(instead_of)
+        kept = [folder for folder in table.folders if folder not in dropped]
+        added = self._write(name, rows, table.format, table.partition)
+        self.written[name] = table._replace(folders=kept + added)
+
+    def _write(
+        self, name: str, rows: DataFrame, format: str, partition: Partition | None
+    ) -> list[str]:
         folder, columns = f"{name}/write={uuid.uuid4().hex}", None
         if partition:
             columns = [partition.name]
@@ -193,7 +206,7 @@ class Draft(Tables):
             gathered = rows.hint("rebalance", partition.name)
             rows = gathered.sortWithinPartitions(partition.name, partition.source)
         rows.write.save(f"{self.root}/{folder}", format, partitionBy=columns)
-        return folder
+        return self._folders_of(folder, partition)
 
 
 class Store(Tables):
@@ -213,9 +226,11 @@ class Store(Tables):
         if self._commits:
             saved = json.loads(files.read_text(spark, self._commit_file(self._commits)))
             self.identity, self._last_batches = saved["identity"], saved["batches"]
-            for name, (*described, partition, parts) in saved["tables"].items():
+            for name, (*described, partition, folders) in saved["tables"].items():
+                if not all(isinstance(folder, str) for folder in folders):
+                    raise ValueError(f"The store in {self.root} has an older layout.")
                 partition = partition and Partition(*partition)
-                self.written[name] = Table(*described, partition, [Part(*part) for part in parts])
+                self.written[name] = Table(*described, partition, folders)
 
     def last_batch(self, writer: str) -> int:
         """The id of the last batch that ``writer`` has committed, or -1."""
@@ -240,16 +255,17 @@ class Store(Tables):
         self.written, self._last_batches, self._commits = draft.written, batches, number
 
     def compact(self) -> None:
-        """Rewrite each table that has several parts as one folder, which any tool can read."""
+        """Rewrite each table that is not just one write as one folder, which any tool can read."""
         with self.commit() as draft:
             for name, table in self.written.items():
-                if len(table.parts) > 1:
+                writes = _writes(table)
+                if writes and table.folders != self._folders_of(writes[0], table.partition):
                     draft.replace(name, draft.read(name))
 
     def folders_in_use(self) -> list[str]:
-        """The folders that the tables consist of now. The others are free to be expired."""
-        parts = [part for table in self.written.values() for part in table.parts]
-        return sorted({f"{self.root}/{folder}" for part in parts for folder in part if folder})
+        """The folders of the writes that hold current rows. The others are free to be expired."""
+        writes = {write for table in self.written.values() for write in _writes(table)}
+        return sorted(f"{self.root}/{write}" for write in writes)
 
     def _commit_file(self, number: int) -> str:
         return f"{self.root}/_commits/{number}.json"
@@ -265,13 +281,16 @@ class Store(Tables):
         return count
 
 
-def _key_partition(table: Table) -> Partition | None:
-    """Replaced keys are partitioned like the rows, if a key tells its partition."""
-    return table.partition if table.partition and table.partition.source in table.key else None
+def _writes(table: Table) -> list[str]:
+    """For each folder of a table, that of the write which made it."""
+    return [posixpath.dirname(folder) if table.partition else folder for folder in table.folders]
 
 
-def _without(rows: DataFrame, keys: DataFrame, key: Sequence[str], *also: Column) -> DataFrame:
+def _without(rows: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key is not in ``keys``."""
+    return _by_key(rows, keys, key, "left_anti")
+
+
+def _by_key(rows: DataFrame, keys: DataFrame, key: Sequence[str], how: str) -> DataFrame:
     renamed = keys.withColumnsRenamed({name: f"_key_{name}" for name in key})
-    same_key = [F.expr(f"{name} <=> _key_{name}") for name in key]
-    return rows.join(renamed, [*same_key, *also], "left_anti")
+    return rows.join(renamed, [F.expr(f"{name} <=> _key_{name}") for name in key], how)

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from coverloom.operators.decoding import compact_events
 from coverloom.schemas import TABLES
 from coverloom.sources.frames import no_rows
-from coverloom.sources.store import Draft, Store, Tables
+from coverloom.sources.store import Draft, Store, Tables, by_bucket
 from coverloom.streaming.runner import merge_into
 
 _STATE = "compact_records"
@@ -23,6 +23,7 @@ _POSITION = "struct(logged_at, topic, msg_partition, msg_offset) AS position"
 
 def start(records: DataFrame, index: Store, interval: str | None = None) -> StreamingQuery:
     """Consume the compact topics. Records that cannot be used are passed over."""
+    index.partitions[_STATE] = by_bucket(index.spark, "plan_id")
     latest = [F.max(name).alias(name) for name in ("reset", *_FIELDS)]
     states = _evidence(records).groupBy("plan_id").agg(*latest)
     return merge_into(states, index, "compact_index", _merge, interval, aggregates=True)

@@ -16,7 +16,7 @@ from coverloom.schemas import LONG, NUMBER, TEXT, TIME, record
 from coverloom.session import concurrently
 from coverloom.sources.frames import no_rows
 from coverloom.sources.scratch import materialize
-from coverloom.sources.store import Draft, Store, Tables
+from coverloom.sources.store import Draft, Store, Tables, by_bucket
 from coverloom.streaming.runner import merge_into
 
 WINDOWS = "hourly_windows"
@@ -37,6 +37,7 @@ _FIGURES = record(
 
 def start(records: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
     """Follow all topics. Records equal in time, key and value are one event sent again."""
+    store.partitions[WINDOWS] = by_bucket(store.spark, "window_start")
     hour = "CAST(date(event_time) AS timestamp_ntz) + hour(event_time) * interval 1 hour"
     deliveries = records.select(
         "topic",

@@ -33,7 +33,8 @@ def start_daily_costs(
     Subtracting old values instead would let rounding errors pile up for ever. The costs are kept
     by document and by group, so that a batch reads only its own documents and groups.
     """
-    for name, key in {_DOCUMENTS: "doc_id", _MEMBERS: "cost_group"}.items():
+    keys = {_DOCUMENTS: "doc_id", _MEMBERS: "cost_group", DAILY_COSTS: "creation_date"}
+    for name, key in keys.items():
         store.partitions[name] = by_bucket(store.spark, key)
     if _DOCUMENTS not in store.written:
         with store.commit() as tables:

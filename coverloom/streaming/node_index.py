@@ -13,7 +13,7 @@ from coverloom.operators import nodes
 from coverloom.operators.decoding import index_commands
 from coverloom.schemas import PLAN
 from coverloom.sources.frames import no_rows
-from coverloom.sources.store import Draft, Store, Tables
+from coverloom.sources.store import Draft, Store, Tables, by_bucket
 from coverloom.streaming.runner import merge_into
 
 NODES = "nodes"
@@ -21,6 +21,7 @@ NODES = "nodes"
 
 def fill(documents: DataFrame, index: Store) -> None:
     """Index a collection that has one document per plan id, unless the index exists already."""
+    index.partitions[NODES] = by_bucket(index.spark, "root_id")
     if NODES not in index.written:
         with index.commit() as tables:
             tables.replace(NODES, _subtrees(documents.where("object_id <> ''")))
@@ -28,6 +29,7 @@ def fill(documents: DataFrame, index: Store) -> None:
 
 def start(queue: DataFrame, index: Store, interval: str | None = None) -> StreamingQuery:
     """Consume the queue. Messages that cannot be used are passed over."""
+    index.partitions[NODES] = by_bucket(index.spark, "root_id")
     messages = index_commands(queue).selectExpr(
         "plan.object_id AS root_id", "msg_seq", "if(message_type = 'PUT', plan, NULL) AS plan"
     )

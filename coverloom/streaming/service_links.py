@@ -41,6 +41,7 @@ def start(
     that a late change undoes is published again as withdrawn.
     """
     store.partitions[_VERSIONS] = by_bucket(store.spark, "doc_id")
+    store.partitions[_LINK_EVENTS] = by_bucket(store.spark, "change_id")
     if _VERSIONS not in store.written:
         with store.commit() as tables:
             tables.replace(_VERSIONS, _services(snapshot_states(documents)))

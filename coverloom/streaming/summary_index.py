@@ -34,7 +34,8 @@ _PLAN = record(**fields_of(PLAN_OUTLINE) | {"linked_plan_services": ArrayType(_L
 
 def start(records: DataFrame, index: Store, interval: str | None = None) -> StreamingQuery:
     """Keep the summaries, the per-event metrics, the alerts and the counters, in one commit."""
-    index.partitions[_POSITIONS] = by_bucket(index.spark, "plan_id")
+    for name in (_POSITIONS, SUMMARIES):
+        index.partitions[name] = by_bucket(index.spark, "plan_id")
     events = full_events(records, _PLAN).drop("msg_key", "msg_value", "headers")
     return merge_into(events, index, "summary_index", _merge, interval)
 

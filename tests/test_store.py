@@ -8,7 +8,7 @@ import pytest
 from coverloom.schemas import INT, TEXT, record
 from coverloom.sources.frames import literal_rows
 from coverloom.sources.scratch import materialize, shared_folder
-from coverloom.sources.store import Store, by_bucket
+from coverloom.sources.store import Partition, Store, by_bucket
 from tests.support.compare import assert_rows, rows_of
 
 
@@ -57,6 +57,20 @@ def test_upserts_behave_like_a_list_through_compaction(spark, tmp_path, rows, bu
     assert_rows(spark.read.parquet(*store.folders_in_use()).drop("bucket"), expected)
 
 
+@pytest.mark.parametrize("key", ["key", "value"])
+def test_an_upsert_rewrites_its_partitions_and_a_read_is_a_plain_scan(spark, tmp_path, rows, key):
+    store = Store(spark, str(tmp_path))
+    store.partitions["table"] = Partition("tens", "value", "int(value div 10)")
+    with store.commit() as tables:
+        tables.replace("table", rows(("a", 1), ("b", 2), ("c", 10), ("d", None)))
+    before = set(store.read("table").inputFiles())
+    with store.commit() as tables:
+        tables.upsert("table", rows(("a", 3)), [key], rows(("a", 1), ("d", None)))
+    after = set(Store(spark, str(tmp_path)).read("table").inputFiles())
+    assert_rows(spark.read.parquet(*after), [("a", 3), ("b", 2), ("c", 10)])
+    assert before & after == {file for file in before if "/tens=1/" in file}
+
+
 def test_batches_are_remembered_per_writer(spark, tmp_path):
     with Store(spark, str(tmp_path)).commit("feed", 4):
         pass
