@@ -24,6 +24,7 @@ from coverloom.operators import (
     star,
 )
 from coverloom.operators.logs import audit_entries
+from coverloom.operators.ordering import first_per_key_in_place
 from coverloom.schemas import (
     AUDIT_ROW,
     CHECK_ROW,
@@ -203,7 +204,7 @@ def _full_load(
     with audited(warehouse, job_name, "FULL_LOAD") as run, warehouse.commit() as tables:
         loaded, _ = concurrently(
             tables.spark,
-            lambda: materialize(history.initial_states(documents)),
+            lambda: materialize(history.initial_states(documents, first_per_key_in_place)),
             lambda: tables.replace(QUARANTINE, admission.rejected(documents)),
         )
         effects = _effects(loaded, tables.read(QUARANTINE), tables.read("dim_plan"))

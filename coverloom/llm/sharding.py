@@ -17,6 +17,7 @@ from coverloom.functions.text import digest
 from coverloom.llm.documents import row_hash, unpacked
 from coverloom.operators.joins import lookup
 from coverloom.operators.skew import max_blocks
+from coverloom.session import OPEN_WRITERS
 from coverloom.sources.frames import estimated_bytes, literal_rows, union_all
 from coverloom.sources.scratch import leaving_only_result, materialize
 
@@ -84,7 +85,14 @@ def assign_shards(
 def write_shards(sharded: DataFrame, path: str) -> None:
     """Write a new folder with one subfolder per shard, whose files hold the rows by slot."""
     ordered = sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
-    ordered.write.partitionBy("shard").parquet(path)
+    settings = sharded.sparkSession.conf
+    usual = settings.get(OPEN_WRITERS)
+    # A task that runs out of open writers would sort the rest of its rows again, by shard alone.
+    settings.set(OPEN_WRITERS, "0")
+    try:
+        ordered.write.partitionBy("shard").parquet(path)
+    finally:
+        settings.set(OPEN_WRITERS, usual)
 
 
 @leaving_only_result

@@ -9,7 +9,7 @@ from coverloom.functions.amounts import MONEY, money, overflows
 from coverloom.functions.plan import services_count
 from coverloom.functions.text import is_filled, or_default
 from coverloom.operators.joins import lookup
-from coverloom.operators.ordering import first_per_key
+from coverloom.operators.ordering import FirstPerKey, first_per_key
 from coverloom.operators.projections import LINK_FIELDS
 
 UNKNOWN_CODE = "unknown"
@@ -69,10 +69,12 @@ def loadable(documents: DataFrame, keep: Sequence[Column | str]) -> DataFrame:
     return plans.withColumn("total_cost_shares", F.expr(f"CAST(deductible + copay AS {MONEY})"))
 
 
-def loaded_plans(documents: DataFrame, keep: Sequence[Column | str] = ()) -> DataFrame:
+def loaded_plans(
+    documents: DataFrame, keep: Sequence[Column | str] = (), first: FirstPerKey = first_per_key
+) -> DataFrame:
     """The oldest loadable document of each plan; ``load_order`` is its ``doc_id``."""
     candidates = loadable(documents, [F.col("doc_id").alias("load_order"), *keep])
-    return first_per_key(candidates, ["plan_id"], ["load_order"])
+    return first(candidates, ["plan_id"], ["load_order"])
 
 
 def rejected(documents: DataFrame) -> DataFrame:

@@ -17,20 +17,20 @@ from coverloom.functions.plan import content_hash
 from coverloom.operators.admission import loadable, loaded_plans
 from coverloom.operators.change_feed import written_documents
 from coverloom.operators.facts import plan_cost_facts, service_fact_count
-from coverloom.operators.ordering import Running, first_per_key, in_blocks, in_window
+from coverloom.operators.ordering import FirstPerKey, Running, first_per_key, in_blocks, in_window
 from coverloom.operators.skew import hot_keys_apart
 from coverloom.schemas import SNAPSHOT_POSITION
 from coverloom.sources.scratch import materialize
 
 
-def initial_states(documents: DataFrame) -> DataFrame:
+def initial_states(documents: DataFrame, first: FirstPerKey = first_per_key) -> DataFrame:
     """The states that the snapshot gives."""
     keep = [
         F.lit(SNAPSHOT_POSITION).alias("change_id"),
         F.lit(None).cast("date").alias("changed_on"),
         content_hash().alias("content_hash"),
     ]
-    return loaded_plans(documents, keep)
+    return loaded_plans(documents, keep, first)
 
 
 def changed_states(changes: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coverloom.operators.skew import hot_keys
@@ -23,31 +23,35 @@ def lookup(
     once written. Otherwise this is a :func:`salted_join`, and if that drops the rows without a
     match, a Bloom filter drops most of them before they are shuffled.
     """
-    if not _fits_broadcast(table):
+    if not fits_broadcast(table):
         table = materialize(table)
-    if _fits_broadcast(table):
+    if fits_broadcast(table):
         return rows.join(F.broadcast(table), key, how)
     if how in ("inner", "left_semi"):
-        rows = _bloom_filtered(rows, table, key)
+        rows = rows.where(may_be_in(rows, table.select(key)))
     return salted_join(rows, table, key, spread_by, how)
 
 
-def _bloom_filtered(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """The rows whose key may be in the table. All, if a filter of bounded size would be full."""
-    size = table.count() // _KEYS_PER_FILTER_WORD + 1
-    if size > 8 * _MAX_FILTER_WORDS or rows.select(key).dtypes != table.select(key).dtypes:
-        return rows
+def may_be_in(rows: DataFrame, keys: DataFrame) -> Column:
+    """A Bloom filter for ``rows``: false only where no row of ``keys`` has the same values.
+
+    Nulls match each other. It is true throughout if a filter of bounded size would be full.
+    """
+    key, size = keys.columns, keys.count() // _KEYS_PER_FILTER_WORD + 1
+    if size > 8 * _MAX_FILTER_WORDS or rows.select(key).dtypes != keys.dtypes:
+        return F.lit(True)
     size = min(size, _MAX_FILTER_WORDS)
-    word = F.pmod(F.hash(key), F.lit(size))
-    bits = F.expr(" | ".join(f"shiftleft(1L, hash({salt}, {key}))" for salt in range(3)))
-    filled = table.groupBy(word.alias("id")).agg(F.bit_or(bits).alias("bits"))
-    words = table.sparkSession.range(size).join(filled, "id", "left")
+    word = F.pmod(F.hash(*key), F.lit(size))
+    bits = F.expr(" | ".join(f"shiftleft(1L, hash({salt}, {', '.join(key)}))" for salt in range(3)))
+    filled = keys.groupBy(word.alias("id")).agg(F.bit_or(bits).alias("bits"))
+    words = keys.sparkSession.range(size).join(filled, "id", "left")
     in_order = F.sort_array(F.collect_list(F.struct("id", "bits")))["bits"].alias("words")
     bloom_filter = materialize(words.agg(in_order)).scalar()
-    return rows.where(F.get(bloom_filter, word).bitwiseAND(bits) == bits)
+    return F.get(bloom_filter, word).bitwiseAND(bits).eqNullSafe(bits)
 
 
-def _fits_broadcast(table: DataFrame) -> bool:
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a table is small enough, by the planner's estimate, to send to every executor."""
     limit = int(table.sparkSession.conf.get(MAX_BROADCAST_BYTES, str(10 * 2**20)))
     return estimated_bytes(table) <= limit
 
@@ -61,7 +65,7 @@ def salted_join(
     and only the table's rows for those keys are copied.
     """
     hot = materialize(hot_keys(rows, key))
-    if _fits_broadcast(hot):
+    if fits_broadcast(hot):
         hot = F.broadcast(hot)
     salts = F.coalesce("_blocks", F.lit(1))
     spread = F.xxhash64(*spread_by)

@@ -56,6 +56,18 @@ def flatten(documents: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFram
     )
 
 
+def may_repeat_a_node() -> Column:
+    """False for a document in which no two nodes have the same parent and id."""
+    hashes = [
+        f"if({prefix}object_id <> '', xxhash64(coalesce({parent}, ''), {prefix}object_id), NULL)"
+        for _, prefix, parent in RELATIONS.values()
+    ]
+    own, per_link = (", ".join(part) for part in (hashes[:_PLAN_LEVEL], hashes[_PLAN_LEVEL:]))
+    of_links = f"flatten(transform(linked_plan_services, link -> array({per_link})))"
+    every = F.expr(f"array_compact(array({own}) || coalesce({of_links}, array()))")
+    return F.exists(F.array(every), lambda ids: F.size(F.array_distinct(ids)) < F.size(ids))
+
+
 def matches(field: str | None = None, value: object = None) -> Column:
     """Whether a node's ``field`` matches ``value``. Without a field, every node does."""
     if field is None:

@@ -1,16 +1,18 @@
 """Work that depends on the order of rows, without sending a large group to one task."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from coverloom.operators.joins import may_be_in
 from coverloom.operators.skew import hot_keys_apart, max_blocks, min_block_rows
 from coverloom.sources.scratch import materialize
 
 Order = Sequence[Column | str]
+FirstPerKey = Callable[[DataFrame, Sequence[str], Order], DataFrame]
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Order) -> DataFrame:
@@ -23,6 +25,17 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Order) -> DataFram
     return rows.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
+def first_per_key_in_place(rows: DataFrame, key: Sequence[str], order: Order) -> DataFrame:
+    """:func:`first_per_key` for wide rows that are cheap to scan again and are needed whole.
+
+    Repeated keys are found on the key alone. The rows of the others are not sorted or shuffled.
+    """
+    counts = rows.groupBy(*key).agg(F.count("*").alias("_copies"))
+    may_repeat = may_be_in(rows, materialize(counts.where("_copies > 1").select(*key)))
+    firsts = materialize(first_per_key(rows.where(may_repeat), key, order))
+    return rows.where(~may_repeat).unionByName(firsts)
+
+
 def since(stored: DataFrame, batch: DataFrame, position: str) -> DataFrame:
     """The stored rows from the batch's first position on. The scan skips files that end before."""
     return stored.where(F.col(position) >= batch.agg(F.min(position)).scalar())

@@ -13,7 +13,7 @@ from coverloom.functions.strict_json import (
     with_variant,
 )
 from coverloom.operators.joins import lookup
-from coverloom.operators.ordering import first_per_key
+from coverloom.operators.ordering import FirstPerKey, first_per_key
 from coverloom.operators.projections import with_ids
 from coverloom.schemas import PATCH, PLAN
 
@@ -50,9 +50,9 @@ def new_doc_id() -> Column:
     return F.expr("concat('req-', lpad(hex(request_id), 16, '0'))")
 
 
-def addressable(documents: DataFrame) -> DataFrame:
+def addressable(documents: DataFrame, first: FirstPerKey = first_per_key) -> DataFrame:
     """The documents that a plan id leads to: of several with one id, the oldest."""
-    return first_per_key(documents.where("object_id IS NOT NULL"), ["object_id"], ["doc_id"])
+    return first(documents.where("object_id IS NOT NULL"), ["object_id"], ["doc_id"])
 
 
 def find_plans(documents: DataFrame, ids: DataFrame) -> DataFrame:

@@ -9,6 +9,8 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+OPEN_WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
+
 _SQL_SETTINGS = {
     # Of a property repeated in one JSON object the last counts; Spark would reject the object.
     "spark.sql.variant.allowDuplicateKeys": "true",
@@ -16,6 +18,8 @@ _SQL_SETTINGS = {
     "spark.sql.icu.caseMappings.enabled": "false",
     # A batch of texts is held several times over outside the heap, where executors have least room.
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+    # A task that copies rows of a few partitions would otherwise sort them all first, and spill.
+    OPEN_WRITERS: "32",
 }
 
 _START_SETTINGS = {

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from coverloom.operators.joins import fits_broadcast, may_be_in
 from coverloom.sources import files
 from coverloom.sources.frames import no_rows
 from coverloom.sources.scratch import materialize, temporary_work_tables
@@ -127,10 +128,14 @@ class Draft(Tables):
         self.format = format
         self.batch_id = batch_id
 
-    def replace(self, name: str, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table."""
+    def replace(self, name: str, rows: DataFrame, is_gathered: bool = False) -> None:
+        """Make ``rows`` the whole table.
+
+        ``is_gathered`` spares the shuffle for rows made from a table that is partitioned alike.
+        """
         table = self.written.get(name) or Table(self.format, {}, self.partitions.get(name), [])
-        folders = self._write(name, rows, table.format, table.partition)
+        gathered = rows if is_gathered else _gathered(rows, table.partition)
+        folders = self._write(name, gathered, table.format, table.partition)
         self.written[name] = table._replace(schema=rows.schema.jsonValue(), folders=folders)
 
     def append(self, name: str, rows: DataFrame) -> None:
@@ -138,7 +143,7 @@ class Draft(Tables):
         if name not in self.written:
             self.replace(name, self.read(name, rows).unionByName(rows))
         else:
-            self._add(name, self._conformed(name, rows))
+            self._add(name, _gathered(self._conformed(name, rows), self.written[name].partition))
 
     def merge(
         self, name: str, rows: DataFrame, key: Sequence[str], replacing: DataFrame | None = None
@@ -153,7 +158,8 @@ class Draft(Tables):
         """Remove the stored rows that have a key of ``replacing``, then add ``rows``.
 
         ``replacing`` defaults to ``rows``; null keys match each other. Only the partitions that
-        the keys touch are rewritten; a table without partitions is rewritten whole.
+        the keys touch are rewritten; a table without partitions is rewritten whole. The stored
+        rows that stay are copied from file to file, without a shuffle.
         """
         if name not in self.written:
             self.merge(name, rows, key, replacing)
@@ -162,12 +168,23 @@ class Draft(Tables):
         # A key's bucket depends on its type.
         typed = [F.col(column).cast(dict(rows.dtypes)[column]) for column in key]
         keys = materialize((rows if replacing is None else replacing).select(typed))
-        if touched := self._touched(name, keys):
-            stored = self._scan(name, touched).select(rows.columns)
-            rows = _without(stored, keys, key).unionByName(rows)
-        self._add(name, rows, touched)
+        if fits_broadcast(keys):
+            keys, may_go = F.broadcast(keys), None
+        else:
+            may_go = may_be_in(rows, keys)
+        partition, touched = self.written[name].partition, self._touched(name, keys, may_go)
+        if not touched:
+            self._add(name, _gathered(rows, partition))
+            return
+        stored = self._scan(name, touched).select(rows.columns)
+        if may_go is None:
+            staying = _without(stored, keys, key)
+        else:
+            staying = stored.where(~may_go)
+            rows = _without(stored.where(may_go), keys, key).unionByName(rows)
+        self._add(name, staying.unionByName(_gathered(rows, partition)), touched)
 
-    def _touched(self, name: str, keys: DataFrame) -> list[str]:
+    def _touched(self, name: str, keys: DataFrame, may_match: Column | None) -> list[str]:
         """The folders that may hold some of the keys. A key that can't tell is searched for."""
         table = self.written[name]
         partition = table.partition
@@ -176,7 +193,8 @@ class Draft(Tables):
         if not partition:
             return table.folders
         if partition.source not in keys.columns:
-            keys = _by_key(self.read(name), keys, keys.columns, "left_semi")
+            searched = self.read(name) if may_match is None else self.read(name).where(may_match)
+            keys = _by_key(searched, keys, keys.columns, "left_semi")
         names = {
             f"{partition.name}={_NULL_PARTITION if number is None else number}"
             for (number,) in keys.selectExpr(partition.value).distinct().collect()
@@ -202,9 +220,6 @@ class Draft(Tables):
         if partition:
             columns = [partition.name]
             rows = rows.withColumn(partition.name, F.expr(partition.value))
-        if partition and partition.spans_several:
-            gathered = rows.hint("rebalance", partition.name)
-            rows = gathered.sortWithinPartitions(partition.name, partition.source)
         rows.write.save(f"{self.root}/{folder}", format, partitionBy=columns)
         return self._folders_of(folder, partition)
 
@@ -286,6 +301,15 @@ def _writes(table: Table) -> list[str]:
     return [posixpath.dirname(folder) if table.partition else folder for folder in table.folders]
 
 
+def _gathered(rows: DataFrame, partition: Partition | None) -> DataFrame:
+    """The rows, shuffled so that each task writes to few partitions."""
+    if not (partition and partition.spans_several):
+        return rows
+    placed = rows.withColumn(partition.name, F.expr(partition.value))
+    gathered = placed.hint("rebalance", partition.name)
+    return gathered.sortWithinPartitions(partition.name, partition.source).select(rows.columns)
+
+
 def _without(rows: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key is not in ``keys``."""
     return _by_key(rows, keys, key, "left_anti")

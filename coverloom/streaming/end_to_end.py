@@ -45,13 +45,13 @@ class Flow:
         spark = self.collection.spark
         write_path.fill(documents, self.collection)
         snapshot = self.collection.read(write_path.COLLECTION)
-        if write_path.OUTCOMES in self.collection.written:
+        if has_moved_on := write_path.OUTCOMES in self.collection.written:
             # The collection has moved on, yet a stop may have left the other stores unfilled.
             snapshot = addressable(documents)
         publishers = [write_path.Publisher(encoding.queue_messages, self.queue)]
         concurrently(
             spark,
-            lambda: node_index.fill(snapshot, self.index),
+            lambda: node_index.fill(snapshot, self.index, is_bucketed=not has_moved_on),
             lambda: warehouse_sync.initial_load(snapshot, self.warehouse),
             lambda: write_path.start(requests, self.collection, publishers).awaitTermination(),
         )

@@ -19,12 +19,15 @@ from coverloom.streaming.runner import merge_into
 NODES = "nodes"
 
 
-def fill(documents: DataFrame, index: Store) -> None:
-    """Index a collection that has one document per plan id, unless the index exists already."""
+def fill(documents: DataFrame, index: Store, is_bucketed: bool = False) -> None:
+    """Index a collection that has one document per plan id, unless the index exists already.
+
+    The nodes of one that ``is_bucketed`` by that id, as the write path's is, need no shuffle.
+    """
     index.partitions[NODES] = by_bucket(index.spark, "root_id")
     if NODES not in index.written:
         with index.commit() as tables:
-            tables.replace(NODES, _subtrees(documents.where("object_id <> ''")))
+            tables.replace(NODES, _subtrees(documents.where("object_id <> ''")), is_bucketed)
 
 
 def start(queue: DataFrame, index: Store, interval: str | None = None) -> StreamingQuery:
@@ -49,10 +52,16 @@ def _merge(tables: Draft, changed: DataFrame) -> None:
 
 
 def _subtrees(plans: DataFrame) -> DataFrame:
-    """The plans' nodes. Of those with one id under one parent, the last shadows the others."""
+    """The plans' nodes. Of those with one id under one parent, the last shadows the others.
+
+    Each plan is one document, so only the nodes of a document that may repeat one are compared.
+    """
     relation_order = F.array_position(F.lit(list(nodes.RELATIONS)), F.col("relation"))
     last_first = Window.partitionBy("root_id", "parent_id", "object_id").orderBy(
         F.desc("link_pos"), relation_order.desc()
     )
     is_shadowed = F.row_number().over(last_first) > 1
-    return nodes.flatten(plans, keep=()).withColumn("is_shadowed", is_shadowed)
+    may_repeat = nodes.may_repeat_a_node()
+    plain = nodes.flatten(plans.where(~may_repeat), keep=()).withColumn("is_shadowed", F.lit(False))
+    compared = nodes.flatten(plans.where(may_repeat), keep=())
+    return plain.unionByName(compared.withColumn("is_shadowed", is_shadowed))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from coverloom.operators.ordering import since
+from coverloom.operators.ordering import first_per_key_in_place, since
 from coverloom.operators.replay import replay_parsed
 from coverloom.operators.requests import addressable, parse
 from coverloom.schemas import INT, LONG, TEXT, record
@@ -49,7 +49,7 @@ def fill(documents: DataFrame, store: Store) -> None:
     if COLLECTION not in store.written:
         store.partitions[COLLECTION] = by_bucket(store.spark, "object_id")
         with store.commit() as tables:
-            tables.replace(COLLECTION, addressable(documents))
+            tables.replace(COLLECTION, addressable(documents, first_per_key_in_place))
 
 
 def start(

@@ -13,7 +13,7 @@ from coverloom.operators.skew import MIN_BLOCK_ROWS
 from coverloom.schemas import PLAN_FIELDS, TABLES
 from coverloom.sources.endpoints import Endpoint
 from coverloom.sources.scratch import materialize
-from coverloom.sources.store import BUCKETS, Store
+from coverloom.sources.store import BUCKETS, Store, by_bucket
 from coverloom.streaming import (
     compact_index,
     live_costs,
@@ -25,6 +25,7 @@ from coverloom.streaming import (
     write_path,
 )
 from tests.support.builders import change, documents, link, plan, request, table, write_file
+from tests.support.compare import assert_rows
 
 PLANS = 4000
 NEW_YEAR = date(2026, 1, 1)
@@ -171,3 +172,31 @@ def test_large_joins_shuffle_neither_all_nodes_nor_loaded_documents(spark, colle
     assert shuffled(lambda: nodes.search(index, "org", "x", ids)) - of_ids < index.count() / 10
     repeated = collection.union(documents(spark, *[plan(f"plan-{n}") for n in range(300)]))
     assert shuffled(lambda: admission.rejected(repeated)) < 1.6 * PLANS
+
+
+def test_filling_the_index_shuffles_only_plans_that_repeat_a_node(spark, collection, tmp_path):
+    store, index = Store(spark, str(tmp_path / "store")), Store(spark, str(tmp_path / "index"))
+    twice = documents(spark, plan("plan-7", links=[link("a", 1.0), None, link("a", 2.0)]))
+    write_path.fill(collection.unionByName(twice), store)
+    stored = store.read(write_path.COLLECTION)
+    _, shuffled = rows_moved(spark, lambda: node_index.fill(stored, index, is_bucketed=True))
+    assert shuffled == 8
+    assert node_index.read(index).count() == 8 * PLANS - 3
+    priced = node_index.read(index).where("root_id = 'plan-7' AND object_id = 'lc-a'")
+    assert_rows(priced.select("link_pos", "deductible"), [(2, 2.0)])
+
+
+@pytest.mark.parametrize("max_broadcast", [0, 2**20])
+def test_an_upsert_does_not_shuffle_the_rows_that_stay(spark, tmp_path, as_if_huge, max_broadcast):
+    def numbered(count, value):
+        return spark.range(count).selectExpr("nullif(id, 0) AS key", f"'{value}' AS value")
+
+    spark.conf.set(MAX_BROADCAST_BYTES, str(max_broadcast))
+    store = Store(spark, str(tmp_path))
+    store.partitions["table"] = by_bucket(spark, "key")
+    with store.commit() as tables:
+        tables.replace("table", numbered(PLANS, "old"))
+        renewed = numbered(100, "new")
+        _, shuffled = rows_moved(spark, lambda: tables.upsert("table", renewed, ["key"]))
+    assert shuffled < PLANS / 4
+    assert_rows(store.read("table").groupBy("value").count(), [("old", PLANS - 100), ("new", 100)])
