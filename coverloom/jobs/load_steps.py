@@ -130,11 +130,20 @@ def refresh_facts(tables: Draft, plans: DataFrame, opened: DataFrame) -> None:
     """Give each plan's version exactly its document's facts.
 
     Nothing is written for a plan that equals its last state, unless a version was just ``opened``.
+    Where there are states, digests are compared first, so that such a plan is not shuffled either.
     """
     fresh = opened.select("plan_id", F.lit(True).alias("is_opened"))
-    keyed = with_plan_keys(tables, plans).join(fresh, "plan_id", "left")
-    compared = _with_last_state(tables, keyed)
-    _write_facts(tables, compared.where("is_opened OR NOT content_hash <=> last_hash"))
+
+    def outdated(rows: DataFrame) -> DataFrame:
+        keyed = with_plan_keys(tables, rows).join(fresh, "plan_id", "left")
+        return _with_last_state(tables, keyed).where("is_opened OR NOT content_hash <=> last_hash")
+
+    if STATES in tables.written:
+        changed = outdated(plans.select("plan_id", "content_hash"))
+        keys = materialize(changed.select("plan_id", "plan_key", "last_change"))
+        _write_facts(tables, lookup(plans, keys, "plan_id", ["plan_id"], "inner"))
+    else:
+        _write_facts(tables, outdated(plans))
 
 
 def insert_missing(tables: Draft, plans: DataFrame) -> None:

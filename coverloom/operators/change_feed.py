@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coverloom.operators.ordering import first_per_key
+from coverloom.operators.ordering import first_per_key_in_place
 from coverloom.schemas import SNAPSHOT_POSITION, TIME
 
 _WRITES = "operation_type IN ('insert', 'update', 'replace') AND full_document IS NOT NULL"
@@ -35,5 +35,5 @@ def snapshot_states(documents: DataFrame) -> DataFrame:
 def live_documents(documents: DataFrame, changes: DataFrame) -> DataFrame:
     """The collection once all changes are applied to its snapshot."""
     states = snapshot_states(documents).unionByName(document_states(changes))
-    latest = first_per_key(states, ["doc_id"], [F.desc("change_id")])
+    latest = first_per_key_in_place(states, ["doc_id"], [F.desc("change_id")])
     return latest.where("is_live").select(documents.columns)
