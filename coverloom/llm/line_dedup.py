@@ -2,14 +2,16 @@
 
 Two lines match if the Jaccard similarity of their sets of lower-cased words reaches a threshold.
 With the words ordered by rarity, matching lines share one of their first few words (the prefix
-filter). Lengths, that word's positions and a bitmap of all words rule out most lines that do so,
-and the rest are compared word by word. See Xiao et al., "Efficient Similarity Joins for Near
-Duplicate Detection" (2008), and Sandes et al., "Bitmap Filter" (2017).
+filter). Lines are joined on such a word and a band of lengths. Their exact lengths, that word's
+positions and a bitmap of all words rule out most pairs, and the rest are compared word by word. See
+Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection" (2008), and Sandes et al.,
+"Bitmap Filter" (2017).
 
 One earlier match is enough to remove a line, so the pairs of a large group are never listed.
 """
 
 import math
+import string
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -27,6 +29,7 @@ MAX_BUCKET = 4096
 _IN_WORDS = r"\p{L}\p{M}\p{N}"
 _COUNTERS = 2**18
 _LEVEL_BITS = 8
+_BAND_MASK = 31
 _WIDENING = 32
 
 
@@ -46,19 +49,30 @@ def remove_repeated_lines(
     kept = _kept_lines(documents, Fraction(threshold).limit_denominator(1000), max_bucket)
     rows = lookup(keyed_rows(documents), kept, "doc_key", ["doc_key"])
     rows = rows.select("row", "kept", F.split("row.text", "\n").alias("lines"))
-    worded = F.transform("lines", lambda line, number: F.when(line.rlike(f"[{_IN_WORDS}]"), number))
-    removed = F.array_except(F.array_compact(worded), F.coalesce("kept", F.array()))
+    every = F.sequence(F.lit(0), F.array_size("lines") - 1)
+    others = F.array_except(every, F.coalesce("kept", F.array()))
+    removed = F.filter(others, lambda number: F.get("lines", number).rlike(f"[{_IN_WORDS}]"))
     rows = rows.select("row", "lines", removed.alias("removed"))
 
-    staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed")
+    staying = F.array_except(every, "removed")
     text = F.array_join(F.transform(staying, lambda number: F.get("lines", number)), "\n")
     numbers = F.coalesce("removed", F.array())
     return rows.select(unpacked(documents, text=text, removed_lines=numbers))
 
 
 def _pieces(line: Column | str) -> Column:
-    """A line's words, and an empty piece at an end that is not part of a word."""
-    return F.split(F.lower(line), f"[^{_IN_WORDS}]+")
+    """A line's words, with empty pieces among them.
+
+    The pattern only finds the runs of words and blanks, as splitting at a blank needs none. Its
+    first class adds no character, but is a table that spares most of them the test of categories.
+    """
+    run = f"[[{string.ascii_lowercase}{string.digits} ][{_IN_WORDS}]]+"
+    return F.split(F.array_join(F.regexp_extract_all(F.lower(line), F.lit(run), 0), " "), " ")
+
+
+def _per_document(rows: DataFrame, values: Column) -> DataFrame:
+    """Aggregate by ``doc_key``. Lists are collected by sorting, which is faster on a number."""
+    return rows.groupBy("doc_key.text_hash", "doc_key").agg(values).drop("text_hash")
 
 
 @leaving_only_result
@@ -68,7 +82,7 @@ def _kept_lines(documents: DataFrame, threshold: Fraction, max_bucket: int) -> D
     suspects = _suspects(lines, threshold, max_bucket)
     matched = _matched(suspects, _spelled(documents, suspects), threshold)
     kept = lookup(lines, matched, "line", ["line"], "left_anti")
-    return kept.groupBy("place.doc_key").agg(F.collect_list("place.number").alias("kept"))
+    return _per_document(kept.select("place.*"), F.collect_list("number").alias("kept"))
 
 
 def _rarity(sets: DataFrame) -> DataFrame:
@@ -97,26 +111,23 @@ def _signatures(documents: DataFrame, threshold: Fraction) -> DataFrame:
     sets = materialize(
         keyed_texts(documents)
         .select("doc_key", F.posexplode(F.split("text", "\n")).alias("number", "line"))
-        .select(F.struct("doc_key", "number").alias("place"), different.alias("hashes"))
+        .select(F.struct("doc_key", "number").alias("place"), different.alias("hashes")),
+        # A dictionary of so many different hashes costs time and soon overflows.
+        options={"parquet.enable.dictionary": "false"},
     ).where("size(hashes) > 0")
 
     counters = mapped(f"int({{0}} & {_COUNTERS - 1})", "hashes")
     all_bits = xored("shiftleft(1L, {0})", "counters")
     half_bits = xored(f"shiftleft(bigint({{0}} < {_COUNTERS // 2}), {{0}})", "counters")
-    tokens = mapped(f"{{0}} | shiftrightunsigned({{1}}, {_LEVEL_BITS})", "levels", "hashes")
+    # Elements that can't be null are sorted much faster.
+    token = f"coalesce(get(rarity, counter) | shiftrightunsigned(hash, {_LEVEL_BITS}), 0L)"
+    tokens = f"zip_with(hashes, counters, (hash, counter) -> {token})"
     spare = f"size(tokens) * {threshold.denominator - threshold.numerator}L"
     signatures = (
         sets.withColumn("counters", F.expr(counters))
         .withColumns({"all_bits": F.expr(all_bits), "half_bits": F.expr(half_bits)})
         # Added any earlier, the array would not be inlined but copied into every row.
         .withColumn("rarity", _rarity(sets).scalar())
-        .select(
-            "place",
-            "hashes",
-            "all_bits",
-            "half_bits",
-            F.transform("counters", lambda counter: F.get("rarity", counter)).alias("levels"),
-        )
         .withColumn("tokens", F.sort_array(F.expr(tokens)))
         .selectExpr(
             "place",
@@ -133,6 +144,29 @@ def _signatures(documents: DataFrame, threshold: Fraction) -> DataFrame:
     return firsts.withColumn("line", F.monotonically_increasing_id())
 
 
+def _entries(lines: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each line under each ``token`` of its prefix, with a band of sizes in the token's low bits.
+
+    Band k has the sizes from 2 ** k to below twice that, and two lines meet in the band of the
+    shorter. So a line enters the bands from that of its shortest possible match up to its own, each
+    with as much of its prefix as the shortest match in that band calls for.
+    """
+    part, whole = threshold.as_integer_ratio()
+    shortest = f"(size * {part}L + {whole - 1}) div {whole}"
+    bands = f"explode(sequence(length(bin({shortest})) - 1, length(bin(size)) - 1)) AS band"
+    partner = f"greatest({shortest}, shiftleft(1L, band))"
+    spare = f"int((size * {whole}L - {partner} * {part}) div {whole + part})"
+    # Columns that can't be null spare the join a test of each for every pair.
+    facts = [F.zeroifnull(name).alias(name) for name in ("line", "size", "all_bits", "half_bits")]
+    return (
+        lines.selectExpr("*", bands)
+        .select(*facts, "band", F.expr(f"slice(prefix, 1, {spare} + 1) AS prefix"))
+        .select("*", F.posexplode("prefix").alias("position", "token"))
+        .withColumn("token", F.expr(f"(token & {~_BAND_MASK}) | band"))
+        .drop("band", "prefix")
+    )
+
+
 def _differing() -> Column:
     """At least so many words are in only one of the lines of the entries ``a`` and ``b``."""
     half = "a.half_bits ^ b.half_bits"
@@ -148,16 +182,17 @@ def _may_match(threshold: Fraction) -> Column:
         (_differing() * (whole + part) <= total * (whole - part))
         & (F.least("a.size", "b.size") * whole >= F.greatest("a.size", "b.size") * part)
         & (most_shared * (whole + part) >= total * part)
+        & F.expr(f"shiftright(least(a.size, b.size), int(a.token & {_BAND_MASK})) = 1")
     )
 
 
 def _suspects(lines: DataFrame, threshold: Fraction, max_bucket: int) -> DataFrame:
     """The prefix entries that pass the filters with some other line, and all of frequent words.
 
-    Each has the number of ``members`` of its token and a ``turn`` below that; the earliest has 0.
+    Each has the number of ``members`` of its token and a ``turn`` below that; the earliest has 0,
+    and every other ``follows`` it.
     """
-    prefix = F.posexplode("prefix").alias("position", "token")
-    entries = lines.select("*", prefix).drop("place", "prefix")
+    entries = _entries(lines, threshold)
     is_rare = F.shiftright("token", 64 - _LEVEL_BITS) <= int(2 * math.log2(max_bucket))
     rare = entries.where(is_rare)
     # As one opaque condition it adds no filters to either side, so both use the same shuffle.
@@ -174,7 +209,8 @@ def _suspects(lines: DataFrame, threshold: Fraction, max_bucket: int) -> DataFra
     )
     turn = F.expr("if(place = earliest, 0, pmod(xxhash64(place, token), members))")
     counted = salted_join(suspects, tokens.where("members > 1"), "token", ["line"], "inner")
-    return materialize(counted.withColumn("turn", turn).drop("earliest"))
+    follows = F.expr("place != earliest")
+    return materialize(counted.withColumns({"turn": turn, "follows": follows}).drop("earliest"))
 
 
 def _only_lines(rows: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -185,7 +221,7 @@ def _spelled(documents: DataFrame, suspects: DataFrame) -> DataFrame:
     """The different ``words`` of each suspect ``line``, with blanks between them."""
     places = suspects.select("place.*", "line").distinct()
     numbers = F.collect_list(F.struct("line", "number")).alias("wanted")
-    wanted = places.groupBy("doc_key").agg(numbers)
+    wanted = _per_document(places, numbers)
     texts = lookup(keyed_texts(documents), wanted, "doc_key", ["doc_key"], "inner")
     lines = texts.select(F.split("text", "\n").alias("lines"), "wanted")
     words = F.array_join(F.array_except(_pieces(F.get("lines", "number")), F.lit([""])), " ")
@@ -204,7 +240,8 @@ def _matched(suspects: DataFrame, spelled: DataFrame, threshold: Fraction) -> Da
     def candidates(probes: DataFrame, first_turn: int, last_turn: int) -> DataFrame:
         partners = suspects.where(F.col("turn").between(first_turn, last_turn))
         is_earlier = F.expr("a.token = b.token AND b.place < a.place")
-        return probes.alias("a").join(partners.alias("b"), _may_match(threshold) & is_earlier)
+        later = probes.where("follows")
+        return later.alias("a").join(partners.alias("b"), _may_match(threshold) & is_earlier)
 
     nearest = F.min_by("b.line", _differing()).alias("earlier")
     pairs = candidates(suspects, 0, 0).groupBy("a.line").agg(nearest)

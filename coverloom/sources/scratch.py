@@ -9,7 +9,7 @@ import shutil
 import tempfile
 import time
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import wraps
@@ -48,11 +48,13 @@ def work_path(spark: SparkSession) -> str:
     return f"{_open_folder.get() or shared_folder(spark)}/work-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
-    """Write ``rows`` to a work table and return that table."""
+def materialize(
+    rows: DataFrame, path: str | None = None, options: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Write ``rows`` to a work table, with any Parquet ``options``, and return that table."""
     spark, started = rows.sparkSession, time.monotonic()
     path = path or work_path(spark)
-    rows.write.parquet(path)
+    rows.write.options(**(options or {})).parquet(path)
     if _frees_shuffles.get() and time.monotonic() - started > _LONG_JOB_SECONDS:
         _free_shuffles(spark)
     return spark.read.schema(rows.schema).parquet(path)

@@ -6,7 +6,7 @@ from fractions import Fraction
 
 import pytest
 
-from coverloom.llm.line_dedup import MAX_BUCKET, remove_repeated_lines
+from coverloom.llm.line_dedup import MAX_BUCKET, _signatures, _suspects, remove_repeated_lines
 from tests.llm.corpus import documents, edited, numbered, odd_rows, prose
 from tests.support.compare import assert_rows, rows_of
 
@@ -43,3 +43,31 @@ def test_odd_rows_without_matches_come_back_unchanged(spark):
     given = documents(spark, odd_rows())
     cleaned = remove_repeated_lines(given.selectExpr("*", "'replaced' AS removed_lines"))
     assert_rows(cleaned, [(*row, []) for row in rows_of(given)])
+
+
+def test_lines_of_far_apart_lengths_are_never_paired(spark):
+    # Beside "shared" every word is in many lines, so that one is in the prefix of all six.
+    common = [f"w{number}" for number in range(60)]
+    lines = [" ".join([*common, *(f"x{line}y{at}" for at in range(20))]) for line in range(30)]
+    lines += [" ".join(["shared", *common[at : at + n]]) for n in (2, 12, 50) for at in (0, 1)]
+    threshold = Fraction("0.8")
+    signatures = _signatures(documents(spark, numbered(lines)), threshold)
+    suspects = _suspects(signatures, threshold, max_bucket=1)
+    assert {row.members for row in suspects.collect()} == {2}
+
+
+@pytest.mark.parametrize("threshold", ["1", "0.8", "0.3"])
+def test_matches_are_found_between_any_lengths_and_separators(spark, threshold):
+    chance, lines = random.Random(2), []
+    separators = [" ", " ", "  ", ", ", "\t", "-", "_", "\u00a0", "。", "😀"]
+    for size in range(1, 70):
+        longest = int(size / Fraction(threshold))
+        for other in (longest, longest + 1):
+            words = [f"{chance.choice('aÜж中𐐀')}{size}x{other}x{at}" for at in range(other)]
+            for own in (words[:size], words):
+                lines.append("".join(word + chance.choice(separators) for word in own))
+    chance.shuffle(lines)
+    rows = numbered("\n".join(lines[at : at + 7]) for at in range(0, len(lines), 7))
+    cleaned = remove_repeated_lines(documents(spark, rows), float(threshold))
+    expected = compared(rows, Fraction(threshold))
+    assert_rows(cleaned.select("doc_id", "text", "removed_lines"), expected)
