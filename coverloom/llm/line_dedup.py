@@ -14,6 +14,7 @@ import math
 import string
 from fractions import Fraction
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -55,7 +56,8 @@ def remove_repeated_lines(
     rows = rows.select("row", "lines", removed.alias("removed"))
 
     staying = F.array_except(every, "removed")
-    text = F.array_join(F.transform(staying, lambda number: F.get("lines", number)), "\n")
+    rest = F.array_join(F.transform(staying, lambda number: F.get("lines", number)), "\n")
+    text = F.when(F.array_size("removed") > 0, rest).otherwise(F.col("row.text"))
     numbers = F.coalesce("removed", F.array())
     return rows.select(unpacked(documents, text=text, removed_lines=numbers))
 
@@ -70,9 +72,18 @@ def _pieces(line: Column | str) -> Column:
     return F.split(F.array_join(F.regexp_extract_all(F.lower(line), F.lit(run), 0), " "), " ")
 
 
+def _stored(rows: DataFrame) -> DataFrame:
+    """A work table of hashes and numbers, too different for a dictionary to be worth its time."""
+    return materialize(rows, options={"parquet.enable.dictionary": "false"})
+
+
 def _per_document(rows: DataFrame, values: Column) -> DataFrame:
-    """Aggregate by ``doc_key``. Lists are collected by sorting, which is faster on a number."""
-    return rows.groupBy("doc_key.text_hash", "doc_key").agg(values).drop("text_hash")
+    """Aggregate by ``doc_key``. Lists are collected by sorting, which is faster on a number.
+
+    A document's rows are scattered over all tasks, so lists begun before the shuffle save nothing.
+    """
+    together = rows.withColumn("spread", F.xxhash64("doc_key")).repartition("spread")
+    return together.groupBy("spread", "doc_key").agg(values).drop("spread")
 
 
 @leaving_only_result
@@ -80,57 +91,72 @@ def _kept_lines(documents: DataFrame, threshold: Fraction, max_bucket: int) -> D
     """Per ``doc_key``, the numbers of the lines with words that match no earlier line."""
     lines = _signatures(documents, threshold)
     suspects = _suspects(lines, threshold, max_bucket)
-    matched = _matched(suspects, _spelled(documents, suspects), threshold)
+    matched = _matched(suspects, _spelled(documents, _places(lines, suspects)), threshold)
     kept = lookup(lines, matched, "line", ["line"], "left_anti")
     return _per_document(kept.select("place.*"), F.collect_list("number").alias("kept"))
 
 
+def _word_sets(documents: DataFrame) -> DataFrame:
+    """Each line's ``doc_key`` and ``number``, and the different ``hashes`` of its words."""
+    hashes = F.transform(_pieces("line"), lambda piece: F.xxhash64(piece))
+    different = F.array_remove(F.array_distinct(hashes), F.xxhash64(F.lit("")))
+    return (
+        keyed_texts(documents)
+        .select("doc_key", F.posexplode(F.split("text", "\n")).alias("number", "line"))
+        .select("doc_key", "number", different.alias("hashes"))
+    )
+
+
 def _rarity(sets: DataFrame) -> DataFrame:
-    """One array of the words' levels, twice the logarithm of their number of lines, in top bits.
+    """One array of the words' levels, twice the logarithm of their number of lines, as bytes.
 
     Words share the counters by hash. Any fixed order of the words gives the same matches, so that
     costs only a little time.
     """
     counter = F.col("hash").bitwiseAND(_COUNTERS - 1).alias("id")
-    counts = sets.select(F.explode("hashes").alias("hash")).groupBy(counter).count()
-    counters = sets.sparkSession.range(_COUNTERS).join(counts, "id", "left")
-    level = F.ceil(2 * F.log2(F.coalesce("count", F.lit(1))))
-    entry = F.struct("id", F.shiftleft(level, 64 - _LEVEL_BITS).alias("level"))
-    return materialize(counters.agg(F.sort_array(F.collect_list(entry))["level"].alias("levels")))
+    used = sets.select(F.explode("hashes").alias("hash")).groupBy(counter).count()
+    every = sets.sparkSession.range(_COUNTERS, numPartitions=1).withColumn("count", F.lit(1))
+    counts = used.union(every).groupBy("id").agg(F.max("count").alias("count"))
+    entry = f"shiftleft(id, {_LEVEL_BITS}) | ceil(2 * log2(count))"
+    level = f"entry -> tinyint(entry & {2**_LEVEL_BITS - 1})"
+    levels = f"transform(sort_array(collect_list({entry})), {level}) AS levels"
+    return materialize(counts.selectExpr(levels))
 
 
-@leaving_only_result
 def _signatures(documents: DataFrame, threshold: Fraction) -> DataFrame:
-    """Of each set of words, a ``line`` number, its first ``place``, size, prefix and bitmaps.
+    """Of each set of words, a ``line`` number, its first ``place``, size, prefix and bitmaps."""
+    # The cache copies an array whole, where Parquet would encode and decode it word by word.
+    sets = _word_sets(documents).persist(StorageLevel.DISK_ONLY)
+    try:
+        digest = ["digest", "second_digest"]
+        firsts = first_per_key(_signed(sets, threshold), digest, ["place"]).drop(*digest)
+        return _stored(firsts.withColumn("line", F.monotonically_increasing_id()))
+    finally:
+        sets.unpersist(blocking=True)
+
+
+def _signed(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """The place, digests, size, prefix and bitmaps of every line that has words.
 
     A token is a word's hash below its level, so tokens sort by rarity. Every word flips a bit of
     the first bitmap, and half of all words flip it in the second too.
     """
-    hashes = F.transform(_pieces("line"), lambda piece: F.xxhash64(piece))
-    different = F.array_remove(F.array_distinct(hashes), F.xxhash64(F.lit("")))
-    sets = materialize(
-        keyed_texts(documents)
-        .select("doc_key", F.posexplode(F.split("text", "\n")).alias("number", "line"))
-        .select(F.struct("doc_key", "number").alias("place"), different.alias("hashes")),
-        # A dictionary of so many different hashes costs time and soon overflows.
-        options={"parquet.enable.dictionary": "false"},
-    ).where("size(hashes) > 0")
-
     counters = mapped(f"int({{0}} & {_COUNTERS - 1})", "hashes")
     all_bits = xored("shiftleft(1L, {0})", "counters")
     half_bits = xored(f"shiftleft(bigint({{0}} < {_COUNTERS // 2}), {{0}})", "counters")
-    # Elements that can't be null are sorted much faster.
-    token = f"coalesce(get(rarity, counter) | shiftrightunsigned(hash, {_LEVEL_BITS}), 0L)"
-    tokens = f"zip_with(hashes, counters, (hash, counter) -> {token})"
+    level = f"shiftleft(bigint({{1}}), {64 - _LEVEL_BITS})"
+    token = f"{level} | shiftrightunsigned({{0}}, {_LEVEL_BITS})"
     spare = f"size(tokens) * {threshold.denominator - threshold.numerator}L"
-    signatures = (
-        sets.withColumn("counters", F.expr(counters))
+    return (
+        sets.where("size(hashes) > 0")
+        .withColumn("counters", F.expr(counters))
         .withColumns({"all_bits": F.expr(all_bits), "half_bits": F.expr(half_bits)})
         # Added any earlier, the array would not be inlined but copied into every row.
         .withColumn("rarity", _rarity(sets).scalar())
-        .withColumn("tokens", F.sort_array(F.expr(tokens)))
+        .withColumn("levels", F.expr("transform(counters, counter -> get(rarity, counter))"))
+        .withColumn("tokens", F.sort_array(F.expr(mapped(token, "hashes", "levels"))))
         .selectExpr(
-            "place",
+            "struct(doc_key, number) AS place",
             "xxhash64(tokens) AS digest",
             "xxhash64(1, tokens) AS second_digest",
             "size(tokens) AS size",
@@ -139,9 +165,6 @@ def _signatures(documents: DataFrame, threshold: Fraction) -> DataFrame:
             "half_bits",
         )
     )
-    digest = ["digest", "second_digest"]
-    firsts = first_per_key(signatures, digest, ["place"]).drop(*digest)
-    return firsts.withColumn("line", F.monotonically_increasing_id())
 
 
 def _entries(lines: DataFrame, threshold: Fraction) -> DataFrame:
@@ -190,7 +213,8 @@ def _suspects(lines: DataFrame, threshold: Fraction, max_bucket: int) -> DataFra
     """The prefix entries that pass the filters with some other line, and all of frequent words.
 
     Each has the number of ``members`` of its token and a ``turn`` below that; the earliest has 0,
-    and every other ``follows`` it.
+    and every other ``follows`` it. One that passes the filters with the earliest has that line as
+    its ``lead``, from which it is at least ``apart`` words.
     """
     entries = _entries(lines, threshold)
     is_rare = F.shiftright("token", 64 - _LEVEL_BITS) <= int(2 * math.log2(max_bucket))
@@ -200,33 +224,44 @@ def _suspects(lines: DataFrame, threshold: Fraction, max_bucket: int) -> DataFra
     passing = rare.alias("a").join(
         rare.alias("b").hint("merge"), [F.expr("a.token = b.token"), is_partner], "left_semi"
     )
-    found = materialize(passing.union(entries.where(~is_rare)))
-    places = _only_lines(lines.select("line", "place"), found.select("line"))
-    suspects = materialize(found.join(places, "line"))
+    found = _stored(passing.union(entries.where(~is_rare)))
+    suspects = _stored(found.join(_places(lines, found), "line"))
 
-    tokens = suspects.groupBy("token").agg(
-        F.count("*").alias("members"), F.min("place").alias("earliest")
-    )
-    turn = F.expr("if(place = earliest, 0, pmod(xxhash64(place, token), members))")
+    entry = F.struct("place", *entries.columns)
+    tokens = suspects.groupBy("token").agg(F.count("*").alias("members"), F.min(entry).alias("b"))
     counted = salted_join(suspects, tokens.where("members > 1"), "token", ["line"], "inner")
-    follows = F.expr("place != earliest")
-    return materialize(counted.withColumns({"turn": turn, "follows": follows}).drop("earliest"))
+    follows = F.expr("line != b.line")
+    is_led = follows & _may_match(threshold)
+    return _stored(
+        counted.withColumn("a", entry).select(
+            *suspects.columns,
+            "members",
+            F.expr("if(line = b.line, 0, pmod(xxhash64(place, token), members)) AS turn"),
+            follows.alias("follows"),
+            F.when(is_led, F.col("b.line")).alias("lead"),
+            F.when(is_led, _differing()).alias("apart"),
+        )
+    )
+
+
+def _places(lines: DataFrame, entries: DataFrame) -> DataFrame:
+    """The ``place`` of each ``line`` that has one of the entries."""
+    return _only_lines(lines.select("line", "place"), entries.select("line"))
 
 
 def _only_lines(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     return lookup(rows, wanted.toDF("line").distinct(), "line", ["line"], "left_semi")
 
 
-def _spelled(documents: DataFrame, suspects: DataFrame) -> DataFrame:
-    """The different ``words`` of each suspect ``line``, with blanks between them."""
-    places = suspects.select("place.*", "line").distinct()
+def _spelled(documents: DataFrame, places: DataFrame) -> DataFrame:
+    """The different ``words`` of the ``line`` at each of the places, with blanks between them."""
     numbers = F.collect_list(F.struct("line", "number")).alias("wanted")
-    wanted = _per_document(places, numbers)
+    wanted = _per_document(places.select("place.*", "line"), numbers)
     texts = lookup(keyed_texts(documents), wanted, "doc_key", ["doc_key"], "inner")
     lines = texts.select(F.split("text", "\n").alias("lines"), "wanted")
     words = F.array_join(F.array_except(_pieces(F.get("lines", "number")), F.lit([""])), " ")
     spelled = lines.select("lines", F.inline("wanted")).select("line", words.alias("words"))
-    return materialize(spelled.distinct())
+    return _stored(spelled.distinct())
 
 
 def _matched(suspects: DataFrame, spelled: DataFrame, threshold: Fraction) -> DataFrame:
@@ -236,28 +271,27 @@ def _matched(suspects: DataFrame, spelled: DataFrame, threshold: Fraction) -> Da
     match then try ever more of the lines that share a token with them, so each meets a small
     multiple of those that it takes to find a match, or all if it has none.
     """
-
-    def candidates(probes: DataFrame, first_turn: int, last_turn: int) -> DataFrame:
-        partners = suspects.where(F.col("turn").between(first_turn, last_turn))
-        is_earlier = F.expr("a.token = b.token AND b.place < a.place")
-        later = probes.where("follows")
-        return later.alias("a").join(partners.alias("b"), _may_match(threshold) & is_earlier)
-
-    nearest = F.min_by("b.line", _differing()).alias("earlier")
-    pairs = candidates(suspects, 0, 0).groupBy("a.line").agg(nearest)
-    matched = _verified(pairs, spelled, threshold)
-    (largest,), tried = suspects.agg(F.zeroifnull(F.max("members"))).first(), 0
-    while tried < largest:
+    leads = suspects.where("lead IS NOT NULL").groupBy("line")
+    matched = _verified(leads.agg(F.min_by("lead", "apart").alias("earlier")), spelled, threshold)
+    is_candidate = _may_match(threshold) & F.expr("a.token = b.token AND b.place < a.place")
+    # The second of two members has no other partner than its lead.
+    probes, tried = suspects.where("follows AND (members > 2 OR lead IS NOT NULL)"), 0
+    while True:
+        unfinished = probes.where(F.col("members") > tried)
+        probes = _stored(lookup(unfinished, matched, "line", ["token"], "left_anti"))
+        if probes.isEmpty():
+            return matched
         reach = max(tried, 1) * _WIDENING
-        unfinished = suspects.where(F.col("members") > tried)
-        probes = lookup(unfinished, matched, "line", ["token"], "left_anti")
-        pairs = candidates(probes, tried, reach - 1).selectExpr("a.line", "b.line AS earlier")
-        matched, tried = matched.union(_verified(pairs.distinct(), spelled, threshold)), reach
-    return matched
+        in_turn = suspects.where(F.col("turn").between(tried, reach - 1))
+        tokens = probes.select("token").distinct()
+        partners = lookup(in_turn, tokens, "token", ["line"], "left_semi")
+        pairs = probes.alias("a").join(partners.alias("b"), is_candidate)
+        pairs = pairs.selectExpr("a.line", "b.line AS earlier").distinct()
+        matched, tried = matched.union(_verified(pairs, spelled, threshold)), reach
 
 
 def _verified(pairs: DataFrame, spelled: DataFrame, threshold: Fraction) -> DataFrame:
-    pairs = materialize(pairs)
+    pairs = _stored(pairs)
     if pairs.isEmpty():
         return pairs.select("line")
     spelled = _only_lines(spelled, pairs.select(F.explode(F.array("line", "earlier"))))
@@ -268,4 +302,4 @@ def _verified(pairs: DataFrame, spelled: DataFrame, threshold: Fraction) -> Data
     part, whole = threshold.as_integer_ratio()
     is_match = f"size(array_intersect(a, b)) * {whole + part}L >= (size(a) + size(b)) * {part}L"
     judged = sets.groupBy("line").agg(F.expr(f"any({is_match}) AS found"))
-    return materialize(judged.where("found").select("line"))
+    return _stored(judged.where("found").select("line"))

@@ -2,13 +2,18 @@
 
 Spark interprets the lambda of a higher-order function, node by node for every element. Here the
 first elements are spelled out as plain expressions, which become generated code, and only the rest
-go through the lambda. The result is the same for arrays of any length.
+go through the lambda. They come in blocks, and a short array skips those beyond its end. The result
+is the same for arrays of any length.
 
 A ``template`` is SQL for an integer, with ``{0}`` for an element. Null counts as 0. The arrays are
 names of columns, since each is read many times.
 """
 
-UNROLLED = 64
+from collections.abc import Callable
+
+UNROLLED = 128
+
+_BLOCK = 32
 
 
 def mapped(template: str, *arrays: str) -> str:
@@ -16,28 +21,40 @@ def mapped(template: str, *arrays: str) -> str:
 
     The result's type says that no element is null, which makes sorting it much faster.
     """
-    head = f"slice(array({', '.join(_heads(template, arrays))}), 1, size({arrays[0]}))"
+    blocks = _blocks(template, arrays, lambda values: f"array({', '.join(values)})", "array()")
     loop, parameters = ("transform", "_a") if len(arrays) == 1 else ("zip_with", "(_a, _b)")
     function = f"{parameters} -> {_filled(template, ['_a', '_b'])}"
     rest = f"{loop}({', '.join(map(_tail, arrays))}, {function})"
-    return f"concat({head}, if(size({arrays[0]}) > {UNROLLED}, {rest}, array()))"
+    blocks.append(f"if(size({arrays[0]}) > {UNROLLED}, {rest}, array())")
+    return f"slice(concat({', '.join(blocks)}), 1, size({arrays[0]}))"
 
 
 def xored(template: str, array: str) -> str:
     """The exclusive or of the template's values for all elements, as a bigint."""
     step = f"(_bits, _element) -> _bits ^ {_filled(template, ['_element'])}"
     rest = f"if(size({array}) > {UNROLLED}, aggregate({_tail(array)}, 0L, {step}), 0L)"
-    return " ^ ".join([*_heads(template, (array,)), rest])
+    return " ^ ".join([*_blocks(template, (array,), " ^ ".join, "0L"), rest])
 
 
 def _filled(template: str, elements: list[str]) -> str:
     return f"coalesce({template.format(*elements)}, 0)"
 
 
-def _heads(template: str, arrays: tuple[str, ...]) -> list[str]:
-    return [
-        _filled(template, [f"get({array}, {at})" for array in arrays]) for at in range(UNROLLED)
-    ]
+def _blocks(
+    template: str, arrays: tuple[str, ...], combine: Callable[[list[str]], str], skipped: str
+) -> list[str]:
+    """The combined values of each block, or ``skipped`` where the arrays end before it.
+
+    A column is fetched from the row anew for every element, but a slice of it only once, provided
+    that it also occurs outside any condition. So the first block has none.
+    """
+    heads = [f"slice({array}, 1, {UNROLLED})" for array in arrays]
+    values = [_filled(template, [f"get({head}, {at})" for head in heads]) for at in range(UNROLLED)]
+    later = (
+        f"if(size({arrays[0]}) > {at}, {combine(values[at : at + _BLOCK])}, {skipped})"
+        for at in range(_BLOCK, UNROLLED, _BLOCK)
+    )
+    return [combine(values[:_BLOCK]), *later]
 
 
 def _tail(array: str) -> str:

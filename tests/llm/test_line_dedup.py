@@ -6,7 +6,10 @@ from fractions import Fraction
 
 import pytest
 
+from coverloom.llm import line_dedup
 from coverloom.llm.line_dedup import MAX_BUCKET, _signatures, _suspects, remove_repeated_lines
+from coverloom.sources.frames import estimated_bytes
+from coverloom.sources.scratch import materialize
 from tests.llm.corpus import documents, edited, numbered, odd_rows, prose
 from tests.support.compare import assert_rows, rows_of
 
@@ -71,3 +74,21 @@ def test_matches_are_found_between_any_lengths_and_separators(spark, threshold):
     cleaned = remove_repeated_lines(documents(spark, rows), float(threshold))
     expected = compared(rows, Fraction(threshold))
     assert_rows(cleaned.select("doc_id", "text", "removed_lines"), expected)
+
+
+def test_word_hashes_are_neither_encoded_as_a_table_nor_left_in_the_cache(spark, monkeypatch):
+    sizes = []
+
+    def measured(rows, **options):
+        table = materialize(rows, **options)
+        sizes.append(estimated_bytes(table))
+        return table
+
+    monkeypatch.setattr(line_dedup, "materialize", measured)
+    cached = set(spark.sparkContext._jsc.getPersistentRDDs())
+    lines = [" ".join(f"w{line}x{at}" for at in range(200)) for line in range(1000)]
+    signatures = _signatures(documents(spark, numbered(lines)), Fraction("0.8"))
+    assert_rows(signatures.selectExpr("size", "size(prefix)"), [(200, 41)] * 1000)
+    all_hashes = 8 * 200 * 1000
+    assert sum(sizes) < all_hashes / 2
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
