Stop rereading documents and keys in warehouse_shared_sync

Symptom: Both nightly loads of warehouse_shared_sync read their documents six times and worked out the same intermediate results again for each use.
Evidence: Loading and quarantining each searched for repeated ids; every use of new keys renumbered them and searched for the highest key; closed versions were joined up to three times; three dimensions each scanned all plans; the warehouse checks scanned dim_plan twice.
Fix: Work each of these out once per load. Documents with a fault or a repeated id are set aside once for both the load and the quarantine, which leaves three scans, one of them of the id alone.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2738 -> 1539 s, shuffle 4.66 -> 4.33 GB, spill 0.00 -> 0.00 GB, read 7.44 -> 5.93 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 9965 -> 5538 s, shuffle 30.68 -> 28.63 GB, spill 0.00 -> 0.00 GB, read 46.01 -> 37.31 GB, longest task 38 -> 20 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 1965 -> 1745 s, shuffle 4.85 -> 4.47 GB, spill 0.00 -> 0.00 GB, read 7.58 -> 6.07 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -37,14 +37,16 @@ def update_dimensions(
 
     Without ``rename``, stored organizations and services keep their names too.
     """
+    members = materialize(dimensions.distinct_members(loaded))
+    org_ids, codes = members.select("org_id").dropna(), members.select("plan_type_code").dropna()
 
     def merge_services(old: DataFrame) -> DataFrame:
         links = admission.service_links(loaded, ["load_order"])
         return dimensions.merge_services(old, dimensions.first_mentions(links), rename)
 
     merges = {
-        "dim_organization": lambda old: dimensions.merge_organizations(old, loaded, rename),
-        "dim_plan_type": lambda old: dimensions.merge_plan_types(old, loaded),
+        "dim_organization": lambda old: dimensions.merge_organizations(old, org_ids, rename),
+        "dim_plan_type": lambda old: dimensions.merge_plan_types(old, codes),
         "dim_service": merge_services,
     }
 
@@ -52,7 +54,7 @@ def update_dimensions(
         if name in merges:
             write_dimension(tables, name, merges[name](tables.read(name)).where("is_changed"))
         else:
-            days = materialize(dimensions.missing_days(tables.read(name), loaded))
+            days = materialize(dimensions.missing_days(tables.read(name), members))
             if needs_writing(tables, name, days):
                 tables.merge(name, days, ["date_key"])
 
@@ -95,11 +97,13 @@ def with_new_plan_keys(tables: Draft, rows: DataFrame) -> DataFrame:
     return keyed
 
 
-def write_versions(tables: Draft, *changed: DataFrame) -> None:
-    """Write the added and the altered rows of the plan dimension."""
-    rows = union_all([tables.read("dim_plan").limit(0), *changed])
+def write_versions(tables: Draft, added: DataFrame, altered: DataFrame | None = None) -> None:
+    """Write rows of the plan dimension. The ``added`` ones have new keys, so they replace none."""
+    blank = tables.read("dim_plan").limit(0)
+    replaced = blank if altered is None else materialize(altered)
+    rows = union_all([blank, added, replaced])
     if needs_writing(tables, "dim_plan", rows):
-        tables.upsert("dim_plan", rows, VERSION_KEY)
+        tables.upsert("dim_plan", rows, VERSION_KEY, replaced)
 
 
 def with_keys(tables: Tables, loaded: DataFrame) -> DataFrame:
@@ -133,12 +137,16 @@ def refresh_facts(tables: Draft, plans: DataFrame, opened: DataFrame) -> None:
     Where there are states, digests are compared first, so that such a plan is not shuffled either.
     """
     fresh = opened.select("plan_id", F.lit(True).alias("is_opened"))
+    has_states = STATES in tables.written
 
     def outdated(rows: DataFrame) -> DataFrame:
-        keyed = with_plan_keys(tables, rows).join(fresh, "plan_id", "left")
-        return _with_last_state(tables, keyed).where("is_opened OR NOT content_hash <=> last_hash")
+        compared = _with_last_state(tables, with_plan_keys(tables, rows))
+        if not has_states:
+            return compared
+        marked = compared.join(fresh, "plan_id", "left")
+        return marked.where("is_opened OR NOT content_hash <=> last_hash")
 
-    if STATES in tables.written:
+    if has_states:
         changed = outdated(plans.select("plan_id", "content_hash"))
         keys = materialize(changed.select("plan_id", "plan_key", "last_change"))
         _write_facts(tables, lookup(plans, keys, "plan_id", ["plan_id"], "inner"))

@@ -202,11 +202,7 @@ def _full_load(
 ) -> None:
     """Quarantine, update the shared dimensions, let ``load`` write the plans, and log the run."""
     with audited(warehouse, job_name, "FULL_LOAD") as run, warehouse.commit() as tables:
-        loaded, _ = concurrently(
-            tables.spark,
-            lambda: materialize(history.initial_states(documents, first_per_key_in_place)),
-            lambda: tables.replace(QUARANTINE, admission.rejected(documents)),
-        )
+        loaded = _admit(tables, documents)
         effects = _effects(loaded, tables.read(QUARANTINE), tables.read("dim_plan"))
         counts, _ = concurrently(
             tables.spark,
@@ -217,6 +213,20 @@ def _full_load(
         run.log(tables, counts)
 
 
+def _admit(tables: Draft, documents: DataFrame) -> DataFrame:
+    """Quarantine the documents that cannot load, and return the states of the others."""
+    screened = admission.screened(documents)
+    doubtful = screened.where("is_doubtful").drop("is_doubtful")
+    oldest = partial(first_per_key_in_place, may_repeat=F.col("is_doubtful"))
+    states = history.initial_states(screened, oldest, ["is_doubtful"]).drop("is_doubtful")
+    loaded, _ = concurrently(
+        tables.spark,
+        lambda: materialize(states),
+        lambda: tables.replace(QUARANTINE, admission.rejected(doubtful)),
+    )
+    return loaded
+
+
 def _effects(loaded: DataFrame, rejected: DataFrame, stored_plans: DataFrame) -> DataFrame:
     """The ``effect`` of a load on each record, given the plan dimension before it."""
     known = stored_plans.select("plan_id", F.lit("updated").alias("effect")).distinct()

@@ -9,8 +9,9 @@ from coverloom.functions.amounts import MONEY, money, overflows
 from coverloom.functions.plan import services_count
 from coverloom.functions.text import is_filled, or_default
 from coverloom.operators.joins import lookup
-from coverloom.operators.ordering import FirstPerKey, first_per_key
+from coverloom.operators.ordering import FirstPerKey, first_per_key, key_may_repeat
 from coverloom.operators.projections import LINK_FIELDS
+from coverloom.sources.scratch import materialize
 
 UNKNOWN_CODE = "unknown"
 
@@ -40,6 +41,17 @@ def fault() -> Column:
     )
 
 
+def screened(documents: DataFrame) -> DataFrame:
+    """Add ``is_doubtful``, which is false only for a document without a fault or a repeated id.
+
+    The doubtful documents come from a work table, so a filter for them reads none of the others.
+    """
+    is_clear = fault().isNull() & ~key_may_repeat(documents, ["object_id"])
+    clear = documents.where(is_clear).withColumn("is_doubtful", F.lit(False))
+    doubtful = materialize(documents.where(~is_clear)).withColumn("is_doubtful", F.lit(True))
+    return clear.unionByName(doubtful)
+
+
 def loadable(documents: DataFrame, keep: Sequence[Column | str]) -> DataFrame:
     """The documents without a fault, reduced to the ``keep`` columns and what the warehouse needs.
 

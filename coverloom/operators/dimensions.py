@@ -3,6 +3,7 @@
 A merged dimension has no key on its new rows yet, and ``is_changed`` on those that must be written.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,11 +29,10 @@ def with_new_keys(rows: DataFrame, key: str, *tables: DataFrame) -> DataFrame:
     """Fill each null ``key`` with the next number above all its values in ``tables``.
 
     Name the tables that refer to the key as well, or a value that leads nowhere there could come
-    to mean a new row.
+    to mean a new row. The keys are worked out once: using the result is a scan of a work table.
     """
-    taken = union_all(table.select(key) for table in tables)
-    next_key = taken.agg(F.zeroifnull(F.max(key))).scalar() + F.col("place")
-    placed = numbered_where(rows, F.isnull(key))
+    placed, count = numbered_where(rows, F.isnull(key))
+    next_key = F.col("place") + (_highest_key(key, tables) if count else 0)
     return placed.withColumn(key, F.coalesce(key, next_key)).select(rows.columns)
 
 
@@ -57,6 +57,12 @@ def hashed_keys(documents: DataFrame) -> DataFrame:
     return distinct.withColumn("surrogate_key", hashed_key("natural_key"))
 
 
+def distinct_members(plans: DataFrame) -> DataFrame:
+    """Each ``org_id``, ``plan_type_code`` and ``creation_date`` once, with the other two null."""
+    columns = ["org_id", "plan_type_code", "creation_date"]
+    return plans.groupingSets([[name] for name in columns], *columns).count().select(columns)
+
+
 def merge_organizations(stored: DataFrame, incoming: DataFrame, rename: bool = True) -> DataFrame:
     """Merge ``org_id`` values. Each is named by its id; a stored one only with ``rename``.
 
@@ -141,6 +147,15 @@ def missing_days(stored: DataFrame, plans: DataFrame) -> DataFrame:
     return _described(days.join(stored, "date_value", "left_anti"))
 
 
+def _highest_key(key: str, tables: Sequence[DataFrame]) -> int:
+    """Each table is searched only above the highest key so far, which lets its scan skip files."""
+    highest = None
+    for table in tables:
+        above = table if highest is None else table.where(F.col(key) > highest)
+        highest = above.agg(F.coalesce(F.max(key), F.lit(highest))).first()[0]
+    return highest or 0
+
+
 def _described(days: DataFrame) -> DataFrame:
     day = "date_value"
     weekday = F.dayofweek(day) - 1

@@ -23,14 +23,16 @@ from coverloom.schemas import SNAPSHOT_POSITION
 from coverloom.sources.scratch import materialize
 
 
-def initial_states(documents: DataFrame, first: FirstPerKey = first_per_key) -> DataFrame:
-    """The states that the snapshot gives."""
-    keep = [
+def initial_states(
+    documents: DataFrame, first: FirstPerKey = first_per_key, keep: Sequence[str] = ()
+) -> DataFrame:
+    """The states that the snapshot gives, with the ``keep`` columns of their documents."""
+    state = [
         F.lit(SNAPSHOT_POSITION).alias("change_id"),
         F.lit(None).cast("date").alias("changed_on"),
         content_hash().alias("content_hash"),
     ]
-    return loaded_plans(documents, keep, first)
+    return loaded_plans(documents, [*state, *keep], first)
 
 
 def changed_states(changes: DataFrame) -> DataFrame:

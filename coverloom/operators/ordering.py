@@ -25,13 +25,22 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Order) -> DataFram
     return rows.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
-def first_per_key_in_place(rows: DataFrame, key: Sequence[str], order: Order) -> DataFrame:
+def key_may_repeat(rows: DataFrame, key: Sequence[str]) -> Column:
+    """True for every row whose key is repeated, and for few others. Only the key is read."""
+    counts = rows.groupBy(*key).agg(F.count("*").alias("_copies"))
+    return may_be_in(rows, materialize(counts.where("_copies > 1").select(*key)))
+
+
+def first_per_key_in_place(
+    rows: DataFrame, key: Sequence[str], order: Order, may_repeat: Column | None = None
+) -> DataFrame:
     """:func:`first_per_key` for wide rows that are cheap to scan again and are needed whole.
 
-    Repeated keys are found on the key alone. The rows of the others are not sorted or shuffled.
+    Only the rows that ``may_repeat`` a key are sorted and shuffled. Unless the caller knows them
+    already, they are found by :func:`key_may_repeat`.
     """
-    counts = rows.groupBy(*key).agg(F.count("*").alias("_copies"))
-    may_repeat = may_be_in(rows, materialize(counts.where("_copies > 1").select(*key)))
+    if may_repeat is None:
+        may_repeat = key_may_repeat(rows, key)
     firsts = materialize(first_per_key(rows.where(may_repeat), key, order))
     return rows.where(~may_repeat).unionByName(firsts)
 
@@ -53,24 +62,28 @@ def top(rows: DataFrame, order: Order, limit: int) -> DataFrame:
 def numbered(rows: DataFrame, order: Order) -> DataFrame:
     """All rows, with their ``place`` from 1 as the second column, by a distributed sort."""
     first, *others = rows.columns
-    placed = _placed(_sorted_blocks(rows.repartitionByRange(*order), order), F.lit(True))
+    placed, _ = _placed(_sorted_blocks(rows.repartitionByRange(*order), order), F.lit(True))
     return placed.select(first, "place", *others)
 
 
-def numbered_where(rows: DataFrame, condition: Column) -> DataFrame:
-    """Add a gapless ``place`` from 1, in no particular order, to the rows that meet a condition."""
+def numbered_where(rows: DataFrame, condition: Column) -> tuple[DataFrame, int]:
+    """Add a gapless ``place`` from 1, in no particular order, to the rows that meet a condition.
+
+    Returns all rows, and how many of them have a place.
+    """
     return _placed(_sorted_blocks(rows, [condition.desc()]), condition)
 
 
-def _placed(blocks: DataFrame, is_counted: Column) -> DataFrame:
-    # One row per partition, so both the window and the broadcast are bounded.
-    size, start = F.count_if(is_counted).alias("size"), F.min("_row").alias("start")
-    before = F.sum("size").over(Window.orderBy("_block")) - F.col("size")
-    shift = (before - F.col("start") + 1).alias("_shift")
-    shifts = blocks.groupBy("_block").agg(size, start).select("_block", shift)
-    place = F.when(is_counted, F.expr("_row + _shift"))
-    placed = blocks.join(F.broadcast(shifts), "_block", "left").withColumn("place", place)
-    return placed.drop("_block", "_row", "_shift")
+def _placed(blocks: DataFrame, is_counted: Column) -> tuple[DataFrame, int]:
+    # One row per partition. It is fetched here, or every use of the result would count again.
+    extents = blocks.groupBy("_block").agg(F.min("_row"), F.count_if(is_counted)).collect()
+    shifts, count = {}, 0
+    for block, start, size in sorted(extents):
+        shifts[block] = count - start + 1
+        count += size
+    listed = ", ".join(f"{shifts.get(block, 0)}L" for block in range(max(shifts, default=0) + 1))
+    place = F.when(is_counted, F.expr(f"_row + array({listed})[_block]"))
+    return blocks.withColumn("place", place).drop("_block", "_row"), count
 
 
 def equal_blocks(rows: DataFrame, order: Order) -> DataFrame:

@@ -21,19 +21,19 @@ def check_counts(plans: DataFrame, plan_facts: DataFrame) -> DataFrame:
     per_version = plan_facts.groupBy("plan_key").agg(
         F.count("*").alias("facts"), F.expr(f"count_if({is_odd}) AS odd")
     )
-    known = per_version.join(plans.selectExpr("plan_key", "true AS is_stored"), "plan_key", "left")
-    of_facts = known.selectExpr(
+    versions = plans.selectExpr("plan_key", "plan_id IS NULL OR plan_type_key IS NULL AS lacks_key")
+    # The full join has each version exactly once, so one scan of them serves both their checks.
+    totals = per_version.join(versions, "plan_key", "full").selectExpr(
+        "count(lacks_key) AS versions",
+        "count_if(lacks_key) AS keyless",
         "coalesce(sum(facts), 0) AS facts",
         "coalesce(sum(odd), 0) AS odd",
-        "coalesce(sum(if(is_stored, 0, facts)), 0) AS orphans",
+        "coalesce(sum(facts) FILTER (WHERE lacks_key IS NULL), 0) AS orphans",
     )
-    of_plans = plans.selectExpr(
-        "'null_keys' AS check_name",
-        "count(*) AS records_checked",
-        "count_if(plan_id IS NULL OR plan_type_key IS NULL) AS actual_value",
-    )
-    both = "stack(2, 'cost_range', facts, odd, 'orphan_facts', facts, orphans)"
-    return of_plans.union(of_facts.selectExpr(both))
+    return totals.selectExpr("""stack(3,
+        'null_keys', versions, keyless,
+        'cost_range', facts, odd,
+        'orphan_facts', facts, orphans) AS (check_name, records_checked, actual_value)""")
 
 
 def unknown_plan_costs(documents: DataFrame, plans: DataFrame) -> DataFrame:
