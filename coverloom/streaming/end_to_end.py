@@ -75,24 +75,27 @@ class Flow:
     def whereabouts(self) -> DataFrame:
         """For every plan that was ever stored, which of the three stores has it now."""
         nodes = self.index.read(node_index.NODES)
-        links = nodes.where("relation = 'linkedPlanServices'").select("root_id", "object_id")
+        indexed = nodes.where("relation IN ('plan', 'linkedPlanServices')").selectExpr(
+            "root_id AS plan_id",
+            "if(relation = 'plan', 'index', 'link') AS seen",
+            "if(relation = 'plan', NULL, object_id) AS link_id",
+        )
         sightings = [
             self.collection.read(write_path.COLLECTION).selectExpr("object_id", "'store'"),
-            nodes.where("relation = 'plan'").selectExpr("root_id", "'index'"),
-            links.distinct().selectExpr("root_id", "'link'"),
             self.warehouse.read("dim_plan").selectExpr("plan_id", "'warehouse'"),
         ]
         if write_path.OUTCOMES in self.collection.written:
             deleted = self.collection.read(write_path.OUTCOMES).where("outcome = 'deleted'")
             sightings.append(deleted.selectExpr("target_id", "'deleted'"))
         return (
-            union_all(each.toDF("plan_id", "seen") for each in sightings)
+            union_all([indexed, *(each.toDF("plan_id", "seen") for each in sightings)])
             .where("plan_id <> ''")
             .groupBy("plan_id")
             .agg(
                 F.expr("bool_or(seen = 'store') AS in_store"),
                 F.expr("bool_or(seen = 'index') AS in_index"),
-                F.expr("count_if(seen = 'link') AS indexed_links"),
+                # A plan's nodes come from one document, so the set is smaller than that one row.
+                F.expr("bigint(size(collect_set(link_id))) AS indexed_links"),
                 F.expr("bool_or(seen = 'warehouse') AS in_warehouse"),
             )
         )

@@ -9,7 +9,9 @@ from coverloom.jobs import warehouse
 from coverloom.operators import dimensions, star
 from coverloom.operators.warehouse_checks import CHECKS, check_counts
 from coverloom.sources.scratch import materialize
-from tests.support.builders import plan, table
+from coverloom.streaming import node_index, write_path
+from coverloom.streaming.end_to_end import Flow
+from tests.support.builders import documents, link, plan, table
 from tests.support.compare import assert_rows
 from tests.test_incremental import rows_moved
 
@@ -77,3 +79,17 @@ def test_the_checks_scan_each_table_once(spark):
     assert_rows(check_counts(versions.limit(0), facts.limit(0)), [(name, 0, 0) for name in CHECKS])
     read, _ = rows_moved(spark, counts.select("*").collect)
     assert read == 8
+
+
+def test_the_whereabouts_of_plans_take_one_scan_of_the_index(spark, tmp_path):
+    nameless = [None, link("b", object_id=None), link("c", object_id="")]
+    odd = plan("odd", links=[link("a"), link("a"), link("d", object_id="odd"), *nameless])
+    stored = documents(spark, odd, plan("bare", links=None), plan("bare"), plan(""), plan(None))
+    flow = Flow.under(spark, str(tmp_path))
+    write_path.fill(stored, flow.collection)
+    collection = flow.collection.read(write_path.COLLECTION)
+    node_index.fill(collection, flow.index)
+
+    assert_rows(flow.whereabouts(), [("odd", True, True, 2, False), ("bare", True, True, 0, False)])
+    read, _ = rows_moved(spark, flow.whereabouts().collect)
+    assert read <= collection.count() + flow.index.read(node_index.NODES).count()
