@@ -77,8 +77,9 @@ def _load_changes(tables: Draft, changes: DataFrame) -> DataFrame:
         partial(_name_services, tables, fresh),
     )
     unsettled = stored_states.where("NOT is_settled").drop("is_settled")
-    revised = steps.with_keys(tables, unsettled.unionByName(arrived))
-    versions = _continued(stored_versions, stored_states.where("is_settled"), revised)
+    # The dimension, both facts, the aggregate, the checks and the audit row build on these two.
+    revised = materialize(steps.with_keys(tables, unsettled.unionByName(arrived)))
+    versions = materialize(_continued(stored_versions, stored_states.where("is_settled"), revised))
     replaced = stored_versions.where("is_undone OR was_current").select(PLAN_VERSION.names)
 
     def facts_of(rows: DataFrame) -> dict[str, DataFrame]:
@@ -121,13 +122,14 @@ def _with_what_they_revise(tables: Draft, fresh: DataFrame) -> list[DataFrame]:
         .selectExpr("plan_id", "change_id AS base")
     )
     sealed = lookup(fresh, bases, "plan_id", ["change_id"])
-    arrived = sealed.where("base IS NULL OR change_id > base").drop("base")
-    return concurrently(
+    counting = sealed.where("base IS NULL OR change_id > base").drop("base")
+    arrived = steps.with_new_plan_keys(tables, counting.withColumn("is_base", F.lit(False)))
+    stored = concurrently(
         tables.spark,
-        partial(steps.with_new_plan_keys, tables, arrived.withColumn("is_base", F.lit(False))),
         partial(to_revisit, log, arrived, "plan_id", "change_id"),
         partial(_versions_at, tables, arrived),
     )
+    return [arrived, *stored]
 
 
 def _versions_at(tables: Tables, arrived: DataFrame) -> DataFrame:

@@ -6,12 +6,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from coverloom.jobs import warehouse
+from coverloom.jobs.audit import CHECK_LOG, latest_checks
 from coverloom.operators import dimensions, star
 from coverloom.operators.warehouse_checks import CHECKS, check_counts
+from coverloom.schemas import TABLES
+from coverloom.sources.endpoints import Endpoint
 from coverloom.sources.scratch import materialize
-from coverloom.streaming import node_index, write_path
+from coverloom.streaming import node_index, warehouse_sync, write_path
 from coverloom.streaming.end_to_end import Flow
-from tests.support.builders import documents, link, plan, table
+from tests.support.builders import change, documents, link, plan, table, write_file
 from tests.support.compare import assert_rows
 from tests.test_incremental import rows_moved
 
@@ -93,3 +96,29 @@ def test_the_whereabouts_of_plans_take_one_scan_of_the_index(spark, tmp_path):
     assert_rows(flow.whereabouts(), [("odd", True, True, 2, False), ("bare", True, True, 0, False)])
     read, _ = rows_moved(spark, flow.whereabouts().collect)
     assert read <= collection.count() + flow.index.read(node_index.NODES).count()
+
+
+def test_a_refresh_looks_up_the_keys_of_its_plans_once(spark, tmp_path):
+    known = [{"org_key": key, "org_id": f"org-{key}"} for key in range(3000)]
+    existing = {"dim_organization": table(spark, "known_orgs", known)}
+    store = warehouse.open_warehouse(spark, str(tmp_path / "warehouse"), existing)
+    warehouse.nightly_load(documents(spark, plan("a", org=None)), store, NEW_YEAR)
+    changes = [
+        *[change(1, "d000", plan("a", -1.0, org=None))] * 2,
+        change(2, "d001", plan("b", links=None, org="", plan_cost_shares=None)),
+        change(3, "d002", plan(None)),
+        change(4, "d000", None),
+    ]
+    write_file(tmp_path / "feed" / "part.parquet", "plan_changes", changes)
+    feed = Endpoint(str(tmp_path / "feed")).stream(spark, TABLES["plan_changes"])
+    read, _ = rows_moved(spark, lambda: warehouse_sync.start(feed, store).awaitTermination())
+
+    versions = store.read("dim_plan").select("plan_id", "plan_version", "is_current")
+    assert_rows(versions, [("a", 1, False), ("a", 2, True), ("b", 1, True)])
+    checks = latest_checks(store.read(CHECK_LOG))
+    assert_rows(
+        checks.select("check_name", "records_checked", "actual_value"),
+        [("null_keys", 3, 0), ("cost_range", 2, 1), ("orphan_facts", 2, 0)],
+    )
+    # One more scan of the organizations, and one of the calendar, look for new members.
+    assert read < store.read("dim_date").count() + 3 * len(known)
